@@ -1,0 +1,46 @@
+"""Loads: named sets of rows, by which an output recognizes a write that is being repeated."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from windrow.sinks.parquet import write_parquet
+from windrow.storage import Location, Scratch
+
+LOAD_ID = "load_id"
+
+# Spark's readers skip folders whose name starts with an underscore.
+STAGING = "_staging"
+
+
+@dataclass(frozen=True)
+class Load:
+    """The `sequence`-th write of a `writer`, such as one micro-batch of a streaming query.
+
+    The writer's name becomes part of a path: use letters, digits, hyphens and underscores.
+    """
+
+    writer: str
+    sequence: int = 0
+
+    @property
+    def id(self) -> str:
+        return f"{self.writer}-{self.sequence:010d}"
+
+
+def commit_load(rows: DataFrame, folder: Location, load: Load) -> bool:
+    """Add rows to a Parquet folder as the partition `load_id=...`, unless it is there already.
+
+    Readers see all of a load or none of it. Tells whether the partition exists afterwards, which it
+    does not for an empty load. The rows are computed even for a repeated load, because a stream
+    saves its state only while its batch is being read.
+    """
+    partition = f"{LOAD_ID}={load.id}"
+    target = folder / partition
+    with Scratch(folder / STAGING) as scratch:
+        write_parquet(rows.withColumn(LOAD_ID, F.lit(load.id)), str(scratch / "rows"), LOAD_ID)
+        written = scratch / "rows" / partition
+        if written.exists() and not target.exists():
+            written.move_to(target)
+    return target.exists()

@@ -1,0 +1,14 @@
+"""The one way in which the library writes Parquet."""
+
+from pyspark.sql import DataFrame
+
+from windrow.session import scoped_settings
+
+# Spark's default encoding of timestamps has no statistics, so filters on time could skip nothing.
+_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write rows to a folder that does not exist yet."""
+    with scoped_settings(rows.sparkSession, _SETTINGS):
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
