@@ -8,7 +8,7 @@ Most producers send plain objects: compact, flat, with only strings and no escap
 proves such a text valid, so it is read with string functions and never reaches the parser.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_MEMBER = f"{_PLAIN_STRING}:{_PLAIN_STRING}"
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
-_OBJECT_START = r"\A[ \t\r\n]*+\{"
+_IN_BRACES = r"(?s)\A[ \t\r\n]*+\{.*\}[ \t\r\n]*+\z"
 _SEAL = '{"_seal":""}'
 
 
@@ -48,8 +48,8 @@ def typed_fields(text: Column, fields: Sequence[str]) -> Column:
 
 
 def number_value(value: Column) -> Column:
-    """The digits of a field declared as `variant`, without loss; null unless it holds a number."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.cast("string"))
+    """A field declared as `variant`, or null if a cast would wrongly make a number of it."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value)
 
 
 def extract_path(text: Column, path: str) -> Column:
@@ -57,13 +57,13 @@ def extract_path(text: Column, path: str) -> Column:
     return F.when(is_object(text), F.get_json_object(text, path))
 
 
-def object_entries(text: Column, single_quotes: bool = False) -> Column:
-    """An object's top-level `key` and `value` pairs as text, one for each key, with no schema."""
+def text_members(text: Column, single_quotes: bool = False) -> Column:
+    """A map of all an object's top-level values as text; null unless the text is one object."""
     return _parse_sealed(
         text,
         "map<string, string>",
         single_quotes,
-        lambda item, seal: F.when(F.map_contains_key(seal, "_seal"), _last_entries(item)),
+        lambda item, seal: F.when(F.map_contains_key(seal, "_seal"), last_values(item)),
     )
 
 
@@ -75,37 +75,33 @@ def normalize_object(text: Column, single_quotes: bool = False) -> Column:
     return F.when(text.rlike(_PLAIN_OBJECT), text).otherwise(rewritten)
 
 
-def merge_objects(record: Column, extra: Column) -> Column:
-    """One object with the members of two normalized ones, where a key's last value wins.
-
-    `extra` must have a member. Both are read several times, so they should be stored columns.
-    """
-    members = F.concat(F.left(record, F.length(record) - 1), F.lit(","), F.substr(extra, F.lit(2)))
-    return _let(F.when(record == "{}", extra).otherwise(members), _without_repeated_keys)
-
-
-def _without_repeated_keys(text: Column) -> Column:
-    keys = F.json_object_keys(text)
-    rewritten = F.to_json(
-        F.map_from_entries(_let(F.from_json(text, "map<string, variant>"), _last_entries))
+def with_members(record: Column, members: Mapping[str, Column]) -> Column:
+    """A normalized object with more string members, none needing escapes, and with each key once."""
+    added = [F.concat(F.lit(f'"{key}":"'), value, F.lit('"')) for key, value in members.items()]
+    opening = F.when(record == "{}", "{").otherwise(
+        F.concat(F.left(record, F.length(record) - 1), F.lit(","))
     )
-    # Variants refuse keys that repeat deeper down. Such a text stays as it is and reads the same.
-    return F.coalesce(F.when(_let(keys, _has_repeats), rewritten), text)
+    longer = F.concat(opening, F.concat_ws(",", *added), F.lit("}"))
+    keys = F.concat(F.json_object_keys(record), F.lit(list(members)))
+    rewritten = F.to_json(_let(F.from_json(longer, "map<string, variant>"), last_values))
+    # Variants refuse keys that repeat deeper down. Such a text keeps its repeats and reads the same.
+    return F.coalesce(F.when(_has_repeats(keys), rewritten), longer)
+
+
+def last_values(parsed: Column) -> Column:
+    """A parsed map with only the last value of each key. Spark's parser keeps them all."""
+    keys = F.map_keys(parsed)
+    last_entries = F.filter(
+        F.map_entries(parsed),
+        lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]),
+    )
+    return F.when(_has_repeats(keys), F.map_from_entries(last_entries)).otherwise(parsed)
 
 
 def _has_repeats(items: Column) -> Column:
     return F.size(F.array_distinct(items)) < F.size(items)
 
 
-def _last_entries(parsed: Column) -> Column:
-    """The entries of a parsed map, in which Spark keeps every value of a repeated key."""
-    keys, entries = F.map_keys(parsed), F.map_entries(parsed)
-    last_of_each = F.filter(
-        entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key)
-    )
-    return F.when(_has_repeats(keys), last_of_each).otherwise(entries)
-
-
 def _plain_value(text: Column, name: str) -> Column:
     opening = f'"{name}":"'
     return F.when(
@@ -132,7 +128,8 @@ def _parse_sealed(
     sealed = F.concat(F.lit('{"_items":['), text, F.lit(f",{_SEAL}]}}"))
     schema = f"_items array<{item_type}>, _broken string"
     parsed = F.from_json(sealed, schema, _options(single_quotes))
-    return F.when(text.rlike(_OBJECT_START), _let(parsed, checked))
+    in_braces = (text.startswith("{") & text.endswith("}")) | text.rlike(_IN_BRACES)
+    return F.when(in_braces, _let(parsed, checked))
 
 
 def _options(single_quotes: bool) -> dict[str, str]:

@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windrow.functions.json import text_fields
+from windrow.functions.json import last_values
 from windrow.functions.times import RECORD_WINDOW_MINUTES, Tumbling
-from windrow.operators.records import PUBLISHED, WINDOW_START, enriched_records, record_fault
+from windrow.operators.records import (
+    PUBLISHED,
+    WINDOW_START,
+    enriched_records,
+    has_payload,
+    record_fault,
+)
 from windrow.operators.reuse import with_computed
 from windrow.operators.user_code import Record, map_groups
 from windrow.operators.votes import VOTE_FIELDS
-from windrow.operators.windows import gather_by_window
 from windrow.sinks.loads import Load
 from windrow.sinks.tables import open_table
 from windrow.sinks.window_files import WindowFiles, shard_of
@@ -51,8 +56,7 @@ def records_to_files(
     window = Tumbling.of_minutes(window_size)
     files = WindowFiles(spark, output_path)
     job = StreamJob(spark, "records", [input_topic], files, options)
-    messages = _screened(job, input_topic).select("payload", "publish_time")
-    return job.write(gather_by_window(job.clocked(messages), window), write)
+    return job.write_windows(_screened(job, input_topic), window, write, keep=has_payload())
 
 
 def records_to_sharded_files(
@@ -85,20 +89,19 @@ def records_to_writer(
     appended to the table once.
     """
 
-    def call(group: tuple, counted: Iterator[Record]) -> Iterable[Mapping] | None:
-        records = (json.loads(row["record"]) for row in counted for _ in range(row["copies"]))
-        return writer(*group, records)
+    def call(group: tuple, lines: Iterator[Record]) -> Iterable[Mapping] | None:
+        return writer(*group, (json.loads(line["record"]) for line in lines))
 
     def write(closed: DataFrame, load: Load) -> None:
         keyed = enriched_records(closed, window).select(
-            "window_start", F.lit(0 if key is None else key).alias("key"), "record", "copies"
+            "window_start", F.lit(0 if key is None else key).alias("key"), "record"
         )
         table.append(map_groups(keyed, ["window_start", "key"], call, result_schema), load)
 
     window = Tumbling.of_minutes(window_size)
     table = open_table(spark, output_table, result_schema)
     job = StreamJob(spark, "record_groups", [input_topic], table, options)
-    return job.write(gather_by_window(job.clocked(_screened(job, input_topic)), window), write)
+    return job.write_windows(_screened(job, input_topic), window, write, keep=has_payload())
 
 
 def read_vote_archive(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
@@ -107,14 +110,15 @@ def read_vote_archive(spark: SparkSession, path: str, since: date | None = None)
     The other keys are the names of all further fields, sorted and joined by commas.
     """
     lines = WindowFiles(spark, path).read(since)
-    parsed = with_computed(lines, "fields", text_fields(F.col("record"), ARCHIVED_FIELDS))
-    others = F.array_except(F.json_object_keys("record"), F.lit(list(ARCHIVED_FIELDS)))
-    return parsed.select(
+    fields = F.col("fields")
+    parsed = with_computed(lines, "fields", F.from_json("record", "map<string, string>"))
+    others = F.array_except(F.map_keys(fields), F.lit(list(ARCHIVED_FIELDS)))
+    return parsed.withColumn("fields", last_values(fields)).select(
         shard_of("file").alias("shard"),
-        "fields.*",
+        *[fields[name].alias(name) for name in ARCHIVED_FIELDS],
         F.array_join(F.sort_array(others), ",").alias("other_keys"),
     )
 
 
 def _screened(job: StreamJob, topic: str) -> DataFrame:
-    return job.screen(with_computed(job.messages(topic), "reason", record_fault())).drop("reason")
+    return job.screen(job.messages(topic).withColumn("reason", record_fault())).drop("reason")

@@ -6,10 +6,9 @@ from pyspark.sql.types import StructType
 
 from windrow.functions.times import RECORD_WINDOW, RECORD_WINDOW_MINUTES, Tumbling
 from windrow.operators.joins import lookup
-from windrow.operators.records import time_fields
+from windrow.operators.records import has_payload, time_fields
 from windrow.operators.reuse import cached
-from windrow.operators.votes import VOTE_FIELDS, check_votes, only_valid, valid_votes
-from windrow.operators.windows import gather_by_window
+from windrow.operators.votes import VOTE_FIELDS, check_votes, only_valid, votes_by_window
 from windrow.schemas import BYTES, CLOCK, DOUBLE, INSTANT, LONG, TEXT, optional, required
 from windrow.sinks.keyed import KeyedTable, greatest_row
 from windrow.sinks.loads import Load
@@ -102,17 +101,19 @@ def windowed_vote_tally(
     """Append the votes and share of each name when a window closes, counting redeliveries once."""
 
     def append_tally(closed: DataFrame, load: Load) -> None:
-        names = valid_votes(closed).groupBy("window_start", F.col("Vote").alias("name"))
-        with cached(names.agg(F.count("*").alias("votes"))) as tally:
-            totals = tally.groupBy("window_start").agg(F.sum("votes").alias("total"))
-            share = F.col("votes") / F.col("total")
-            table.append(lookup(tally, totals, "window_start").withColumn("share", share), load)
+        with cached(votes_by_window(closed, window, "name")) as tally:
+            # Counting also fills the cache, which gives the join below the true size.
+            if tally.count():
+                totals = tally.groupBy("window_start").agg(F.sum("votes").alias("total"))
+                share = F.col("votes") / F.col("total")
+                table.append(lookup(tally, totals, "window_start").withColumn("share", share), load)
 
     table = open_table(spark, output_table, WINDOW_TALLY)
     job = StreamJob(spark, "windowed_vote_tally", [input_topic], table, options)
     messages = job.messages(input_topic)
-    job.screen(check_votes(messages))
-    return job.write(gather_by_window(job.clocked(messages.drop("delivered_at")), window), append_tally)
+    checked = job.screen(check_votes(messages))
+    stream = checked.select(messages.columns) if options.strict else messages
+    return job.write_windows(stream, window, append_tally, keep=has_payload())
 
 
 def publisher_sessions(

@@ -80,7 +80,7 @@ def windowed_wordcount_to_files(
         format_instant("window_start").alias("window_start"),
         format_instant(window.end("window_start")).alias("window_end"),
     )
-    lines = counts.withColumns({"record": F.to_json(record), "copies": F.lit(1)})
+    lines = counts.withColumn("record", F.to_json(record))
     return job.write(lines, lambda closed, load: files.write(closed, load, window, num_shards))
 
 

@@ -60,24 +60,24 @@ def word_totals(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, WORD_TOTALS, ["word"], add_up)
 
 
-def add_day_to_totals(totals: KeyedTable, lines: DataFrame, day: date) -> None:
+def add_day_to_totals(lines: DataFrame, output_path: str, day: date) -> None:
     """Merge the lines of all files that landed on one day into the totals. A day counts once."""
     per_file = count_words(lines, "file_id").withColumns(
         {"files": F.lit(1), "first_day": F.lit(day), "last_day": F.lit(day)}
     )
-    totals.merge(per_file, Load(f"day-{day}"))
+    word_totals(lines.sparkSession, output_path).merge(per_file, Load(f"day-{day}"))
 
 
-def build_word_index(lines: DataFrame, path: str) -> DataFrame:
+def build_word_index(lines: DataFrame, index_path: str) -> DataFrame:
     """Store in a new folder where each word occurs, and return the index.
 
     The index is sorted by word, so a lookup reads only the few row groups that can hold it. A
     common word is split over several files by `file_id`.
     """
     ordered = word_positions(lines).repartitionByRange("word", "file_id")
-    return materialize(ordered.sortWithinPartitions("word", "file_id"), path)
+    return materialize(ordered.sortWithinPartitions("word", "file_id"), index_path)
 
 
-def look_up_words(spark: SparkSession, path: str, words: Sequence[str]) -> DataFrame:
+def look_up_words(spark: SparkSession, index_path: str, words: Sequence[str]) -> DataFrame:
     """The entries that a stored index has for some words."""
-    return spark.read.parquet(path).where(F.col("word").isin(list(words)))
+    return spark.read.parquet(index_path).where(F.col("word").isin(list(words)))

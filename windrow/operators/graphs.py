@@ -1,13 +1,13 @@
 """Iterative batch algorithms on graphs.
 
-Each iteration is written to the shared work folder, so a lost executor costs one iteration at most.
+Each iteration is written to the shared folder, so a lost executor costs one iteration at most.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.operators.joins import Salting, lookup
-from windrow.operators.reuse import materialize
+from windrow.operators.reuse import cached, checkpoint, materialize
 from windrow.session import shuffle_partitions
 
 
@@ -18,7 +18,6 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     a source; a null target only declares the node. Scores start out equal and always sum to 1: a
     node without links passes its score evenly to all nodes.
     """
-    spark = links.sparkSession
     links = materialize(links)
     outgoing = F.sum(F.when(F.col("target").isNotNull(), F.col("weight"))).alias("outgoing")
     nodes = materialize(links.groupBy("source").agg(outgoing))
@@ -28,22 +27,20 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     # An empty link to itself keeps a node in the result even if nothing else points to it.
     shares = shares.union(nodes.select("source", "source", F.lit(0.0)))
-    salting = Salting(links, "source")
-    shares = salting.scatter(shares).repartition(shuffle_partitions(spark), "source", "salt")
 
+    # The links are salted, partitioned and sorted once. Iterations shuffle only scores.
+    salting, key = Salting(links, "source"), ["source", "salt"]
+    placed = salting.scatter(shares).repartition(shuffle_partitions(links.sparkSession), *key)
     scores = nodes.select("source", F.lit(1 / size).alias("score"))
-    shares.persist()
-    try:
+    with cached(placed.sortWithinPartitions(key)) as shares:
         for _ in range(iterations):
-            received = materialize(
-                shares.join(salting.replicate(scores), ["source", "salt"])
+            received = checkpoint(
+                shares.join(salting.replicate(scores).hint("merge"), key)
                 .groupBy(F.col("target").alias("source"))
                 .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
             )
-            spread = (1 - (received.agg(F.sum("score")).first()[0] or 0.0)) / size
-            scores = received.withColumn("score", F.col("score") + spread)
-    finally:
-        shares.unpersist()
+            not_passed_on = received.agg(1 - F.sum("score")).scalar()
+            scores = received.withColumn("score", F.col("score") + not_passed_on / size)
     return scores.withColumnRenamed("source", "node")
 
 

@@ -1,24 +1,15 @@
 """Batch operators that depend on the order within a group, yet sort no group in one task."""
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.operators.reuse import materialize
+from windrow.operators.reuse import checkpoint
+from windrow.session import shuffle_partitions
 
-
-class Fold(NamedTuple):
-    """An associative aggregate, both over rows and between two partial results."""
-
-    of_rows: Callable[[str], Column]
-    of_parts: Callable[[Column, Column], Column]
-
-
-SUM = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
-MIN = Fold(F.min, F.least)
-MAX = Fold(F.max, F.greatest)
+# An aggregate that can be applied to its own results, such as F.sum, F.min or F.max.
+Fold = Callable[[str], Column]
 
 # Block sizes for positions that may be any integer.
 INTEGER_BLOCKS = (2**12, 2**20)
@@ -42,7 +33,7 @@ def accumulate(
     blocks: Sequence[int],
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Running aggregates within each group of the non-null `keys`.
+    """Running aggregates within each group of `keys`.
 
     For each column this adds `<column>_before`, its fold over the group's rows with a smaller
     `position` (null for the first row), and `<column>_overall`, its fold over the whole group.
@@ -51,8 +42,8 @@ def accumulate(
     Rows are sorted only within blocks of `blocks[0]` positions. What the earlier blocks add comes
     from the same operation on the blocks' totals, themselves in blocks of `blocks[1]`, and so on.
     """
-    stored = materialize(rows.withColumn("_at0", position))
-    return _accumulate(stored, fold, columns, list(keys), blocks, level=0).drop("_at0")
+    stored = checkpoint(rows.withColumn("_position", position))
+    return _accumulate(stored, fold, columns, keys, blocks).drop("_position")
 
 
 def lower_median(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -62,7 +53,7 @@ def lower_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     """
     counts = rows.groupBy(key, value).count()
     ranked = accumulate(
-        counts, SUM, ["count"], position=F.col(value), blocks=INTEGER_BLOCKS, keys=[key]
+        counts, F.sum, ["count"], position=F.col(value), blocks=INTEGER_BLOCKS, keys=[key]
     )
     below = F.coalesce("count_before", F.lit(0))
     middle = F.shiftright(F.col("count_overall") + 1, 1)
@@ -72,26 +63,32 @@ def lower_median(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def _accumulate(
-    rows: DataFrame,
-    fold: Fold,
-    columns: Sequence[str],
-    keys: list[str],
-    blocks: Sequence[int],
-    level: int,
+    rows: DataFrame, fold: Fold, columns: Sequence[str], keys: Sequence[str], blocks: Sequence[int]
 ) -> DataFrame:
-    position, block = f"_at{level}", f"_at{level + 1}"
-    is_top = level == len(blocks)
-    group = keys if is_top else [*keys, block]
-    ordered = Window.partitionBy(*group).orderBy(position)
+    group = [*keys, "_block"] if blocks else keys
+    ordered = Window.partitionBy(*group).orderBy(F.asc_nulls_first("_position"))
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    before = {f"{name}_before": fold.of_rows(name).over(earlier) for name in columns}
-    if is_top:
+    before = {f"{name}_before": fold(name).over(earlier) for name in columns}
+    if not blocks:
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        overall = {f"{name}_overall": fold.of_rows(name).over(whole) for name in columns}
-        return rows.withColumns(before | overall)
-
-    blocked = rows.withColumn(block, F.expr(f"{position} div {blocks[level]}"))
-    totals = blocked.groupBy(*group).agg(*[fold.of_rows(name).alias(name) for name in columns])
-    carried = _accumulate(totals, fold, columns, keys, blocks, level + 1).drop(*columns)
-    combined = {name: fold.of_parts(F.col(name), local) for name, local in before.items()}
-    return blocked.join(carried, group).withColumns(combined).drop(block)
+        return rows.withColumns(before | {f"{it}_overall": fold(it).over(whole) for it in columns})
+
+    blocked = rows.withColumn("_block", F.expr(f"_position div {blocks[0]}"))
+    totals = blocked.groupBy(*keys, F.col("_block").alias("_position")).agg(
+        *[fold(name).alias(name) for name in columns]
+    )
+    # Each block gets a leading row, without a position, that stands for all blocks before it.
+    overall = [f"{name}_overall" for name in columns]
+    leading = _accumulate(totals, fold, columns, keys, blocks[1:]).select(
+        *keys,
+        F.col("_position").alias("_block"),
+        *[F.col(f"{name}_before").alias(name) for name in columns],
+        *overall,
+    )
+    return (
+        blocked.unionByName(leading, allowMissingColumns=True)
+        .repartition(shuffle_partitions(rows.sparkSession), *group)
+        .withColumns(before | {name: F.max(name).over(earlier) for name in overall})
+        .where(F.col("_position").isNotNull())
+        .drop("_block")
+    )

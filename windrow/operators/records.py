@@ -6,7 +6,7 @@ Producers may quote with single quotes, so these are accepted in every message p
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.json import is_object, merge_objects, normalize_object
+from windrow.functions.json import is_object, normalize_object, with_members
 from windrow.functions.text import decode_utf8
 from windrow.functions.times import Tumbling, format_instant
 from windrow.operators.reuse import with_computed
@@ -16,6 +16,11 @@ PUBLISHED = "DataflowTimestamp"
 WINDOW_START = "WindowStart"
 
 
+def has_payload() -> Column:
+    """Whether a message is more than a heartbeat."""
+    return F.col("payload").isNotNull()
+
+
 def text_fault() -> Column:
     """`bad_utf8` if a message's payload is no text; null for texts and heartbeats."""
     return F.when(~F.is_valid_utf8(F.col("payload").cast("string")), "bad_utf8")
@@ -44,17 +49,14 @@ def time_fields(window: Tumbling, time: str = "publish_time") -> dict[str, Colum
 
 
 def enriched_records(messages: DataFrame, window: Tumbling) -> DataFrame:
-    """The messages that hold a record, with `record`: one line of JSON that has the time fields.
+    """The messages that hold a record, with `window_start` and `record`, one line of standard JSON.
 
-    A record keeps all its keys and the types of its values. The time fields replace any that the
-    producer sent under the same names.
+    A record keeps all its keys and the types of its values, and gains the time fields. These replace
+    any that the producer sent under the same names.
     """
     text = decode_utf8(F.col("payload"))
     records = with_computed(messages, "record", normalize_object(text, single_quotes=True))
-    members = [
-        F.concat(F.lit(f'"{name}":"'), format_instant(time), F.lit('"'))
-        for name, time in time_fields(window).items()
-    ]
-    times = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
-    record = F.col("record")
-    return records.where(record.isNotNull()).withColumn("record", merge_objects(record, times))
+    times = {name: format_instant(time) for name, time in time_fields(window).items()}
+    return records.where(F.col("record").isNotNull()).withColumns(
+        {"record": with_members(F.col("record"), times), "window_start": window.start("publish_time")}
+    )

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.session import work_folder
+from windrow.session import shared_folder, work_folder
 from windrow.sinks.parquet import write_parquet
 
 
@@ -19,10 +19,16 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute a batch now and keep it in the shared folder, safe from the loss of any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write a batch to `path`, by default in the shared work folder, and read it from there.
+    """Write a batch as Parquet to `path`, by default in the shared folder, and read it from there.
 
-    This cuts the lineage, survives the loss of any executor, and tells Spark the true size.
+    Unlike a checkpoint, this tells Spark the true size and lets it read single columns.
     """
     spark = rows.sparkSession
     path = path or work_folder(spark, "rows")
@@ -35,7 +41,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold a batch on the executors inside a `with` block. Lost parts are computed again."""
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from windrow.functions.json import text_fields
 from windrow.functions.text import decode_utf8, encode_utf8
-from windrow.functions.times import format_clock
+from windrow.functions.times import Tumbling, format_clock
 from windrow.operators.records import PUBLISHED, text_fault
 from windrow.operators.reuse import with_computed
+from windrow.operators.windows import aggregate_by_window
 
 VOTE_FIELDS = ("Date", "Number", "Vote")
 
@@ -67,6 +68,12 @@ def distinct_votes(messages: DataFrame) -> DataFrame:
     return valid_votes(messages.drop("delivered_at").distinct())
 
 
+def votes_by_window(messages: DataFrame, window: Tumbling, name: str) -> DataFrame:
+    """The distinct `votes` of a batch for each window and each Vote, which is called `name`."""
+    votes = distinct_votes(messages).withColumnRenamed("Vote", name)
+    return aggregate_by_window(votes, window, [name], F.count("*").alias("votes"))
+
+
 def to_messages(votes: DataFrame, time: str = PUBLISHED) -> DataFrame:
     """Typed votes as messages in the producers' format, published at `time`."""
     record = F.struct(

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from windrow.functions.hashing import hash_bucket
 from windrow.functions.times import Tumbling
 
-# The most copies of one row that travel together as one counted row.
-COPIES_PER_BUNDLE = 10_000
-
 
 def aggregate_by_window(
     rows: DataFrame,
@@ -60,41 +57,8 @@ def with_window_end(rows: DataFrame, window: Tumbling) -> DataFrame:
     return rows.withColumn("window_end", window.end("window_start"))
 
 
-def gather_by_window(rows: DataFrame, window: Tumbling, time: str = "publish_time") -> DataFrame:
-    """The distinct rows, each with its `window_start` and its number of `copies`.
-
-    This is how a stream holds rows back until their window is complete. Every row is a state key
-    of its own, so a window of any size is spread over all tasks and never forms one list.
-    """
-    # A stream's key may hold its watermarked time only once, so the exact time goes as a number.
-    keys = [*(name for name in rows.columns if name != time), "micros"]
-    timed = rows.withColumn("micros", F.unix_micros(time))
-    counted = aggregate_by_window(timed, window, keys, F.count("*").alias("copies"), time=time)
-    return counted.withColumn(time, F.timestamp_micros("micros")).drop("micros")
-
-
-def bundle_copies(rows: DataFrame) -> DataFrame:
-    """Split counted rows into numbered `bundle`s of a bounded number of `copies`."""
-    bundles = F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / COPIES_PER_BUNDLE))
-    remaining = F.col("copies") - F.col("bundle") * COPIES_PER_BUNDLE
-    return rows.withColumn("bundle", F.explode(bundles)).withColumn(
-        "copies", F.least(remaining, F.lit(COPIES_PER_BUNDLE))
-    )
-
-
-def expand_copies(rows: DataFrame) -> DataFrame:
-    """Repeat each counted row `copies` times."""
-    repeats = F.explode(F.sequence(F.lit(1), "copies"))
-    return bundle_copies(rows).withColumn("copies", repeats).drop("bundle", "copies")
-
-
 def with_shard(rows: DataFrame, num_shards: int) -> DataFrame:
-    """Deal counted rows evenly and repeatably to a `shard` from 0 to `num_shards - 1`.
-
-    A row with very many copies is split first, so it cannot overload one shard.
-    """
+    """Deal rows evenly to a `shard` from 0 to `num_shards - 1`, by a hash of all their values."""
     if num_shards < 1:
         raise ValueError("There must be at least one shard")
-    bundles = bundle_copies(rows)
-    identity = [name for name in bundles.columns if name != "copies"]
-    return bundles.withColumn("shard", hash_bucket(num_shards, *identity)).drop("bundle")
+    return rows.withColumn("shard", hash_bucket(num_shards, *rows.columns))

@@ -7,7 +7,7 @@ from windrow.jobs import publishing, votes
 from windrow.models.forecast import forecast_volume
 from windrow.reports import delivery
 from windrow.session import work_folder
-from windrow.sources.recorded import read_table, table_path
+from windrow.sources.recorded import read_for_parsing, read_table, table_path
 from windrow.sources.topics import open_topic
 from windrow.streaming.options import BACKLOG
 
@@ -25,7 +25,7 @@ def window_file_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vote_archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the vote table and a live file archive differ in each window."""
-    return delivery.reconcile_archive(_votes(spark, data_dir))
+    return delivery.reconcile_archive(read_for_parsing(spark, data_dir, "vote_messages"))
 
 
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from windrow.plans.shared_sql import VOTES, instant_text, payload_object, utc, window_start
 
+_LATENESSES = [0, 30, 120, 600, 1800]
+
 WINDOW_SIZES = f"""
 WITH settings AS (
     SELECT *, unnest([30, 122, 420]) AS window_seconds, unnest([0, 0, 45]) AS shift
@@ -48,11 +50,13 @@ WITH marked AS (
         max({utc("publish_time")}) OVER (
             ORDER BY epoch_us(delivered_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
     FROM vote_messages),
-tried AS (SELECT *, unnest([0, 30, 120, 600, 1800]) AS lateness_seconds FROM marked),
+tried AS (SELECT *, unnest({_LATENESSES}) AS lateness_seconds FROM marked),
 judged AS (SELECT *, window_start + to_seconds(30 + lateness_seconds) <= mark AS late FROM tried)
-SELECT lateness_seconds, count(*) FILTER (late) AS dropped, dropped / count(*) AS dropped_share,
+SELECT lateness_seconds, count(*) FILTER (late) AS dropped,
+    dropped / nullif(count(window_start), 0) AS dropped_share,
     count(DISTINCT window_start) FILTER (late) AS windows_hit
-FROM judged GROUP BY lateness_seconds
+FROM (SELECT unnest({_LATENESSES}) AS lateness_seconds) LEFT JOIN judged USING (lateness_seconds)
+GROUP BY lateness_seconds
 """
 
 PUBLISHER_SESSIONS = f"""

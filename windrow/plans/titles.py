@@ -18,7 +18,7 @@ from windrow.reports import titles
 from windrow.schemas import INT, TEXT, required
 from windrow.session import work_folder
 from windrow.sinks.loads import Load
-from windrow.sources.recorded import read_table, table_path
+from windrow.sources.recorded import read_for_parsing, table_path
 from windrow.sources.topics import Topic
 from windrow.streaming.options import BACKLOG, StreamOptions
 from windrow.streaming.replay import replay_by_period
@@ -89,7 +89,7 @@ def heavy_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title words that the text files never use, and when each first appeared."""
-    known, table = read_table(spark, data_dir, "text_lines"), work_folder(spark, "new_words")
+    known, table = read_for_parsing(spark, data_dir, "text_lines"), work_folder(spark, "new_words")
     return windowed_words.new_words(spark, _topic(data_dir), known, table).catch_up().output.read()
 
 
@@ -149,7 +149,7 @@ def title_window_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the service's responses yield a title, and why the others do not."""
-    return titles.audit_responses(read_table(spark, data_dir, "title_responses"))
+    return titles.audit_responses(read_for_parsing(spark, data_dir, "title_responses"))
 
 
 def titles_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,4 +192,4 @@ def _topic(data_dir: str) -> str:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "title_messages")
+    return read_for_parsing(spark, data_dir, "title_messages")

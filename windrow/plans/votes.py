@@ -18,7 +18,7 @@ from windrow.reports import votes as vote_reports
 from windrow.schemas import INSTANT, INT, LONG, required
 from windrow.session import work_folder
 from windrow.sinks.loads import Load
-from windrow.sources.recorded import read_table, table_path
+from windrow.sources.recorded import read_for_parsing, read_table, table_path
 from windrow.streaming.options import BACKLOG
 from windrow.streaming.replay import replay_in_parts
 
@@ -109,17 +109,17 @@ def windowed_vote_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vote_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final votes of each name, with its share beside its configured weight."""
-    return vote_reports.tally(_messages(spark, data_dir), _candidates(spark, data_dir))
+    return vote_reports.tally(_deliveries(spark, data_dir), _candidates(spark, data_dir))
 
 
 def vote_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's running total, and who leads, after every 30-second window."""
-    return vote_reports.running_totals(_messages(spark, data_dir), _candidates(spark, data_dir))
+    return vote_reports.running_totals(_deliveries(spark, data_dir), _candidates(spark, data_dir))
 
 
 def publisher_vote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites whose votes stray from the configured weights."""
-    return vote_reports.publisher_anomalies(_messages(spark, data_dir), _candidates(spark, data_dir))
+    return vote_reports.publisher_anomalies(_deliveries(spark, data_dir), _candidates(spark, data_dir))
 
 
 def vote_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def vote_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def producer_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each producer run's time zone and clock error."""
-    return vote_reports.clock_offsets(_messages(spark, data_dir))
+    return vote_reports.clock_offsets(_deliveries(spark, data_dir))
 
 
 def vote_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def vote_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_mentions_vs_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's votes beside their mentions in the post feed, window by window."""
     feed, candidates = read_table(spark, data_dir, "feed_lines"), _candidates(spark, data_dir)
-    return vote_reports.mentions_beside_votes(_messages(spark, data_dir), feed, candidates)
+    return vote_reports.mentions_beside_votes(_deliveries(spark, data_dir), feed, candidates)
 
 
 def weighted_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +170,11 @@ def _topic(data_dir: str) -> str:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "vote_messages")
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For reports that drop redeliveries first, a shuffle that spreads the parsing by itself."""
     return read_table(spark, data_dir, "vote_messages")
 
 

@@ -12,12 +12,12 @@ from windrow.operators.words import count_words
 from windrow.reports import files, vocabulary
 from windrow.session import work_folder
 from windrow.sinks.loads import Load
-from windrow.sources.recorded import read_table
+from windrow.sources.recorded import read_for_parsing, read_table
 
 
 def document_wordcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts straight from a table's text column."""
-    return count_words(read_table(spark, data_dir, "documents"), text="text")
+    return count_words(read_for_parsing(spark, data_dir, "documents"), text="text")
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def fold_spelling(word: str) -> str:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return read_for_parsing(spark, data_dir, "text_lines")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

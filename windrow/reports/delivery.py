@@ -19,7 +19,7 @@ from windrow.functions.times import (
     window_label,
 )
 from windrow.operators.joins import lookup
-from windrow.operators.ordered import MAX, MIN, accumulate
+from windrow.operators.ordered import accumulate
 from windrow.operators.reuse import materialize
 from windrow.operators.sampling import sample_per_group
 from windrow.operators.votes import check_votes
@@ -115,7 +115,7 @@ def reconcile_archive(
         )
     )
     batches = cells.groupBy("batch").agg(F.max("newest").alias("newest"))
-    marks = accumulate(batches, MAX, ["newest"], position=F.col("batch"), blocks=[SECONDS_PER_DAY])
+    marks = accumulate(batches, F.max, ["newest"], position=F.col("batch"), blocks=[SECONDS_PER_DAY])
     on_time = F.when(window.end("window_start") <= F.col("newest_before"), 0).otherwise(1)
     return (
         lookup(cells, marks.select("batch", "newest_before"), "batch")
@@ -175,7 +175,7 @@ def _closing_times(messages: DataFrame, latenesses: Sequence[int], window: Tumbl
         .groupBy("second")
         .agg(F.min(F.when(F.col("at") == 0, F.col("came"))).alias("came"))
     )
-    backwards = accumulate(timeline, MIN, ["came"], position=-F.col("second"), blocks=[SECONDS_PER_DAY])
+    backwards = accumulate(timeline, F.min, ["came"], position=-F.col("second"), blocks=[SECONDS_PER_DAY])
     starts = F.array(*[F.col("second") - lateness - window.seconds for lateness in latenesses])
     passed = F.least("came", "came_before")
     return (

@@ -7,7 +7,7 @@ from windrow.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from windrow.operators.graphs import find_roots
 from windrow.operators.joins import lookup
 from windrow.operators.matching import TermMatcher, lowered_terms
-from windrow.operators.ordered import MAX, accumulate
+from windrow.operators.ordered import accumulate
 from windrow.operators.posts import parse_feed, post_lines
 
 # A connection that is silent this long has stalled.
@@ -36,7 +36,7 @@ def connection_health(lines: DataFrame, stall_seconds: int = STALL_SECONDS) -> D
     )
     ordered = accumulate(
         moments,
-        MAX,
+        F.max,
         ["micros"],
         position=F.col("micros"),
         blocks=[10 * MICROS_PER_SECOND, SECONDS_PER_DAY],

@@ -14,7 +14,7 @@ from windrow.functions.times import (
     format_clock,
     utc_clock,
 )
-from windrow.operators.ordered import MAX, accumulate, top_per_group
+from windrow.operators.ordered import accumulate, top_per_group
 from windrow.operators.records import text_fault
 from windrow.operators.titles import check_responses
 from windrow.operators.user_code import Summary, combine_per_key
@@ -49,7 +49,7 @@ def window_health(messages: DataFrame, window: Tumbling = WORD_WINDOW) -> DataFr
         F.count_if(~decode_utf8(F.col("payload")).rlike(ASCII_WORD)).alias("wordless"),
     )
     timed = windows.withColumn("second", F.unix_seconds("window_start"))
-    ordered = accumulate(timed, MAX, ["second"], position=F.col("second"), blocks=[SECONDS_PER_DAY])
+    ordered = accumulate(timed, F.max, ["second"], position=F.col("second"), blocks=[SECONDS_PER_DAY])
     skipped = F.expr(f"(second - second_before) div {window.seconds}") - 1
     return ordered.select(*windows.columns, F.coalesce(skipped, F.lit(0)).alias("empty_before"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.text import ASCII_WORD, tokens
 from windrow.operators.graphs import page_rank
-from windrow.operators.ordered import INTEGER_BLOCKS, SUM, accumulate
+from windrow.operators.ordered import INTEGER_BLOCKS, accumulate
 from windrow.operators.user_code import map_text
 from windrow.operators.words import count_words, landing_days, with_landing_day
 
@@ -34,7 +34,7 @@ def frequency_spectrum(lines: DataFrame) -> DataFrame:
     classes = count_words(lines).groupBy("count").agg(F.count("*").alias("words"))
     running = accumulate(
         classes.withColumn("occurrences", F.col("count") * F.col("words")),
-        SUM,
+        F.sum,
         ["words", "occurrences"],
         position=-F.col("count"),
         blocks=INTEGER_BLOCKS[:1],

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.functions.json import object_entries
+from windrow.functions.json import text_members
 from windrow.functions.text import decode_utf8
 from windrow.functions.times import (
     MICROS_PER_SECOND,
@@ -15,9 +15,9 @@ from windrow.functions.times import (
 )
 from windrow.operators.joins import lookup
 from windrow.operators.matching import TermMatcher
-from windrow.operators.ordered import INTEGER_BLOCKS, MAX, SUM, accumulate, lower_median
+from windrow.operators.ordered import INTEGER_BLOCKS, accumulate, lower_median
 from windrow.operators.posts import post_lines
-from windrow.operators.votes import VOTE_FIELDS, distinct_votes, valid_votes
+from windrow.operators.votes import VOTE_FIELDS, distinct_votes, valid_votes, votes_by_window
 from windrow.operators.windows import aggregate_by_window
 
 # The most candidates that a report lists for every window.
@@ -51,7 +51,7 @@ def running_totals(
     ballot = [row.candidate for row in candidates.select("candidate").take(MAX_BALLOT + 1)]
     if len(ballot) > MAX_BALLOT:
         raise ValueError(f"Running totals list every candidate, so they take at most {MAX_BALLOT}")
-    counts = _votes_by_window(messages, window).where(F.col("candidate").isin(ballot))
+    counts = votes_by_window(messages, window, "candidate").where(F.col("candidate").isin(ballot))
     by_name = F.map_from_entries(F.collect_list(F.struct("candidate", "votes")))
     listed = (
         counts.groupBy("window_start")
@@ -62,7 +62,7 @@ def running_totals(
     )
     running = accumulate(
         listed,
-        SUM,
+        F.sum,
         ["votes"],
         position=F.unix_seconds("window_start"),
         blocks=[SECONDS_PER_DAY],
@@ -98,7 +98,7 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
     votes = valid_votes(messages.dropna(subset="run_id")).where(F.col("Number") >= 1)
     numbers = accumulate(
         votes.select("run_id", "Number").distinct(),
-        MAX,
+        F.max,
         ["Number"],
         position=F.col("Number"),
         blocks=INTEGER_BLOCKS,
@@ -135,9 +135,9 @@ def clock_offsets(messages: DataFrame) -> DataFrame:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Which top-level keys producers send and since when, to notice drift. Every delivery counts."""
-    entries = object_entries(decode_utf8(F.col("payload")), single_quotes=True)
+    members = text_members(decode_utf8(F.col("payload")), single_quotes=True)
     return (
-        messages.select("publish_time", F.inline(entries).alias("field", "value"))
+        messages.select("publish_time", F.explode(members).alias("field", "value"))
         .groupBy("field")
         .agg(
             F.count("*").alias("records"),
@@ -162,11 +162,6 @@ def mentions_beside_votes(
         F.count_distinct("post_id").alias("mentions"),
         time="received_at",
     )
-    votes = lookup(_votes_by_window(messages, window), names.drop("term"), "candidate")
+    votes = lookup(votes_by_window(messages, window, "candidate"), names.drop("term"), "candidate")
     mentions = lookup(mentions, names, "term").drop("term")
     return votes.join(mentions, ["window_start", "candidate"], "full").fillna(0)
-
-
-def _votes_by_window(messages: DataFrame, window: Tumbling) -> DataFrame:
-    votes = distinct_votes(messages).withColumnRenamed("Vote", "candidate")
-    return aggregate_by_window(votes, window, ["candidate"], F.count("*").alias("votes"))

@@ -47,15 +47,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under `spark.checkpoint.dir`, where files outlive the executor that wrote them."""
-    return f"{_shared_folder(spark).rstrip('/')}/windrow/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/windrow/{purpose}-{uuid.uuid4().hex}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in `spark.checkpoint.dir`, where files outlive the executor that wrote them.
+
+    Only a session that runs on a single machine may go without one, and then gets a temporary one.
+    """
     context = spark.sparkContext
-    if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="windrow-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="windrow-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.times import Tumbling
-from windrow.operators.windows import expand_copies, with_shard
+from windrow.operators.windows import with_shard
 from windrow.session import shuffle_partitions
 from windrow.sinks.loads import STAGING, Load
 from windrow.sources.text import read_lines
@@ -36,7 +36,7 @@ class WindowFiles:
     def write(
         self, rows: DataFrame, load: Load, window: Tumbling, num_shards: int | None = None
     ) -> None:
-        """Write complete windows, given as `window_start`, `record` and its number of `copies`.
+        """Write complete windows, given as rows of `window_start` and `record`.
 
         One task streams each file, so windows that are too large for that need shards. Writing a
         load again finishes what is left of it. A file of another load is never replaced.
@@ -57,13 +57,13 @@ class WindowFiles:
 
     def _write_parts(self, rows: DataFrame, folder: Location, num_shards: int | None) -> None:
         identity = [F.unix_seconds("window_start")]
-        rows = rows.select("window_start", "record", "copies")
+        rows = rows.select("window_start", "record")
         if num_shards is not None:
             rows = with_shard(rows, num_shards)
             identity.append(F.col("shard"))
-        named = rows.select(F.concat_ws("_", *identity).alias("file"), "record", "copies")
+        named = rows.select(F.concat_ws("_", *identity).alias("file"), "record")
         by_file = named.repartition(shuffle_partitions(self.spark), "file")
-        expand_copies(by_file).write.partitionBy("file").text(str(folder))
+        by_file.write.partitionBy("file").text(str(folder))
 
 
 def shard_of(file: Column | str) -> Column:

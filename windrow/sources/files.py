@@ -1,4 +1,4 @@
-"""Read the files under a path as they land."""
+"""Read Parquet and text files, at once or as they land."""
 
 from collections.abc import Mapping
 
@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from windrow.storage import Location
 
+# One task decodes a smaller input in less time than a shuffle takes to start.
+_WORTH_SPREADING_BYTES = 400_000
+
 
 def stream_files(
     spark: SparkSession,
@@ -22,3 +25,21 @@ def stream_files(
         path = f"{location.parent}/{{{location.name}}}"
     reader = spark.readStream.format(file_format).schema(schema)
     return reader.options(recursiveFileLookup="true", **(options or {})).load(path)
+
+
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from `path` to all cores if it names Parquet files with few row groups.
+
+    A row group is read by one task, and so would be parsed by one. Folders and files with enough
+    row groups, and so all large inputs, are returned as they are, without a shuffle.
+    """
+    location = Location(rows.sparkSession, path)
+    files = location.parent.glob(location.name)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    leaves_cores_idle = (
+        2 * len(files) <= cores
+        and all(file.is_file() for file in files)
+        and sum(file.size() for file in files) >= _WORTH_SPREADING_BYTES
+        and 2 * sum(file.row_groups() for file in files) <= cores
+    )
+    return rows.repartition(cores) if leaves_cores_idle else rows

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow import schemas
+from windrow.sources.files import spread_over_cores
 
 TABLES = {
     "candidates": schemas.CANDIDATE,
@@ -26,3 +27,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table, with its declared columns."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole table whose texts are about to be parsed or split, on all cores even if it is small."""
+    return spread_over_cores(read_table(spark, data_dir, name), table_path(data_dir, name))

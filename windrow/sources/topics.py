@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from windrow.operators.conform import conform
 from windrow.schemas import MESSAGE
 from windrow.sinks.loads import Load, commit_load
-from windrow.sources.files import stream_files
+from windrow.sources.files import spread_over_cores, stream_files
 from windrow.storage import Location
 
 KAFKA_SCHEME = "kafka://"
@@ -36,7 +36,8 @@ class FolderTopic:
 
     def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         """All messages from the oldest on, as they land."""
-        return stream_files(self.spark, self.address, MESSAGE, options=options)
+        messages = stream_files(self.spark, self.address, MESSAGE, options=options)
+        return spread_over_cores(messages, self.address)
 
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""

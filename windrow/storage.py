@@ -7,6 +7,8 @@ small marker files. Like Spark's own stream checkpoints, it needs renames to be
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
+from copy import copy
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
@@ -17,75 +19,81 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = self._java_class("org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(given)
+        self._uri: str = self._files.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> Location:
-        return self._at(self._new_path(self._path, name))
+        return self._at(f"{self._uri.rstrip('/')}/{name}")
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._uri
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._uri.rpartition("/")[2]
 
     @property
     def parent(self) -> Location:
-        return self._at(self._path.getParent())
+        return self._at(self._uri.rpartition("/")[0])
 
     @property
     def is_local(self) -> bool:
-        return self._files.getScheme() == "file"
+        return self._uri.startswith("file:")
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        return self._files.exists(self._path())
 
     def is_file(self) -> bool:
-        return self._files.isFile(self._path)
+        return self._files.isFile(self._path())
 
     def make_folder(self) -> Self:
-        self._files.mkdirs(self._path)
+        self._files.mkdirs(self._path())
         return self
 
     def glob(self, pattern: str) -> list[Location]:
         """What matches `pattern` below this folder, in order of path."""
-        found = self._files.globStatus(self._new_path(self._path, pattern)) or []
-        return [self._at(status.getPath()) for status in found]
+        found = self._files.globStatus((self / pattern)._path()) or []
+        return [self._at(status.getPath().toString()) for status in found]
 
     def size(self) -> int:
         """The length of this file in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
+        return self._files.getFileStatus(self._path()).getLen()
+
+    def row_groups(self) -> int:
+        """How many row groups this Parquet file has, by its footer."""
+        reader = self._java_class("org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._files.getConf(), self._path()).getBlocks().size()
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder in one step. What exists is never replaced."""
-        if target.exists():
+        new_path = target._path()
+        if self._files.exists(new_path):
             raise FileExistsError(f"{target} exists already")
-        if not self._files.rename(self._path, target._path):
+        if not self._files.rename(self._path(), new_path):
             raise OSError(f"Could not rename {self} to {target}")
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path())) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Create this file. Readers see all of it or nothing."""
         draft = self.parent / f".{uuid.uuid4().hex}.draft"
-        stream = self._files.create(draft._path, False)
-        try:
+        with closing(self._files.create(draft._path(), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.move_to(self)
 
-    def _at(self, hadoop_path: Any) -> Location:
-        other = object.__new__(Location)
-        other.__dict__.update(self.__dict__, _path=hadoop_path)
+    def _path(self) -> Any:
+        return self._new_path(self._uri)
+
+    def _java_class(self, name: str) -> Any:
+        return getattr(self._jvm, name)
+
+    def _at(self, uri: str) -> Location:
+        other = copy(self)
+        other._uri = uri
         return other
 
 
@@ -98,8 +106,14 @@ class Scratch:
     def __init__(self, parent: Location):
         self.location = (parent / uuid.uuid4().hex).make_folder()
 
+    def rename(self, name: str) -> None:
+        """Give the finished folder its final name, which must be free."""
+        target = self.location.parent / name
+        self.location.move_to(target)
+        self.location = target
+
     def remove(self) -> None:
-        self.location._files.delete(self.location._path, True)
+        self.location._files.delete(self.location._path(), True)
 
     def __enter__(self) -> Location:
         return self.location

@@ -32,16 +32,14 @@ class Clock:
             spark, str(folder), "value string", "text", {"ignoreMissingFiles": "true"}
         )
 
-    def watermark(self, stream: DataFrame, time: str, lateness: int | None) -> DataFrame:
-        """The stream with a watermark that every row and every tick moves.
-
-        Ticks come out like heartbeats, as rows that are null except for the time.
-        """
+    def with_ticks(self, stream: DataFrame, time: str) -> DataFrame:
+        """The stream with the ticks in it like heartbeats: rows that are null except for the time."""
         ticks = self._ticks.select(F.timestamp_seconds(F.col("value").cast("long")).alias(time))
-        delay = UNLIMITED_LATENESS if lateness is None else lateness
-        marked = stream.unionByName(ticks, allowMissingColumns=True).withWatermark(
-            time, f"{delay} seconds"
-        )
+        return stream.unionByName(ticks, allowMissingColumns=True)
+
+    def watermark(self, stream: DataFrame, time: str, lateness: int) -> DataFrame:
+        """The stream and the ticks, with a watermark that every row and every tick moves."""
+        marked = self.with_ticks(stream, time).withWatermark(time, f"{lateness} seconds")
         # Catalyst would move later filters below the watermark and hide rows from it. It moves none
         # past a generator.
         values = F.struct(*[name for name in stream.columns if name != time])

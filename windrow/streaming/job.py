@@ -7,20 +7,22 @@ from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from typing import Any, Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from windrow.functions.times import Tumbling
 from windrow.operators.reuse import with_computed
 from windrow.schemas import MESSAGE, TEXT, required
 from windrow.session import scoped_settings
 from windrow.sinks.loads import Load
 from windrow.sinks.tables import Table, open_table
-from windrow.sources.files import stream_files
+from windrow.sources.files import spread_over_cores, stream_files
 from windrow.sources.topics import open_topic
 from windrow.storage import Location
-from windrow.streaming.clock import Clock
+from windrow.streaming.buffer import WindowBuffer
+from windrow.streaming.clock import UNLIMITED_LATENESS, Clock
 from windrow.streaming.options import StreamOptions, query_settings
 
 log = logging.getLogger(__name__)
@@ -63,6 +65,7 @@ class StreamJob:
         self.quarantine: Table | None = None
         self.checkpoint = self._find_checkpoint(inputs)
         self._clock: Clock | None = None
+        self._buffer: WindowBuffer | None = None
         self._chained_state = False
         self._writers: dict[str, tuple[DataFrame, BatchWriter]] = {}
 
@@ -72,7 +75,8 @@ class StreamJob:
 
     def rows(self, path: str, schema: StructType) -> DataFrame:
         """The stream of the rows that land in Parquet files under a path."""
-        return stream_files(self.spark, path, schema, options=self.options.source_options)
+        stream = stream_files(self.spark, path, schema, options=self.options.source_options)
+        return spread_over_cores(stream, path)
 
     def screen(self, stream: DataFrame, raw: StructType = MESSAGE) -> DataFrame:
         """Copy the `raw` columns of rows with a `reason` to the quarantine, or stop if strict.
@@ -92,8 +96,7 @@ class StreamJob:
 
     def clocked(self, stream: DataFrame, time: str = "publish_time") -> DataFrame:
         """The stream with the watermark by which its windows close."""
-        self._clock = self._clock or Clock(self.spark, self.checkpoint / "clock")
-        return self._clock.watermark(stream, time, self.options.allowed_lateness)
+        return self._start_clock().watermark(stream, time, self._lateness())
 
     def write(self, stream: DataFrame, writer: BatchWriter, chained_state: bool = False) -> Self:
         """Hand each batch of the result to `writer`. After a failure it gets the same load again.
@@ -104,6 +107,31 @@ class StreamJob:
         self._chained_state = chained_state
         return self
 
+    def write_windows(
+        self,
+        stream: DataFrame,
+        window: Tumbling,
+        writer: BatchWriter,
+        keep: Column,
+        time: str = "publish_time",
+    ) -> Self:
+        """Hand `writer` all the rows to `keep` of each window in one batch, when the window closes.
+
+        Rows that come after that go to a table at the output's address with `_late` added.
+        """
+
+        def release(batch: DataFrame, load: Load) -> None:
+            closed, late = self._buffer.release(batch, load.sequence)
+            if late is not None:
+                schema = stream.schema.toNullable()
+                open_table(self.spark, self._beside_output("late"), schema).append(late, load)
+            if closed is not None:
+                writer(closed, load)
+            self._buffer.settle(load.sequence)
+
+        self._buffer = WindowBuffer(self.checkpoint / "held", window, time, self._lateness(), keep)
+        return self.write(self._start_clock().with_ticks(stream, time), release)
+
     def catch_up(self) -> Self:
         """Process all input that is there now, then stop. Open windows wait for the next run."""
         self._refuse_if_drained()
@@ -131,7 +159,7 @@ class StreamJob:
                 for query in queries:
                     if query.awaitTermination(interval / len(queries)):
                         return self
-                if until and now >= until and all(_has_passed(it, until) for it in queries):
+                if until and now >= until and self._has_written(queries, until):
                     return self
                 # A tick must not overtake a backlog, or the backlog would be late.
                 if self._clock and (not self.options.limits_batches or all(map(_is_idle, queries))):
@@ -147,6 +175,19 @@ class StreamJob:
                     query.processAllAvailable()
         return self
 
+    def _start_clock(self) -> Clock:
+        self._clock = self._clock or Clock(self.spark, self.checkpoint / "clock")
+        return self._clock
+
+    def _lateness(self) -> int:
+        allowed = self.options.allowed_lateness
+        return UNLIMITED_LATENESS if allowed is None else allowed
+
+    def _has_written(self, queries: list[StreamingQuery], instant: datetime) -> bool:
+        if self._buffer and not self._buffer.has_closed(instant.timestamp()):
+            return False
+        return all(_has_passed(query, instant) for query in queries)
+
     def _process_available(self) -> None:
         with self._started({"availableNow": True}) as queries:
             for query in queries:
