@@ -204,7 +204,8 @@ def shared_words(
     """Append the words that titles and feed posts both use in a window, with the count on each side.
 
     The streams meet in one aggregate, so the state is two numbers per word and window and a common
-    word pairs no rows. A window closes once both streams have passed it.
+    word pairs no rows. A window closes once both streams have passed it within one run of the job:
+    Spark does not remember across a restart how far each of them had come.
     """
     table = open_table(spark, output_table, SHARED_WORDS)
     job = StreamJob(spark, "shared_words", [input_topic, input_feed], table, options)

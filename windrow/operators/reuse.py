@@ -1,4 +1,4 @@
-"""Compute something costly once and use it many times."""
+"""Control when and how often something costly is computed."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +19,15 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def fence(rows: DataFrame, *passed: str) -> DataFrame:
+    """Make the steps so far see every row and compute every column, whatever later steps need.
+
+    No later filter moves past this step, except one on the `passed` columns alone.
+    """
+    others = [name for name in rows.columns if name not in passed]
+    return rows.select(*passed, F.inline(F.array(F.struct(*others))))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a batch now and keep it in the shared folder, safe from the loss of any executor."""
     shared_folder(rows.sparkSession)

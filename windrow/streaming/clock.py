@@ -10,6 +10,7 @@ from collections import deque
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.operators.reuse import fence
 from windrow.sources.files import stream_files
 from windrow.storage import Location, Scratch
 
@@ -40,10 +41,7 @@ class Clock:
     def watermark(self, stream: DataFrame, time: str, lateness: int) -> DataFrame:
         """The stream and the ticks, with a watermark that every row and every tick moves."""
         marked = self.with_ticks(stream, time).withWatermark(time, f"{lateness} seconds")
-        # Catalyst would move later filters below the watermark and hide rows from it. It moves none
-        # past a generator.
-        values = F.struct(*[name for name in stream.columns if name != time])
-        return marked.select(time, F.inline(F.array(values)))
+        return fence(marked, time)
 
     def tick(self, epoch_seconds: int) -> None:
         """Declare that everything published before this time has been offered to the job."""

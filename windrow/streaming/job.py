@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from windrow.functions.times import Tumbling
-from windrow.operators.reuse import with_computed
+from windrow.operators.reuse import fence
 from windrow.schemas import MESSAGE, TEXT, required
 from windrow.session import scoped_settings
 from windrow.sinks.loads import Load
@@ -87,7 +87,7 @@ class StreamJob:
         if self.options.strict:
             row = F.to_json(F.struct("reason", *raw.names))
             error = F.raise_error(F.concat(F.lit(f"{self.name} met a bad row: "), row))
-            return with_computed(stream, "reason", F.when(is_bad, error).cast("string"))
+            return fence(stream.withColumn("reason", F.when(is_bad, error).cast("string")))
         address = self.options.quarantine or self._beside_output("quarantine")
         schema = StructType(raw.toNullable().fields + required(reason=TEXT))
         self.quarantine = open_table(self.spark, address, schema)
