@@ -10,7 +10,7 @@ from windrow.session import create_session, scoped_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with summer time and a half-hour offset, which no result may depend on."""
+    """A session in a zone with summer time and an odd offset, which no result may depend on."""
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",

@@ -115,10 +115,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir) -> None:
 
 def assert_close(actual: list[tuple], expected: list[tuple]) -> None:
     """Rows are equal, apart from rounding in their floats."""
-    assert actual == [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
-        for row in expected
-    ]
+
+    def roughly(value):
+        return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+
+    assert actual == [tuple(map(roughly, row)) for row in expected]
 
 
 def _arrow(records, schema) -> pa.Table:

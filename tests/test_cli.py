@@ -17,8 +17,8 @@ def test_help_lists_jobs_and_queries(capsys):
 
 
 def test_flags_are_read_by_the_type_of_their_parameter():
-    line = "window_top_words --input_topic a --output_table b --window 60+5 --allowed_lateness unlimited"
-    parsed = build_parser().parse_args(line.split())
+    line = "window_top_words --input_topic a --output_table b --window 60+5"
+    parsed = build_parser().parse_args([*line.split(), "--allowed_lateness=unlimited"])
     assert (parsed.window, parsed.limit, parsed.allowed_lateness) == (Tumbling(60, 5), 10, None)
 
 
@@ -33,12 +33,14 @@ def test_votes_pass_through_a_catalog_table_into_a_topic(spark, tmp_path):
     load = ["votes_to_table", f"--input_topic={topic}", "--output_table=loaded", "--window_size=1"]
     main([*load, "--run=catch_up"], spark)
     assert rows(spark.table("loaded"), "WindowStart") == [(at(60),)]
-    main(["publish_votes", "--votes=loaded", f"--output_topic={tmp_path}/again", "--load=one"], spark)
-    assert rows(spark.read.parquet(f"{tmp_path}/again"), "payload") == [(vote().encode(),)]
+    again = f"{tmp_path}/again"
+    main(["publish_votes", "--votes=loaded", f"--output_topic={again}", "--load=one"], spark)
+    assert rows(spark.read.parquet(again), "payload") == [(vote().encode(),)]
 
 
 def test_a_query_is_saved(spark, recorded, tmp_path):
-    main(["query", "top_words", f"--data_dir={recorded}/sf0.001", f"--save_to={tmp_path}/top"], spark)
+    flags = [f"--data_dir={recorded}/sf0.001", f"--save_to={tmp_path}/top"]
+    main(["query", "top_words", *flags], spark)
     assert spark.read.parquet(f"{tmp_path}/top").count() == 100
 
 

@@ -38,7 +38,7 @@ NOT_OBJECTS = [
     '{"c":{"d":True},"a":"1"}',
     '{"a":NaN}',
     '{"a":01}',
-    '﻿{"a":"1"}',
+    '\ufeff{"a":"1"}',
     '[{"a":"1"}]',
     '"{}"',
     "null",
@@ -92,7 +92,8 @@ def test_named_fields_agree_with_python(spark, texts):
 
 
 def test_all_members_agree_with_python(spark, texts):
-    for text, members in zip(texts, column_values(spark, texts, "string", text_members(F.col("x")))):
+    parsed = column_values(spark, texts, "string", text_members(F.col("x")))
+    for text, members in zip(texts, parsed):
         expected = python_object(text)
         assert (members is None) == (expected is None), text
         assert sorted(key for key, _ in members or ()) == sorted(expected or ())
@@ -133,11 +134,13 @@ def test_a_plain_object_may_be_very_long(spark):
 
 def test_a_value_of_the_wrong_type_spares_the_other_fields(spark):
     texts = ['{"n":1,"s":"a"}', '{"n":"1","s":"b"}', '{"n":[1],"s":"c"}', '{"n":"1","s":"d"} x']
-    parsed = column_values(spark, texts, "string", typed_fields(F.col("x"), ["n bigint", "s string"]))
+    fields = typed_fields(F.col("x"), ["n bigint", "s string"])
+    parsed = column_values(spark, texts, "string", fields)
     assert parsed == [{"n": 1, "s": "a"}, {"n": None, "s": "b"}, {"n": None, "s": "c"}, None]
 
 
 def test_paths_are_read_only_from_complete_objects(spark):
-    texts = ['{"a":[{"b":"\\u00e9"},5]}', '{"a":[{"b":null},{"b":"x"}]}', '{"a":[{"b":"x"}]', '{"a":[]}']
+    texts = ['{"a":[{"b":"\\u00e9"},5]}', '{"a":[{"b":null},{"b":"x"}]}', '{"a":[]}']
+    texts.append('{"a":[{"b":"cut off"}]')
     found = column_values(spark, texts, "string", extract_path(F.col("x"), "$.a[0].b"))
     assert found == ["é", None, None, None]

@@ -16,7 +16,7 @@ from windrow.schemas import TEXT_FILE
 
 def catalog(spark, files):
     records = [
-        {"file_id": file_id, "path": "made-up", "collection": collection, "landed_at": at(day * DAY)}
+        {"file_id": file_id, "path": "any", "collection": collection, "landed_at": at(day * DAY)}
         for file_id, (collection, day) in files.items()
     ]
     return frame(spark, records, TEXT_FILE)
@@ -38,7 +38,8 @@ def test_the_classifier_beats_guessing_on_held_out_files(spark, recorded):
 
 
 def test_predictions_come_from_words_and_fall_back_to_the_commonest(spark, tmp_path):
-    files = {1: ("sea", 0), 2: ("farm", 0), 3: ("farm", 0), 4: ("farm", 1), 5: (None, 0), 6: ("new", 1)}
+    files = {1: ("sea", 0), 2: ("farm", 0), 3: ("farm", 0)}
+    files |= {4: ("farm", 1), 5: (None, 0), 6: ("new", 1)}
     texts = {1: ["the ship sails"], 2: ["the cow eats"], 4: ["the ship"], 5: ["unheard"]}
     assert classify(spark, tmp_path, files, texts) == {4: "sea", 5: "farm", 6: "farm"}
 
@@ -74,9 +75,10 @@ def test_a_forecast_from_one_example_or_none(spark):
 def test_planted_topics_are_found(spark):
     chance = random.Random(4)
     themes = [[f"{theme}{n}" for n in range(12)] for theme in ("sea", "farm")]
-    texts = {n: [" the ".join(chance.choices(themes[n % 2], k=60))] for n in range(40)} | {99: ["--"]}
+    texts = {n: [" the ".join(chance.choices(themes[n % 2], k=60))] for n in range(40)}
+    lines = text_lines(spark, texts | {99: ["--"]})
     mixes = defaultdict(list)
-    for file_id, _, weight, leading in rows(find_topics(text_lines(spark, texts), topics=2, leading=5)):
+    for file_id, _, weight, leading in rows(find_topics(lines, topics=2, leading=5)):
         mixes[file_id].append((weight, leading.split()))
     assert sorted(mixes) == list(range(40))
     for file_id, mix in mixes.items():

@@ -3,7 +3,7 @@
 import math
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def skewed(spark):
 
 @pytest.fixture(scope="module")
 def squares(spark):
-    return materialize(spark.range(400).select(F.col("id").alias("key"), F.expr("id * id AS square")))
+    return materialize(spark.range(400).selectExpr("id AS key", "id * id AS square"))
 
 
 def test_a_small_table_is_broadcast(skewed, squares):
@@ -82,7 +82,9 @@ def test_medians_are_exact_and_take_the_lower_middle(spark):
     }
     given = [(key, value) for key, values in groups.items() for value in values]
     medians = lower_median(spark.createDataFrame(given, "key int, value long"), "key", "value")
-    assert rows(medians) == [(key, len(it), statistics.median_low(it)) for key, it in groups.items()]
+    assert rows(medians) == [
+        (key, len(values), statistics.median_low(values)) for key, values in groups.items()
+    ]
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):
@@ -98,13 +100,16 @@ def test_scanning_and_joining_find_the_same_terms(spark, no_broadcast, scan_limi
     def text(length):
         return "".join(chance.choices("abAÖ .+?🎉\n", k=length))
 
-    texts = [text(chance.randrange(40)) for _ in range(100)] + [text(5000) + "the very end", "İx"]
-    terms = [text(chance.randrange(1, 5)) for _ in range(80)] + [texts[-2][50:87], "very end", "İ"]
-    matcher = TermMatcher(spark.createDataFrame(zip([*terms, "", None]), "term string"), scan_limit)
+    long_text = text(5000) + "the very end"
+    texts = [text(chance.randrange(40)) for _ in range(100)] + [long_text, "İx", ""]
+    terms = [text(chance.randrange(1, 5)) for _ in range(80)]
+    terms += [long_text[50:87], "very end", "İ", ""]
+    matcher = TermMatcher(spark.createDataFrame(zip([*terms, None]), "term string"), scan_limit)
     found = matcher.match(spark.createDataFrame(enumerate([*texts, None]), "n int, text string"))
-    assert rows(found) == sorted(
-        {(n, term.lower()) for n, it in enumerate(texts) for term in terms if term.lower() in it.lower()}
-    )
+    lowered = sorted({term.lower() for term in terms})
+    assert rows(found) == [
+        (n, term) for n, given in enumerate(texts) for term in lowered if term in given.lower()
+    ]
 
 
 def test_keywords_are_literal_and_ignore_case(spark):
@@ -174,11 +179,10 @@ def test_unusable_weights_are_refused(spark, weights):
 def test_samples_are_fair_and_ignore_copies(spark):
     members = spark.range(10_003).withColumn("group", F.expr("id div 100"))
     sample = rows(sample_per_group(members, "group", "id", size=20, seed=42))
-    drawn = defaultdict(list)
-    for group, member, population in sample:
-        drawn[group, population].append(member)
-    assert {key: len(it) for key, it in drawn.items()} == {(n, 100): 20 for n in range(100)} | {(100, 3): 3}
-    assert statistics.mean(member % 100 < 50 for _, member, _ in sample) == pytest.approx(0.5, abs=0.05)
+    drawn = Counter((group, population) for group, _, population in sample)
+    assert drawn == {(group, 100): 20 for group in range(100)} | {(100, 3): 3}
+    from_lower_half = statistics.mean(member % 100 < 50 for _, member, _ in sample)
+    assert from_lower_half == pytest.approx(0.5, abs=0.05)
     with_copies = members.union(members.where("id % 2 = 0")).repartition(5)
     assert rows(sample_per_group(with_copies, "group", "id", size=20, seed=42)) == sample
 

@@ -1,4 +1,4 @@
-"""Votes, records, posts and responses. All payloads, broken ones too, are made up for these tests."""
+"""Votes, records, posts and responses. Every payload, broken or not, is made up for the tests."""
 
 import json
 from datetime import datetime
@@ -142,7 +142,8 @@ def test_post_fields_are_exact_or_null(spark):
         post(3, user="someone", reply_to=2**63, created=True),
         post(4, user=None, created=1704067201),
     ]
-    assert rows(parsed_lines(spark, values), "post_id", "text", "user_id", "reply_to", "created_at") == [
+    posts = parsed_lines(spark, values)
+    assert rows(posts, "post_id", "text", "user_id", "reply_to", "created_at") == [
         (2, "hello", None, None, None),
         (3, "hello", None, None, None),
         (4, "hello", None, None, at(1)),

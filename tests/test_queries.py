@@ -11,6 +11,7 @@ import pytest
 
 from tests.helpers import assert_close, assert_matches_sql, final_plan, rows, run_sql
 from tests.odd_rows import ODD_ROWS
+from windrow.jobs.archive import records_to_files
 from windrow.plans import (
     delivery,
     delivery_sql,
@@ -23,6 +24,10 @@ from windrow.plans import (
     words,
     words_sql,
 )
+from windrow.sinks.window_files import window_start_of
+from windrow.sources.recorded import read_table
+from windrow.streaming.options import PUNCTUAL
+from windrow.streaming.replay import replay_by_period
 
 STATEMENTS = {
     words.document_wordcount: words_sql.DOCUMENT_WORD_COUNTS,
@@ -131,7 +136,7 @@ def test_counts_under_folded_spellings(spark, data_dir, split_lines):
     for word in (word for line in split_lines for word in line):
         spellings[unicodedata.normalize("NFKC", word).casefold()].append(word)
     result = rows(words.wordcount_user_function(spark, data_dir))
-    assert result == sorted((key, len(it), len(set(it))) for key, it in spellings.items())
+    assert result == sorted((key, len(seen), len(set(seen))) for key, seen in spellings.items())
     assert ("strasse", 3, 3) in result
 
 
@@ -187,6 +192,14 @@ def test_sharded_files_hold_the_same_records(spark, data_dir):
     assert rows(result.select("shard").distinct()) == list(zip(range(5)))
 
 
+def test_a_live_archive_holds_what_the_reconciliation_says(spark, data_dir, tmp_path):
+    replay = replay_by_period(read_table(spark, data_dir, "vote_messages"), "delivered_at")
+    job = records_to_files(spark, replay.address, str(tmp_path / "archive"), options=PUNCTUAL)
+    archived = job.step_through(replay).drain().output.read().groupBy(window_start_of("file"))
+    report = delivery.vote_archive_reconcile(spark, data_dir).where("archive_rows > 0")
+    assert rows(archived.count()) == rows(report, "window_start", "archive_rows")
+
+
 def test_every_event_is_assigned_and_equal_ids_alike(spark, data_dir):
     result = rows(votes.weighted_assignment(spark, data_dir))
     ids = sorted(row["event_id"] for row in stored(data_dir, "events"))

@@ -6,10 +6,10 @@ from pyspark.sql.types import StructType
 
 from tests.helpers import DAY, at, frame, message, rows
 from windrow.functions.times import Tumbling
+from windrow.loads import Load
 from windrow.operators.conform import conform
 from windrow.schemas import INSTANT, LONG, TEXT, optional, required
 from windrow.sinks.keyed import KeyedTable, greatest_row
-from windrow.sinks.loads import Load
 from windrow.sinks.tables import open_table
 from windrow.sinks.window_files import WindowFiles, shard_of, window_start_of
 from windrow.sources.topics import from_kafka_records, open_topic, to_kafka_records
@@ -174,7 +174,9 @@ def test_file_names_give_window_and_shard(spark, tmp_path):
 
 
 @pytest.mark.parametrize("failing_move", [1, 2, 3])
-def test_an_interrupted_archive_write_is_finished_by_its_repeat(spark, tmp_path, monkeypatch, failing_move):
+def test_an_interrupted_archive_write_is_finished_by_its_repeat(
+    spark, tmp_path, monkeypatch, failing_move
+):
     files, given = WindowFiles(spark, str(tmp_path)), records(spark, (0, "1"), (30, "2"))
     fail_at_call(monkeypatch, Location, "move_to", failing_move)
     with pytest.raises(ConnectionError):

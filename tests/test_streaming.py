@@ -32,7 +32,7 @@ def wordcount(spark, topic, tmp_path):
 
     def define(window=Tumbling(120), input_topic=str(topic), **options):
         settings = StreamOptions(**{"allowed_lateness": 0} | options)
-        return windowed_wordcount_to_table(spark, input_topic, str(tmp_path / "out"), window, settings)
+        return windowed_wordcount_to_table(spark, input_topic, f"{tmp_path}/out", window, settings)
 
     return define
 
@@ -89,9 +89,10 @@ def test_a_batch_that_failed_after_its_write_is_not_doubled(topic, wordcount, mo
 
     append = Table.append
     land(topic, [message(0, "a"), message(130, "b")])
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="interrupted"):
-        patched.setattr(Table, "append", append_then_fail)
+    monkeypatch.setattr(Table, "append", append_then_fail)
+    with pytest.raises(StreamingQueryException, match="interrupted"):
         wordcount().catch_up()
+    monkeypatch.undo()
     land(topic, [message(140, "b")])
     assert counts(wordcount().drain()) == [(at(0), "a", 1), (at(120), "b", 2)]
 
@@ -100,7 +101,8 @@ def test_bad_payloads_are_set_aside_whole(topic, wordcount):
     land(topic, [message(0, "a"), message(1, b"b \xff", 9), message(2, None)])
     job = wordcount().drain()
     assert counts(job) == [(at(0), "a", 1)]
-    assert rows(job.quarantine.read(), "message_id", "payload", "reason") == [(9, b"b \xff", "bad_utf8")]
+    rejects = rows(job.quarantine.read(), "message_id", "payload", "reason")
+    assert rejects == [(9, b"b \xff", "bad_utf8")]
 
 
 def test_a_strict_job_stops_at_a_bad_payload(spark, topic, wordcount):
@@ -159,8 +161,8 @@ def test_a_replay_in_parts_keeps_the_order_of_arrival(spark):
 
 def test_the_buffer_releases_what_a_watermark_would(spark, tmp_path):
     def define():
-        keep = F.col("payload").isNotNull()
-        return WindowBuffer(Location(spark, str(tmp_path)), Tumbling(30, 7), "publish_time", 20, keep)
+        folder, keep = Location(spark, str(tmp_path)), F.col("payload").isNotNull()
+        return WindowBuffer(folder, Tumbling(30, 7), "publish_time", 20, keep)
 
     def ids(released):
         return [] if released is None else [row[0] for row in rows(released, "message_id")]
@@ -171,8 +173,8 @@ def test_the_buffer_releases_what_a_watermark_would(spark, tmp_path):
     chance, buffer = random.Random(11), define()
     held, newest = {}, -1000
     for number in range(8):
-        size = 0 if number == 3 else 8
-        times = {100 * number + n: 25 * number + chance.randrange(-150, 60) / 2 for n in range(size)}
+        message_ids = [] if number == 3 else range(100 * number, 100 * number + 8)
+        times = {n: 25 * number + chance.randrange(-150, 60) / 2 for n in message_ids}
         batch = frame(spark, [message(it, "a" if n % 4 else None, n) for n, it in times.items()])
         late = [n for n, it in times.items() if n % 4 and is_closed(it, newest)]
         held |= {n: it for n, it in times.items() if n % 4 and n not in late}

@@ -19,13 +19,13 @@ from windrow.functions.times import Tumbling
 
 # A text, its words by the Unicode rule, and its words by the ASCII rule.
 TEXTS = [
-    ("Don't stop, don't STOP", ["Don't", "stop", "don't", "STOP"], ["Don't", "stop", "don't", "STOP"]),
+    ("Don't, don't STOP", ["Don't", "don't", "STOP"], ["Don't", "don't", "STOP"]),
     ("café 2024 a_b", ["café", "2024", "a_b"], ["caf", "a", "b"]),
     ("rock’n’roll x-ray", ["rock", "n", "roll", "x", "ray"], ["rock", "n", "roll", "x", "ray"]),
     ("'tis ''", ["'tis", "''"], ["'tis", "''"]),
     ("東京タワー あ 𐐀𐐁", ["東京タワー", "あ", "𐐀𐐁"], []),
-    ("éa x² ½", ["e", "a", "x²", "½"], ["e", "a", "x"]),
-    ("﻿a\r\nb", ["a", "b"], ["a", "b"]),
+    ("e\u0301a x² ½", ["e", "a", "x²", "½"], ["e", "a", "x"]),
+    ("\ufeffa\r\nb", ["a", "b"], ["a", "b"]),
     ("", [], []),
     (None, None, None),
 ]
@@ -40,7 +40,8 @@ def test_tokens(spark, word, place):
 def test_one_invalid_byte_spoils_a_payload(spark):
     # Made-up damage: a stray byte, a cut-off letter, an encoded surrogate and an overlong slash.
     payloads = ["é".encode(), b"", b"a\xffb", b"\xe3\x81", b"\xed\xa0\x80", b"\xc0\xaf", None]
-    assert column_values(spark, payloads, "binary", decode_utf8(F.col("x"))) == ["é", ""] + [None] * 5
+    decoded = column_values(spark, payloads, "binary", decode_utf8(F.col("x")))
+    assert decoded == ["é", ""] + [None] * 5
 
 
 def test_encoding_and_count_lines(spark):
@@ -74,8 +75,8 @@ def test_streams_and_batches_cut_the_same_windows(spark, window):
 
 
 def test_instants_are_written_in_utc_and_read_back(spark):
-    # The second is a clock reading that the session's zone skips for summer time.
-    instants = [at(120), datetime(2024, 3, 10, 2, 30, 0, 1200, UTC), datetime(1969, 1, 1, 0, 0, 0, 5, UTC)]
+    skipped_by_summer_time = datetime(2024, 3, 10, 2, 30, 0, 1200, UTC)
+    instants = [at(120), skipped_by_summer_time, datetime(1969, 1, 1, 0, 0, 0, 5, UTC)]
     text = times.format_instant("x")
     assert column_values(spark, instants, "timestamp", text) == [
         "2024-01-01 00:02:00.000000 UTC",

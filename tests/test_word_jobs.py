@@ -10,22 +10,31 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import DAY, at, feed_line, final_plan, frame, land, message, post, rows, text_lines
+from tests.helpers import (
+    DAY,
+    at,
+    feed_line,
+    final_plan,
+    frame,
+    land,
+    message,
+    post,
+    rows,
+    text_lines,
+)
 from windrow.functions.times import Tumbling
 from windrow.jobs import summaries, windowed_words, wordcount
+from windrow.loads import Load
 from windrow.schemas import FEED_LINE, LONG, TEXT, required
-from windrow.sinks.loads import Load
 from windrow.sources.text import read_lines
-from windrow.streaming.options import StreamOptions
-
-PUNCTUAL = StreamOptions(allowed_lateness=0)
+from windrow.streaming.options import PUNCTUAL
 
 
 @pytest.fixture
 def inbox(tmp_path):
     folder = tmp_path / "in box"
     (folder / "deeper").mkdir(parents=True)
-    (folder / "a.txt").write_bytes("﻿to be\r\n\n  to be\n".encode())
+    (folder / "a.txt").write_bytes("\ufeffto be\r\n\n  to be\n".encode())
     (folder / "deeper" / "é.txt").write_bytes("To café-2".encode())
     return folder
 
@@ -83,16 +92,19 @@ def test_summed_summaries_estimate_word_counts(spark, tmp_path):
     for seed in (1, 2):
         lines = long_tailed_lines(3000, seed)
         truth.update(" ".join(lines).split())
-        summaries.summarize_word_counts(text_lines(spark, {1: lines}), str(tmp_path), Load("part", seed))
+        part = text_lines(spark, {1: lines})
+        summaries.summarize_word_counts(part, str(tmp_path), Load("part", seed))
     terms = [*list(truth)[:500], "not a word", ""]
     asked = spark.createDataFrame(zip([*terms, terms[0], None]), "term string")
     estimates = rows(summaries.estimate_word_counts(asked, str(tmp_path)))
-    assert [(term, total) for term, total, _ in estimates] == [(it, 120_000) for it in sorted(terms)]
-    assert all(0 <= estimate - truth[term] <= total * 0.00005 for term, total, estimate in estimates)
+    assert [term for term, *_ in estimates] == sorted(terms)
+    for term, total, estimate in estimates:
+        assert total == truth.total() and 0 <= estimate - truth[term] <= total * 0.00005
 
 
 def test_merged_sketches_estimate_vocabularies(spark, tmp_path):
-    texts = {start: long_tailed_lines(size, start) for start, size in {0: 1500, 5: 900, DAY: 1}.items()}
+    sizes = {0: 1500, 5: 900, DAY: 1}
+    texts = {start: long_tailed_lines(size, start) for start, size in sizes.items()}
     for start, lines in texts.items():
         messages = frame(spark, [message(start, line) for line in lines])
         summaries.summarize_vocabulary(messages, str(tmp_path), Load("part", start))
@@ -103,9 +115,12 @@ def test_merged_sketches_estimate_vocabularies(spark, tmp_path):
         ("window", "2024-01-01 00:00:00"): [0, 5],
         ("window", "2024-01-02 00:00:00"): [DAY],
     }
-    words = {key: " ".join(sum(map(texts.get, starts), [])).split() for key, starts in periods.items()}
+    words = {
+        period: [word for start in starts for line in texts[start] for word in line.split()]
+        for period, starts in periods.items()
+    }
     assert rows(summaries.estimate_vocabulary(spark, str(tmp_path))) == [
-        (*key, len(it), pytest.approx(len(set(it)), rel=0.03)) for key, it in words.items()
+        (*key, len(found), pytest.approx(len(set(found)), rel=0.03)) for key, found in words.items()
     ]
 
 
@@ -118,7 +133,8 @@ def test_heavy_words_are_found_among_more_words_than_there_are_counters(spark, t
         job = windowed_words.heavy_words(spark, topic, str(tmp_path / "out")).catch_up()
     found, total = rows(job.drain().output.read()), truth.total()
     assert len(truth) > 40_000
-    assert {word for word, count in truth.items() if count >= 0.005 * total} <= {it[1] for it in found}
+    heavy = {word for word, count in truth.items() if count >= 0.005 * total}
+    assert heavy <= {word for _, word, *_ in found}
     for day, word, day_total, estimate in found:
         assert (day, day_total) == (date(2024, 1, 1), total)
         assert truth[word] >= 0.004 * total and abs(estimate - truth[word]) <= 0.001 * total

@@ -1,4 +1,4 @@
-"""The command line. Each job is a command, and each of its parameters is a flag of the same name."""
+"""The command line. Each job is a command, and its parameters are flags of the same names."""
 
 import argparse
 import inspect
@@ -19,10 +19,10 @@ from windrow.jobs import (
     windowed_words,
     wordcount,
 )
+from windrow.loads import Load
+from windrow.parquet import write_parquet
 from windrow.plans.catalog import ready_made_queries
 from windrow.session import create_session
-from windrow.sinks.loads import Load
-from windrow.sinks.parquet import write_parquet
 from windrow.streaming.job import StreamJob
 from windrow.streaming.options import LIVE, StreamOptions
 
@@ -68,7 +68,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     spark = spark or create_session(f"windrow {arguments.command}")
     parameters = inspect.signature(arguments.function).parameters.values()
-    result = arguments.function(**{it.name: _value(it, arguments, spark) for it in parameters})
+    result = arguments.function(*(_value(parameter, arguments, spark) for parameter in parameters))
     if isinstance(result, StreamJob):
         _run_stream(result, arguments)
     elif isinstance(result, DataFrame) and arguments.save_to:
@@ -134,8 +134,8 @@ def _add_command(commands: Any, function: Callable) -> None:
             _add_stream_flags(command)
         elif parameter.annotation is not SparkSession:
             required = parameter.default is parameter.empty
-            details = _FLAG_TYPES[parameter.annotation]
-            command.add_argument(f"--{name}", required=required, default=parameter.default, **details)
+            details = {"required": required, "default": parameter.default}
+            command.add_argument(f"--{name}", **details, **_FLAG_TYPES[parameter.annotation])
     if signature.return_annotation is DataFrame:
         command.add_argument("--save_to", help="write the result to this new Parquet folder")
 

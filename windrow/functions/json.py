@@ -76,7 +76,10 @@ def normalize_object(text: Column, single_quotes: bool = False) -> Column:
 
 
 def with_members(record: Column, members: Mapping[str, Column]) -> Column:
-    """A normalized object with more string members, none needing escapes, and with each key once."""
+    """Add string members to a normalized object, leaving each key once, with its last value.
+
+    The added keys and values must need no escapes.
+    """
     added = [F.concat(F.lit(f'"{key}":"'), value, F.lit('"')) for key, value in members.items()]
     opening = F.when(record == "{}", "{").otherwise(
         F.concat(F.left(record, F.length(record) - 1), F.lit(","))
@@ -84,7 +87,7 @@ def with_members(record: Column, members: Mapping[str, Column]) -> Column:
     longer = F.concat(opening, F.concat_ws(",", *added), F.lit("}"))
     keys = F.concat(F.json_object_keys(record), F.lit(list(members)))
     rewritten = F.to_json(_let(F.from_json(longer, "map<string, variant>"), last_values))
-    # Variants refuse keys that repeat deeper down. Such a text keeps its repeats and reads the same.
+    # Variants refuse keys that repeat deeper down. Such a text stays, and still reads the same.
     return F.coalesce(F.when(_has_repeats(keys), rewritten), longer)
 
 

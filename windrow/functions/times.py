@@ -52,6 +52,7 @@ WORD_WINDOW = Tumbling(120)
 RECORD_WINDOW_MINUTES = 0.5
 RECORD_WINDOW = Tumbling.of_minutes(RECORD_WINDOW_MINUTES)
 
+QUARTER_HOUR = Tumbling(900)
 HOUR = Tumbling(3600)
 UTC_DAY = Tumbling(SECONDS_PER_DAY)
 

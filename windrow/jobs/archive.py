@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from windrow.functions.json import last_values
 from windrow.functions.times import RECORD_WINDOW_MINUTES, Tumbling
+from windrow.loads import Load
 from windrow.operators.records import (
     PUBLISHED,
     WINDOW_START,
@@ -25,7 +26,6 @@ from windrow.operators.records import (
 from windrow.operators.reuse import with_computed
 from windrow.operators.user_code import Record, map_groups
 from windrow.operators.votes import VOTE_FIELDS
-from windrow.sinks.loads import Load
 from windrow.sinks.tables import open_table
 from windrow.sinks.window_files import WindowFiles, shard_of
 from windrow.streaming.job import StreamJob

@@ -11,13 +11,13 @@ from windrow.functions.json import text_fields
 from windrow.functions.times import HOUR, RECORD_WINDOW_MINUTES, Tumbling, format_clock, utc_clock
 from windrow.jobs.archive import read_vote_archive
 from windrow.jobs.votes import VOTES
+from windrow.loads import STAGING, Load
 from windrow.operators.conform import conform
 from windrow.operators.records import PUBLISHED, WINDOW_START, time_fields
-from windrow.operators.reuse import with_computed
+from windrow.operators.reuse import fence, with_computed
 from windrow.operators.votes import VOTE_FIELDS, typed_vote
+from windrow.parquet import write_parquet
 from windrow.schemas import INSTANT, TEXT, required
-from windrow.sinks.loads import STAGING, Load
-from windrow.sinks.parquet import write_parquet
 from windrow.sinks.tables import open_table
 from windrow.sinks.window_files import WindowFiles, window_start_of
 from windrow.storage import Location, Scratch
@@ -40,16 +40,19 @@ def backfill_votes(
     adds nothing. The table's own loading job must not be running. With `since`, both sides are
     read only from that UTC day on.
     """
-    identity = [*VOTE_FIELDS, PUBLISHED]
     table = open_table(spark, output_table, VOTES)
     present = table.read()
     if since:
-        present = present.where(F.col(PUBLISHED) >= F.lit(f"{since} 00:00:00 UTC").cast("timestamp"))
+        midnight = F.lit(f"{since} 00:00:00 UTC").cast(INSTANT)
+        present = present.where(F.col(PUBLISHED) >= midnight)
     typed = typed_vote(F.struct(*VOTE_FIELDS)) | {PUBLISHED: F.col(PUBLISHED).try_cast(INSTANT)}
     archived = read_vote_archive(spark, archive_path, since).withColumns(typed)
-    missing = archived.select(identity).exceptAll(present.select(identity)).dropna()
+
+    identity = [*VOTE_FIELDS, PUBLISHED]
+    missing = fence(archived.select(identity)).dropna().exceptAll(present.select(identity))
+    times = time_fields(Tumbling.of_minutes(window_size), PUBLISHED)
     load = Load(f"backfill-{uuid.uuid4().hex}")
-    table.append(missing.withColumns(time_fields(Tumbling.of_minutes(window_size), PUBLISHED)), load)
+    table.append(missing.withColumns(times), load)
     return load
 
 
@@ -59,7 +62,7 @@ def compact_archive(
     """Rewrite an archive's many small files as one folder of large Parquet files per UTC hour.
 
     Nothing is published unless every hour has as many records as its archive files have lines. An
-    hour that an earlier run wrote is replaced, and kept under `_replaced`. The archive is untouched.
+    hour that an earlier run wrote is replaced, and kept under `_replaced`. The archive stays.
     """
     lines = WindowFiles(spark, archive_path).read(since)
     times = with_computed(lines, "times", text_fields(F.col("record"), [PUBLISHED, WINDOW_START]))
@@ -79,7 +82,7 @@ def compact_archive(
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
-    """The compacted records: their JSON text, both time fields as instants, and the folder's hour."""
+    """The compacted records: their JSON text, both time fields as instants, and their hour."""
     return spark.read.schema(COMPACTED).parquet(path)
 
 

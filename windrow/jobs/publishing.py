@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.loads import Load
 from windrow.operators.records import payload_route
 from windrow.operators.reuse import cached
 from windrow.operators.titles import check_responses, title_messages
 from windrow.operators.votes import to_messages
 from windrow.schemas import RESPONSE
-from windrow.sinks.loads import Load
 from windrow.sources.topics import Topic, open_topic
 from windrow.streaming.job import StreamJob
 from windrow.streaming.options import LIVE, StreamOptions
@@ -26,7 +26,7 @@ def titles_to_topic(
 
 
 def publish_votes(votes: DataFrame, output_topic: str, load: Load) -> Topic:
-    """Publish rows of the vote table again, in the producers' format and at their original times."""
+    """Publish rows of the vote table again, in the producers' format and at their first times."""
     topic = open_topic(votes.sparkSession, output_topic)
     topic.publish(to_messages(votes), load)
     return topic

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.functions.times import WORD_WINDOW, Tumbling, format_clock, utc_clock, utc_day
+from windrow.loads import Load
 from windrow.operators.sketches import CountMin, vocabulary_sketches
 from windrow.operators.words import count_words, message_words
 from windrow.schemas import BYTES, INSTANT, INT, LONG, required
-from windrow.sinks.loads import Load
 from windrow.sinks.tables import open_table
 
 COUNTERS = StructType(required(layer=INT, slot=INT, count=LONG))
@@ -25,13 +25,14 @@ def summarize_word_counts(lines: DataFrame, summary_table: str, load: Load) -> N
 
 def estimate_word_counts(terms: DataFrame, summary_table: str) -> DataFrame:
     """How often each `term` occurs as a word in all summarized lines, within 0.005% of `total`."""
-    return _COUNT_MIN.estimate(open_table(terms.sparkSession, summary_table, COUNTERS).read(), terms)
+    summary = open_table(terms.sparkSession, summary_table, COUNTERS).read()
+    return _COUNT_MIN.estimate(summary, terms)
 
 
 def summarize_vocabulary(
     messages: DataFrame, summary_table: str, load: Load, window: Tumbling = WORD_WINDOW
 ) -> None:
-    """Add one sketch of each window's words to a table. Late messages can follow in a later load."""
+    """Add a sketch of each window's words to a table. Late messages can follow in another load."""
     table = open_table(messages.sparkSession, summary_table, VOCABULARY_SKETCHES)
     table.append(vocabulary_sketches(message_words(messages), window), load)
 

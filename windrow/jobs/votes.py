@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.functions.times import RECORD_WINDOW, RECORD_WINDOW_MINUTES, Tumbling
+from windrow.loads import Load
 from windrow.operators.joins import lookup
 from windrow.operators.records import has_payload, time_fields
 from windrow.operators.reuse import cached
 from windrow.operators.votes import VOTE_FIELDS, check_votes, only_valid, votes_by_window
 from windrow.schemas import BYTES, CLOCK, DOUBLE, INSTANT, LONG, TEXT, optional, required
 from windrow.sinks.keyed import KeyedTable, greatest_row
-from windrow.sinks.loads import Load
 from windrow.sinks.tables import open_table
 from windrow.streaming.job import StreamJob
 from windrow.streaming.options import LIVE, StreamOptions
@@ -81,8 +81,8 @@ def upsert_votes(
 ) -> StreamJob:
     """Keep the newest vote for each producer run and Number, whatever order they arrive in.
 
-    The newest has the greatest publish time, then message id, then delivery time. Votes of producers
-    that name no run are left out.
+    The newest has the greatest publish time, then message id, then delivery time. Votes of
+    producers that name no run are left out.
     """
     newest = greatest_row("publish_time", "message_id", "delivered_at", "Date", "Vote")
     table = KeyedTable(spark, output_path, CURRENT_VOTES, ["run_id", "Number"], newest)
@@ -112,6 +112,7 @@ def windowed_vote_tally(
     job = StreamJob(spark, "windowed_vote_tally", [input_topic], table, options)
     messages = job.messages(input_topic)
     checked = job.screen(check_votes(messages))
+    # Votes are parsed when their window closes. Only a strict job must also look at them before.
     stream = checked.select(messages.columns) if options.strict else messages
     return job.write_windows(stream, window, append_tally, keep=has_payload())
 
@@ -123,7 +124,7 @@ def publisher_sessions(
     gap_seconds: int = 60,
     options: StreamOptions = LIVE,
 ) -> StreamJob:
-    """Append each site's spells of activity: deliveries of any kind, at most `gap_seconds` apart."""
+    """Append each site's spells of activity: any deliveries at most `gap_seconds` apart."""
     table = open_table(spark, output_table, SESSIONS)
     job = StreamJob(spark, "publisher_sessions", [input_topic], table, options)
     sessions = (

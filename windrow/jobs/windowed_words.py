@@ -12,30 +12,28 @@ from pyspark.sql.types import ArrayType, StructType
 
 from windrow.functions.text import ASCII_WORD, decode_utf8
 from windrow.functions.times import UTC_DAY, WORD_WINDOW, Tumbling, format_instant, utc_day
+from windrow.loads import Load
 from windrow.operators.ordered import top_per_group
 from windrow.operators.posts import post_lines
 from windrow.operators.records import text_fault
 from windrow.operators.reuse import materialize
-from windrow.operators.sketches import frequent_words
+from windrow.operators.sketches import FrequentWords
 from windrow.operators.user_code import Record, flat_map
-from windrow.operators.windows import (
-    aggregate_by_window,
-    count_by_sliding_window,
-    with_window_end,
-)
+from windrow.operators.windows import aggregate_by_window, count_by_sliding_window, with_window_end
 from windrow.operators.words import count_message_words, explode_words, message_words
 from windrow.schemas import DAY, FEED_LINE, INSTANT, INT, LONG, TEXT, optional, required
 from windrow.sinks.keyed import KeyedTable
-from windrow.sinks.loads import Load
 from windrow.sinks.tables import open_table
 from windrow.sinks.window_files import WindowFiles
 from windrow.streaming.job import StreamJob
 from windrow.streaming.options import LIVE, StreamOptions
 
-WINDOW_COUNTS = StructType(required(word=TEXT, count=LONG, window_start=INSTANT, window_end=INSTANT))
-SLIDING_COUNTS = StructType(
-    required(window_start=INSTANT, window_end=INSTANT, word=TEXT, count=LONG)
-)
+_COUNT = required(word=TEXT, count=LONG)
+_BOUNDS = required(window_start=INSTANT, window_end=INSTANT)
+
+WINDOW_COUNTS = StructType(_COUNT + _BOUNDS)
+COUNT_RECORD = StructType(_COUNT + required(window_start=TEXT, window_end=TEXT))
+SLIDING_COUNTS = StructType(_BOUNDS + _COUNT)
 CORRECTED_COUNTS = StructType(required(window_start=INSTANT, word=TEXT, count=LONG, versions=LONG))
 TOP_WORDS = StructType(required(window_start=INSTANT, position=INT, word=TEXT, count=LONG))
 HEAVY_WORDS = StructType(required(day=DAY, word=TEXT, total=LONG, estimate=LONG))
@@ -86,7 +84,7 @@ def windowed_wordcount_to_files(
 
 def read_count_files(spark: SparkSession, path: str) -> DataFrame:
     """The records that `windowed_wordcount_to_files` wrote, with the window's bounds as text."""
-    record = F.from_json("record", "word string, count long, window_start string, window_end string")
+    record = F.from_json("record", COUNT_RECORD)
     return WindowFiles(spark, path).read().select(F.inline(F.array(record)))
 
 
@@ -156,11 +154,15 @@ def heavy_words(
     options: StreamOptions = LIVE,
 ) -> StreamJob:
     """Append the words that make up `share` of each UTC day, from state of a fixed size per day."""
+
+    def append_heavy(closed: DataFrame, load: Load) -> None:
+        table.append(frequent.report(closed).withColumn("day", utc_day("window_start")), load)
+
+    frequent = FrequentWords(share, error)
     table = open_table(spark, output_table, HEAVY_WORDS)
     job = StreamJob(spark, "heavy_words", [input_topic], table, options)
     words = message_words(job.clocked(_texts(job, input_topic)))
-    heavy = frequent_words(words, UTC_DAY, share, error)
-    return job.write(heavy.withColumn("day", utc_day("window_start")), table.append)
+    return job.write(frequent.summarize(words, UTC_DAY), append_heavy)
 
 
 def new_words(
@@ -201,7 +203,7 @@ def shared_words(
     window: Tumbling = WORD_WINDOW,
     options: StreamOptions = LIVE,
 ) -> StreamJob:
-    """Append the words that titles and feed posts both use in a window, with the count on each side.
+    """Append the words that titles and feed posts both use in a window, with both counts.
 
     The streams meet in one aggregate, so the state is two numbers per word and window and a common
     word pairs no rows. A window closes once both streams have passed it within one run of the job:
@@ -210,8 +212,8 @@ def shared_words(
     table = open_table(spark, output_table, SHARED_WORDS)
     job = StreamJob(spark, "shared_words", [input_topic, input_feed], table, options)
     in_titles = message_words(job.clocked(_texts(job, input_topic)))
-    lines = job.rows(input_feed, FEED_LINE).select(F.col("received_at").alias("publish_time"), "value")
-    posts = post_lines(job.clocked(lines))
+    lines = job.rows(input_feed, FEED_LINE).withColumnRenamed("received_at", "publish_time")
+    posts = post_lines(job.clocked(lines.select("publish_time", "value")))
     in_posts = explode_words(posts, "publish_time", text="text", word=ASCII_WORD)
     words = in_titles.withColumn("in_title", F.lit(True)).unionByName(
         in_posts.withColumn("in_title", F.lit(False))
@@ -251,7 +253,7 @@ def aggregate_user_rows(
         rows = made.select("publish_time", F.inline("rows"))
         return aggregate_by_window(rows, window, keys, *aggregates)
 
-    made_schema = StructType(optional(publish_time=INSTANT, rows=ArrayType(row_schema.toNullable())))
+    made_schema = StructType(optional(publish_time=INSTANT, rows=ArrayType(row_schema)))
     result_schema = aggregate(spark.createDataFrame([], made_schema)).schema
     table = open_table(spark, output_table, result_schema)
     job = StreamJob(spark, "aggregate_user_rows", [input_topic], table, options)

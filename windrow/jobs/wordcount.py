@@ -10,12 +10,12 @@ from pyspark.sql.types import StructType
 
 from windrow.functions.text import format_count
 from windrow.functions.times import clock_literal
+from windrow.loads import Load
 from windrow.operators.reuse import materialize
 from windrow.operators.words import count_words, run_stamp
 from windrow.reports.files import word_positions
 from windrow.schemas import CLOCK, DAY, LONG, TEXT, required
 from windrow.sinks.keyed import KeyedTable
-from windrow.sinks.loads import Load
 from windrow.sinks.tables import Table, open_table
 from windrow.sources.text import read_lines
 
@@ -39,7 +39,7 @@ def wordcount_to_table(
     """
     stamp = run_stamp(stamp)
     counts = count_words(read_lines(spark, input_path))
-    rows = counts.select(clock_literal(stamp).alias("date"), F.col("word").alias("word_name"), "count")
+    rows = counts.withColumnRenamed("word", "word_name").withColumn("date", clock_literal(stamp))
     source = hashlib.sha256(input_path.encode()).hexdigest()[:12]
     table = open_table(spark, output_table, RUN_COUNTS)
     table.append(rows, Load(f"wordcount-{stamp:%Y%m%dT%H%M%S}-{source}"))

@@ -1,11 +1,12 @@
 """Loads: named sets of rows, by which an output recognizes a write that is being repeated."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.sinks.parquet import write_parquet
+from windrow.parquet import write_parquet
 from windrow.storage import Location, Scratch
 
 LOAD_ID = "load_id"
@@ -16,14 +17,15 @@ STAGING = "_staging"
 
 @dataclass(frozen=True)
 class Load:
-    """The `sequence`-th write of a `writer`, such as one micro-batch of a streaming query.
-
-    The writer's name becomes part of a path: use letters, digits, hyphens and underscores.
-    """
+    """The `sequence`-th write of a `writer`, such as one micro-batch of a streaming query."""
 
     writer: str
     sequence: int = 0
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", self.writer):
+            raise ValueError(f"A load needs a name that is safe in a path, not {self.writer!r}")
+
     @property
     def id(self) -> str:
         return f"{self.writer}-{self.sequence:010d}"

@@ -12,7 +12,7 @@ from windrow.functions.times import utc_day
 from windrow.operators.joins import lookup
 from windrow.operators.reuse import materialize
 from windrow.operators.words import count_words
-from windrow.sinks.parquet import write_parquet
+from windrow.parquet import write_parquet
 
 # Weights are whole millionths, so a score is the same in whatever order it is summed.
 _WEIGHT_SCALE = 1_000_000

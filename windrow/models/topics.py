@@ -12,23 +12,27 @@ from windrow.operators.joins import lookup
 from windrow.operators.ordered import top_per_group
 from windrow.operators.reuse import materialize
 from windrow.operators.words import count_words
+from windrow.parquet import write_parquet
 from windrow.schemas import LONG, optional
 from windrow.session import shuffle_partitions, work_folder
-from windrow.sinks.parquet import write_parquet
 
 _RESULT = "file_id long, topic int, weight double, leading_words string"
 
 # The model has one feature for each of the most widespread words. All other words are hashed into
-# a few shared features, so every occurrence counts and the model's size is still fixed.
-NAMED_FEATURES = 8192
-SHARED_FEATURES = 256
+# a few shared features of low weight, so the model's size is fixed and no file is left empty.
+NAMED_FEATURES = 4096
+SHARED_FEATURES = 64
+SHARED_WEIGHT = 0.1
 
-# How many files one step of training looks at. Every file gets its mix afterwards.
-FILES_PER_STEP = 100_000
+# A word in fewer files than this says too little about which files belong together.
+MIN_FILES_PER_WORD = 5
+
+# The steps of training together read as many files as there are, and each at least this many.
+MIN_FILES_PER_STEP = 500
 
 
 def find_topics(
-    lines: DataFrame, topics: int = 6, steps: int = 20, leading: int = 8, seed: int = 42
+    lines: DataFrame, topics: int = 10, steps: int = 20, leading: int = 8, seed: int = 42
 ) -> DataFrame:
     """For each file with words and each `topic`: its `weight` and the topic's `leading_words`.
 
@@ -42,26 +46,35 @@ def find_topics(
     named = _named_features(counts, files)
     size = SHARED_FEATURES + named.count()
     vectors = _feature_vectors(counts, named, size)
-    rate = min(1.0, FILES_PER_STEP / files)
-    learner = LDA(k=topics, maxIter=steps, seed=seed, subsamplingRate=rate, learningOffset=1.0)
-    model = learner.fit(vectors)
+    model = LDA(
+        k=topics,
+        maxIter=steps,
+        seed=seed,
+        subsamplingRate=min(1.0, max(1 / steps, MIN_FILES_PER_STEP / files)),
+        learningOffset=1.0,
+        # Smooth priors keep the first steps from locking files into the topics they began with.
+        docConcentration=[1.0],
+        optimizeDocConcentration=False,
+        topicConcentration=0.5,
+    ).fit(vectors)
     mixes = model.transform(vectors).select(
         "file_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
     )
     labels = F.broadcast(_leading_words(model, named, leading))
-    return mixes.join(labels, "topic").select("file_id", "topic", "weight", "leading_words")
+    return mixes.join(labels, "topic", "left").select("file_id", "topic", "weight", "leading_words")
 
 
 def _named_features(counts: DataFrame, files: int) -> DataFrame:
     order = [F.desc("files"), F.asc("word")]
     spread = counts.groupBy("word").agg(F.count("*").alias("files"))
     return materialize(
-        spread.orderBy(*order)
+        spread.where(F.col("files") >= min(MIN_FILES_PER_WORD, files // 10))
+        .orderBy(*order)
         .limit(NAMED_FEATURES)
         .select(
             "word",
             (F.row_number().over(Window.orderBy(*order)) + (SHARED_FEATURES - 1)).alias("feature"),
-            ((1 - F.col("files") / (files + 1)) ** 4).alias("rarity"),
+            ((1 - F.col("files") / (files + 1)) ** 2).alias("rarity"),
         )
     )
 
@@ -73,7 +86,7 @@ def _feature_vectors(counts: DataFrame, named: DataFrame, size: int) -> DataFram
     entries = (
         lookup(counts, named, "word", "left")
         .groupBy("file_id", feature)
-        .agg(F.sum(F.col("count") * F.coalesce("rarity", F.lit(1.0))).alias("value"))
+        .agg(F.sum(F.col("count") * F.coalesce("rarity", F.lit(SHARED_WEIGHT))).alias("value"))
         .repartition(shuffle_partitions(spark), "file_id")
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("entries"))

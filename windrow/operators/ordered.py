@@ -5,14 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.functions.times import SECONDS_PER_DAY
 from windrow.operators.reuse import checkpoint
 from windrow.session import shuffle_partitions
 
 # An aggregate that can be applied to its own results, such as F.sum, F.min or F.max.
 Fold = Callable[[str], Column]
 
-# Block sizes for positions that may be any integer.
+# Block sizes for positions that may be any integer, and for positions that are epoch seconds.
 INTEGER_BLOCKS = (2**12, 2**20)
+DAY_BLOCKS = (SECONDS_PER_DAY,)
 
 
 def top_per_group(rows: DataFrame, key: str, limit: int, *order: Column | str) -> DataFrame:
@@ -70,8 +72,10 @@ def _accumulate(
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     before = {f"{name}_before": fold(name).over(earlier) for name in columns}
     if not blocks:
+        # These rows are the totals of the largest blocks, so a group has few of them.
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns(before | {f"{it}_overall": fold(it).over(whole) for it in columns})
+        totals = {f"{name}_overall": fold(name).over(whole) for name in columns}
+        return rows.withColumns(before | totals)
 
     blocked = rows.withColumn("_block", F.expr(f"_position div {blocks[0]}"))
     totals = blocked.groupBy(*keys, F.col("_block").alias("_position")).agg(

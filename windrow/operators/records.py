@@ -3,11 +3,12 @@
 Producers may quote with single quotes, so these are accepted in every message payload.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.json import is_object, normalize_object, with_members
-from windrow.functions.text import decode_utf8
 from windrow.functions.times import Tumbling, format_instant
 from windrow.operators.reuse import with_computed
 
@@ -26,20 +27,23 @@ def text_fault() -> Column:
     return F.when(~F.is_valid_utf8(F.col("payload").cast("string")), "bad_utf8")
 
 
+def read_payload(read: Callable[..., Column], *arguments: object) -> Column:
+    """Apply one of the JSON functions to a message's payload; null if the payload is no text."""
+    text = F.col("payload").cast("string")
+    return F.when(F.is_valid_utf8(text), read(text, *arguments, single_quotes=True))
+
+
 def record_fault() -> Column:
     """Why a message's payload is no record; null for records and heartbeats."""
-    text = F.col("payload").cast("string")
-    return text_fault().when(text.isNotNull() & ~is_object(text, single_quotes=True), "not_object")
+    return F.coalesce(text_fault(), F.when(~read_payload(is_object), "not_object"))
 
 
 def payload_route() -> Column:
     """Where a message of a shared topic belongs: `votes`, `titles`, `dead`, or null if nowhere."""
-    text = decode_utf8(F.col("payload"))
     return (
-        F.when(F.col("payload").isNull(), None)
-        .when(text.isNull() | (text == ""), "dead")
-        .when(is_object(F.col("payload").cast("string"), single_quotes=True), "votes")
-        .otherwise("titles")
+        F.when(text_fault().isNotNull() | (F.length("payload") == 0), "dead")
+        .when(read_payload(is_object), "votes")
+        .when(has_payload(), "titles")
     )
 
 
@@ -51,12 +55,13 @@ def time_fields(window: Tumbling, time: str = "publish_time") -> dict[str, Colum
 def enriched_records(messages: DataFrame, window: Tumbling) -> DataFrame:
     """The messages that hold a record, with `window_start` and `record`, one line of standard JSON.
 
-    A record keeps all its keys and the types of its values, and gains the time fields. These replace
-    any that the producer sent under the same names.
+    A record keeps all its keys and the types of its values, and gains the time fields. These
+    replace any that the producer sent under the same names.
     """
-    text = decode_utf8(F.col("payload"))
-    records = with_computed(messages, "record", normalize_object(text, single_quotes=True))
+    records = with_computed(messages, "record", read_payload(normalize_object))
     times = {name: format_instant(time) for name, time in time_fields(window).items()}
-    return records.where(F.col("record").isNotNull()).withColumns(
-        {"record": with_members(F.col("record"), times), "window_start": window.start("publish_time")}
+    return (
+        records.dropna(subset="record")
+        .withColumn("record", with_members(F.col("record"), times))
+        .withColumn("window_start", window.start("publish_time"))
     )

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.parquet import write_parquet
 from windrow.session import shared_folder, work_folder
-from windrow.sinks.parquet import write_parquet
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

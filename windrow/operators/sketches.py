@@ -46,24 +46,42 @@ class CountMin:
         return layers.withColumn("slot", hash_bucket(self.width, "layer", item))
 
 
-def vocabulary_sketches(words: DataFrame, window: Tumbling) -> DataFrame:
-    """For each window, the exact number of `words` and a mergeable `sketch` of the distinct ones."""
-    sketch = F.hll_sketch_agg("word", _REGISTER_BITS).alias("sketch")
-    return aggregate_by_window(words, window, [], F.count("*").alias("words"), sketch)
-
-
-def frequent_words(words: DataFrame, window: Tumbling, share: float, error: float) -> DataFrame:
-    """The words with at least `share` of a window's `total`, each with an `estimate` of its count.
+@dataclass(frozen=True)
+class FrequentWords:
+    """Finds the words with at least `share` of a window's words, from a fixed number of counters.
 
     Estimates are off by less than `error` of the total, and no word below `share - error` is
-    reported. A window needs a fixed number of counters, however many different words it has.
+    reported. A window has up to `parts` sketches, so no task merges those of all other tasks.
     """
-    if not 0 < error < share <= 1:
-        raise ValueError("The error must be positive and smaller than the share")
-    # Spark's frequent-items sketch errs by at most 3.5 / counters, here under half of `error`.
-    counters, reported = round(8 / error), int(1 / (share - error)) + 1
-    leaders = F.expr(f"approx_top_k(word, {reported}, {counters})").alias("leaders")
-    summaries = aggregate_by_window(words, window, [], F.count("*").alias("total"), leaders)
-    return summaries.select(
-        "window_start", "total", F.inline("leaders").alias("word", "estimate")
-    ).where(F.col("estimate") >= F.col("total") * (share - error / 2))
+
+    share: float
+    error: float
+    parts: int = 64
+
+    def __post_init__(self) -> None:
+        if not 0 < self.error < self.share <= 1:
+            raise ValueError("The error must be positive and smaller than the share")
+
+    def summarize(self, words: DataFrame, window: Tumbling) -> DataFrame:
+        """Each window's `sketch`es, and the `total` of words that went into each."""
+        # Spark's frequent-items sketch errs by at most 3.5 / counters, here under half of `error`.
+        sketch = F.expr(f"approx_top_k_accumulate(word, {round(8 / self.error)})").alias("sketch")
+        dealt = words.withColumn("part", F.spark_partition_id() % self.parts)
+        return aggregate_by_window(dealt, window, ["part"], F.count("*").alias("total"), sketch)
+
+    def report(self, summaries: DataFrame) -> DataFrame:
+        """From a batch of whole windows: each frequent `word`, its `estimate` and the `total`."""
+        most = int(1 / (self.share - self.error / 2)) + 1
+        leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {most})")
+        return (
+            summaries.groupBy("window_start")
+            .agg(F.sum("total").alias("total"), leaders.alias("leaders"))
+            .select("window_start", "total", F.inline("leaders").alias("word", "estimate"))
+            .where(F.col("estimate") >= F.col("total") * (self.share - self.error / 2))
+        )
+
+
+def vocabulary_sketches(words: DataFrame, window: Tumbling) -> DataFrame:
+    """For each window, the exact number of `words` and a `sketch` of the distinct ones."""
+    sketch = F.hll_sketch_agg("word", _REGISTER_BITS).alias("sketch")
+    return aggregate_by_window(words, window, [], F.count("*").alias("words"), sketch)

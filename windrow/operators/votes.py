@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.json import text_fields
-from windrow.functions.text import decode_utf8, encode_utf8
+from windrow.functions.text import encode_utf8
 from windrow.functions.times import Tumbling, format_clock
-from windrow.operators.records import PUBLISHED, text_fault
+from windrow.operators.records import PUBLISHED, read_payload, text_fault
 from windrow.operators.reuse import with_computed
 from windrow.operators.windows import aggregate_by_window
 
@@ -37,15 +37,14 @@ def check_votes(messages: DataFrame) -> DataFrame:
     The reason is the first that applies of `bad_utf8`, `not_object`, `missing_field`, `bad_date`
     and `bad_number`. It is null for valid votes and for heartbeats.
     """
-    text = decode_utf8(F.col("payload"))
-    parsed = with_computed(messages, "fields", text_fields(text, VOTE_FIELDS, single_quotes=True))
+    parsed = with_computed(messages, "fields", read_payload(text_fields, VOTE_FIELDS))
     fields = F.col("fields")
     for name, value in typed_vote(fields).items():
         parsed = with_computed(parsed, name, value)
     lacks_field = fields["Date"].isNull() | fields["Number"].isNull() | fields["Vote"].isNull()
     reason = (
         F.when(F.col("payload").isNull(), None)
-        .when(fields.isNull(), text_fault().otherwise("not_object"))
+        .when(fields.isNull(), F.coalesce(text_fault(), F.lit("not_object")))
         .when(lacks_field, "missing_field")
         .when(F.col("Date").isNull(), "bad_date")
         .when(F.col("Number").isNull(), "bad_number")

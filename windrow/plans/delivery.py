@@ -13,8 +13,12 @@ from windrow.streaming.options import BACKLOG
 
 
 def vote_custom_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large the windows get at half a minute, at 2.05 minutes, and at 7 minutes with an offset."""
-    settings = [Tumbling.of_minutes(0.5), Tumbling.of_minutes(2.05), Tumbling.of_minutes(7, offset=45)]
+    """How large windows of half a minute, 2.05 minutes, and 7 minutes with an offset get."""
+    settings = [
+        Tumbling.of_minutes(0.5),
+        Tumbling.of_minutes(2.05),
+        Tumbling.of_minutes(7, offset=45),
+    ]
     return delivery.window_sizes(_votes(spark, data_dir), settings)
 
 

@@ -9,7 +9,8 @@ WITH settings AS (
     SELECT *, unnest([30, 122, 420]) AS window_seconds, unnest([0, 0, 45]) AS shift
     FROM vote_messages WHERE payload IS NOT NULL),
 placed AS (
-    SELECT *, {window_start("publish_time", "window_seconds", "shift")} AS window_start FROM settings)
+    SELECT *, {window_start("publish_time", "window_seconds", "shift")} AS window_start
+    FROM settings)
 SELECT window_seconds, window_start, window_start + to_seconds(window_seconds) AS window_end,
     count(*) AS messages, sum(octet_length(payload))::BIGINT AS payload_bytes
 FROM placed GROUP BY ALL
@@ -48,14 +49,15 @@ LATENESS_LOSSES = f"""
 WITH marked AS (
     SELECT {window_start("publish_time", 30)} AS window_start,
         max({utc("publish_time")}) OVER (
-            ORDER BY epoch_us(delivered_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+            ORDER BY epoch_us(delivered_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS mark
     FROM vote_messages),
 tried AS (SELECT *, unnest({_LATENESSES}) AS lateness_seconds FROM marked),
-judged AS (SELECT *, window_start + to_seconds(30 + lateness_seconds) <= mark AS late FROM tried)
+outcomes AS (SELECT *, window_start + to_seconds(30 + lateness_seconds) <= mark AS late FROM tried)
 SELECT lateness_seconds, count(*) FILTER (late) AS dropped,
     dropped / nullif(count(window_start), 0) AS dropped_share,
     count(DISTINCT window_start) FILTER (late) AS windows_hit
-FROM (SELECT unnest({_LATENESSES}) AS lateness_seconds) LEFT JOIN judged USING (lateness_seconds)
+FROM (SELECT unnest({_LATENESSES}) AS lateness_seconds) LEFT JOIN outcomes USING (lateness_seconds)
 GROUP BY lateness_seconds
 """
 
@@ -68,7 +70,8 @@ paused AS (
         > INTERVAL 60 SECONDS AS starts
     FROM moments),
 numbered AS (
-    SELECT *, sum(starts::INT) OVER (PARTITION BY publisher_id ORDER BY moment) AS spell FROM paused)
+    SELECT *, sum(starts::INT) OVER (PARTITION BY publisher_id ORDER BY moment) AS spell
+    FROM paused)
 SELECT publisher_id, min(moment) AS first_published, max(moment) AS last_published,
     sum(deliveries)::BIGINT AS deliveries
 FROM numbered GROUP BY publisher_id, spell

@@ -45,10 +45,11 @@ CONNECTION_HEALTH = f"""
 WITH {POSTS},
 spaced AS (
     SELECT *, post_id IS NOT NULL AND text IS NOT NULL AS is_post,
-        epoch_us(received_at)
-            - lag(epoch_us(received_at)) OVER (PARTITION BY connection_id ORDER BY received_at) AS gap
+        epoch_us(received_at) - lag(epoch_us(received_at)) OVER (
+            PARTITION BY connection_id ORDER BY received_at) AS gap
     FROM feed)
-SELECT connection_id, count(*) FILTER (value = '') AS keep_alives, count(*) FILTER (is_post) AS posts,
+SELECT connection_id, count(*) FILTER (value = '') AS keep_alives,
+    count(*) FILTER (is_post) AS posts,
     count(*) FILTER (record IS NOT NULL AND NOT is_post) AS notices,
     count(*) FILTER (record IS NULL AND value <> '') AS malformed,
     count(*) FILTER (gap >= 90000000) AS stalls, max(gap) AS longest_gap_us
@@ -64,6 +65,7 @@ threads AS (
     SELECT post_id, coalesce(reply_to, post_id) AS root_id, (reply_to IS NOT NULL)::BIGINT AS depth
     FROM latest WHERE reply_to IS NULL OR reply_to NOT IN (SELECT post_id FROM latest)
     UNION ALL
-    SELECT latest.post_id, root_id, depth + 1 FROM latest JOIN threads ON reply_to = threads.post_id)
+    SELECT latest.post_id, root_id, depth + 1
+    FROM latest JOIN threads ON reply_to = threads.post_id)
 SELECT post_id, root_id, depth FROM latest LEFT JOIN threads USING (post_id)
 """

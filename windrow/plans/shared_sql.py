@@ -39,7 +39,8 @@ def payload_object(payload: str = "payload") -> str:
 
 
 def _last_value(key: str) -> str:
-    return f"list_reverse(record ->> '$.*')[list_position(list_reverse(json_keys(record)), '{key}')]"
+    place = f"list_position(list_reverse(json_keys(record)), '{key}')"
+    return f"list_reverse(record ->> '$.*')[{place}]"
 
 
 def _integer(path: str) -> str:

@@ -12,15 +12,16 @@ from pyspark.sql.types import StructType
 from windrow.functions.text import ASCII_WORD, decode_utf8
 from windrow.jobs import publishing, windowed_words
 from windrow.jobs.summaries import estimate_vocabulary, summarize_vocabulary
+from windrow.loads import Load
 from windrow.operators.user_code import Record, Summary
 from windrow.operators.words import count_message_words
 from windrow.reports import titles
 from windrow.schemas import INT, TEXT, required
 from windrow.session import work_folder
-from windrow.sinks.loads import Load
-from windrow.sources.recorded import read_for_parsing, table_path
+from windrow.sources.recorded import read_for_parsing, read_table, table_path
 from windrow.sources.topics import Topic
-from windrow.streaming.options import BACKLOG, StreamOptions
+from windrow.streaming.job import StreamJob
+from windrow.streaming.options import BACKLOG, PUNCTUAL, StreamOptions
 from windrow.streaming.replay import replay_by_period
 
 WORD_PAIR = StructType(required(first_word=TEXT, second_word=TEXT, second=INT))
@@ -28,29 +29,26 @@ WORD_PAIR = StructType(required(first_word=TEXT, second_word=TEXT, second=INT))
 
 def windowed_wordcount_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per two-minute window, appended to a table as the windows close."""
-    table = work_folder(spark, "window_counts")
-    job = windowed_words.windowed_wordcount_to_table(spark, _topic(data_dir), table, options=BACKLOG)
-    return job.drain().output.read()
+    return _wordcount(spark, _topic(data_dir), BACKLOG).drain().output.read()
 
 
 def windowed_wordcount_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per two-minute window, written as one file per window."""
-    path = work_folder(spark, "window_count_files")
-    windowed_words.windowed_wordcount_to_files(spark, _topic(data_dir), path, options=BACKLOG).drain()
+    topic, path = _topic(data_dir), work_folder(spark, "window_count_files")
+    windowed_words.windowed_wordcount_to_files(spark, topic, path, options=BACKLOG).drain()
     return windowed_words.read_count_files(spark, path)
 
 
 def windowed_wordcount_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the windowed count emits if it runs every quarter of an hour and allows no lateness."""
-    replay = replay_by_period(_messages(spark, data_dir), "delivered_at")
-    table, punctual = work_folder(spark, "window_counts"), StreamOptions(allowed_lateness=0)
-    job = windowed_words.windowed_wordcount_to_table(spark, replay.address, table, options=punctual)
-    return job.step_through(replay).drain().output.read().select("window_start", "word", "count")
+    replay = replay_by_period(read_table(spark, data_dir, "title_messages"), "delivered_at")
+    job = _wordcount(spark, replay.address, PUNCTUAL).step_through(replay).drain()
+    return job.output.read().select("window_start", "word", "count")
 
 
 def window_counts_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts that are corrected in place by each quarter of an hour's deliveries."""
-    replay = replay_by_period(_messages(spark, data_dir), "delivered_at")
+    replay = replay_by_period(read_table(spark, data_dir, "title_messages"), "delivered_at")
     job = windowed_words.corrected_wordcount(spark, replay.address, work_folder(spark, "corrected"))
     return job.step_through(replay).output.read()
 
@@ -61,8 +59,7 @@ def idle_topic_window_close(spark: SparkSession, data_dir: str) -> DataFrame:
     The job is never drained: the wall clock closes the last windows. It is stopped once it has
     written all windows that ended before it was started.
     """
-    table, punctual = work_folder(spark, "window_counts"), StreamOptions(allowed_lateness=0)
-    job = windowed_words.windowed_wordcount_to_table(spark, _topic(data_dir), table, options=punctual)
+    job = _wordcount(spark, _topic(data_dir), PUNCTUAL)
     return job.follow(interval=0.1, until=datetime.now(UTC).replace(microsecond=0)).output.read()
 
 
@@ -164,9 +161,8 @@ def titles_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def responses_to_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: responses to a topic, and that topic to word counts per window."""
-    topic, table = _publish_titles(spark, data_dir), work_folder(spark, "window_counts")
-    job = windowed_words.windowed_wordcount_to_table(spark, topic.address, table, options=BACKLOG)
-    return job.drain().output.read()
+    topic = _publish_titles(spark, data_dir)
+    return _wordcount(spark, topic.address, BACKLOG).drain().output.read()
 
 
 def word_pairs(text: str, time: datetime, window: tuple[datetime, datetime]) -> Iterator[Record]:
@@ -182,6 +178,11 @@ def merge_word_summaries(left: Summary, right: Summary) -> Summary:
     return left[0] + right[0], left[1] + right[1], longest
 
 
+def _wordcount(spark: SparkSession, topic: str, options: StreamOptions) -> StreamJob:
+    table = work_folder(spark, "window_counts")
+    return windowed_words.windowed_wordcount_to_table(spark, topic, table, options=options)
+
+
 def _publish_titles(spark: SparkSession, data_dir: str) -> Topic:
     responses, topic = table_path(data_dir, "title_responses"), work_folder(spark, "title_topic")
     return publishing.titles_to_topic(spark, responses, topic).catch_up().output

@@ -47,7 +47,8 @@ FROM title_words GROUP BY ALL
 
 SLIDING_WORD_COUNTS = f"""
 WITH {TITLE_WORDS},
-spread AS (SELECT word, window_start - to_seconds(unnest(range(0, 600, 120))) AS start FROM title_words)
+spread AS (
+    SELECT word, window_start - to_seconds(unnest(range(0, 600, 120))) AS start FROM title_words)
 SELECT start AS window_start, start + INTERVAL 600 SECONDS AS window_end, word, count(*) AS count
 FROM spread GROUP BY ALL
 """
@@ -124,10 +125,9 @@ WITH texts AS (
 SELECT window_start, count(*) AS deliveries, count(DISTINCT message_id) AS messages,
     count(*) - count(payload) AS heartbeats, count(payload) - count(text) AS undecodable,
     count(*) FILTER (len({ascii_words("text")}) = 0) AS wordless,
-    coalesce(
-        date_diff('second', lag(window_start) OVER (ORDER BY window_start), window_start) // 120 - 1,
-        0) AS empty_before
-FROM texts GROUP BY window_start
+    coalesce(date_diff('second', lag(window_start) OVER in_time, window_start) // 120 - 1, 0)
+        AS empty_before
+FROM texts GROUP BY window_start WINDOW in_time AS (ORDER BY window_start)
 """
 
 RESPONSE_OUTCOMES = f"""

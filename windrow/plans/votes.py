@@ -1,7 +1,7 @@
 """Queries on the content of the recorded vote topic."""
 
 from collections.abc import Iterator
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from windrow.functions.text import decode_utf8
 from windrow.jobs import archive, maintenance, publishing
 from windrow.jobs import votes as vote_jobs
+from windrow.loads import Load
 from windrow.operators.records import PUBLISHED
 from windrow.operators.sampling import assign_weighted
 from windrow.operators.user_code import Record
@@ -17,15 +18,13 @@ from windrow.operators.votes import valid_votes
 from windrow.reports import votes as vote_reports
 from windrow.schemas import INSTANT, INT, LONG, required
 from windrow.session import work_folder
-from windrow.sinks.loads import Load
 from windrow.sources.recorded import read_for_parsing, read_table, table_path
 from windrow.streaming.options import BACKLOG
 from windrow.streaming.replay import replay_in_parts
 
 GROUP_SUMMARY = StructType(
-    required(
-        window_start=INSTANT, shard=INT, records=LONG, first_published=INSTANT, last_published=INSTANT
-    )
+    required(window_start=INSTANT, shard=INT, records=LONG)
+    + required(first_published=INSTANT, last_published=INSTANT)
 )
 
 
@@ -119,7 +118,8 @@ def vote_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publisher_vote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites whose votes stray from the configured weights."""
-    return vote_reports.publisher_anomalies(_deliveries(spark, data_dir), _candidates(spark, data_dir))
+    candidates = _candidates(spark, data_dir)
+    return vote_reports.publisher_anomalies(_deliveries(spark, data_dir), candidates)
 
 
 def vote_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +153,10 @@ def summarize_group(window_start: datetime, shard: int, records: Iterator[Record
     """Count a group's records and find the span of their publish times, in one pass."""
     first = last = next(records)[PUBLISHED]
     count = 1
-    for count, record in enumerate(records, start=2):
+    for record in records:
+        count += 1
         first, last = min(first, record[PUBLISHED]), max(last, record[PUBLISHED])
-    span = [datetime.fromisoformat(it.removesuffix(" UTC")).replace(tzinfo=UTC) for it in (first, last)]
+    span = [datetime.fromisoformat(text.replace(" UTC", "Z")) for text in (first, last)]
     return [dict(zip(GROUP_SUMMARY.names, [window_start, shard, count, *span]))]
 
 

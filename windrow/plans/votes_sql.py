@@ -78,7 +78,8 @@ FROM distinct_votes GROUP BY window_start, Vote
 FINAL_TALLY = f"""
 WITH {VOTES},
 counts AS (SELECT Vote AS candidate, count(*) AS counted FROM distinct_votes GROUP BY Vote)
-SELECT candidate AS name, coalesce(counted, 0) AS votes, votes / sum(counted) OVER () AS share, weight
+SELECT candidate AS name, coalesce(counted, 0) AS votes,
+    votes / sum(counted) OVER () AS share, weight
 FROM counts FULL JOIN candidates USING (candidate)
 """
 
@@ -97,10 +98,12 @@ SELECT *, total = max(total) OVER (PARTITION BY window_start) AS "leading" FROM
 
 PUBLISHER_CHI_SQUARES = f"""
 WITH {VOTES},
-ballot AS (SELECT candidate, weight / sum(weight) OVER () AS share FROM candidates WHERE weight > 0),
+ballot AS (
+    SELECT candidate, weight / sum(weight) OVER () AS share FROM candidates WHERE weight > 0),
 counted AS (
     SELECT publisher_id, candidate, count(*) AS actual
-    FROM distinct_votes JOIN ballot ON Vote = candidate WHERE publisher_id IS NOT NULL GROUP BY ALL),
+    FROM distinct_votes JOIN ballot ON Vote = candidate
+    WHERE publisher_id IS NOT NULL GROUP BY ALL),
 listed AS (
     SELECT publisher_id, votes, unnest((SELECT list(candidate) FROM ballot)) AS candidate
     FROM (SELECT publisher_id, sum(actual)::BIGINT AS votes FROM counted GROUP BY ALL)),

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.jobs.summaries import estimate_word_counts, summarize_word_counts
 from windrow.jobs.wordcount import build_word_index
+from windrow.loads import Load
 from windrow.models import classifier
 from windrow.models.topics import find_topics
 from windrow.operators.words import count_words
 from windrow.reports import files, vocabulary
 from windrow.session import work_folder
-from windrow.sinks.loads import Load
 from windrow.sources.recorded import read_for_parsing, read_table
 
 

@@ -11,20 +11,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.times import (
+    QUARTER_HOUR,
     RECORD_WINDOW,
-    SECONDS_PER_DAY,
     WORD_WINDOW,
     Tumbling,
     format_instant,
     window_label,
 )
 from windrow.operators.joins import lookup
-from windrow.operators.ordered import accumulate
+from windrow.operators.ordered import DAY_BLOCKS, accumulate
+from windrow.operators.records import has_payload
 from windrow.operators.reuse import materialize
 from windrow.operators.sampling import sample_per_group
 from windrow.operators.votes import check_votes
 from windrow.operators.windows import aggregate_by_window
-from windrow.streaming.replay import DELIVERY_BATCH
+
+_QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
@@ -40,7 +42,7 @@ def window_sizes(messages: DataFrame, windows: Sequence[Tumbling]) -> DataFrame:
 
     The messages are read once and summed in the longest steps that no window's edge cuts.
     """
-    step = Tumbling(math.gcd(*(part for it in windows for part in (it.seconds, it.offset))))
+    step = Tumbling(math.gcd(*(part for each in windows for part in (each.seconds, each.offset))))
     choices = [
         F.struct(
             F.lit(window.seconds).alias("window_seconds"),
@@ -60,7 +62,7 @@ def window_sizes(messages: DataFrame, windows: Sequence[Tumbling]) -> DataFrame:
 def label_collisions(
     messages: DataFrame, prefix: str = "output", window: Tumbling = RECORD_WINDOW
 ) -> DataFrame:
-    """Each window's clock-time label, and whether a later window would overwrite a file so named."""
+    """Each window's clock-time label, and whether a later window has the same one."""
     windows = _volume(messages, window, []).select(
         "window_start",
         window_label(prefix, "window_start", window.end("window_start")).alias("label"),
@@ -74,35 +76,34 @@ def label_collisions(
 def lag_quantiles(topics: Mapping[str, DataFrame], window: Tumbling = WORD_WINDOW) -> DataFrame:
     """The median, tail and maximum of the delay from publishing to delivery, in microseconds."""
     lag = F.unix_micros("delivered_at") - F.unix_micros("publish_time")
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx(lag, [it / 100 for it in percents], _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(lag, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return aggregate_by_window(
         _labelled(topics),
         window,
         ["topic"],
         F.count("*").alias("deliveries"),
-        *[quantiles[at].alias(f"p{percent}_us") for at, percent in enumerate(percents)],
+        *[quantiles[at].alias(name) for at, name in enumerate(_QUANTILES)],
         F.max(lag).alias("max_us"),
-    ).select("topic", "window_start", "deliveries", "p50_us", "p90_us", "p99_us", "max_us")
+    ).select("topic", "window_start", "deliveries", *_QUANTILES, "max_us")
 
 
 def audit_sample(
     messages: DataFrame, size: int, seed: int, window: Tumbling = RECORD_WINDOW
 ) -> DataFrame:
     """A repeatable sample of message ids from each window; redeliveries raise no one's chance."""
-    sent = messages.dropna(subset="payload").withColumn("window_start", window.start("publish_time"))
+    sent = messages.where(has_payload()).withColumn("window_start", window.start("publish_time"))
     return sample_per_group(sent, "window_start", "message_id", size, seed)
 
 
 def reconcile_archive(
-    messages: DataFrame, window: Tumbling = RECORD_WINDOW, batch: Tumbling = DELIVERY_BATCH
+    messages: DataFrame, window: Tumbling = RECORD_WINDOW, batch: Tumbling = QUARTER_HOUR
 ) -> DataFrame:
     """Why the vote table and an archive without allowed lateness differ in each window.
 
     The table keeps late votes (`only_table`), and the archive keeps records that are no valid votes
     (`only_archive`). The archive job gets its input in one batch per period of delivery time.
     """
-    is_vote = F.col("payload").isNotNull() & F.col("reason").isNull()
+    is_vote = has_payload() & F.col("reason").isNull()
     is_invalid_record = ~F.col("reason").isin("bad_utf8", "not_object")
     cells = materialize(
         aggregate_by_window(
@@ -115,7 +116,7 @@ def reconcile_archive(
         )
     )
     batches = cells.groupBy("batch").agg(F.max("newest").alias("newest"))
-    marks = accumulate(batches, F.max, ["newest"], position=F.col("batch"), blocks=[SECONDS_PER_DAY])
+    marks = accumulate(batches, F.max, ["newest"], position=F.col("batch"), blocks=DAY_BLOCKS)
     on_time = F.when(window.end("window_start") <= F.col("newest_before"), 0).otherwise(1)
     return (
         lookup(cells, marks.select("batch", "newest_before"), "batch")
@@ -138,55 +139,50 @@ def lateness_losses(
     A delivery is dropped if a strictly earlier one was published at least that long after the end
     of its window. That makes one closing time per window, so deliveries need no sorting.
     """
-    choices = range(len(latenesses))
+    closing_times = materialize(_closing_times(messages, latenesses, window))
+    choices = closing_times.drop("window_start").columns
     deliveries = messages.select(window.start("publish_time").alias("window_start"), "delivered_at")
+    losses = [F.count_if(F.col("delivered_at") > F.col(name)).alias(name) for name in choices]
     windows = (
-        lookup(deliveries, materialize(_closing_times(messages, latenesses, window)), "window_start")
+        lookup(deliveries, closing_times, "window_start")
         .groupBy("window_start")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.array(
-                *[F.count_if(F.col("delivered_at") > F.col(f"closed_{at}")) for at in choices]
-            ).alias("dropped"),
-        )
+        .agg(F.count("*").alias("deliveries"), *losses)
     )
-    dropped = [F.col("dropped")[at] for at in choices]
     outcomes = [
         F.struct(
             F.lit(lateness).alias("lateness_seconds"),
             F.coalesce(F.sum(lost), F.lit(0)).alias("dropped"),
             F.try_divide(F.sum(lost), F.sum("deliveries")).alias("dropped_share"),
-            F.count_if(lost > 0).alias("windows_hit"),
+            F.count_if(F.col(lost) > 0).alias("windows_hit"),
         )
-        for lateness, lost in zip(latenesses, dropped)
+        for lateness, lost in zip(latenesses, choices)
     ]
     return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def _closing_times(messages: DataFrame, latenesses: Sequence[int], window: Tumbling) -> DataFrame:
-    """For each window, `closed_<n>`: when the delivery came that closes it under the nth lateness."""
+    """For each window, a column per lateness: when the delivery that closes the window came."""
     step = Tumbling(math.gcd(window.seconds, window.offset, *latenesses))
     steps = aggregate_by_window(messages, step, [], F.min("delivered_at").alias("came"))
-    # One timeline holds each step with its first delivery, and each deadline of the step's window.
+
+    # A line of publish time holds each step with its first delivery, and each window's deadlines.
     end = F.unix_seconds(window.end("window_start"))
     points = F.array(F.unix_seconds("window_start"), *[end + lateness for lateness in latenesses])
-    timeline = (
-        steps.select("came", F.posexplode(points).alias("at", "second"))
+    line = (
+        steps.select("came", F.posexplode(points).alias("point", "second"))
         .groupBy("second")
-        .agg(F.min(F.when(F.col("at") == 0, F.col("came"))).alias("came"))
+        .agg(F.min(F.when(F.col("point") == 0, F.col("came"))).alias("came"))
     )
-    backwards = accumulate(timeline, F.min, ["came"], position=-F.col("second"), blocks=[SECONDS_PER_DAY])
+
+    # A deadline has passed with the first delivery that was published at it or after it.
+    backwards = accumulate(line, F.min, ["came"], position=-F.col("second"), blocks=DAY_BLOCKS)
+    passed = F.least("came", "came_before").alias("passed")
     starts = F.array(*[F.col("second") - lateness - window.seconds for lateness in latenesses])
-    passed = F.least("came", "came_before")
     return (
-        backwards.select(passed.alias("passed"), F.posexplode(starts).alias("at", "start"))
+        backwards.select(passed, F.posexplode(starts).alias("choice", "start"))
         .groupBy(F.timestamp_seconds("start").alias("window_start"))
-        .agg(
-            *[
-                F.min(F.when(F.col("at") == at, F.col("passed"))).alias(f"closed_{at}")
-                for at in range(len(latenesses))
-            ]
-        )
+        .pivot("choice", list(range(len(latenesses))))
+        .agg(F.min("passed"))
     )
 
 
@@ -197,7 +193,7 @@ def _labelled(topics: Mapping[str, DataFrame]) -> DataFrame:
 
 def _volume(messages: DataFrame, window: Tumbling, keys: Sequence[str]) -> DataFrame:
     return aggregate_by_window(
-        messages.where(F.col("payload").isNotNull()),
+        messages.where(has_payload()),
         window,
         keys,
         F.count("*").alias("messages"),

@@ -6,22 +6,28 @@ from pyspark.sql import functions as F
 from windrow.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from windrow.operators.graphs import find_roots
 from windrow.operators.joins import lookup
-from windrow.operators.matching import TermMatcher, lowered_terms
+from windrow.operators.matching import TermMatcher, usable_terms
 from windrow.operators.ordered import accumulate
 from windrow.operators.posts import parse_feed, post_lines
 
 # A connection that is silent this long has stalled.
 STALL_SECONDS = 90
 
-_KINDS = {"keep_alives": "keep_alive", "posts": "post", "notices": "notice", "malformed": "malformed"}
+# The column that counts each kind of line.
+_KINDS = {
+    "keep_alives": "keep_alive",
+    "posts": "post",
+    "notices": "notice",
+    "malformed": "malformed",
+}
 
 
 def route_to_subscribers(lines: DataFrame, track_terms: DataFrame) -> DataFrame:
     """Each post line with each subscriber who tracks a term in it, and how many `terms` match."""
-    subscriptions = lowered_terms(track_terms.select("subscriber", "term"))
+    subscriptions = usable_terms(track_terms.select("subscriber", "term"))
     posts = post_lines(lines).select("line_id", "post_id", "text")
     return (
-        lookup(TermMatcher(track_terms).match(posts), subscriptions, "term")
+        lookup(TermMatcher(subscriptions).match(posts), subscriptions, "term")
         .groupBy("line_id", "subscriber", "post_id")
         .agg(F.count("*").alias("terms"))
     )

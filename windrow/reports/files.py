@@ -12,7 +12,7 @@ from windrow.operators.words import count_words
 
 def file_stats(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Line, word and vocabulary counts for each file; all 0 for a file without lines."""
-    words = lines.select("file_id", F.length("value").cast("long").alias("length"), "value").select(
+    words = lines.withColumn("length", F.length("value").cast("long")).select(
         "file_id", "length", F.posexplode_outer(tokens("value")).alias("at", "word")
     )
     wordless = F.col("at").isNull()
@@ -27,7 +27,7 @@ def file_stats(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def word_positions(lines: DataFrame) -> DataFrame:
-    """For each word and file: its `count`, the `lines` that hold it, and the first and last of them.
+    """For each word and file: its `count`, the `lines` that hold it, and the first and last.
 
     A line's distinct words are listed ahead of all its words, so one aggregate counts both.
     """

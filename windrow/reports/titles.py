@@ -6,15 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.text import ASCII_WORD, decode_utf8
-from windrow.functions.times import (
-    SECONDS_PER_DAY,
-    WORD_WINDOW,
-    Tumbling,
-    add_seconds,
-    format_clock,
-    utc_clock,
-)
-from windrow.operators.ordered import accumulate, top_per_group
+from windrow.functions.times import WORD_WINDOW, Tumbling, add_seconds, format_clock, utc_clock
+from windrow.operators.ordered import DAY_BLOCKS, accumulate, top_per_group
 from windrow.operators.records import text_fault
 from windrow.operators.titles import check_responses
 from windrow.operators.user_code import Summary, combine_per_key
@@ -49,12 +42,14 @@ def window_health(messages: DataFrame, window: Tumbling = WORD_WINDOW) -> DataFr
         F.count_if(~decode_utf8(F.col("payload")).rlike(ASCII_WORD)).alias("wordless"),
     )
     timed = windows.withColumn("second", F.unix_seconds("window_start"))
-    ordered = accumulate(timed, F.max, ["second"], position=F.col("second"), blocks=[SECONDS_PER_DAY])
+    ordered = accumulate(timed, F.max, ["second"], position=F.col("second"), blocks=DAY_BLOCKS)
     skipped = F.expr(f"(second - second_before) div {window.seconds}") - 1
     return ordered.select(*windows.columns, F.coalesce(skipped, F.lit(0)).alias("empty_before"))
 
 
-def trending_words(messages: DataFrame, window: Tumbling = WORD_WINDOW, limit: int = 10) -> DataFrame:
+def trending_words(
+    messages: DataFrame, window: Tumbling = WORD_WINDOW, limit: int = 10
+) -> DataFrame:
     """The words of each window whose count rose most over the window directly before it."""
     # Each count is offered to its own window and to the next, so no join is needed.
     twice = count_message_words(messages, window).withColumn("ahead", F.explode(F.lit([0, 1])))
@@ -85,7 +80,11 @@ def roll_up(window_counts: DataFrame) -> DataFrame:
     return (
         window_counts.select(F.explode(periods).alias("level", "period"), "word", "count")
         .groupBy("level", "period", "word")
-        .agg(F.sum("count").alias("count"), F.count("*").alias("windows"), F.max("count").alias("peak"))
+        .agg(
+            F.sum("count").alias("count"),
+            F.count("*").alias("windows"),
+            F.max("count").alias("peak"),
+        )
     )
 
 

@@ -57,9 +57,10 @@ def compare_tokenizers(lines: DataFrame) -> DataFrame:
     whole_then_parts = F.concat(F.array("word"), tokens("word", ASCII_WORD))
     pieces = count_words(lines).select("count", F.posexplode(whole_then_parts).alias("at", "word"))
     whole = F.when(F.col("at") == 0, F.col("count")).otherwise(0)
+    part = F.col("count") - whole
     return (
         pieces.groupBy("word")
-        .agg(F.sum(whole).alias("unicode_count"), F.sum(F.col("count") - whole).alias("ascii_count"))
+        .agg(F.sum(whole).alias("unicode_count"), F.sum(part).alias("ascii_count"))
         .where(F.col("unicode_count") != F.col("ascii_count"))
     )
 
@@ -69,10 +70,12 @@ def daily_change(lines: DataFrame, files: DataFrame) -> DataFrame:
     calendar = F.lit(landing_days(files)).cast("array<date>")
     next_day = F.get(calendar, F.array_position(calendar, F.col("day")).cast("int"))
     counts = count_words(with_landing_day(lines, files), "day")
+    # Each count is offered to its own day and to the next, so no join is needed.
     both_days = counts.select(
         "word", "count", F.posexplode(F.array("day", next_day)).alias("days_later", "day")
     )
     earlier = F.col("count") * F.col("days_later")
+    own = F.col("count") - earlier
     before, after = F.col("count_before"), F.col("count_after")
     status = (
         F.when(before == 0, "new")
@@ -84,7 +87,7 @@ def daily_change(lines: DataFrame, files: DataFrame) -> DataFrame:
     return (
         both_days.where(F.col("day") > F.get(calendar, 0))
         .groupBy("day", "word")
-        .agg(F.sum(earlier).alias("count_before"), F.sum(F.col("count") - earlier).alias("count_after"))
+        .agg(F.sum(earlier).alias("count_before"), F.sum(own).alias("count_after"))
         .withColumn("status", status)
     )
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.json import text_members
-from windrow.functions.text import decode_utf8
 from windrow.functions.times import (
     MICROS_PER_SECOND,
     RECORD_WINDOW,
@@ -17,6 +16,7 @@ from windrow.operators.joins import lookup
 from windrow.operators.matching import TermMatcher
 from windrow.operators.ordered import INTEGER_BLOCKS, accumulate, lower_median
 from windrow.operators.posts import post_lines
+from windrow.operators.records import read_payload
 from windrow.operators.votes import VOTE_FIELDS, distinct_votes, valid_votes, votes_by_window
 from windrow.operators.windows import aggregate_by_window
 
@@ -52,6 +52,7 @@ def running_totals(
     if len(ballot) > MAX_BALLOT:
         raise ValueError(f"Running totals list every candidate, so they take at most {MAX_BALLOT}")
     counts = votes_by_window(messages, window, "candidate").where(F.col("candidate").isin(ballot))
+    # The map has at most one entry for each candidate.
     by_name = F.map_from_entries(F.collect_list(F.struct("candidate", "votes")))
     listed = (
         counts.groupBy("window_start")
@@ -79,8 +80,10 @@ def publisher_anomalies(
     running = candidates.where(F.col("weight") > 0).withColumnRenamed("candidate", "Vote")
     ballot = running.agg(F.struct(F.sum("weight").alias("weight"), F.count("*").alias("names")))
     counts = distinct_votes(messages.dropna(subset="publisher_id")).groupBy("publisher_id", "Vote")
-    observed = lookup(counts.count(), running, "Vote").withColumns(
-        {"votes": F.sum("count").over(Window.partitionBy("publisher_id")), "ballot": ballot.scalar()}
+    observed = (
+        lookup(counts.count(), running, "Vote")
+        .withColumn("votes", F.sum("count").over(Window.partitionBy("publisher_id")))
+        .withColumn("ballot", ballot.scalar())
     )
     expected = F.col("votes") * F.col("weight") / F.col("ballot.weight")
     # A candidate without a vote at the site adds exactly their expected count.
@@ -134,8 +137,8 @@ def clock_offsets(messages: DataFrame) -> DataFrame:
 
 
 def field_profile(messages: DataFrame) -> DataFrame:
-    """Which top-level keys producers send and since when, to notice drift. Every delivery counts."""
-    members = text_members(decode_utf8(F.col("payload")), single_quotes=True)
+    """Which top-level keys producers send and since when. Here every delivery counts."""
+    members = read_payload(text_members)
     return (
         messages.select("publish_time", F.explode(members).alias("field", "value"))
         .groupBy("field")
@@ -150,7 +153,10 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
 
 def mentions_beside_votes(
-    messages: DataFrame, feed_lines: DataFrame, candidates: DataFrame, window: Tumbling = WORD_WINDOW
+    messages: DataFrame,
+    feed_lines: DataFrame,
+    candidates: DataFrame,
+    window: Tumbling = WORD_WINDOW,
 ) -> DataFrame:
     """For each window and candidate: their `votes`, and the distinct posts that mention them."""
     names = candidates.select("candidate", F.lower("candidate").alias("term"))

@@ -12,10 +12,11 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def create_session(name: str = "windrow", settings: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that shows times in UTC. The library also works in any other session."""
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=defaults | dict(settings or {}))
+    return builder.getOrCreate()
 
 
 @contextmanager

@@ -5,6 +5,7 @@ key and then publishes a version: the list of the table's files and of the loads
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import accumulate
@@ -13,10 +14,10 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from windrow.loads import STAGING, Load
 from windrow.operators.conform import conform
 from windrow.operators.reuse import materialize
-from windrow.sinks.loads import STAGING, Load
-from windrow.sinks.parquet import write_parquet
+from windrow.parquet import write_parquet
 from windrow.storage import Location, Scratch
 
 # Reduces the rows of each key to one row. It must not matter how the rows are split into steps.
@@ -28,6 +29,8 @@ COMPACTED_BYTES = 64 * 2**20
 # Replaced files stay for this many merges, for readers that began on an older version.
 RETAINED_VERSIONS = 100
 
+_MAX_VERSIONS = 10**12
+
 
 @dataclass
 class _Version:
@@ -116,9 +119,14 @@ class KeyedTable:
         return self.location / f"_versions/{number:012d}.json"
 
     def _current(self) -> _Version:
-        if self._version_file(self._known.number + 1).exists() or self._known.number == 0:
-            if versions := self.location.glob("_versions/*.json"):
-                self._known = _Version(**json.loads(versions[-1].read_text()))
+        """The newest version. Numbers have no gaps, so it is found without listing them all."""
+
+        def is_last(number: int) -> bool:
+            return not self._version_file(number + 1).exists()
+
+        if not is_last(self._known.number):
+            newest = bisect_left(range(_MAX_VERSIONS), True, key=is_last)
+            self._known = _Version(**json.loads(self._version_file(newest).read_text()))
         return self._known
 
     def _publish(self, version: _Version) -> None:

@@ -5,9 +5,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from windrow.loads import LOAD_ID, Load, commit_load
 from windrow.operators.conform import conform
 from windrow.schemas import TEXT, optional
-from windrow.sinks.loads import LOAD_ID, Load, commit_load
 from windrow.storage import Location
 
 

@@ -1,14 +1,14 @@
 """An archive with one JSON Lines file for each window, or for each window and shard."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.times import Tumbling
+from windrow.loads import STAGING, Load
 from windrow.operators.windows import with_shard
 from windrow.session import shuffle_partitions
-from windrow.sinks.loads import STAGING, Load
 from windrow.sources.text import read_lines
 from windrow.storage import Location, Scratch
 
@@ -31,7 +31,7 @@ class WindowFiles:
         if since:
             paths = [str(day) for day in self.location.glob("[0-9]*") if day.name >= str(since)]
         lines = read_lines(self.spark, paths)
-        return lines.select(F.col("value").alias("record"), F.col("_metadata.file_name").alias("file"))
+        return lines.select("value", "_metadata.file_name").toDF("record", "file")
 
     def write(
         self, rows: DataFrame, load: Load, window: Tumbling, num_shards: int | None = None
@@ -78,6 +78,7 @@ def window_start_of(file: Column | str) -> Column:
 
 def _file_name(partition: str, window: Tumbling) -> str:
     seconds, *shard = partition.removeprefix("file=").split("_")
-    start, end = (datetime.fromtimestamp(int(seconds) + shift, UTC) for shift in (0, window.seconds))
+    start = datetime.fromtimestamp(int(seconds), UTC)
+    end = start + timedelta(seconds=window.seconds)
     name = "-".join([start.strftime(_TIME_IN_NAME), end.strftime(_TIME_IN_NAME), *shard])
     return f"{start.date()}/{name}.jsonl"

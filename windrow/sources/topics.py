@@ -9,9 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.loads import Load, commit_load
 from windrow.operators.conform import conform
 from windrow.schemas import MESSAGE
-from windrow.sinks.loads import Load, commit_load
 from windrow.sources.files import spread_over_cores, stream_files
 from windrow.storage import Location
 
@@ -93,7 +93,8 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as rows for Spark's Kafka sink, which can carry a publish time only as a header."""
-    values = {name: F.col(name) for name in _HEADERS} | {"publish_us": F.unix_micros("publish_time")}
+    values = {name: F.col(name) for name in _HEADERS}
+    values["publish_us"] = F.unix_micros("publish_time")
     headers = [
         F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
         for name, value in values.items()

@@ -1,8 +1,8 @@
 """Hold the rows of a stream in Parquet files until their window has closed.
 
 Aggregates belong in Spark's state store, but jobs that need a window's rows themselves would push
-every row through it one key at a time. Files take them at the speed of a scan, and rows whose window
-closes in the batch that brings them, such as most of a backlog, are not stored at all.
+every row through it one key at a time. Files take them at the speed of a scan, and rows whose
+window closes in the batch that brings them, such as most of a backlog, are not stored at all.
 """
 
 import json
@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.times import Tumbling, add_seconds
-from windrow.sinks.parquet import write_parquet
+from windrow.parquet import write_parquet
 from windrow.storage import Location, Scratch
 from windrow.streaming.clock import END_OF_TIME
 
 
 class Released(NamedTuple):
-    """All rows of the windows that a batch closed, and its rows for windows closed before; or None."""
+    """All rows of the windows that a batch closed, and its late rows. None stands for no rows."""
 
     closed: DataFrame | None
     late: DataFrame | None
@@ -63,7 +63,9 @@ class WindowBuffer:
         rows = batch.where(self._keep)
 
         def closes(span: list[int] | None) -> bool:
-            return bool(span) and max(span[0], before.open_from) <= min(span[1], after.open_from - 1)
+            if span is None or before.open_from == after.open_from:
+                return False
+            return span[0] < after.open_from and span[1] >= before.open_from
 
         parts = [rows] if closes(after.batch_span) else []
         if due := [name for name, span in before.held_spans.items() if closes(span)]:

@@ -1,8 +1,8 @@
 """A job's own source of time.
 
 Spark's watermark moves only when rows arrive, so on a quiet or finished topic the last windows
-would never close. A job therefore also reads ticks from a folder in its checkpoint. The topic, which
-other jobs may share, is left alone.
+would never close. A job therefore also reads ticks from a folder in its checkpoint. The topic,
+which other jobs may share, is left alone.
 """
 
 from collections import deque
@@ -34,7 +34,7 @@ class Clock:
         )
 
     def with_ticks(self, stream: DataFrame, time: str) -> DataFrame:
-        """The stream with the ticks in it like heartbeats: rows that are null except for the time."""
+        """The stream with the ticks in it, as rows that are null except for the time."""
         ticks = self._ticks.select(F.timestamp_seconds(F.col("value").cast("long")).alias(time))
         return stream.unionByName(ticks, allowMissingColumns=True)
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
@@ -13,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from windrow.functions.times import Tumbling
+from windrow.loads import Load
 from windrow.operators.reuse import fence
 from windrow.schemas import MESSAGE, TEXT, required
 from windrow.session import scoped_settings
-from windrow.sinks.loads import Load
 from windrow.sinks.tables import Table, open_table
 from windrow.sources.files import spread_over_cores, stream_files
 from windrow.sources.topics import open_topic
@@ -33,6 +34,9 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 _CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+# A query copies the session's settings as it starts, so jobs in other threads must wait their turn.
+_STARTING = threading.Lock()
+
 
 class Output(Protocol):
     """A table, topic or archive that a job writes."""
@@ -202,11 +206,15 @@ class StreamJob:
         settings[_CHAINED_STATE] = str(self._chained_state).lower()
         queries = []
         with ExitStack() as running:
-            with scoped_settings(self.spark, settings):
+            with _STARTING, scoped_settings(self.spark, settings):
                 for role, (stream, writer) in self._writers.items():
-                    sink = stream.writeStream.foreachBatch(self._with_load(writer)).trigger(**trigger)
-                    queries.append(sink.start(checkpointLocation=str(self.checkpoint / role)))
-                    running.callback(queries[-1].stop)
+                    query = (
+                        stream.writeStream.foreachBatch(self._with_load(writer))
+                        .trigger(**trigger)
+                        .start(checkpointLocation=str(self.checkpoint / role))
+                    )
+                    running.callback(query.stop)
+                    queries.append(query)
             yield queries
         if any(map(_dropped_rows, queries)):
             if self.options.allowed_lateness is None:
@@ -229,7 +237,8 @@ class StreamJob:
             return Location(self.spark, self.options.checkpoint)
         if self.output.location is None:
             raise ValueError(f"Name a checkpoint: {self.output.address} has no folder for one")
-        digest = hashlib.sha256("\n".join(it.rstrip("/") for it in inputs).encode()).hexdigest()
+        addresses = "\n".join(address.rstrip("/") for address in inputs)
+        digest = hashlib.sha256(addresses.encode()).hexdigest()
         return self.output.location / f"_checkpoints/{self.name}-{digest[:12]}"
 
     def _beside_output(self, role: str) -> str:

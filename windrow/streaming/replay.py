@@ -5,14 +5,11 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import Tumbling
+from windrow.functions.times import QUARTER_HOUR, Tumbling
+from windrow.parquet import write_parquet
 from windrow.session import work_folder
-from windrow.sinks.parquet import write_parquet
 from windrow.storage import Location
 
-# A job that is run every quarter of an hour sees its input in these batches.
-DELIVERY_BATCH = Tumbling(15 * 60)
-
 
 class Replay:
     """An input folder, at `address`, in which one more batch lands at each step of iteration."""
@@ -26,7 +23,8 @@ class Replay:
         write_parquet(rows.withColumn("batch", batch), str(self._waiting), "batch")
 
     def __iter__(self) -> Iterator[int]:
-        for batch in sorted(int(it.name.partition("=")[2]) for it in self._waiting.glob("batch=*")):
+        folders = self._waiting.glob("batch=*")
+        for batch in sorted(int(folder.name.removeprefix("batch=")) for folder in folders):
             self.land(batch)
             yield batch
 
@@ -37,7 +35,7 @@ class Replay:
             folder.move_to(self._landed / folder.name)
 
 
-def replay_by_period(rows: DataFrame, arrival: str, period: Tumbling = DELIVERY_BATCH) -> Replay:
+def replay_by_period(rows: DataFrame, arrival: str, period: Tumbling = QUARTER_HOUR) -> Replay:
     """One batch for each period of the `arrival` time that has rows."""
     return Replay(rows, F.unix_seconds(period.start(arrival)))
 
