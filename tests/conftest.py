@@ -12,7 +12,7 @@ from windrow.session import create_session, scoped_settings
 def spark(tmp_path_factory):
     """A session in a zone with summer time and an odd offset, which no result may depend on."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[8]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

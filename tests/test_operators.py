@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_close, final_plan, rows
 from windrow.operators.graphs import find_roots, page_rank
-from windrow.operators.joins import Salting, lookup
+from windrow.operators.joins import Salting, absent_from, lookup
 from windrow.operators.matching import SCAN_LIMIT, TermMatcher, filter_keywords
+from windrow.operators.multisets import missing_copies
 from windrow.operators.ordered import accumulate, lower_median, top_per_group
 from windrow.operators.reuse import materialize
 from windrow.operators.sampling import assign_weighted, sample_per_group
 from windrow.operators.windows import with_shard
+from windrow.session import scoped_settings
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +43,21 @@ def test_a_large_table_is_joined_with_salt(skewed, squares, no_broadcast, how):
     assert "Broadcast" not in final_plan(joined)
 
 
+def test_a_few_rows_are_checked_against_many_keys(spark, skewed):
+    few = spark.range(8998, 9002)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        unseen = absent_from(few, skewed, "id")
+        assert rows(unseen) == [(9000,), (9001,)] and "LeftSemi" in final_plan(unseen)
+
+
+def test_missing_copies_of_one_row_are_made_by_many_tasks(spark):
+    wanted = spark.createDataFrame(zip(["hot"] * 1003 + [None] * 2 + ["few"]), "word string")
+    present = spark.createDataFrame(zip(["hot", None, "few", "few", "other"]), "word string")
+    missing = missing_copies(wanted, present, bundle_size=10)
+    assert rows(missing) == [(None,)] + [("hot",)] * 1002
+    assert max(size for _, size in rows(missing.groupBy(F.spark_partition_id()).count())) < 300
+
+
 def test_salt_spreads_a_hot_key_evenly(skewed):
     placed = Salting(skewed, "key").scatter(skewed).repartition(8, "key", "salt")
     sizes = [size for _, size in rows(placed.groupBy(F.spark_partition_id()).count())]

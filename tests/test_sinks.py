@@ -9,6 +9,7 @@ from windrow.functions.times import Tumbling
 from windrow.loads import Load
 from windrow.operators.conform import conform
 from windrow.schemas import INSTANT, LONG, TEXT, optional, required
+from windrow.session import scoped_settings
 from windrow.sinks.keyed import KeyedTable, greatest_row
 from windrow.sinks.tables import open_table
 from windrow.sinks.window_files import WindowFiles, shard_of, window_start_of
@@ -109,6 +110,18 @@ def test_a_merge_rewrites_only_files_that_hold_a_changed_key(spark, tmp_path):
     assert untouched < files and not replaced & files
 
 
+def test_rows_that_stop_changing_are_no_longer_rewritten(spark, tmp_path):
+    table = totals(spark, tmp_path, compacted_bytes=0)
+    old = {f"old{number}": 1 for number in range(400)}
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for sequence in range(3):
+            before = set(table.read().inputFiles())
+            recent = {f"recent{number}": 1 for number in range(40)}
+            table.merge(counts(spark, **recent, **({} if sequence else old)), Load("job", sequence))
+    assert spark.read.parquet(*before & set(table.read().inputFiles())).count() >= 300
+    assert rows(table.read().groupBy("count").count()) == [(1, 400), (3, 40)]
+
+
 def test_an_interrupted_merge_leaves_the_old_version(spark, tmp_path, monkeypatch):
     totals(spark, tmp_path).merge(counts(spark, a=1), Load("job", 0))
     fail_at_call(monkeypatch, Location, "write_text", 1)
@@ -173,6 +186,38 @@ def test_file_names_give_window_and_shard(spark, tmp_path):
     assert sum(map(len, visible_files(tmp_path).values())) == 100
 
 
+@pytest.fixture
+def concatenating_file_system(spark):
+    """Hadoop's local file system without checksums, which can join files as HDFS can."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    settings = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    for key, value in settings.items():
+        hadoop.set(key, value)
+    yield
+    for key in settings:
+        hadoop.unset(key)
+
+
+@pytest.mark.usefixtures("concatenating_file_system")
+def test_many_tasks_write_the_one_file_of_a_hot_window(spark, tmp_path, monkeypatch):
+    def counting(file, parts):
+        pieces.append(len(parts))
+        concatenate(file, parts)
+
+    pieces, concatenate = [], Location.concatenate
+    monkeypatch.setattr(Location, "concatenate", counting)
+    start = F.when(F.col("id") == 0, at(0)).otherwise(at(30)).alias("window_start")
+    given = spark.range(0, 20_000, 1, 8).select(start, F.col("id").cast("string").alias("record"))
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}):
+        WindowFiles(spark, str(tmp_path)).write(given, Load("job"), Tumbling(30))
+    assert pieces == [8]
+    assert sorted(visible_files(tmp_path).values()) == [["0"], sorted(map(str, range(1, 20_000)))]
+    assert len(list(tmp_path.rglob("part-*"))) == 0
+
+
 @pytest.mark.parametrize("failing_move", [1, 2, 3])
 def test_an_interrupted_archive_write_is_finished_by_its_repeat(
     spark, tmp_path, monkeypatch, failing_move

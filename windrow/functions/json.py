@@ -139,6 +139,7 @@ def _options(single_quotes: bool) -> dict[str, str]:
     return {
         "allowSingleQuotes": str(single_quotes).lower(),
         "allowNonNumericNumbers": "false",
+        "maxStringLen": str(2**31 - 1),
         "columnNameOfCorruptRecord": "_broken",
     }
 

@@ -33,8 +33,8 @@ from windrow.streaming.options import LIVE, StreamOptions
 
 ARCHIVED_FIELDS = (*VOTE_FIELDS, PUBLISHED, WINDOW_START)
 
-# Gets a window's start, a key, and all records of the two; may give rows to store.
-GroupWriter = Callable[[datetime, Any, Iterator[Record]], Iterable[Mapping] | None]
+# Gets whole groups as rows of `window_start`, `key` and `record`, and gives the rows to store.
+GroupWriter = Callable[[DataFrame], DataFrame]
 
 
 def records_to_files(
@@ -84,26 +84,37 @@ def records_to_writer(
     """Hand each group of window and key to a user's writer when the window closes.
 
     The key is any expression over the message's columns and the JSON text in `record`. Without one
-    a window is one group. Writers run on the executors and read their records from an iterator.
-    After a failure a group may be handed over again, but the rows that its writer gives are
-    appended to the table once.
+    a window is one group. The writer gets all groups that close together as one DataFrame, so it
+    can spread even the largest over the cluster; `each_group` makes a writer of plain Python. After
+    a failure a group may be handed over again, but the writer's rows are appended only once.
     """
 
-    def call(group: tuple, lines: Iterator[Record]) -> Iterable[Mapping] | None:
-        return writer(*group, (json.loads(line["record"]) for line in lines))
-
     def write(closed: DataFrame, load: Load) -> None:
-        keyed = enriched_records(closed, window).select(
-            "window_start", F.lit(0 if key is None else key).alias("key"), "record"
-        )
-        table.append(map_groups(keyed, ["window_start", "key"], call, result_schema), load)
+        records = enriched_records(closed, window).withColumn("key", group_key)
+        table.append(writer(records.select("window_start", "key", "record")), load)
 
+    group_key = F.lit(0) if key is None else key
     window = Tumbling.of_minutes(window_size)
     table = open_table(spark, output_table, result_schema)
     job = StreamJob(spark, "record_groups", [input_topic], table, options)
     return job.write_windows(_screened(job, input_topic), window, write, keep=has_payload())
 
 
+def each_group(
+    function: Callable[[datetime, Any, Iterator[Record]], Iterable[Mapping] | None],
+    result_schema: StructType,
+) -> GroupWriter:
+    """A writer that calls `function(window_start, key, records)` once per group, on an executor.
+
+    The parsed records stream past in an iterator, but one task reads them all.
+    """
+
+    def call(group: tuple, lines: Iterator[Record]) -> Iterable[Mapping] | None:
+        return function(*group, (json.loads(line["record"]) for line in lines))
+
+    return lambda groups: map_groups(groups, ["window_start", "key"], call, result_schema)
+
+
 def read_vote_archive(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
     """The archived records: `shard`, the vote and time fields as text, and `other_keys`.
 

@@ -13,6 +13,7 @@ from windrow.jobs.archive import read_vote_archive
 from windrow.jobs.votes import VOTES
 from windrow.loads import STAGING, Load
 from windrow.operators.conform import conform
+from windrow.operators.multisets import missing_copies
 from windrow.operators.records import PUBLISHED, WINDOW_START, time_fields
 from windrow.operators.reuse import fence, with_computed
 from windrow.operators.votes import VOTE_FIELDS, typed_vote
@@ -49,7 +50,7 @@ def backfill_votes(
     archived = read_vote_archive(spark, archive_path, since).withColumns(typed)
 
     identity = [*VOTE_FIELDS, PUBLISHED]
-    missing = fence(archived.select(identity)).dropna().exceptAll(present.select(identity))
+    missing = missing_copies(fence(archived.select(identity)).dropna(), present.select(identity))
     times = time_fields(Tumbling.of_minutes(window_size), PUBLISHED)
     load = Load(f"backfill-{uuid.uuid4().hex}")
     table.append(missing.withColumns(times), load)

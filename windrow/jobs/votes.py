@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from windrow.functions.times import RECORD_WINDOW, RECORD_WINDOW_MINUTES, Tumbling
 from windrow.loads import Load
-from windrow.operators.joins import lookup
+from windrow.operators.joins import absent_from, lookup
 from windrow.operators.records import has_payload, time_fields
 from windrow.operators.reuse import cached
 from windrow.operators.votes import VOTE_FIELDS, check_votes, only_valid, votes_by_window
@@ -66,7 +66,7 @@ def unique_votes_to_table(
             span = votes.agg(F.min(micros), F.max(micros)).first()
             first, last = (F.timestamp_micros(F.lit(bound)) for bound in span)
             stored = table.read().where(F.col("publish_time").between(first, last))
-            table.append(votes.join(stored.select("fingerprint"), "fingerprint", "left_anti"), load)
+            table.append(absent_from(votes, stored, "fingerprint"), load)
 
     table = open_table(spark, output_table, UNIQUE_VOTES)
     job = StreamJob(spark, "unique_votes", [input_topic], table, options)
@@ -101,12 +101,10 @@ def windowed_vote_tally(
     """Append the votes and share of each name when a window closes, counting redeliveries once."""
 
     def append_tally(closed: DataFrame, load: Load) -> None:
-        with cached(votes_by_window(closed, window, "name")) as tally:
-            # Counting also fills the cache, which gives the join below the true size.
-            if tally.count():
-                totals = tally.groupBy("window_start").agg(F.sum("votes").alias("total"))
-                share = F.col("votes") / F.col("total")
-                table.append(lookup(tally, totals, "window_start").withColumn("share", share), load)
+        with cached(votes_by_window(closed, window, "name"), measure=True) as tally:
+            totals = tally.groupBy("window_start").agg(F.sum("votes").alias("total"))
+            share = F.col("votes") / F.col("total")
+            table.append(lookup(tally, totals, "window_start").withColumn("share", share), load)
 
     table = open_table(spark, output_table, WINDOW_TALLY)
     job = StreamJob(spark, "windowed_vote_tally", [input_topic], table, options)

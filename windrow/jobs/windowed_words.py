@@ -13,10 +13,11 @@ from pyspark.sql.types import ArrayType, StructType
 from windrow.functions.text import ASCII_WORD, decode_utf8
 from windrow.functions.times import UTC_DAY, WORD_WINDOW, Tumbling, format_instant, utc_day
 from windrow.loads import Load
+from windrow.operators.joins import absent_from
 from windrow.operators.ordered import top_per_group
 from windrow.operators.posts import post_lines
 from windrow.operators.records import text_fault
-from windrow.operators.reuse import materialize
+from windrow.operators.reuse import cached, materialize
 from windrow.operators.sketches import FrequentWords
 from windrow.operators.user_code import Record, flat_map
 from windrow.operators.windows import aggregate_by_window, count_by_sliding_window, with_window_end
@@ -186,7 +187,8 @@ def new_words(
             .groupBy(F.lower("word").alias("word"))
             .agg(F.min("publish_time").alias("first_seen"), F.count("*").alias("count"))
         )
-        table.merge(seen.join(vocabulary, "word", "left_anti"), load)
+        with cached(seen, measure=True):
+            table.merge(absent_from(seen, vocabulary, "word"), load)
 
     known = explode_words(known_lines, word=ASCII_WORD)
     vocabulary = materialize(known.select(F.lower("word").alias("word")).distinct())

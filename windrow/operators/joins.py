@@ -45,6 +45,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return salting.scatter(rows).join(salting.replicate(table), [key, "salt"], how).drop("salt")
 
 
+def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose key `stored` lacks, where neither side repeats a key.
+
+    If the rows are few enough to broadcast, the stored keys are only scanned and not shuffled.
+    """
+    known = stored.select(key)
+    if fits_broadcast(rows.select(key)) and not fits_broadcast(known):
+        known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
+    return rows.join(known, key, "left_anti")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     execution = table._jdf.queryExecution()

@@ -46,10 +46,15 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch on the executors inside a `with` block. Lost parts are computed again."""
+def cached(rows: DataFrame, measure: bool = False) -> Iterator[DataFrame]:
+    """Hold a batch on the executors inside a `with` block. Lost parts are computed again.
+
+    With `measure` it is computed at once, so that joins are planned by its true size.
+    """
     rows.persist()
     try:
+        if measure:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

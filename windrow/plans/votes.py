@@ -1,19 +1,17 @@
 """Queries on the content of the recorded vote topic."""
 
-from collections.abc import Iterator
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from windrow.functions.json import text_fields
 from windrow.functions.text import decode_utf8
 from windrow.jobs import archive, maintenance, publishing
 from windrow.jobs import votes as vote_jobs
 from windrow.loads import Load
 from windrow.operators.records import PUBLISHED
+from windrow.operators.reuse import with_computed
 from windrow.operators.sampling import assign_weighted
-from windrow.operators.user_code import Record
 from windrow.operators.votes import valid_votes
 from windrow.reports import votes as vote_reports
 from windrow.schemas import INSTANT, INT, LONG, required
@@ -61,12 +59,12 @@ def vote_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_window_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a Python writer makes of each closed group of window and shard."""
+    """What a user's own writer makes of each closed group of window and shard."""
     job = archive.records_to_writer(
         spark,
         _topic(data_dir),
         work_folder(spark, "group_summaries"),
-        summarize_group,
+        summarize_groups,
         GROUP_SUMMARY,
         key=F.pmod("message_id", 5),
         options=BACKLOG,
@@ -149,15 +147,15 @@ def weighted_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_weighted(events, "event_id", weights=[0.1, 0.2, 0.3, 0.4], seed=42)
 
 
-def summarize_group(window_start: datetime, shard: int, records: Iterator[Record]) -> list[Record]:
-    """Count a group's records and find the span of their publish times, in one pass."""
-    first = last = next(records)[PUBLISHED]
-    count = 1
-    for record in records:
-        count += 1
-        first, last = min(first, record[PUBLISHED]), max(last, record[PUBLISHED])
-    span = [datetime.fromisoformat(text.replace(" UTC", "Z")) for text in (first, last)]
-    return [dict(zip(GROUP_SUMMARY.names, [window_start, shard, count, *span]))]
+def summarize_groups(groups: DataFrame) -> DataFrame:
+    """Count each group's records and find the span of the publish times that they carry."""
+    timed = with_computed(groups, "fields", text_fields(F.col("record"), [PUBLISHED]))
+    published = F.col("fields")[PUBLISHED].cast(INSTANT)
+    return timed.groupBy("window_start", F.col("key").alias("shard")).agg(
+        F.count("*").alias("records"),
+        F.min(published).alias("first_published"),
+        F.max(published).alias("last_published"),
+    )
 
 
 def _sharded_archive(spark: SparkSession, data_dir: str) -> str:

@@ -39,10 +39,13 @@ WITH {DAILY_WORDS},
 days AS (
     SELECT day, lag(day) OVER (ORDER BY day) AS day_before
     FROM (SELECT DISTINCT day FROM file_days) QUALIFY day_before IS NOT NULL),
+daily AS (SELECT day, word, count(*) AS count FROM daily_words GROUP BY ALL),
+earlier AS (SELECT days.day, word, count FROM days JOIN daily ON daily.day = day_before),
+later AS (SELECT day, word, count FROM days JOIN daily USING (day)),
 counts AS (
-    SELECT days.day, word, count(*) FILTER (w.day = day_before) AS count_before,
-        count(*) FILTER (w.day = days.day) AS count_after
-    FROM days JOIN daily_words w ON w.day IN (days.day, day_before) GROUP BY ALL)
+    SELECT day, word, coalesce(earlier.count, 0) AS count_before,
+        coalesce(later.count, 0) AS count_after
+    FROM earlier FULL JOIN later USING (day, word))
 SELECT *, CASE WHEN count_before = 0 THEN 'new' WHEN count_after = 0 THEN 'gone'
     WHEN count_after > count_before THEN 'up' WHEN count_after < count_before THEN 'down'
     ELSE 'same' END AS status

@@ -38,13 +38,14 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle that adaptive execution cannot resize, such as that of stream state.
 
-    It is the session's own setting. Without one it is a task per core, unless executors come and
-    go, because then the cores of the moment say nothing about the size of the job.
+    It is the session's setting, but a task per core where that is sure to be enough: on a single
+    machine, and on a cluster of fixed size whose session leaves the choice open.
     """
+    width, cores = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark):
+        return min(width, cores)
     elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    if elastic or spark.conf.get(SHUFFLE_PARTITIONS, None):
-        return int(spark.conf.get(SHUFFLE_PARTITIONS))
-    return spark.sparkContext.defaultParallelism
+    return width if elastic or spark.conf.get(SHUFFLE_PARTITIONS, None) else cores
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -60,9 +61,13 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="windrow-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

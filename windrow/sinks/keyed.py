@@ -77,10 +77,14 @@ class KeyedTable:
             return
         changes = conform(changes, self.schema)
         replaced = self._smallest_files(current)
-        with Scratch(self.location / STAGING) as scratch:
-            if others := current.file_sizes.keys() - replaced:
+        if others := current.file_sizes.keys() - replaced:
+            with Scratch(self.location / STAGING) as scratch:
                 changes = materialize(self._reduce(changes), str(scratch / "changes"))
                 replaced |= self._files_holding(changes, others)
+                merged = self._reduce(self._read_files(replaced).unionByName(changes))
+                # In ranges of keys, rows that no longer change end up in files of their own.
+                written = self._write(merged.repartitionByRange(*self._keys))
+        else:
             written = self._write(self._reduce(self._read_files(replaced).unionByName(changes)))
         kept = {name: size for name, size in current.file_sizes.items() if name not in replaced}
         sequences = current.last_sequences | {load.writer: load.sequence}
@@ -95,9 +99,11 @@ class KeyedTable:
         return {name for name, total in zip(names, totals) if total <= self._compacted_bytes}
 
     def _files_holding(self, changes: DataFrame, names: set[str]) -> set[str]:
-        """Which files hold a changed key. Only their key columns are read."""
+        """Which files hold a changed key. Only key columns in the changes' range are read."""
+        leading = F.col(self._keys[0])
+        low, high = (changes.agg(bound(leading)).scalar() for bound in (F.min, F.max))
         name = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
-        stored = self._read_files(names).select(*self._keys, name)
+        stored = self._read_files(names).select(*self._keys, name).where(leading.between(low, high))
         hit = stored.join(changes.select(self._keys), self._keys, "left_semi")
         return {row[0] for row in hit.select("_file").distinct().collect()}
 

@@ -1,6 +1,7 @@
 """An archive with one JSON Lines file for each window, or for each window and shard."""
 
 from datetime import UTC, date, datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from windrow.functions.times import Tumbling
 from windrow.loads import STAGING, Load
 from windrow.operators.windows import with_shard
-from windrow.session import shuffle_partitions
+from windrow.session import scoped_settings, shuffle_partitions
 from windrow.sources.text import read_lines
 from windrow.storage import Location, Scratch
 
@@ -16,6 +17,9 @@ from windrow.storage import Location, Scratch
 # window's start and end, and the shard if there are shards.
 _TIME_IN_NAME = "%Y%m%dT%H%M%SZ"
 
+# Where Spark leaves the files before they get those names.
+_WRITTEN = "file=*/part-*"
+
 
 class WindowFiles:
     """A folder of window files. A file appears complete and never changes."""
@@ -38,32 +42,20 @@ class WindowFiles:
     ) -> None:
         """Write complete windows, given as rows of `window_start` and `record`.
 
-        One task streams each file, so windows that are too large for that need shards. Writing a
-        load again finishes what is left of it. A file of another load is never replaced.
+        Writing a load again finishes what is left of it. A file of another load is never replaced.
         """
         pending = self.location / STAGING / load.id
         with Scratch(self.location / STAGING) as scratch:
-            self._write_parts(rows, scratch / "parts", num_shards)
-            if scratch.glob("parts/file=*") and not pending.exists():
-                (scratch / "parts").move_to(pending)
-        # What is left of this folder afterwards records that the load has been written.
-        parts = {
-            _file_name(part.parent.name, window): part for part in pending.glob("file=*/part-*")
-        }
-        for day in {name.partition("/")[0] for name in parts}:
+            staged = scratch / "files"
+            _write_files(_with_file(rows, num_shards), staged)
+            if staged.glob("file=*") and not pending.exists():
+                staged.move_to(pending)
+        # What is left of the pending folder afterwards records that the load has been written.
+        files = {_file_name(file.parent.name, window): file for file in pending.glob(_WRITTEN)}
+        for day in {name.partition("/")[0] for name in files}:
             (self.location / day).make_folder()
-        for name, part in parts.items():
-            part.move_to(self.location / name)
-
-    def _write_parts(self, rows: DataFrame, folder: Location, num_shards: int | None) -> None:
-        identity = [F.unix_seconds("window_start")]
-        rows = rows.select("window_start", "record")
-        if num_shards is not None:
-            rows = with_shard(rows, num_shards)
-            identity.append(F.col("shard"))
-        named = rows.select(F.concat_ws("_", *identity).alias("file"), "record")
-        by_file = named.repartition(shuffle_partitions(self.spark), "file")
-        by_file.write.partitionBy("file").text(str(folder))
+        for name, file in files.items():
+            file.move_to(self.location / name)
 
 
 def shard_of(file: Column | str) -> Column:
@@ -76,6 +68,41 @@ def window_start_of(file: Column | str) -> Column:
     return F.to_timestamp_ltz(F.substring_index(file, "-", 1), F.lit("yyyyMMdd'T'HHmmssX"))
 
 
+def _with_file(rows: DataFrame, num_shards: int | None) -> DataFrame:
+    identity = [F.unix_seconds("window_start")]
+    if num_shards is not None:
+        rows = with_shard(rows.select("window_start", "record"), num_shards)
+        identity.append(F.col("shard"))
+    return rows.select(F.concat_ws("_", *identity).alias("file"), "record")
+
+
+def _write_files(rows: DataFrame, folder: Location) -> None:
+    """Write one text file for each value of `file`.
+
+    If the file system can join files, many tasks write the pieces of a large one. Otherwise one
+    task has to stream it.
+    """
+    spark = rows.sparkSession
+    width = shuffle_partitions(spark)
+    if not folder.can_concatenate():
+        rows.repartition(width, "file").write.partitionBy("file").text(str(folder))
+        return
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows.hint("rebalance", width, "file").write.partitionBy("file").text(str(folder))
+    for _, group in groupby(folder.glob(_WRITTEN), lambda piece: piece.parent.name):
+        if len(pieces := list(group)) > 1:
+            _join_pieces(pieces)
+
+
+def _join_pieces(pieces: list[Location]) -> None:
+    """Leave the joined file alone in the pieces' folder, even if joining does not use them up."""
+    folder = pieces[0].parent
+    aside = folder.parent.parent / folder.name
+    folder.move_to(aside)
+    (aside / "whole").concatenate([aside / piece.name for piece in pieces])
+    (aside / "whole").move_to(folder.make_folder() / "part-whole")
+
+
 def _file_name(partition: str, window: Tumbling) -> str:
     seconds, *shard = partition.removeprefix("file=").split("_")
     start = datetime.fromtimestamp(int(seconds), UTC)

@@ -7,6 +7,7 @@ small marker files. Like Spark's own stream checkpoints, it needs renames to be
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from copy import copy
 from typing import Any, Self
@@ -18,7 +19,7 @@ class Location:
     """A file or folder, addressed through Hadoop's file system layer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._new_path = self._java_class("org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -74,6 +75,18 @@ class Location:
         if not self._files.rename(self._path(), new_path):
             raise OSError(f"Could not rename {self} to {target}")
 
+    def can_concatenate(self) -> bool:
+        """Whether this file system can join files by itself, as HDFS does without moving a byte."""
+        return self._files.hasPathCapability(self._path(), "fs.capability.paths.concat")
+
+    def concatenate(self, parts: Sequence[Location]) -> None:
+        """Make this file out of others from the same folder."""
+        sources = self._gateway.new_array(self._new_path, len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = part._path()
+        self._files.create(self._path(), False).close()
+        self._files.concat(self._path(), sources)
+
     def read_text(self) -> str:
         with closing(self._files.open(self._path())) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -89,7 +102,7 @@ class Location:
         return self._new_path(self._uri)
 
     def _java_class(self, name: str) -> Any:
-        return getattr(self._jvm, name)
+        return getattr(self._gateway.jvm, name)
 
     def _at(self, uri: str) -> Location:
         other = copy(self)
