@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import column_values
 from windrow.functions.json import (
     extract_path,
+    from_python_constants,
     is_object,
     normalize_object,
     text_fields,
@@ -126,6 +127,13 @@ def test_single_quotes_only_on_request(spark):
     assert json.loads(line) == {"a": 'say "hi"', "b": ["it's"]}
 
 
+def test_python_constants_are_respelled_only_outside_strings(spark):
+    sent = {"True": 'say "None"', "it's": [True, None, False, True], "back\\": "False", "n": None}
+    respelled = normalize_object(from_python_constants(F.col("x")), single_quotes=True)
+    line, unknown = column_values(spark, [repr(sent), '{"a":Trueish}'], "string", respelled)
+    assert json.loads(line) == sent and unknown is None
+
+
 def test_a_plain_object_may_be_very_long(spark):
     members = {f"key{number}": "v" * 20 for number in range(50_000)} | {"a": "end"}
     text = json.dumps(members, separators=(",", ":"))

@@ -192,6 +192,15 @@ def test_sharded_files_hold_the_same_records(spark, data_dir):
     assert rows(result.select("shard").distinct()) == list(zip(range(5)))
 
 
+def test_a_repair_loads_the_votes_with_python_constants(spark, data_dir):
+    respelled = """(
+        SELECT * REPLACE (try(encode(replace(decode(payload), ':True', ':true'))) AS payload)
+        FROM vote_messages)"""
+    statement = votes_sql.TYPED_VOTES.replace("vote_messages", respelled)
+    assert len(run_sql(statement, data_dir)) > len(run_sql(votes_sql.TYPED_VOTES, data_dir))
+    assert_matches_sql(votes.vote_quarantine_repair(spark, data_dir), statement, data_dir)
+
+
 def test_a_live_archive_holds_what_the_reconciliation_says(spark, data_dir, tmp_path):
     replay = replay_by_period(read_table(spark, data_dir, "vote_messages"), "delivered_at")
     job = records_to_files(spark, replay.address, str(tmp_path / "archive"), options=PUNCTUAL)

@@ -52,6 +52,7 @@ JOBS = (
     archive.records_to_files,
     archive.records_to_sharded_files,
     maintenance.backfill_votes,
+    maintenance.repair_votes,
     maintenance.compact_archive,
     publishing.titles_to_topic,
     publishing.publish_votes,
@@ -67,7 +68,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run the command that `argv` names, in a new session unless one is given."""
     arguments = build_parser().parse_args(argv)
     spark = spark or create_session(f"windrow {arguments.command}")
-    parameters = inspect.signature(arguments.function).parameters.values()
+    parameters = _flag_parameters(arguments.function)
     result = arguments.function(*(_value(parameter, arguments, spark) for parameter in parameters))
     if isinstance(result, StreamJob):
         _run_stream(result, arguments)
@@ -123,20 +124,28 @@ _FLAG_TYPES: dict[Any, dict[str, Any]] = {
 }
 
 
+def _flag_parameters(function: Callable) -> list[inspect.Parameter]:
+    """A job's parameters, except keyword-only ones: those take Python objects."""
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind != parameter.KEYWORD_ONLY]
+
+
 def _add_command(commands: Any, function: Callable) -> None:
     description = inspect.getdoc(function)
     summary = description.splitlines()[0].replace("%", "%%")
     command = commands.add_parser(function.__name__, help=summary, description=description)
     command.set_defaults(function=function)
-    signature = inspect.signature(function)
-    for name, parameter in signature.parameters.items():
+    for parameter in _flag_parameters(function):
         if parameter.annotation is StreamOptions:
             _add_stream_flags(command)
         elif parameter.annotation is not SparkSession:
-            required = parameter.default is parameter.empty
-            details = {"required": required, "default": parameter.default}
-            command.add_argument(f"--{name}", **details, **_FLAG_TYPES[parameter.annotation])
-    if signature.return_annotation is DataFrame:
+            command.add_argument(
+                f"--{parameter.name}",
+                required=parameter.default is parameter.empty,
+                default=parameter.default,
+                **_FLAG_TYPES[parameter.annotation],
+            )
+    if inspect.signature(function).return_annotation is DataFrame:
         command.add_argument("--save_to", help="write the result to this new Parquet folder")
 
 

@@ -17,6 +17,7 @@ _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_MEMBER = f"{_PLAIN_STRING}:{_PLAIN_STRING}"
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
 _IN_BRACES = r"(?s)\A[ \t\r\n]*+\{.*\}[ \t\r\n]*+\z"
+_QUOTED = "|".join(rf"{quote}(?:[^{quote}\\]++|\\.)*+{quote}" for quote in "\"'")
 _SEAL = '{"_seal":""}'
 
 
@@ -91,6 +92,14 @@ def with_members(record: Column, members: Mapping[str, Column]) -> Column:
     return F.coalesce(F.when(_has_repeats(keys), rewritten), longer)
 
 
+def from_python_constants(text: Column) -> Column:
+    """Respell True, False and None as JSON does, except inside strings."""
+    for python, json in {"True": "true", "False": "false", "None": "null"}.items():
+        up_to_constant = rf"""\G((?:[^"'{python[0]}]++|{_QUOTED})*+){python}"""
+        text = F.regexp_replace(text, up_to_constant, f"$1{json}")
+    return text
+
+
 def last_values(parsed: Column) -> Column:
     """A parsed map with only the last value of each key. Spark's parser keeps them all."""
     keys = F.map_keys(parsed)

@@ -1,25 +1,27 @@
-"""Batch jobs that repair the vote table from the archive, and compact the archive."""
+"""Batch jobs that refill the vote table from the archive or quarantine, and compact archives."""
 
 import uuid
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windrow.functions.json import text_fields
+from windrow.functions.json import from_python_constants, text_fields
+from windrow.functions.text import decode_utf8, encode_utf8
 from windrow.functions.times import HOUR, RECORD_WINDOW_MINUTES, Tumbling, format_clock, utc_clock
 from windrow.jobs.archive import read_vote_archive
 from windrow.jobs.votes import VOTES
-from windrow.loads import STAGING, Load
+from windrow.loads import LOAD_ID, STAGING, Load
 from windrow.operators.conform import conform
 from windrow.operators.multisets import missing_copies
 from windrow.operators.records import PUBLISHED, WINDOW_START, time_fields
 from windrow.operators.reuse import fence, with_computed
-from windrow.operators.votes import VOTE_FIELDS, typed_vote
+from windrow.operators.votes import VOTE_FIELDS, typed_vote, valid_votes
 from windrow.parquet import write_parquet
-from windrow.schemas import INSTANT, TEXT, required
-from windrow.sinks.tables import open_table
+from windrow.schemas import INSTANT, MESSAGE, TEXT, quarantined, required
+from windrow.sinks.tables import Table, open_table
 from windrow.sinks.window_files import WindowFiles, window_start_of
 from windrow.storage import Location, Scratch
 
@@ -57,6 +59,29 @@ def backfill_votes(
     return load
 
 
+def repair_votes(
+    spark: SparkSession,
+    quarantine_table: str,
+    output_table: str,
+    window_size: float = RECORD_WINDOW_MINUTES,
+    *,
+    fix: Callable[[Column], Column] = from_python_constants,
+) -> Table:
+    """Append to the vote table the quarantined messages that are valid once their text is fixed.
+
+    The default fix admits producers that print a Python dict. Votes that an earlier repair added
+    are not added again, so the job can be rerun with a better fix or on a fuller quarantine.
+    """
+    rejects = open_table(spark, quarantine_table, quarantined(MESSAGE)).read()
+    fixed = with_computed(rejects, "payload", encode_utf8(fix(decode_utf8(F.col("payload")))))
+    votes = valid_votes(fixed).withColumns(time_fields(Tumbling.of_minutes(window_size)))
+    table = open_table(spark, output_table, VOTES)
+    earlier = table.read_with_loads().where(F.col(LOAD_ID).startswith("repair-")).drop(LOAD_ID)
+    missing = missing_copies(votes.select(VOTES.names), earlier)
+    table.append(missing, Load(f"repair-{uuid.uuid4().hex}"))
+    return table
+
+
 def compact_archive(
     spark: SparkSession, archive_path: str, output_path: str, since: date | None = None
 ) -> None:

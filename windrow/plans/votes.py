@@ -39,6 +39,12 @@ def vote_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up().quarantine.read().select("message_id", "delivered_at", size, "reason")
 
 
+def vote_quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vote table after the rejects that merely use Python's constants have been loaded too."""
+    job = vote_jobs.votes_to_table(spark, _topic(data_dir), work_folder(spark, "votes")).catch_up()
+    return maintenance.repair_votes(spark, job.quarantine.address, job.output.address).read()
+
+
 def votes_to_window_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON record, archived as one file per 30-second window."""
     path = work_folder(spark, "archive")

@@ -7,14 +7,13 @@ from windrow.functions.json import text_members
 from windrow.functions.times import (
     MICROS_PER_SECOND,
     RECORD_WINDOW,
-    SECONDS_PER_DAY,
     WORD_WINDOW,
     Tumbling,
     utc_clock,
 )
 from windrow.operators.joins import lookup
 from windrow.operators.matching import TermMatcher
-from windrow.operators.ordered import INTEGER_BLOCKS, accumulate, lower_median
+from windrow.operators.ordered import DAY_BLOCKS, INTEGER_BLOCKS, accumulate, lower_median
 from windrow.operators.posts import post_lines
 from windrow.operators.records import read_payload
 from windrow.operators.votes import VOTE_FIELDS, distinct_votes, valid_votes, votes_by_window
@@ -66,7 +65,7 @@ def running_totals(
         F.sum,
         ["votes"],
         position=F.unix_seconds("window_start"),
-        blocks=[SECONDS_PER_DAY],
+        blocks=DAY_BLOCKS,
         keys=["candidate"],
     ).withColumn("total", F.col("votes") + F.coalesce("votes_before", F.lit(0)))
     leading = F.col("total") == F.max("total").over(Window.partitionBy("window_start"))

@@ -36,6 +36,11 @@ def optional(**columns: DataType) -> list[StructField]:
     return [StructField(name, kind, nullable=True) for name, kind in columns.items()]
 
 
+def quarantined(raw: StructType) -> StructType:
+    """The columns of a table that keeps bad input rows with the reason."""
+    return StructType(raw.toNullable().fields + required(reason=TEXT))
+
+
 # One delivery from a topic. A null payload is a heartbeat, which carries only its time. The last
 # two columns are attributes that vote producers set.
 MESSAGE = StructType(

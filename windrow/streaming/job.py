@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from windrow.functions.times import Tumbling
 from windrow.loads import Load
 from windrow.operators.reuse import fence
-from windrow.schemas import MESSAGE, TEXT, required
+from windrow.schemas import MESSAGE, quarantined
 from windrow.session import scoped_settings
 from windrow.sinks.tables import Table, open_table
 from windrow.sources.files import spread_over_cores, stream_files
@@ -93,8 +93,7 @@ class StreamJob:
             error = F.raise_error(F.concat(F.lit(f"{self.name} met a bad row: "), row))
             return fence(stream.withColumn("reason", F.when(is_bad, error).cast("string")))
         address = self.options.quarantine or self._beside_output("quarantine")
-        schema = StructType(raw.toNullable().fields + required(reason=TEXT))
-        self.quarantine = open_table(self.spark, address, schema)
+        self.quarantine = open_table(self.spark, address, quarantined(raw))
         self._writers["quarantine"] = (stream.where(is_bad), self.quarantine.append)
         return stream
 
