@@ -45,6 +45,8 @@ ODD_ROWS = {
         feed_line(-3, 90, post(-3, reply_to=-1), -1),
         feed_line(-4, 179.999999, post(-3, "あ", created=-0.5, delete={"id": -2}), -1),
         feed_line(-5, 0, "\t", -2),
+        feed_line(-6, 7, "", -3),
+        feed_line(-7, 7, "", -3),
     ],
     "track_terms": [{"term_id": -1, "subscriber": "odd", "term": "ANA"}],
     "events": [{"event_id": -1}, {"event_id": -1}],

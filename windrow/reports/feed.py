@@ -49,10 +49,11 @@ def connection_health(lines: DataFrame, stall_seconds: int = STALL_SECONDS) -> D
         keys=["connection_id"],
     )
     gap = F.col("micros") - F.col("micros_before")
+    gap_within_moment = F.when(sum(map(F.col, _KINDS)) > 1, 0)
     return ordered.groupBy("connection_id").agg(
         *[F.sum(name).alias(name) for name in _KINDS],
         F.count_if(gap >= stall_seconds * MICROS_PER_SECOND).alias("stalls"),
-        F.max(gap).alias("longest_gap_us"),
+        F.max(F.greatest(gap, gap_within_moment)).alias("longest_gap_us"),
     )
 
 
