@@ -2,14 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import DAY, assert_close, at, frame, message, rows, text_lines
 from windrow.models import classifier
 from windrow.models.forecast import forecast_volume
 from windrow.models.topics import find_topics
+from windrow.plans.delivery import vote_volume_forecast
 from windrow.plans.words import file_collection_classifier
 from windrow.schemas import TEXT_FILE
 
@@ -53,18 +56,34 @@ def forecast(spark, counts):
     return rows(forecast_volume(frame(spark, [*sent, message(DAY, None)])))
 
 
-def test_the_forecast_is_the_least_squares_fit(spark):
-    chance = random.Random(2)
-    counts = Counter((chance.randrange(4), chance.randrange(21)) for _ in range(200))
+def forecast_by_numpy(counts):
     inputs = {(site, n): [1, *(counts[site, n - back] for back in range(3))] for site, n in counts}
-    training = [key for key in counts if key[1] < 10]
+    windows = [n for _, n in counts]
+    midpoint = (min(windows) + max(windows)) / 2
+    training = [(site, n) for site, n in counts if n < midpoint]
     targets = [counts[site, n + 1] for site, n in training]
     fit = np.linalg.lstsq([inputs[key] for key in training], targets, rcond=None)[0]
-    expected = [
+    return [
         (site, at(30 * n), counts[site, n + 1], float(fit @ inputs[site, n]))
         for site, n in sorted(counts.keys() - training)
     ]
-    assert_close(forecast(spark, counts), expected)
+
+
+def test_the_forecast_is_the_least_squares_fit(spark):
+    chance = random.Random(2)
+    counts = Counter((chance.randrange(4), chance.randrange(21)) for _ in range(200))
+    assert_close(forecast(spark, counts), forecast_by_numpy(counts))
+
+
+def test_the_forecast_of_the_recorded_topic(spark, recorded):
+    deliveries = pq.read_table(recorded / "sf0.01" / "vote_messages.parquet").to_pylist()
+    counts = Counter(
+        (row["publisher_id"], (row["publish_time"] - at(0)) // timedelta(seconds=30))
+        for row in deliveries
+        if row["publisher_id"] is not None
+    )
+    result = vote_volume_forecast(spark, str(recorded / "sf0.01"))
+    assert_close(rows(result), forecast_by_numpy(counts))
 
 
 def test_a_forecast_from_one_example_or_none(spark):
