@@ -13,11 +13,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A plain object, like {"a":"b","c":"d"}. Possessive repeats need no stack, however long the text.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_MEMBER = f"{_PLAIN_STRING}:{_PLAIN_STRING}"
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
+
+# What any object looks like from outside. Other texts are refused without a parser's exception.
 _IN_BRACES = r"(?s)\A[ \t\r\n]*+\{.*\}[ \t\r\n]*+\z"
+
+# A string in either kind of quotes, with escapes.
 _QUOTED = "|".join(rf"{quote}(?:[^{quote}\\]++|\\.)*+{quote}" for quote in "\"'")
+
 _SEAL = '{"_seal":""}'
 
 

@@ -80,7 +80,7 @@ def _named_features(counts: DataFrame, files: int) -> DataFrame:
 
 
 def _feature_vectors(counts: DataFrame, named: DataFrame, size: int) -> DataFrame:
-    """One sparse vector per file, built in the form in which Spark stores vectors."""
+    """One sparse vector per file, of at most `size` entries, built in Spark's stored form."""
     spark = counts.sparkSession
     feature = F.coalesce("feature", hash_bucket(SHARED_FEATURES, "word")).alias("feature")
     entries = (

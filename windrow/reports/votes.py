@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.functions.hashing import hash_bucket
 from windrow.functions.json import text_members
 from windrow.functions.times import (
     MICROS_PER_SECOND,
@@ -16,11 +17,12 @@ from windrow.operators.matching import TermMatcher
 from windrow.operators.ordered import DAY_BLOCKS, INTEGER_BLOCKS, accumulate, lower_median
 from windrow.operators.posts import post_lines
 from windrow.operators.records import read_payload
+from windrow.operators.reuse import checkpoint
 from windrow.operators.votes import VOTE_FIELDS, distinct_votes, valid_votes, votes_by_window
 from windrow.operators.windows import aggregate_by_window
 
-# The most candidates that a report lists for every window.
-MAX_BALLOT = 10_000
+# Up to this many candidates are written into a plan as one list.
+NAMES_PER_PAGE = 1000
 
 # The chi-square value that four candidates' votes exceed by chance once in a thousand sites.
 ANOMALY_THRESHOLD = 16.27
@@ -47,18 +49,12 @@ def running_totals(
     messages: DataFrame, candidates: DataFrame, window: Tumbling = RECORD_WINDOW
 ) -> DataFrame:
     """Every candidate's votes and `total` after each window with a vote, and who is `leading`."""
-    ballot = [row.candidate for row in candidates.select("candidate").take(MAX_BALLOT + 1)]
-    if len(ballot) > MAX_BALLOT:
-        raise ValueError(f"Running totals list every candidate, so they take at most {MAX_BALLOT}")
-    counts = votes_by_window(messages, window, "candidate").where(F.col("candidate").isin(ballot))
-    # The map has at most one entry for each candidate.
-    by_name = F.map_from_entries(F.collect_list(F.struct("candidate", "votes")))
+    names = candidates.select("candidate")
+    counts = checkpoint(lookup(votes_by_window(messages, window, "candidate"), names, "candidate"))
     listed = (
-        counts.groupBy("window_start")
-        .agg(by_name.alias("by_name"))
-        .withColumn("candidate", F.explode(F.lit(ballot).cast("array<string>")))
-        .withColumn("votes", F.coalesce(F.try_element_at("by_name", "candidate"), F.lit(0)))
-        .drop("by_name")
+        _with_every_candidate(counts.select("window_start").distinct(), names)
+        .join(counts, ["window_start", "candidate"], "left")
+        .fillna(0)
     )
     running = accumulate(
         listed,
@@ -170,3 +166,14 @@ def mentions_beside_votes(
     votes = lookup(votes_by_window(messages, window, "candidate"), names.drop("term"), "candidate")
     mentions = lookup(mentions, names, "term").drop("term")
     return votes.join(mentions, ["window_start", "candidate"], "full").fillna(0)
+
+
+def _with_every_candidate(windows: DataFrame, names: DataFrame) -> DataFrame:
+    """List the whole ballot under each window: a short one at once, a long one page by page."""
+    first = [row.candidate for row in names.take(NAMES_PER_PAGE + 1)]
+    if len(first) <= NAMES_PER_PAGE:
+        return windows.withColumn("candidate", F.explode(F.lit(first).cast("array<string>")))
+    pages = names.count() // NAMES_PER_PAGE + 1
+    slots = windows.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
+    paged = names.withColumn("page", hash_bucket(pages, "candidate"))
+    return lookup(slots, paged, "page").drop("page")

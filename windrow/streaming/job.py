@@ -215,7 +215,8 @@ class StreamJob:
                     running.callback(query.stop)
                     queries.append(query)
             yield queries
-        if any(map(_dropped_rows, queries)):
+        result = dict(zip(self._writers, queries))["result"]
+        if self._clock and _dropped_rows(result):
             if self.options.allowed_lateness is None:
                 raise RuntimeError(f"{self.name} lost rows from before 1970 or after its drain")
             log.warning("%s dropped rows that came after their window had closed", self.name)
