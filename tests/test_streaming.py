@@ -81,6 +81,18 @@ def test_a_drained_job_takes_no_more_input(topic, wordcount):
         wordcount().catch_up()
 
 
+def test_a_job_cannot_resume_with_other_windows(wordcount):
+    wordcount(Tumbling(120)).catch_up()
+    with pytest.raises(ValueError, match="belongs to the windows"):
+        wordcount(Tumbling(60))
+
+
+def test_another_spelling_of_the_input_resumes_the_same_job(topic, wordcount):
+    land(topic, [message(0, "a"), message(120, None)])
+    for spelling in (str(topic), f"file:{topic}/../{topic.name}/"):
+        assert counts(wordcount(input_topic=spelling).catch_up()) == [(at(0), "a", 1)]
+
+
 def test_a_batch_that_failed_after_its_write_is_not_doubled(topic, wordcount, monkeypatch):
     def append_then_fail(table, batch, load):
         append(table, batch, load)

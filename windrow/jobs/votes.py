@@ -125,10 +125,11 @@ def publisher_sessions(
     """Append each site's spells of activity: any deliveries at most `gap_seconds` apart."""
     table = open_table(spark, output_table, SESSIONS)
     job = StreamJob(spark, "publisher_sessions", [input_topic], table, options)
+    gap = f"{gap_seconds} seconds"
     sessions = (
-        job.clocked(job.messages(input_topic).select("publisher_id", "publish_time"))
+        job.clocked(job.messages(input_topic).select("publisher_id", "publish_time"), gap)
         .where(F.col("publisher_id").isNotNull())
-        .groupBy("publisher_id", F.session_window("publish_time", f"{gap_seconds} seconds"))
+        .groupBy("publisher_id", F.session_window("publish_time", gap))
         .agg(
             F.min("publish_time").alias("first_published"),
             F.max("publish_time").alias("last_published"),

@@ -57,7 +57,7 @@ def windowed_wordcount_to_table(
     """Count words per window and append each window to a table when it closes."""
     table = open_table(spark, output_table, WINDOW_COUNTS)
     job = StreamJob(spark, "windowed_wordcount", [input_topic], table, options)
-    counts = count_message_words(job.clocked(_texts(job, input_topic)), window)
+    counts = _closed_counts(job, input_topic, window)
     return job.write(with_window_end(counts, window), table.append)
 
 
@@ -72,7 +72,7 @@ def windowed_wordcount_to_files(
     """Count words per window and write each window as one JSON Lines file when it closes."""
     files = WindowFiles(spark, output_path)
     job = StreamJob(spark, "windowed_wordcount", [input_topic], files, options)
-    counts = count_message_words(job.clocked(_texts(job, input_topic)), window)
+    counts = _closed_counts(job, input_topic, window)
     record = F.struct(
         "word",
         "count",
@@ -123,7 +123,7 @@ def sliding_wordcount(
     """Count words over the last `steps` steps, and append the counts after every step."""
     table = open_table(spark, output_table, SLIDING_COUNTS)
     job = StreamJob(spark, "sliding_wordcount", [input_topic], table, options)
-    words = message_words(job.clocked(_texts(job, input_topic)))
+    words = message_words(job.clocked(_texts(job, input_topic), (step, steps)))
     counts = count_by_sliding_window(words, step, steps, "word")
     return job.write(counts, table.append, chained_state=True)
 
@@ -143,7 +143,7 @@ def window_top_words(
 
     table = open_table(spark, output_table, TOP_WORDS)
     job = StreamJob(spark, "window_top_words", [input_topic], table, options)
-    return job.write(count_message_words(job.clocked(_texts(job, input_topic)), window), append_top)
+    return job.write(_closed_counts(job, input_topic, window), append_top)
 
 
 def heavy_words(
@@ -162,7 +162,7 @@ def heavy_words(
     frequent = FrequentWords(share, error)
     table = open_table(spark, output_table, HEAVY_WORDS)
     job = StreamJob(spark, "heavy_words", [input_topic], table, options)
-    words = message_words(job.clocked(_texts(job, input_topic)))
+    words = message_words(job.clocked(_texts(job, input_topic), UTC_DAY))
     return job.write(frequent.summarize(words, UTC_DAY), append_heavy)
 
 
@@ -213,9 +213,9 @@ def shared_words(
     """
     table = open_table(spark, output_table, SHARED_WORDS)
     job = StreamJob(spark, "shared_words", [input_topic, input_feed], table, options)
-    in_titles = message_words(job.clocked(_texts(job, input_topic)))
+    in_titles = message_words(job.clocked(_texts(job, input_topic), window))
     lines = job.rows(input_feed, FEED_LINE).withColumnRenamed("received_at", "publish_time")
-    posts = post_lines(job.clocked(lines.select("publish_time", "value")))
+    posts = post_lines(job.clocked(lines.select("publish_time", "value"), window))
     in_posts = explode_words(posts, "publish_time", text="text", word=ASCII_WORD)
     words = in_titles.withColumn("in_title", F.lit(True)).unionByName(
         in_posts.withColumn("in_title", F.lit(False))
@@ -265,7 +265,12 @@ def aggregate_user_rows(
         window.start("publish_time").alias("start"),
         window.end("publish_time").alias("end"),
     )
-    return job.write(aggregate(job.clocked(flat_map(arguments, call, made_schema))), table.append)
+    made = job.clocked(flat_map(arguments, call, made_schema), window)
+    return job.write(aggregate(made), table.append)
+
+
+def _closed_counts(job: StreamJob, topic: str, window: Tumbling) -> DataFrame:
+    return count_message_words(job.clocked(_texts(job, topic), window), window)
 
 
 def _texts(job: StreamJob, topic: str) -> DataFrame:

@@ -91,6 +91,11 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return (KafkaTopic if address.startswith(KAFKA_SCHEME) else FolderTopic)(spark, address)
 
 
+def full_address(spark: SparkSession, address: str) -> str:
+    """One spelling for all the ways of writing the same address."""
+    return address if address.startswith(KAFKA_SCHEME) else str(Location(spark, address))
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as rows for Spark's Kafka sink, which can carry a publish time only as a header."""
     values = {name: F.col(name) for name in _HEADERS}

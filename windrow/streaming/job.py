@@ -20,7 +20,7 @@ from windrow.schemas import MESSAGE, quarantined
 from windrow.session import scoped_settings
 from windrow.sinks.tables import Table, open_table
 from windrow.sources.files import spread_over_cores, stream_files
-from windrow.sources.topics import open_topic
+from windrow.sources.topics import full_address, open_topic
 from windrow.storage import Location
 from windrow.streaming.buffer import WindowBuffer
 from windrow.streaming.clock import UNLIMITED_LATENESS, Clock
@@ -97,9 +97,12 @@ class StreamJob:
         self._writers["quarantine"] = (stream.where(is_bad), self.quarantine.append)
         return stream
 
-    def clocked(self, stream: DataFrame, time: str = "publish_time") -> DataFrame:
-        """The stream with the watermark by which its windows close."""
-        return self._start_clock().watermark(stream, time, self._lateness())
+    def clocked(self, stream: DataFrame, windows: object, time: str = "publish_time") -> DataFrame:
+        """The stream with the watermark by which its windows close.
+
+        `windows` is whatever defines them. A checkpoint cannot be resumed with other windows.
+        """
+        return self._start_clock(windows).watermark(stream, time, self._lateness())
 
     def write(self, stream: DataFrame, writer: BatchWriter, chained_state: bool = False) -> Self:
         """Hand each batch of the result to `writer`. After a failure it gets the same load again.
@@ -133,7 +136,7 @@ class StreamJob:
             self._buffer.settle(load.sequence)
 
         self._buffer = WindowBuffer(self.checkpoint / "held", window, time, self._lateness(), keep)
-        return self.write(self._start_clock().with_ticks(stream, time), release)
+        return self.write(self._start_clock(window).with_ticks(stream, time), release)
 
     def catch_up(self) -> Self:
         """Process all input that is there now, then stop. Open windows wait for the next run."""
@@ -178,7 +181,12 @@ class StreamJob:
                     query.processAllAvailable()
         return self
 
-    def _start_clock(self) -> Clock:
+    def _start_clock(self, windows: object) -> Clock:
+        record = self.checkpoint / "windows"
+        if not record.exists():
+            record.write_text(repr(windows))
+        elif (before := record.read_text()) != repr(windows):
+            raise ValueError(f"{self.checkpoint} belongs to the windows {before}, not {windows!r}")
         self._clock = self._clock or Clock(self.spark, self.checkpoint / "clock")
         return self._clock
 
@@ -237,7 +245,7 @@ class StreamJob:
             return Location(self.spark, self.options.checkpoint)
         if self.output.location is None:
             raise ValueError(f"Name a checkpoint: {self.output.address} has no folder for one")
-        addresses = "\n".join(address.rstrip("/") for address in inputs)
+        addresses = "\n".join(full_address(self.spark, address) for address in inputs)
         digest = hashlib.sha256(addresses.encode()).hexdigest()
         return self.output.location / f"_checkpoints/{self.name}-{digest[:12]}"
 
