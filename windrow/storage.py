@@ -7,13 +7,17 @@ small marker files. Like Spark's own stream checkpoints, it needs renames to be
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from copy import copy
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+# A rename is a round trip to the file system, so many can wait at the same time.
+_PARALLEL_MOVES = 16
+
 
 class Location:
     """A file or folder, addressed through Hadoop's file system layer."""
@@ -110,6 +114,13 @@ class Location:
         return other
 
 
+def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Rename many files side by side, each to its target, which must be free."""
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        for move in [pool.submit(source.move_to, target) for source, target in moves]:
+            move.result()
+
+
 class Scratch:
     """A folder that is made here under a name never used before: all that the library removes.
 
