@@ -46,7 +46,7 @@ class Blocks:
         others = [docs[place] for place, name in enumerate(docs.columns) if name != text_column]
         self._rows = docs.select(
             F.pmod(F.xxhash64(id_column, text_column), self.count).cast("int").alias("block"),
-            F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"),
+            F.col(text_column).cast("binary").alias("text"),
             F.struct(*others).alias("others"),
         )
 

@@ -1,14 +1,15 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.llm.arrays import portions
-from windrow.operators.reuse import materialize
+from windrow.operators.reuse import materialize, with_computed
 from windrow.session import scoped_settings
 
 # How much text a task turns into arrays at a time. A longer text is still taken whole.
@@ -26,23 +27,36 @@ _STEP_SETTINGS = {
 }
 
 
+def step_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which a step is written."""
+    return scoped_settings(spark, _STEP_SETTINGS)
+
+
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Run a step now and keep its rows as Parquet, by default in the shared folder.
 
     Later steps start from there, so the loss of an executor repeats part of one step at most.
     """
-    with scoped_settings(rows.sparkSession, _STEP_SETTINGS):
+    with step_settings(rows.sparkSession):
         return materialize(rows, path)
 
 
 def document_key(id_column: str, text_column: str) -> Column:
-    """A join key that is never null and that tells different texts under one id apart."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    """`document`: a join key that is never null and tells different texts under one id apart."""
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    return key.alias("document")
+
+
+def keyed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Each row's `document` key, and the whole `row` as a struct, where no name can clash."""
+    return docs.select(document_key(id_column, text_column), F.struct("*").alias("row"))
 
 
-def with_fields(rows: DataFrame, result: Column, names: Iterable[str]) -> DataFrame:
-    """Add the named fields of a struct as columns, in place of any columns of the same names."""
-    return rows.withColumns({name: result[name] for name in names})
+def with_fields(rows: DataFrame, result: Column) -> DataFrame:
+    """Compute a struct once per row and add its fields, in place of any columns so named."""
+    names = rows.select(result).schema[0].dataType.names
+    computed = with_computed(rows, names[0], result)
+    return computed.withColumns({name: F.col(names[0])[name] for name in names})
 
 
 def text_portions(texts: pa.Array, budget: int = BATCH_BYTES) -> Iterator[slice]:

@@ -3,22 +3,47 @@
 The queries read whole tables and report digests in place of texts, token ids and files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.llm import production
+from windrow.llm.decontamination import contamination
+from windrow.llm.hamming_search import nearest_codes, sign_code
+from windrow.llm.language import fit_languages, identify_languages
+from windrow.llm.license_texts import BASE_PHRASES
+from windrow.llm.licenses import scan_licenses
+from windrow.llm.packing import pack_pieces
+from windrow.llm.phrase_index import PhraseIndex
+from windrow.llm.production import read_table
+from windrow.llm.quality import fit_quality, rate_documents
+from windrow.llm.simhash import simhash_groups
 from windrow.llm.substring_dedup import remove_repeated_windows
 from windrow.llm.suffix_dedup import remove_repeated_bytes
-from windrow.sources.recorded import table_path
+from windrow.llm.warc import read_warc, write_warc
+from windrow.session import work_folder
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table of a corpus, with all the columns that it has."""
-    return spark.read.parquet(table_path(data_dir, name))
+def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten of all with the most equal signs."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    bits = vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1
+    codes = vectors.select("vec_id", sign_code("embedding", bits).alias("code"))
+    queries = codes.where(F.col("vec_id") % 100 == 0)
+    return nearest_codes(codes, queries, production.NEIGHBOURS, bits, id_column="vec_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its probability of being clean, and whether it is selected."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality(docs, production.read_ratings(spark, data_dir))
+    rated = rate_documents(docs.select("doc_id", "text"), model, min_grade=production.CLEAN)
+    return rated.drop("text")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
-    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=200).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs, production.REPEAT_BYTES).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -27,8 +52,81 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of at most 1,024 tokens."""
+    pieces = production.tokenize(read_table(spark, data_dir, "documents"))
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(digests, production.SEQUENCE_TOKENS)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter that is `held_out`."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = fit_languages(docs.where(~F.col("held_out")))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where it names the three most common."""
+    names = [template.name for template in BASE_PHRASES]
+    base = F.filter("matches", lambda match: match["name"].isin(names))
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        _listed(base["label"]).alias("base_labels"),
+        _listed(F.col("matches.label")).alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 35-word windows that occur more than once."""
-    docs = remove_repeated_windows(read_table(spark, data_dir, "documents"), window_words=35)
-    digest = F.sha2("kept_text", 256).alias("kept_sha256")
-    return docs.select("doc_id", "n_words", "n_removed", digest)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_windows(docs, production.REPEAT_WORDS).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the least id among the near copies that it is linked with."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = simhash_groups(docs, production.SHINGLE_WORDS, production.NEAR_BITS)
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, with revisits for repeated payloads, and report what the archives hold."""
+    folder = work_folder(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    headers = F.col("headers")
+    announced = F.col("http_headers")["content-length"].cast("long")
+    size = F.when(headers["warc-type"] == "revisit", announced).otherwise(F.length("payload"))
+    return read_warc(spark, folder).select(
+        headers["page-id"].cast("long").alias("page_id"),
+        size.alias("payload_bytes"),
+        F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),
+        headers["warc-type"].alias("record_type"),
+        headers["refers-to-page-id"].cast("long").alias("refers_to"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    index = PhraseIndex.build(read_table(spark, data_dir, "documents"))
+    items = read_table(spark, data_dir, "benchmark")
+    return contamination(index, items, production.LEAK_WORDS).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(_listed(F.col("item_ids").cast("array<string>")), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def _listed(names: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(names)), ",")
