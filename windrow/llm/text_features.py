@@ -1,4 +1,4 @@
-"""Hashed features of texts: their words, and the ranges in which measures of their form lie."""
+"""Hashed features of texts: their words, and the steps that measures of their form exceed."""
 
 import string
 
@@ -15,8 +15,8 @@ HASH_BITS = 31
 # Word counts are scaled to a text of the first length, after padding each text by the second.
 _TYPICAL_WORDS, _PADDING_WORDS = 300, 30
 
-# A measure weighs as much as a word that a typical text has so many times.
-_MEASURE_COUNT = 25
+# A step of a measure weighs as much as a word that a typical text has so many times.
+_MEASURE_COUNT = 9
 
 _SENTENCE_MARKS = ".,"
 
@@ -24,14 +24,15 @@ _SENTENCE_MARKS = ".,"
 def hashed_features(texts: pa.Array) -> Sparse:
     """A row for each text, whose columns are hashes: even ones for words, odd ones for measures.
 
-    A word's value is the square root of its frequency, so long and short texts score alike.
+    A word's value is the square root of its frequency, so long and short texts score alike. A
+    measure has a feature for every step that it exceeds, so a rare extreme is no unknown.
     """
     words = Words(texts, NOT_ALPHANUMERIC, lower=True)
     hashes = words.hashes()
-    measures = _measures(texts, words, hashes).astype(np.uint64)
-    kinds = mix(np.arange(1, len(measures) + 1, dtype=np.uint64))[:, None]
+    measures = _measures(texts, words, hashes)
+    kinds, rows, steps = np.nonzero(measures[..., None] > np.arange(measures.max(initial=0)))
     word_cells = _cells(words.rows(), hashes) & ~1
-    measure_cells = _cells(np.arange(len(texts)), mix(kinds + measures)) | 1
+    measure_cells = _cells(rows, mix((steps * len(measures) + kinds).astype(np.uint64))) | 1
     cells, counts = np.unique(np.append(word_cells, measure_cells), return_counts=True)
     rows, columns = cells >> HASH_BITS, cells & (2**HASH_BITS - 1)
     scaled = counts * _TYPICAL_WORDS / (words.counts + _PADDING_WORDS)[rows]
