@@ -49,7 +49,8 @@ def documents(spark, records, clashing=True):
     ids, texts = [key for key, _ in records], [text for _, text in records]
     table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
     docs = spark.createDataFrame(table)
-    return docs.withColumns({name: F.lit("extra") for name in CLASHING}) if clashing else docs
+    extra = {name: F.lit("extra") for name in [*CLASHING, "row.with a dot"]}
+    return docs.withColumns(extra) if clashing else docs
 
 
 def same_rows(result, expected):
@@ -67,7 +68,7 @@ def spans(pairs):
 
 
 def without_repeats(sequences, width):
-    """For each sequence the spans that repeated runs of `width` items cover, and the other items."""
+    """For each sequence the spans that repeated runs of `width` items cover, and the rest."""
     windows = [[items[i : i + width] for i in range(len(items) - width + 1)] for items in sequences]
     counts = Counter(window for own in windows for window in own)
     for items, own in zip(sequences, windows):
@@ -83,7 +84,8 @@ def plain_simhash(text, width=3):
     """The unsigned fingerprint, bit by bit."""
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     count = max(len(words) - width + 1, 1) if words else 0
-    hashes = [xxhash.xxh64(b" ".join(words[i : i + width]), seed=42).intdigest() for i in range(count)]
+    shingles = [b" ".join(words[i : i + width]) for i in range(count)]
+    hashes = [xxhash.xxh64(shingle, seed=42).intdigest() for shingle in shingles]
     digits = "".join(f"{value:064b}" for value in hashes)
     return int("".join("01"[2 * digits[bit::64].count("1") > count] for bit in range(64)), 2)
 

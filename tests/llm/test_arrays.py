@@ -70,5 +70,6 @@ def test_every_long_string_holds_a_phrase_and_equal_strings_the_same_ones(texts,
     phrases, seen = list(zip(*Phrasing(length).phrases(data, offsets))), {}
     for low, high in zip(offsets, offsets[1:]):
         for place in range(low, high - length + 1):
-            inside = [(a - place, b - place) for a, b in phrases if place <= a < b <= place + length]
+            end = place + length
+            inside = [(a - place, b - place) for a, b in phrases if place <= a < b <= end]
             assert inside and seen.setdefault(bytes(data[place : place + length]), inside) == inside

@@ -30,7 +30,7 @@ def test_neighbours_are_those_of_a_full_scan(spark, no_broadcast, bits, segment_
     for query_id, query in queries:
         nearest = sorted(((query ^ code).bit_count(), key) for key, code in codes)[:7]
         expected += [(query_id, rank, key, far) for rank, (far, key) in enumerate(nearest, 1)]
-    sides = [table(spark, [(key, as_words(code)) for key, code in side]) for side in (codes, queries)]
+    sides = [table(spark, [(key, as_words(it)) for key, it in side]) for side in (codes, queries)]
     assert same_rows(nearest_codes(*sides, 7, bits, segment_bits=segment_bits), expected)
 
 

@@ -83,6 +83,7 @@ def test_odd_rows_and_empty_tables(spark, model):
     docs = documents(spark, odd_documents())
     result = identify_languages(docs, fit_languages(docs.withColumn("lang", F.lit("xx"))))
     assert result.columns == docs.columns
-    assert sorted(result.select("lang_pred", "score").collect()) == [("und", 0)] * 4 + [("xx", 1)] * 8
+    found = sorted(result.select("lang_pred", "score").collect())
+    assert found == [("und", 0)] * 4 + [("xx", 1)] * 8
     assert identify(spark, model, []) == []
     assert identify(spark, fit_languages(labelled(spark, [])), ["text"]) == [("und", 0.0)]

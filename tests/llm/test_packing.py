@@ -33,7 +33,8 @@ def plain_pieces(records, size):
 def sequence_count(placed, capacity):
     """How many sequences there are, once it is sure that each is gapless and short enough."""
     filled = defaultdict(int)
-    for sequence, offset, length in sorted(placed.select("sequence_id", "offset", "length").collect()):
+    places = placed.select("sequence_id", "offset", "length").collect()
+    for sequence, offset, length in sorted(places):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert max(filled.values()) <= capacity and sorted(filled) == list(range(len(filled)))
@@ -80,7 +81,8 @@ def test_a_residual_piece_goes_to_the_tightest_gap():
 
 def test_packing_reaches_the_lower_bound_although_one_length_is_hot(spark):
     chance = random.Random(1)
-    lengths = [256] * 3000 + [100] * 900 + [1 + int(chance.expovariate(1 / 70)) % 256 for _ in range(5000)]
+    lengths = [1 + int(chance.expovariate(1 / 70)) % 256 for _ in range(5000)]
+    lengths += [256] * 3000 + [100] * 900
     placed = pack_pieces(spark.createDataFrame(enumerate(lengths), "piece long, length long"), 256)
     assert same_rows(placed.select("piece", "length"), enumerate(lengths))
     assert sequence_count(placed, 256) <= math.ceil(sum(lengths) / 256) * 1.001
@@ -88,7 +90,7 @@ def test_packing_reaches_the_lower_bound_although_one_length_is_hot(spark):
 
 def test_repeated_and_unfit_pieces_and_clashing_columns(spark):
     pieces = spark.createDataFrame(zip([4, 4, 4, 4, None, 0, 9]), "length int")
-    extra = {name: F.lit("extra") for name in ("offset", "row", "number", "salt")}
+    extra = {name: F.create_map(F.lit(1), F.lit(2)) for name in ("offset", "row", "number", "salt")}
     placed = pack_pieces(pieces.withColumns(extra), 8)
     assert placed.columns == ["length", "row", "number", "salt", "sequence_id", "offset"]
     places = [(4, 0, 0), (4, 0, 4), (4, 1, 0), (4, 1, 4), *((n, None, None) for n in (None, 0, 9))]

@@ -71,7 +71,8 @@ def test_every_odd_row_is_packed(spark, data_dir):
 
 
 def test_a_cut_corrects_the_number_of_characters(spark, data_dir):
-    docs = documents(spark, [(1, f"é{PASSAGE}"), (2, f"{PASSAGE}öü")]).withColumn("n_chars", F.lit(0))
+    docs = documents(spark, [(1, f"é{PASSAGE}"), (2, f"{PASSAGE}öü")])
+    docs = docs.withColumn("n_chars", F.length("text"))
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, data_dir)
     assert same_rows(cut.select("text", "n_chars"), [("é", 1), ("öü", 2)])
 

@@ -79,4 +79,5 @@ def test_odd_rows_are_rated_by_their_text_alone(spark, model):
 def test_a_model_of_no_grade_or_of_one(spark, ratings, expected):
     docs = documents(spark, [(1, "some text"), (2, None)])
     rated = rate_documents(docs, fit_quality(docs, spark.createDataFrame(ratings, RATING)), 1)
-    assert rated.select("expected_grade", "tail_probability", "selected").collect() == [expected] * 2
+    found = rated.select("expected_grade", "tail_probability", "selected")
+    assert found.collect() == [expected] * 2

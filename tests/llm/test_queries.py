@@ -24,7 +24,8 @@ def data_dir(recorded):
 
 
 def read(data_dir, table, *columns):
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+    stored = pq.read_table(f"{data_dir}/{table}.parquet")
+    return list(zip(*(stored[name].to_pylist() for name in columns)))
 
 
 def test_hamming_neighbours_have_full_recall(spark, data_dir):
@@ -63,7 +64,8 @@ def test_sequence_packing(spark, data_dir):
     placed = queries.sequence_packing(spark, data_dir)
     digests = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
     assert same_rows(placed.drop("sequence_id", "offset"), digests)
-    assert sequence_count(placed, 1024) <= 1.01 * math.ceil(sum(piece[3] for piece in pieces) / 1024)
+    lower_bound = math.ceil(sum(piece[3] for piece in pieces) / 1024)
+    assert sequence_count(placed, 1024) <= 1.01 * lower_bound
 
 
 def test_document_languages(spark, data_dir):
@@ -87,7 +89,8 @@ def test_substring_dedup(spark, data_dir):
 
 
 def test_simhash_dedup(spark, data_dir):
-    prints = {key: plain_simhash(text) for key, text in read(data_dir, "documents", "doc_id", "text")}
+    records = read(data_dir, "documents", "doc_id", "text")
+    prints = {key: plain_simhash(text) for key, text in records}
     roots = plain_components(prints.values(), plain_near_pairs(prints.values(), 2))
     least = {roots[prints[key]]: key for key in sorted(prints, reverse=True)}
     expected = [(key, f"{own:016x}", least[roots[own]]) for key, own in prints.items()]

@@ -44,9 +44,10 @@ def test_odd_pages_go_round_and_copies_become_revisits(spark, tmp_path, no_broad
     write_warc(pages(spark, records), str(tmp_path / "out"))
     names = "page-id", "warc-target-uri", "warc-type", "refers-to-page-id"
     found = read_warc(spark, str(tmp_path / "out"))
+    escaped = "http://a.example/%C3%A4%20b%0D%0AWARC-Type:%20forged"
     expected = [
         ("5", "http://a.example/5", "revisit", "3", b""),
-        ("3", "http://a.example/%C3%A4%20b%0D%0AWARC-Type:%20forged", "response", None, tricky.encode()),
+        ("3", escaped, "response", None, tricky.encode()),
         (None, "http://a.example/", "revisit", "3", b""),
         ("1", "about:blank", "response", None, b""),
         ("2", "about:blank", "revisit", "1", b""),
@@ -77,7 +78,8 @@ def test_archives_are_bounded_and_each_record_is_a_frame_of_its_own(spark, tmp_p
     plain = zstandard.ZstdDecompressor(dictionary)
     rows = read_warc(spark, str(files[0])).collect()
     frames = [plain.decompress(archive[row.offset : row.offset + row.frame_bytes]) for row in rows]
-    assert plain.stream_reader(io.BytesIO(archive), read_across_frames=True).read() == b"".join(frames)
+    whole = plain.stream_reader(io.BytesIO(archive), read_across_frames=True).read()
+    assert whole == b"".join(frames)
     for (_, _, html), frame in zip(records, frames):
         assert frame.startswith(b"WARC/1.1\r\n") and frame.endswith(f"{html}\r\n\r\n".encode())
         assert b"\r\nWARC-Date: 2024-01-01T00:00:00Z\r\n" in frame

@@ -43,11 +43,10 @@ class Blocks:
         total = docs.agg(F.sum(sizes)).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = max(cores, math.ceil(total / block_bytes))
-        others = [docs[place] for place, name in enumerate(docs.columns) if name != text_column]
         self._rows = docs.select(
             F.pmod(F.xxhash64(id_column, text_column), self.count).cast("int").alias("block"),
             F.col(text_column).cast("binary").alias("text"),
-            F.struct(*others).alias("others"),
+            F.struct("*").dropFields(text_column).alias("others"),
         )
 
     def map(

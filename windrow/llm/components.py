@@ -40,5 +40,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_greater", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_greater").alias("has_lesser"), F.count("*").alias("n"))
-    return degrees.where((F.col("has_lesser") == 1) & (F.col("n") > 1)).count() == 0
+    degrees = ends.groupBy("end").agg(F.max("is_greater").alias("lesser"), F.count("*").alias("n"))
+    return degrees.where((F.col("lesser") == 1) & (F.col("n") > 1)).count() == 0

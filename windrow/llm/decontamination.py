@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.frames import SPANS, keyed_rows, store
-from windrow.llm.phrase_index import PhraseIndex, terms_of
+from windrow.llm.frames import SPANS, keyed_rows, scratch_store, store
+from windrow.llm.phrase_index import PhraseIndex, index_entries, terms_of
 
 
 def benchmark_windows(items: DataFrame, window_words: int = 10) -> DataFrame:
@@ -57,9 +57,10 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, with all their columns, in which `contamination` would find no hit."""
-    index = PhraseIndex.build(docs, id_column=id_column, text_column=text_column)
-    matches = index.search(benchmark_windows(items, window_words), slop)
-    contaminated = store(matches.select("document").distinct())
+    with scratch_store(docs.sparkSession) as keep:
+        index = PhraseIndex(keep(index_entries(docs, id_column, text_column)))
+        matches = index.search(benchmark_windows(items, window_words), slop)
+        contaminated = store(matches.select("document").distinct())
     rows = keyed_rows(docs, id_column, text_column)
     return rows.join(contaminated, "document", "left_anti").select("row.*")
 

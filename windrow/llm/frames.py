@@ -1,7 +1,8 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 
 from windrow.llm.arrays import portions
 from windrow.operators.reuse import materialize, with_computed
-from windrow.session import scoped_settings
+from windrow.session import scoped_settings, work_folder
+from windrow.storage import Location, Scratch
+
+Store = Callable[[DataFrame], DataFrame]
 
 # How much text a task turns into arrays at a time. A longer text is still taken whole.
 BATCH_BYTES = 2**20
@@ -41,6 +45,14 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
         return materialize(rows, path)
 
 
+@contextmanager
+def scratch_store(spark: SparkSession) -> Iterator[Store]:
+    """A `store` for steps that nothing reads after the `with` block, which then removes them."""
+    with Scratch(Location(spark, work_folder(spark, "steps")).parent) as folder:
+        numbers = count()
+        yield lambda rows: store(rows, str(folder / f"step-{next(numbers)}"))
+
+
 def document_key(id_column: str, text_column: str) -> Column:
     """`document`: a join key that is never null and tells different texts under one id apart."""
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))

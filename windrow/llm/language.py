@@ -58,7 +58,7 @@ class _Frequencies:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, the most common first, and the frequencies of words and of each n-gram size."""
+    """The languages, the most common first, and the frequencies of words and of n-grams by size."""
 
     languages: list[str]
     frequencies: list[_Frequencies]
@@ -118,7 +118,8 @@ def fit_languages(
     labelled = labelled.withColumn("hash", F.xxhash64("text"))
     sizes = store(labelled.groupBy("language").agg(F.approx_count_distinct("hash").alias("texts")))
     drawn = labelled.join(sizes, "language").where(F.pmod("hash", "texts") < examples_per_language)
-    examples = drawn.repartition(shuffle_partitions(spark), "hash").dropDuplicates(["hash", "language"])
+    spread = drawn.repartition(shuffle_partitions(spark), "hash")
+    examples = spread.dropDuplicates(["hash", "language"])
 
     def split(texts: pa.Array) -> pa.Array:
         words, _ = _letter_words(texts, folding)
@@ -135,12 +136,14 @@ def fit_languages(
         .select("language", "size", "gram", F.log(frequency / (min_frequency / 2)).alias("score"))
         .toArrow()
     )
-    names = [name for name, _ in sorted(sizes.collect(), key=lambda row: (-row.texts, row.language))]
+    names = [row.language for row in sorted(sizes.collect(), key=lambda row: (-row.texts, row))]
     by_size = [entries.filter(pc.field("size") == size) for size in range(longest_gram + 1)]
     return LanguageModel(names, [_frequencies(table, names) for table in by_size], folding)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add `lang_pred`, and as `score` that language's share of the likelihood of a typical word.
 
     The new columns take the place of any so named. Only the text counts, whatever its length, so
@@ -159,7 +162,8 @@ def _gram_counts(vocabulary: DataFrame, longest_gram: int) -> DataFrame:
     last = F.when(size == _WORD, 1).otherwise(F.length(padded) - size + 1)
     letters = F.array_join(F.slice("characters", F.col("first"), size), "")
     grams = (
-        vocabulary.select("*", F.split(padded, "").alias("characters"), F.explode(sizes).alias("size"))
+        vocabulary.withColumn("characters", F.split(padded, ""))
+        .select("*", F.explode(sizes).alias("size"))
         .select("*", F.explode(F.sequence(F.lit(1), last)).alias("first"))
         .withColumn("gram", F.when(size == _WORD, F.col("word")).otherwise(letters))
     )

@@ -51,7 +51,7 @@ def scan_licenses(
     document = document_key(id_column, text_column)
     hashed = docs.select(document, map_texts(text_column, grams.of_texts, _GRAMS).alias("text"))
     hashed = store(hashed.select("document", "text.*"))
-    # The caller's list of templates is the bound on this broadcast; it does not grow with the corpus.
+    # The caller's list of templates bounds this broadcast, which does not grow with the corpus.
     places = F.broadcast(docs.sparkSession.createDataFrame(grams.places))
     votes = hashed.select("document", F.inline("grams")).join(places, ["width", "hash"])
     matches = _verified(_bands(votes, max_drift), min_score)
@@ -128,7 +128,8 @@ def _bands(votes: DataFrame, max_drift: float) -> DataFrame:
     )
     # Copies of a template that is a single k-gram have nothing to merge, however close they stand.
     drift = F.when(F.col("size") > F.col("width"), F.col("size") * max_drift).otherwise(0.5)
-    near = Window.partitionBy("document", "name").orderBy(F.col("diagonal") / drift).rangeBetween(-1, 1)
+    in_order = Window.partitionBy("document", "name").orderBy(F.col("diagonal") / drift)
+    near = in_order.rangeBetween(-1, 1)
     standing = F.struct(F.size("votes"), -F.col("diagonal"))
     return diagonals.select(
         "document",

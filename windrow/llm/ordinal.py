@@ -71,8 +71,8 @@ def negative_log_likelihood(
 
     by_score = (too_high - too_low)[features.rows] * features.values
     by_weight = np.bincount(features.columns, by_score, len(weights)) + ridge * weights
-    by_lower, by_upper = np.bincount(levels, too_low + narrow), np.bincount(levels, too_high + narrow)
-    by_step = np.cumsum((by_lower[1:] - by_upper[:-1])[::-1])[::-1] * np.append(1, np.exp(steps[1:]))
+    by_cut = np.bincount(levels, too_low + narrow)[1:] - np.bincount(levels, too_high + narrow)[:-1]
+    by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, np.exp(steps[1:]))
     return losses.sum() + ridge / 2 * np.square(weights).sum(), np.concatenate((by_weight, by_step))
 
 

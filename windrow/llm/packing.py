@@ -5,6 +5,7 @@ numbers the pieces of each length, and a piece's number tells which place of the
 """
 
 import math
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -35,7 +36,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_column: str = "length")
     spark, pieces = pieces.sparkSession, store(pieces.drop(*_PLACEMENT))
     fits = F.coalesce(F.col(length_column).between(1, capacity), F.lit(False))
     length = F.col(length_column).cast("long").alias("length")
-    rows = pieces.where(fits).select(length, F.struct("*").alias("row"))
+    hashable = [f"`{name}`" for name, kind in pieces.dtypes if not re.search("map<|variant", kind)]
+    row_hash = F.xxhash64(*hashable).alias("hash")
+    rows = pieces.where(fits).select(length, row_hash, F.struct("*").alias("row"))
     counts = dict(rows.groupBy("length").count().collect())
     places = _places(spark, plan_patterns(counts, capacity))
 
@@ -58,7 +61,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     sequences = placed.dropna(subset="sequence_id").groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    offsets = F.col("pieces.offset").alias("offsets")
+    return sequences.select("sequence_id", ids.alias("ids"), offsets)
 
 
 def _numbered(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
@@ -69,13 +73,10 @@ def _numbered(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     spark = rows.sparkSession
     group_size = sum(counts.values()) / (_GROUPS_PER_TASK * shuffle_partitions(spark))
     salts = [(length, math.ceil(count / group_size)) for length, count in counts.items()]
-    salted = (
-        rows.join(F.broadcast(_small_table(spark, salts, "length", "salts")), "length")
-        .withColumn("hash", F.xxhash64("row"))
-        .withColumn("salt", F.pmod("hash", "salts"))
-    )
+    salted = rows.join(F.broadcast(_small_table(spark, salts, "length", "salts")), "length")
+    salted = salted.withColumn("salt", F.pmod("hash", "salts"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    groups = salted.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))
+    groups = salted.groupBy("length", "salt").count().withColumn("before", before)
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("hash")) - 1
     return (
         salted.withColumn("within", within)

@@ -16,8 +16,8 @@ _MOST_PARTS = 3
 def plan_patterns(counts: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     """How many sequences to fill with each pattern, so that every piece has a place.
 
-    The longest piece left opens a sequence. One, two or three pieces whose lengths add up to its gap
-    complete it, as often as all of them are in stock. What nothing completes is packed by best fit.
+    The longest piece left opens a sequence. One, two or three pieces that add up to its gap
+    complete it, as often as all are in stock. What nothing completes is packed by best fit.
     """
     stock, residual, patterns = Counter(counts), Counter(), Counter()
     sums = _SumIndex(stock)
@@ -50,7 +50,7 @@ class _SumIndex:
                 yield (total,)
             return
         if (total, parts) not in self._leads:
-            first, last = bisect_left(self._lengths, total / parts), bisect_left(self._lengths, total)
+            first, last = (bisect_left(self._lengths, bound) for bound in (total / parts, total))
             self._leads[total, parts] = dict.fromkeys(self._lengths[first:last])
         leads = self._leads[total, parts]
         for lead in list(leads):

@@ -42,7 +42,7 @@ _NOWHERE = 2**31
 
 
 def terms_of(text: Column | str) -> Column:
-    """A text's terms: its runs of ASCII letters, digits and non-ASCII characters, A to Z lowered."""
+    """A text's runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered."""
 
     def split(texts: pa.Array) -> pa.Array:
         terms, counts = _terms(texts)
@@ -51,6 +51,22 @@ def terms_of(text: Column | str) -> Column:
     return map_texts(text, split, "array<string>")
 
 
+def index_entries(
+    docs: DataFrame, id_column: str, text_column: str, segment_bytes: int = SEGMENT_BYTES
+) -> DataFrame:
+    """The rows of an index of these documents, which must be stored before they are searched."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 32)
+        for batch in batches:
+            for part in text_portions(batch["text"], segment_bytes):
+                yield from _segment(next(numbers), batch[part]).to_batches(2**16)
+
+    texts = docs.select(document_key(id_column, text_column), F.col(text_column).alias("text"))
+    schema = StructType([*StructType.fromDDL(_ENTRY), texts.schema["document"]])
+    return texts.mapInArrow(index, schema.toNullable())
+
+
 class PhraseIndex:
     """The stored postings of a corpus. Build it once, and open it for any number of searches."""
 
@@ -67,17 +83,7 @@ class PhraseIndex:
         segment_bytes: int = SEGMENT_BYTES,
     ) -> Self:
         """Index every word of every text at `path`, by default in the shared folder."""
-
-        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbers = count(TaskContext.get().partitionId() << 32)
-            for batch in batches:
-                for part in text_portions(batch["text"], segment_bytes):
-                    yield from _segment(next(numbers), batch[part]).to_batches(2**16)
-
-        document = document_key(id_column, text_column)
-        texts = docs.select(document, F.col(text_column).alias("text"))
-        schema = StructType([*StructType.fromDDL(_ENTRY), texts.schema["document"]]).toNullable()
-        return cls(store(texts.mapInArrow(index, schema), path))
+        return cls(store(index_entries(docs, id_column, text_column, segment_bytes), path))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -204,10 +210,12 @@ def _matches(postings: _Postings, lookups: pa.Table, slop: int) -> Iterator[np.n
             is_near = found <= starts + offsets + slop
             phrases, starts = phrases[is_near], starts[is_near]
 
-        # Terms that are all near their places must still stand in order, with the first at the start.
+        # Terms that are near their places must still stand in order, the first at the start.
         ends = starts.copy()
         for offset in range(lengths[phrases].max(initial=0)):
             more = offset < lengths[phrases]
-            ends[more] = postings.next_position(terms[bases[phrases[more]] + offset], ends[more]) + 1
+            next_terms = terms[bases[phrases[more]] + offset]
+            ends[more] = postings.next_position(next_terms, ends[more]) + 1
         begins = postings.next_position(terms[bases[phrases]], starts) == starts
-        yield np.stack((phrases, starts, ends))[:, begins & (ends - starts <= lengths[phrases] + slop)]
+        is_match = begins & (ends - starts <= lengths[phrases] + slop)
+        yield np.stack((phrases, starts, ends))[:, is_match]

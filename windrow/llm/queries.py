@@ -24,7 +24,7 @@ from windrow.session import work_folder
 
 
 def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every embedding whose id is divisible by 100, the ten of all with the most equal signs."""
+    """For each embedding whose id is divisible by 100, the ten with the most equal signs."""
     vectors = read_table(spark, data_dir, "embeddings")
     bits = vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1
     codes = vectors.select("vec_id", sign_code("embedding", bits).alias("code"))
@@ -33,7 +33,7 @@ def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade, its probability of being clean, and whether it is selected."""
+    """Each document's expected grade, its chance of being clean, and whether it is selected."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_quality(docs, production.read_ratings(spark, data_dir))
     rated = rate_documents(docs.select("doc_id", "text"), model, min_grade=production.CLEAN)
@@ -92,7 +92,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and the least id among the near copies that it is linked with."""
+    """Each document's fingerprint, and the least id among the near copies linked with it."""
     docs = read_table(spark, data_dir, "documents")
     groups = simhash_groups(docs, production.SHINGLE_WORDS, production.NEAR_BITS)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
@@ -115,7 +115,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word passages of which benchmark items."""
     index = PhraseIndex.build(read_table(spark, data_dir, "documents"))
     items = read_table(spark, data_dir, "benchmark")
     return contamination(index, items, production.LEAK_WORDS).select(

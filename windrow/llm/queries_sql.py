@@ -1,4 +1,4 @@
-"""Results of the corpus queries in DuckDB's SQL, where it can state them, as an independent check."""
+"""The results of the corpus queries that DuckDB's SQL can state, as an independent check."""
 
 _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _TERMS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
@@ -33,7 +33,8 @@ places AS (
     FROM texts
 ),
 starts AS (
-    SELECT doc_id, place, word, place + 35 <= size AND count(*) OVER (PARTITION BY run) > 1 AS repeats
+    SELECT doc_id, place, word,
+           place + 35 <= size AND count(*) OVER (PARTITION BY run) > 1 AS repeats
     FROM places
 ),
 marked AS (

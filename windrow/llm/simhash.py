@@ -55,9 +55,8 @@ def simhash_groups(
     get their row, and a null id names a group only if the group has no other.
     """
     groups = _groups(docs, shingle_words, max_bits, id_column, text_column)
-    return groups.select(
-        F.col("document.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id")
-    )
+    ids = groups.select("document.id", "fingerprint", "first.id")
+    return ids.toDF(id_column, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -101,7 +100,8 @@ def near_pairs(fingerprints: DataFrame, max_bits: int, bucket_size: int = BUCKET
         probes = store(probes.join(crowded, _BUCKET, "left_semi"))
     left, right = F.col("left"), F.col("right")
     is_near = (left < right) & (F.bit_count(left.bitwiseXOR(right)) <= max_bits)
-    return reduce(DataFrame.union, (pairs.where(is_near).select(left, right) for pairs in candidates))
+    links = [pairs.where(is_near).select(left, right) for pairs in candidates]
+    return reduce(DataFrame.union, links)
 
 
 def _groups(
@@ -116,11 +116,12 @@ def _groups(
     nodes = nodes.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     nodes = nodes.withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = nodes.groupBy("root").agg(F.min("least")["document"].alias("first"))
-    return rows.join(store(nodes.join(firsts, "root").select("fingerprint", "first")), "fingerprint")
+    named = store(nodes.join(firsts, "root").select("fingerprint", "first"))
+    return rows.join(named, "fingerprint")
 
 
 def _indexed(entries: DataFrame, width: int) -> DataFrame:
-    """Put each entry into two buckets, which ignore the lower or the upper half of its open bits."""
+    """Put each entry in two buckets, which ignore the lower or the upper half of its open bits."""
     shift = F.explode(F.array("shift", F.col("shift") + width)).alias("shift")
     return entries.select("right", shift).withColumn("key", _key("right", width))
 
@@ -137,9 +138,11 @@ def _balls(probes: DataFrame, width: int, max_bits: int) -> DataFrame:
     left, code, shift = F.col("left"), F.col("code"), F.col("shift")
     flips = F.call_function("shiftleft", F.col("flips"), shift + width - F.col("ignored"))
     moved = (
-        probes.select(left, code, shift, F.expr(f"inline(array({moves})) AS (ignored, flips, cost)"))
+        probes.select(left, code, shift)
+        .selectExpr("*", f"inline(array({moves})) AS (ignored, flips, cost)")
         .where(F.col("cost") + F.bit_count(left.bitwiseXOR(code)) <= max_bits)
-        .select(left, code.bitwiseXOR(flips).alias("code"), (shift + F.col("ignored")).alias("shift"))
+        .select(left, code.bitwiseXOR(flips), shift + F.col("ignored"))
+        .toDF("left", "code", "shift")
         .withColumn("key", _key("code", width))
     )
     greatest_in_bucket = F.col("key").bitwiseOR(_open_bits(width).bitwiseAND(2**63 - 1))
@@ -160,7 +163,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
         words = text.lower().split()
         shifted = [islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]
         shingles = map(b" ".join, zip(*shifted))
-        bits[row] = _majority(np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8"))
+        hashes = map(xxhash.xxh64_intdigest, shingles, repeat(SEED))
+        bits[row] = _majority(np.fromiter(hashes, "<u8"))
     return pa.array(np.packbits(bits).view("<i8"))
 
 

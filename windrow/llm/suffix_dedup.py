@@ -32,7 +32,7 @@ from windrow.llm.arrays import (
     to_binary,
 )
 from windrow.llm.blocks import BLOCK_BYTES, MESSAGE, Blocks, Tally, count_hashes
-from windrow.llm.frames import SPANS, store
+from windrow.llm.frames import SPANS, Store, scratch_store, store
 from windrow.llm.phrases import Phrasing, fingerprints, sliding_fingerprints
 
 _BLOCK_SHIFT = 32
@@ -64,9 +64,10 @@ def remove_repeated_bytes(
     """
     phrasing = Phrasing(min_bytes)
     blocks = Blocks(docs, id_column, text_column, block_bytes)
-    suffixes = store(_first_ranks(blocks, phrasing))
-    shared = store(_merged(shared_prefixes(suffixes, phrasing.overlap, min_bytes)))
-    edges = store(_merged(_edges(suffixes, shared, min_bytes)))
+    with scratch_store(docs.sparkSession) as keep:
+        suffixes = keep(_first_ranks(blocks, phrasing))
+        shared = store(_merged(shared_prefixes(suffixes, phrasing.overlap, min_bytes, keep)))
+        edges = store(_merged(_edges(suffixes, shared, min_bytes)))
     buckets = blocks.count
 
     def tally_edges(data: np.ndarray, edges: pa.Table) -> Tally:
@@ -88,11 +89,13 @@ def remove_repeated_bytes(
     return blocks.replace_text(remove_repeats, _RESULT, shared, edges, answers)
 
 
-def shared_prefixes(suffixes: DataFrame, overlap: int, threshold: int) -> DataFrame:
+def shared_prefixes(
+    suffixes: DataFrame, overlap: int, threshold: int, keep: Store = store
+) -> DataFrame:
     """Prefix doubling: the `start` and `end` of each prefix that is shared past the threshold.
 
     Each suffix has a `position`, and a `rank` that stands for its first `length` bytes. The suffix
-    that continues it begins `overlap` bytes before their end.
+    that continues it begins `overlap` bytes before their end. `keep` stores each doubling.
     """
     ranked = suffixes.select("position", "length", "rank")
     is_long, pair = F.col("length") >= threshold, ["rank", "next_rank"]
@@ -113,7 +116,7 @@ def shared_prefixes(suffixes: DataFrame, overlap: int, threshold: int) -> DataFr
             .select(*pair, F.monotonically_increasing_id().alias("new_rank"))
         )
         reranked = pairs.join(order, pair).withColumn("rank", F.col("new_rank"))
-        ranked = store(reranked.select("position", "length", "rank"))
+        ranked = keep(reranked.select("position", "length", "rank"))
         finished.append(ranked.where(is_long))
     return reduce(DataFrame.union, finished).select(
         F.col("position").alias("start"), (F.col("position") + F.col("length")).alias("end")

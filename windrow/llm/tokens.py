@@ -135,7 +135,8 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (data[:-1] == ord(" ")) & ~is_among(_WHITE_SPACE_LEADS)[1:]
-    is_cut[1:-1] |= is_among(string.ascii_letters.encode())[:-1] & is_among(_AFTER_WORD.encode())[1:]
+    is_letter = is_among(string.ascii_letters.encode())
+    is_cut[1:-1] |= is_letter[:-1] & is_among(_AFTER_WORD.encode())[1:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return to_binary(data, cuts), np.searchsorted(cuts, bounds)

@@ -49,7 +49,7 @@ def write_warc(
     dictionary_bytes: int = 2**15,
     level: int = 3,
 ) -> None:
-    """Write a record for each row's `page_id`, `url` and `html` to archives in the new folder `path`.
+    """Write a record of each row's `page_id`, `url` and `html` to archives in a new folder.
 
     Of pages with the same payload of at least `min_revisit_bytes`, that with the least id is a
     `response` and the others are `revisit` records that refer to it. The fields `Page-ID` and

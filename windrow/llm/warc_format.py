@@ -1,7 +1,7 @@
 """The bytes of a WARC 1.1 record, and of an archive that is compressed with Zstandard.
 
-Such an archive may begin with a skippable frame that holds a dictionary. Every other frame is either
-one record, compressed with that dictionary, or a skippable frame that readers ignore.
+Such an archive may begin with a skippable frame that holds a dictionary. Every other frame is
+either one record, compressed with that dictionary, or a skippable frame that readers ignore.
 """
 
 import base64
