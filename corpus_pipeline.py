@@ -3,8 +3,8 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 `DATA_DIR` holds the Parquet tables `documents`, `labels` and `benchmark`. Each stage gets all that
-the one before it kept. All but the last return the columns they were given, extra ones included, and
-no documents give no rows.
+the one before it kept. All but the last return the columns they were given, extra ones included,
+and no documents give no rows.
 """
 
 import argparse
@@ -47,8 +47,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document goes if only white space is left of it. One that loses nothing stays as it is, also
     if its text is null or empty.
     """
-    others = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != "text"))
-    rows = docs.select("doc_id", "text", F.isnotnull("text").alias("has_text"), others.alias("row"))
+    others = F.struct("*").dropFields("text").alias("row")
+    rows = docs.select("doc_id", "text", F.isnotnull("text").alias("has_text"), others)
     cut = remove_repeated_bytes(rows, production.REPEAT_BYTES, whole_characters=True)
     text = F.when(F.col("has_text"), F.col("kept_bytes").cast("string"))
     is_changed = F.col("n_removed") > 0
