@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -45,6 +46,11 @@ def post(post_id, text="hello", **fields):
     return json.dumps({"id": post_id, "text": text, **fields})
 
 
+def forged(text):
+    """An object, deliberately followed by what closes the parser's own wrapping around it."""
+    return text + ',{"_seal":""}]}'
+
+
 def feed_line(line_id, seconds, value, connection_id=1):
     """A row of the feed receiver's log."""
     return {
@@ -96,6 +102,18 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def fail_at_call(monkeypatch, owner, method, number):
+    """Make one call of a method fail, as if the process had died there."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments):
+        if next(calls) == number:
+            raise ConnectionError("interrupted")
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, method, interrupted)
+
+
 def run_sql(statement: str, data_dir) -> pa.Table:
     """A statement's result in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import column_values
+from tests.helpers import column_values, forged
 from windrow.functions.json import (
     extract_path,
     from_python_constants,
@@ -32,6 +32,8 @@ NOT_OBJECTS = [
     '{"a":"1"},{"a":"2"}',
     '{"a":"1"},{"a":"2"}]}',
     '{"a":"1"}]}',
+    forged('{"a":"1"}'),
+    forged('{"a":1.0}'),
     '{"a":"1"}}',
     '{"a":"1",}',
     '{"a":"tab\there"}',
@@ -120,6 +122,19 @@ def test_repeats_at_several_depths_still_read_as_the_last_value(spark):
     assert json.loads(line) == {"b": "new", "c": {"d": 2}}
 
 
+NUMBERS = ["7.0", "1e400", "12345678901234567.890", "-0", "1E+2", '[0.10,{"x,":"]\\\\","y":1e2}]']
+
+
+@pytest.mark.parametrize("lead", ["", '"a":1.5, "b":{"a":[1,2]}, "\\u0061":",",\n'])
+def test_values_keep_their_characters_with_and_without_a_repeated_key(spark, lead):
+    texts, x = [f"""{{{lead}"a": {number} ,'c':'\\u00e9 "'}}""" for number in NUMBERS], F.col("x")
+    extended = with_members(normalize_object(x, single_quotes=True), {"b": F.lit("new")})
+    as_text = F.array(text_fields(x, ["a"], True)["a"], text_members(x, True)["a"], extended)
+    assert column_values(spark, texts, "string", as_text) == [
+        [number, number, f'{{"a":{number},"c":"\\u00e9 \\"","b":"new"}}'] for number in NUMBERS
+    ]
+
+
 def test_single_quotes_only_on_request(spark):
     text = ["""{'a':'say "hi"', "b":['it\\'s']}"""]
     assert column_values(spark, text, "string", normalize_object(F.col("x"))) == [None]

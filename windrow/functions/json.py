@@ -2,12 +2,16 @@
 
 Spark's parser stops after the first value and ignores what follows it. To notice such leftovers a
 text is parsed as the first item of a list whose second item is a seal: the seal comes out in its
-place only if the text was exactly one value.
+place only if the text was exactly one value. The seal is a secret, so no text can bring its own.
+
+The parser also respells numbers. It therefore only decides whether a text is valid and resolves
+escapes, and whatever is passed on as text is cut from the text's own characters.
 
 Most producers send plain objects: compact, flat, with only strings and no escapes. One pattern
 proves such a text valid, so it is read with string functions and never reaches the parser.
 """
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -24,7 +28,13 @@ _IN_BRACES = r"(?s)\A[ \t\r\n]*+\{.*\}[ \t\r\n]*+\z"
 # A string in either kind of quotes, with escapes.
 _QUOTED = "|".join(rf"{quote}(?:[^{quote}\\]++|\\.)*+{quote}" for quote in "\"'")
 
-_SEAL = '{"_seal":""}'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# The start of any number that the parser might write differently, such as 1.50, 1e2 or -0.
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])[-+.\deE]*+\s*+[,\]}]"
+
+_SECRET = secrets.token_hex(16)
+_SEAL = f'{{"_seal":"{_SECRET}"}}'
 
 
 def is_object(text: Column, single_quotes: bool = False) -> Column:
@@ -36,10 +46,12 @@ def is_object(text: Column, single_quotes: bool = False) -> Column:
 def text_fields(text: Column, names: Sequence[str], single_quotes: bool = False) -> Column:
     """A struct of an object's named values as text; null unless the text is one complete object.
 
-    Key case matters, and the last value of a repeated key wins.
+    Key case matters, the last value of a repeated key wins, and numbers keep their spelling.
     """
     plain = F.struct(*[_plain_value(text, name).alias(name) for name in names])
-    parsed = _parse_struct(text, [f"`{name}` string" for name in names], single_quotes)
+    fields = [f"`{name}` string" for name in names]
+    exact = _with_exact_numbers(text, single_quotes)
+    parsed = _let(exact, lambda it: _parse_struct(it, fields, single_quotes))
     return F.when(text.rlike(_PLAIN_OBJECT), plain).otherwise(parsed)
 
 
@@ -66,26 +78,29 @@ def extract_path(text: Column, path: str) -> Column:
 
 def text_members(text: Column, single_quotes: bool = False) -> Column:
     """A map of all an object's top-level values as text; null unless the text is one object."""
-    return _parse_sealed(
-        text,
-        "map<string, string>",
-        single_quotes,
-        lambda item, seal: F.when(F.map_contains_key(seal, "_seal"), last_values(item)),
+
+    def unseal(item: Column, seal: Column) -> Column:
+        return F.when(seal["_seal"] == _SECRET, last_values(item))
+
+    return _let(
+        _with_exact_numbers(text, single_quotes),
+        lambda exact: _parse_sealed(exact, "map<string, string>", single_quotes, unseal),
     )
 
 
 def normalize_object(text: Column, single_quotes: bool = False) -> Column:
-    """An object as standard JSON on one line; null unless the text is one complete object."""
-    rewritten = _parse_sealed(
-        text, "string", single_quotes, lambda item, seal: F.when(seal == _SEAL, item)
-    )
-    return F.when(text.rlike(_PLAIN_OBJECT), text).otherwise(rewritten)
+    """An object as standard JSON on one line; null unless the text is one complete object.
+
+    Only white space between tokens goes, and single quotes become double ones.
+    """
+    is_valid = _parse_struct(text, [], single_quotes).isNotNull()
+    return F.when(text.rlike(_PLAIN_OBJECT), text).when(is_valid, _compact(text))
 
 
 def with_members(record: Column, members: Mapping[str, Column]) -> Column:
     """Add string members to a normalized object, leaving each key once, with its last value.
 
-    The added keys and values must need no escapes.
+    The added keys and values must need no escapes. All other members keep their characters.
     """
     added = [F.concat(F.lit(f'"{key}":"'), value, F.lit('"')) for key, value in members.items()]
     opening = F.when(record == "{}", "{").otherwise(
@@ -93,9 +108,8 @@ def with_members(record: Column, members: Mapping[str, Column]) -> Column:
     )
     longer = F.concat(opening, F.concat_ws(",", *added), F.lit("}"))
     keys = F.concat(F.json_object_keys(record), F.lit(list(members)))
-    rewritten = F.to_json(_let(F.from_json(longer, "map<string, variant>"), last_values))
-    # Variants refuse keys that repeat deeper down. Such a text stays, and still reads the same.
-    return F.coalesce(F.when(_has_repeats(keys), rewritten), longer)
+    last = _let(keys, lambda it: F.filter(_members(longer), lambda _, at: _is_last(it, at)))
+    return F.when(_has_repeats(keys), _as_object(last)).otherwise(longer)
 
 
 def from_python_constants(text: Column) -> Column:
@@ -109,13 +123,66 @@ def from_python_constants(text: Column) -> Column:
 def last_values(parsed: Column) -> Column:
     """A parsed map with only the last value of each key. Spark's parser keeps them all."""
     keys = F.map_keys(parsed)
-    last_entries = F.filter(
-        F.map_entries(parsed),
-        lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]),
-    )
+    last_entries = F.filter(F.map_entries(parsed), lambda _, at: _is_last(keys, at))
     return F.when(_has_repeats(keys), F.map_from_entries(last_entries)).otherwise(parsed)
 
 
+def _compact(valid: Column) -> Column:
+    """A valid object without white space between its tokens, and with double quotes."""
+
+    def standard(token: Column) -> Column:
+        # A line feed, which no valid string holds, stands in for each escaped backslash.
+        content = token.substr(F.lit(2), F.length(token) - 2)
+        for old, new in (("\\\\", "\n"), ("\\'", "'"), ('\\"', '"'), ('"', '\\"'), ("\n", "\\\\")):
+            content = F.replace(content, F.lit(old), F.lit(new))
+        return F.when(token.contains("'"), _in_quotes(content)).otherwise(token)
+
+    tokens = F.regexp_extract_all(valid, F.lit(rf"""{_QUOTED}|[^"'\s]++"""), 0)
+    return F.array_join(F.transform(tokens, standard), "")
+
+
+def _members(compact: Column) -> Column:
+    """The text of each top-level member of a compact object."""
+
+    def add(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        marked = F.regexp_replace(token, rf'\G((?:[^",]++|{_STRING})*+),', "$1\n")
+        lines = F.concat(state["lines"], F.when(depth == 0, marked).otherwise(token))
+        return F.struct(depth.alias("depth"), lines.alias("lines"))
+
+    inner = compact.substr(F.lit(2), F.length(compact) - 2)
+    tokens = F.regexp_extract_all(inner, F.lit(rf'(?:[^"{{}}\[\]]++|{_STRING})++|.'), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("lines"))
+    return F.split(F.aggregate(tokens, start, add)["lines"], "\n")
+
+
+def _with_exact_numbers(text: Column, single_quotes: bool) -> Column:
+    """The text, with each value but null in quotes if the parser would respell a number in it."""
+
+    def quoted(member: Column) -> Column:
+        key = F.regexp_extract(member, rf"\A{_STRING}:", 0)
+        value = member.substr(F.length(key) + 1, F.length(member))
+        escaped = _in_quotes(F.regexp_replace(value, r'["\\]', r"\\$0"))
+        is_kept = member.rlike(rf'\A{_STRING}:["n]')
+        return F.when(is_kept, member).otherwise(F.concat(key, escaped))
+
+    is_affected = text.rlike(_RESPELLED_NUMBER) & is_object(text, single_quotes)
+    exact = _as_object(F.transform(_let(_compact(text), _members), quoted))
+    return F.when(is_affected, exact).otherwise(text)
+
+
+def _in_quotes(content: Column) -> Column:
+    return F.concat(F.lit('"'), content, F.lit('"'))
+
+
+def _as_object(members: Column) -> Column:
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
+def _is_last(keys: Column, at: Column) -> Column:
+    return ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), keys[at])
+
+
 def _has_repeats(items: Column) -> Column:
     return F.size(F.array_distinct(items)) < F.size(items)
 
@@ -129,7 +196,7 @@ def _plain_value(text: Column, name: str) -> Column:
 
 def _parse_struct(text: Column, fields: Sequence[str], single_quotes: bool) -> Column:
     def unseal(item: Column, seal: Column) -> Column:
-        return F.when(seal["_seal"].isNotNull(), item.dropFields("_seal") if fields else item)
+        return F.when(seal["_seal"] == _SECRET, item.dropFields("_seal") if fields else item)
 
     item_type = f"struct<{', '.join([*fields, '_seal string'])}>"
     return _parse_sealed(text, item_type, single_quotes, unseal)
