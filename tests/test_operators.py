@@ -64,6 +64,16 @@ def test_salt_spreads_a_hot_key_evenly(skewed):
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+def test_any_number_of_hot_keys_is_split_by_weight(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 151).alias("key")
+    hot = spark.range(600_000).select("id", key)
+    salting = Salting(hot, "key", tasks=1000)
+    task = F.pmod(F.hash("key", "salt"), 1000)
+    sizes = [size for _, size in rows(salting.scatter(hot).groupBy(task).count())]
+    assert len(sizes) > 990 and max(sizes) < 3 * 600
+    assert salting.replicate(hot.select("key").distinct()).count() < 8 * 1000 + 152
+
+
 @pytest.mark.parametrize(
     ("fold", "in_python", "blocks"), [(F.sum, sum, [4, 4]), (F.max, max, [7]), (F.min, min, [])]
 )
@@ -129,6 +139,13 @@ def test_scanning_and_joining_find_the_same_terms(spark, no_broadcast, scan_limi
     ]
 
 
+@pytest.mark.parametrize("scan_limit", [0, SCAN_LIMIT])
+def test_equal_rows_each_match_once(spark, scan_limit):
+    matcher = TermMatcher(spark.createDataFrame(zip(["ab", "abc"]), "term string"), scan_limit)
+    texts = spark.createDataFrame([(1, "abx aby abc ab")] * 2, "n int, text string")
+    assert rows(matcher.match(texts)) == [(1, "ab")] * 2 + [(1, "abc")] * 2
+
+
 def test_keywords_are_literal_and_ignore_case(spark):
     texts = spark.createDataFrame(zip(["K++ rocks", "kk", "AÖRT", None]), "text string")
     assert rows(filter_keywords(texts, ["k++", "ör", ""])) == [("AÖRT",), ("K++ rocks",)]

@@ -1,33 +1,35 @@
-"""Batch joins that stay balanced when one key holds a large part of the rows."""
+"""Joins that stay balanced when one key holds a large part of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.hashing import hash_bucket
 from windrow.session import shuffle_partitions
 
-# How many of the most frequent keys are salted. Any other key holds under 1% of the rows.
-SALTED_KEYS = 100
+# No key is left with more than this part of a task's fair share of the rows.
+_PARTS_PER_TASK = 4
+
+# A stream's keys cannot be counted beforehand, so each of them is split this many ways.
+_STREAM_SALTS = 16
 
 
 class Salting:
-    """Spreads the most frequent keys of `rows` over all tasks of a join on the key and `salt`."""
+    """Spreads the heavy keys of `rows` over the tasks of a join on the key and `salt`.
+
+    A key gets salts in proportion to its rows. Only a few keys per task can be heavy, which bounds
+    both the keys that the plan lists and the rows that are repeated.
+    """
 
-    def __init__(self, rows: DataFrame, key: str):
-        counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
-        heaviest = counts.orderBy(F.desc("count"), "key_hash").take(SALTED_KEYS)
-        self._is_hot: Column = F.xxhash64(key).isin([row.key_hash for row in heaviest])
-        self._salts = 4 * shuffle_partitions(rows.sparkSession)
+    def __init__(self, rows: DataFrame, key: str, tasks: int | None = None):
+        parts = _PARTS_PER_TASK * (tasks or shuffle_partitions(rows.sparkSession))
+        self._salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _by_weight(rows, key, parts)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """The large side: each row of a hot key gets one of the salts."""
-        salt = F.when(self._is_hot, hash_bucket(self._salts, *rows.columns)).otherwise(0)
-        return rows.withColumn("salt", salt)
+        """The large side: each row gets one of its key's salts."""
+        return rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), self._salts).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """The other side: each row of a hot key is repeated under every salt."""
-        last_salt = F.when(self._is_hot, self._salts - 1).otherwise(0)
-        return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        """The other side: each row is repeated under every salt of its key."""
+        return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -61,3 +63,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     execution = table._jdf.queryExecution()
     limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(execution.optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _by_weight(rows: DataFrame, key: str, parts: int) -> Column:
+    """The least power of two that splits a row's key into pieces of at most 1 / `parts` of all."""
+    counts = rows.groupBy(F.xxhash64(key).alias("hash")).count()
+    part = F.greatest(counts.agg(F.sum("count")).scalar() / parts, F.lit(1))
+    doublings = F.ceil(F.log2(F.col("count") / part)).alias("doublings")
+    heavy = counts.select("hash", doublings).where(F.col("doublings") > 0)
+    classes = heavy.groupBy("doublings").agg(F.collect_list("hash")).collect()
+    salts = [F.when(F.xxhash64(key).isin(hashes), 2**times) for times, hashes in sorted(classes)]
+    return F.coalesce(*salts, F.lit(1))
