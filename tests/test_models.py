@@ -104,3 +104,14 @@ def test_planted_topics_are_found(spark):
         weight, leading = max(mix)
         assert sum(weight for weight, _ in mix) == pytest.approx(1)
         assert weight > 0.8 and len(leading) == 5 and set(leading) <= set(themes[file_id % 2])
+
+
+def test_a_topic_of_words_rarer_than_thousands_of_others_is_found(spark):
+    chance, theme = random.Random(5), [f"rare{n}" for n in range(10)]
+    widespread = [f"common{n}" for n in range(4500)]
+    texts = {n: [" ".join(chance.sample(widespread, 3600))] for n in range(30)}
+    for file_id in range(4):
+        texts[file_id].append(" ".join(theme * 50))
+    found = find_topics(text_lines(spark, texts), topics=2, leading=5)
+    led = rows(found.where("leading_words NOT LIKE '%common%'"), "file_id", "weight")
+    assert [file_id for file_id, weight in led if weight > 0.5] == [0, 1, 2, 3]

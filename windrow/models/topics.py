@@ -1,9 +1,10 @@
-"""Discover topics in text files with Spark's online latent Dirichlet allocation."""
+"""Discover topics in text files with Spark's variational latent Dirichlet allocation."""
 
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,76 +18,59 @@ from windrow.schemas import LONG, optional
 from windrow.session import shuffle_partitions, work_folder
 
 _RESULT = "file_id long, topic int, weight double, leading_words string"
-
-# The model has one feature for each of the most widespread words. All other words are hashed into
-# a few shared features of low weight, so the model's size is fixed and no file is left empty.
-NAMED_FEATURES = 4096
-SHARED_FEATURES = 64
-SHARED_WEIGHT = 0.1
-
-# A word in fewer files than this says too little about which files belong together.
-MIN_FILES_PER_WORD = 5
-
-# The steps of training together read as many files as there are, and each at least this many.
-MIN_FILES_PER_STEP = 500
+_CHANCES = "feature int, chances array<double>"
 
 
 def find_topics(
-    lines: DataFrame, topics: int = 10, steps: int = 20, leading: int = 8, seed: int = 42
+    lines: DataFrame,
+    topics: int = 10,
+    steps: int = 20,
+    leading: int = 8,
+    features: int = 2**14,
+    seed: int = 42,
 ) -> DataFrame:
     """For each file with words and each `topic`: its `weight` and the topic's `leading_words`.
 
-    A file's weights sum to 1. Counts are damped by how widespread a word is, so words that every
-    file uses lead no topic.
+    A file's weights sum to 1. Every step of training reads every file. All words are treated
+    alike: they are hashed to the model's `features`, and any of them can lead a topic. Counts are
+    damped by how widespread a word is, so words that every file uses lead none.
     """
     counts = materialize(count_words(lines, "file_id"))
     files = counts.agg(F.count_distinct("file_id")).first()[0]
     if files == 0:
         return lines.sparkSession.createDataFrame([], _RESULT)
-    named = _named_features(counts, files)
-    size = SHARED_FEATURES + named.count()
-    vectors = _feature_vectors(counts, named, size)
+    rarity = ((1 - F.count("*") / (files + 1)) ** 2).alias("rarity")
+    uses = lookup(counts, materialize(counts.groupBy("word").agg(rarity)), "word").select(
+        "file_id",
+        "word",
+        hash_bucket(features, "word").alias("feature"),
+        (F.col("count") * F.col("rarity")).alias("value"),
+    )
+    vectors = _feature_vectors(uses, features)
     model = LDA(
         k=topics,
         maxIter=steps,
         seed=seed,
-        subsamplingRate=min(1.0, max(1 / steps, MIN_FILES_PER_STEP / files)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         # Smooth priors keep the first steps from locking files into the topics they began with.
         docConcentration=[1.0],
         optimizeDocConcentration=False,
-        topicConcentration=0.5,
+        topicConcentration=0.1,
     ).fit(vectors)
-    mixes = model.transform(vectors).select(
-        "file_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
-    )
-    labels = F.broadcast(_leading_words(model, named, leading))
-    return mixes.join(labels, "topic", "left").select("file_id", "topic", "weight", "leading_words")
+    mix = vector_to_array("topicDistribution").alias("mix")
+    mixes = materialize(model.transform(vectors).select("file_id", mix))
+    labels = F.broadcast(_leading_words(uses, mixes, model, leading))
+    weights = mixes.select("file_id", F.posexplode("mix").alias("topic", "weight"))
+    return weights.join(labels, "topic", "left").select(*weights.columns, "leading_words")
 
 
-def _named_features(counts: DataFrame, files: int) -> DataFrame:
-    order = [F.desc("files"), F.asc("word")]
-    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
-    return materialize(
-        spread.where(F.col("files") >= min(MIN_FILES_PER_WORD, files // 10))
-        .orderBy(*order)
-        .limit(NAMED_FEATURES)
-        .select(
-            "word",
-            (F.row_number().over(Window.orderBy(*order)) + (SHARED_FEATURES - 1)).alias("feature"),
-            ((1 - F.col("files") / (files + 1)) ** 2).alias("rarity"),
-        )
-    )
-
-
-def _feature_vectors(counts: DataFrame, named: DataFrame, size: int) -> DataFrame:
+def _feature_vectors(uses: DataFrame, size: int) -> DataFrame:
     """One sparse vector per file, of at most `size` entries, built in Spark's stored form."""
-    spark = counts.sparkSession
-    feature = F.coalesce("feature", hash_bucket(SHARED_FEATURES, "word")).alias("feature")
+    spark = uses.sparkSession
     entries = (
-        lookup(counts, named, "word", "left")
-        .groupBy("file_id", feature)
-        .agg(F.sum(F.col("count") * F.coalesce("rarity", F.lit(SHARED_WEIGHT))).alias("value"))
+        uses.groupBy("file_id", "feature")
+        .agg(F.sum("value").alias("value"))
         .repartition(shuffle_partitions(spark), "file_id")
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("entries"))
@@ -103,11 +87,22 @@ def _feature_vectors(counts: DataFrame, named: DataFrame, size: int) -> DataFram
     return spark.read.schema(StructType(optional(file_id=LONG, features=VectorUDT()))).parquet(path)
 
 
-def _leading_words(model: LDAModel, named: DataFrame, leading: int) -> DataFrame:
-    """One row per topic, with its heaviest words joined by spaces."""
-    heaviest = model.describeTopics(leading + SHARED_FEATURES).select(
-        "topic", F.posexplode("termIndices").alias("rank", "feature")
+def _leading_words(uses: DataFrame, mixes: DataFrame, model: LDAModel, leading: int) -> DataFrame:
+    """One row per topic, with the words that it explains most uses of, joined by spaces.
+
+    A use is shared among the topics by its file's mix, so words with the same hash are told apart.
+    """
+    matrix = model.topicsMatrix().toArray()
+    columns = {"feature": range(len(matrix)), "chances": list(matrix / matrix.sum(axis=0))}
+    chances = materialize(uses.sparkSession.createDataFrame(pa.table(columns), _CHANCES))
+    rated = lookup(materialize(lookup(uses, mixes, "file_id")), chances, "feature")
+    joint = [F.col("mix")[topic] * F.col("chances")[topic] for topic in range(matrix.shape[1])]
+    explained = (
+        rated.withColumn("value", F.col("value") / sum(joint))
+        .groupBy("word")
+        .agg(F.array(*(F.sum(F.col("value") * part) for part in joint)).alias("uses"))
+        .select("word", F.posexplode("uses").alias("topic", "uses"))
     )
-    best = top_per_group(heaviest.join(named, "feature"), "topic", leading, "rank")
+    best = top_per_group(explained, "topic", leading, F.desc("uses"), "word")
     in_order = F.sort_array(F.collect_list(F.struct("position", "word")))
     return best.groupBy("topic").agg(F.array_join(in_order["word"], " ").alias("leading_words"))
