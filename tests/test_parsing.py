@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import at, feed_line, frame, message, post, rows, vote
 from windrow.functions.times import Tumbling
 from windrow.operators.posts import parse_feed
-from windrow.operators.records import enriched_records, payload_route, record_fault
+from windrow.operators.records import check_records, enriched_records, payload_route
 from windrow.operators.titles import check_responses, title_messages
 from windrow.operators.votes import check_votes, distinct_votes, to_messages, valid_votes
 from windrow.schemas import FEED_LINE, RESPONSE
@@ -93,14 +93,15 @@ def test_records_keep_their_values_and_gain_the_time_fields(spark):
         "DataflowTimestamp": "2024-01-01 00:00:31.500000 UTC",
         "WindowStart": "2024-01-01 00:00:30.000000 UTC",
     }
-    found = rows(enriched_records(numbered(spark, payloads), Tumbling(30)), "message_id", "record")
+    checked = check_records(numbered(spark, payloads))
+    found = rows(enriched_records(checked, Tumbling(30)), "message_id", "record")
     assert [json.loads(record) for _, record in found] == [sent | added, {"n": 2} | added, added]
     assert not any("mine" in record for _, record in found)
 
 
 def test_faults_and_routes(spark):
     messages = numbered(spark, [None, "", b"\xff", " {'a':1} ", "{cut", "A Title"])
-    assert rows(messages, "message_id", record_fault(), payload_route()) == [
+    assert rows(check_records(messages), "message_id", "reason", payload_route()) == [
         (0, None, None),
         (1, "not_object", "dead"),
         (2, "bad_utf8", "dead"),

@@ -12,6 +12,8 @@ import pytest
 from tests.helpers import assert_close, assert_matches_sql, final_plan, rows, run_sql
 from tests.odd_rows import ODD_ROWS
 from windrow.jobs.archive import records_to_files
+from windrow.jobs.publishing import titles_to_topic
+from windrow.jobs.windowed_words import windowed_wordcount_to_table
 from windrow.plans import (
     delivery,
     delivery_sql,
@@ -24,9 +26,11 @@ from windrow.plans import (
     words,
     words_sql,
 )
+from windrow.session import scoped_settings
 from windrow.sinks.window_files import window_start_of
+from windrow.sources.files import INPUT_PARTITIONS
 from windrow.sources.recorded import read_table
-from windrow.streaming.options import PUNCTUAL
+from windrow.streaming.options import PUNCTUAL, StreamOptions
 from windrow.streaming.replay import replay_by_period
 
 STATEMENTS = {
@@ -58,6 +62,7 @@ STATEMENTS = {
     votes.votes_to_table: votes_sql.TYPED_VOTES,
     votes.vote_quarantine: votes_sql.REJECTED_MESSAGES,
     votes.votes_to_window_files: votes_sql.ARCHIVED_RECORDS,
+    votes.vote_archive_late_rows: votes_sql.LATE_RECORDS,
     votes.vote_archive_compaction: votes_sql.ARCHIVED_HOURS,
     votes.vote_window_batches: votes_sql.RECORD_GROUPS,
     votes.votes_replay_to_topic: votes_sql.REPLAYED_MESSAGES,
@@ -118,12 +123,27 @@ def test_query_matches_its_sql(spark, data_dir, query):
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", final_plan(result))
 
 
-def test_a_word_count_reads_one_column_and_shuffles_once(spark, data_dir):
-    plan = final_plan(words.document_wordcount(spark, data_dir))
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_a_word_count_reads_one_column_and_shuffles_once(spark, recorded, size):
+    plan = final_plan(words.document_wordcount(spark, str(recorded / size)))
     assert plan.count("Exchange") == 1
     assert "partial_count" in plan and "ReadSchema: struct<text:string>" in plan
 
 
+def test_rows_are_spread_before_parsing_only_on_request(spark, data_dir):
+    with scoped_settings(spark, {INPUT_PARTITIONS: "5"}):
+        assert "RoundRobinPartitioning(5)" in final_plan(words.document_wordcount(spark, data_dir))
+
+
+def test_the_title_chain_gives_the_same_table_one_file_at_a_time(spark, data_dir, tmp_path):
+    responses, topic = f"{data_dir}/title_responses.parquet", str(tmp_path / "topic")
+    with scoped_settings(spark, {INPUT_PARTITIONS: "4"}):
+        assert len(titles_to_topic(spark, responses, topic).drain().output.read().inputFiles()) == 4
+    options = StreamOptions(source_options={"maxFilesPerTrigger": "1"})
+    job = windowed_wordcount_to_table(spark, topic, str(tmp_path / "out"), options=options)
+    assert_matches_sql(job.drain().output.read(), titles_sql.RESPONSE_WORD_COUNTS, data_dir)
+
+
 @pytest.mark.parametrize(
     "query", [titles.trending_words, delivery.vote_audit_sample, delivery.vote_custom_windows]
 )
@@ -192,6 +212,22 @@ def test_sharded_files_hold_the_same_records(spark, data_dir):
     assert rows(result.select("shard").distinct()) == list(zip(range(5)))
 
 
+def test_objects_hold_the_same_records_and_one_window_each(spark, data_dir):
+    result = votes.vote_archive_to_object_store(spark, data_dir)
+    assert_matches_sql(result.drop("object_name"), votes_sql.ARCHIVED_RECORDS, data_dir)
+    names, windows = zip(*set(rows(result, "object_name", "WindowStart")))
+    assert len(set(names)) == len(names) and max(Counter(windows).values()) == 5
+
+
+def test_a_reloaded_archive_holds_the_same_records(spark, data_dir):
+    result = votes.vote_archive_late_reload(spark, data_dir)
+    assert_matches_sql(result.drop("window_reloaded"), votes_sql.ARCHIVED_RECORDS, data_dir)
+    reloaded = result.where("window_reloaded").selectExpr("timestamp(WindowStart) AS window_start")
+    with_late_records = f"SELECT window_start FROM ({votes_sql.LATE_RECORDS}) WHERE late > 0"
+    assert len(run_sql(with_late_records, data_dir)) > 0
+    assert_matches_sql(reloaded.distinct(), with_late_records, data_dir)
+
+
 def test_a_repair_loads_the_votes_with_python_constants(spark, data_dir):
     respelled = """(
         SELECT * REPLACE (try(encode(replace(decode(payload), ':True', ':true'))) AS payload)

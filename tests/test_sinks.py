@@ -1,18 +1,22 @@
 """Tables, keyed tables, window files and topics: repeated and interrupted writes change nothing."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import DAY, at, frame, message, rows
+from tests.helpers import DAY, at, fail_at_call, frame, message, rows
+from windrow import storage
 from windrow.functions.times import Tumbling
 from windrow.loads import Load
 from windrow.operators.conform import conform
 from windrow.schemas import INSTANT, LONG, TEXT, optional, required
 from windrow.session import scoped_settings
 from windrow.sinks.keyed import KeyedTable, greatest_row
+from windrow.sinks.seen import SeenMessages
 from windrow.sinks.tables import open_table
-from windrow.sinks.window_files import WindowFiles, shard_of, window_start_of
+from windrow.sinks.window_files import WindowFiles, WindowObjects, shard_of, window_start_of
 from windrow.sources.topics import from_kafka_records, open_topic, to_kafka_records
 from windrow.storage import Location
 
@@ -23,18 +27,6 @@ def counts(spark, **words):
     return spark.createDataFrame(words.items(), "word string, count long")
 
 
-def fail_at_call(monkeypatch, owner, method, number):
-    """Make one call of a method fail, as if the process had died there."""
-    original, calls = getattr(owner, method), iter(range(1, 1000))
-
-    def interrupted(*arguments):
-        if next(calls) == number:
-            raise ConnectionError("interrupted")
-        return original(*arguments)
-
-    monkeypatch.setattr(owner, method, interrupted)
-
-
 def test_conform_casts_orders_and_fills(spark):
     given = spark.createDataFrame([("7", "a", "extra")], "count string, word string, other string")
     assert rows(conform(given, StructType(COUNTS.fields + optional(note=TEXT)))) == [("a", 7, None)]
@@ -88,7 +80,7 @@ def totals(spark, folder, **settings):
     return KeyedTable(spark, str(folder), COUNTS, ["word"], add_up, **settings)
 
 
-@pytest.mark.parametrize("settings", [{}, {"compacted_bytes": 0}])
+@pytest.mark.parametrize("settings", [{}, {"compaction_ratio": 0}])
 def test_a_keyed_table_updates_inserts_and_skips_repeats(spark, tmp_path, settings):
     folder = tmp_path / "with space"
     assert rows(totals(spark, folder).read()) == []
@@ -99,27 +91,36 @@ def test_a_keyed_table_updates_inserts_and_skips_repeats(spark, tmp_path, settin
     assert rows(totals(spark, folder).read()) == [("a", 11), ("b", 3), ("c", 5)]
 
 
-def test_a_merge_rewrites_only_files_that_hold_a_changed_key(spark, tmp_path):
-    table = totals(spark, tmp_path, compacted_bytes=0)
-    table.merge(counts(spark, a=1), Load("job", 0))
-    untouched = set(table.read().inputFiles())
-    table.merge(counts(spark, b=1), Load("job", 1))
-    replaced = set(table.read().inputFiles()) - untouched
-    table.merge(counts(spark, b=1), Load("job", 2))
-    files = set(table.read().inputFiles())
-    assert untouched < files and not replaced & files
+def stored_bytes(folder):
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
 
 
-def test_rows_that_stop_changing_are_no_longer_rewritten(spark, tmp_path):
-    table = totals(spark, tmp_path, compacted_bytes=0)
-    old = {f"old{number}": 1 for number in range(400)}
+def test_a_small_merge_neither_reads_nor_rewrites_a_large_table(spark, tmp_path):
+    table = totals(spark, tmp_path)
+    words = spark.range(100_000).selectExpr("md5(string(id)) AS word", "1L AS count")
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        for sequence in range(3):
-            before = set(table.read().inputFiles())
-            recent = {f"recent{number}": 1 for number in range(40)}
-            table.merge(counts(spark, **recent, **({} if sequence else old)), Load("job", sequence))
-    assert spark.read.parquet(*before & set(table.read().inputFiles())).count() >= 300
-    assert rows(table.read().groupBy("count").count()) == [(1, 400), (3, 40)]
+        table.merge(words, Load("job", 0))
+    files = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    # The stored files are deliberately made unreadable for the time of the merge.
+    for file, content in files.items():
+        file.write_bytes(bytes(len(content)))
+    before = stored_bytes(tmp_path)
+    table.merge(words.where("word LIKE '%00'"), Load("job", 1))
+    assert len(files) == 8 and stored_bytes(tmp_path) - before < before / 100
+    for file, content in files.items():
+        file.write_bytes(content)
+    doubled = table.read().where("count = 2")
+    assert rows(doubled, "word") == rows(words.where("word LIKE '%00'"), "word")
+
+
+def test_layers_stay_few_and_a_row_is_rewritten_seldom(spark, tmp_path):
+    table = totals(spark, tmp_path)
+    for sequence in range(20):
+        ids = spark.range(1000 * sequence, 1000 * sequence + 1000, numPartitions=1)
+        table.merge(ids.selectExpr("md5(string(id)) AS word", "1L AS count"), Load("job", sequence))
+    current = table.read().inputFiles()
+    assert table.read().count() == 20_000 and len(current) <= 8
+    assert stored_bytes(tmp_path) < 4 * sum(Location(spark, file).size() for file in current)
 
 
 def test_an_interrupted_merge_leaves_the_old_version(spark, tmp_path, monkeypatch):
@@ -136,7 +137,7 @@ def test_a_run_removes_only_replaced_files_of_its_own(spark, tmp_path):
     earlier = totals(spark, tmp_path)
     earlier.merge(counts(spark, a=1), Load("earlier"))
     first_version = earlier.read()
-    table = totals(spark, tmp_path, retained_versions=1)
+    table = totals(spark, tmp_path, compaction_ratio=0, retained_versions=1)
     for sequence in range(4):
         previous_version = table.read()
         table.merge(counts(spark, a=1), Load("job", sequence))
@@ -145,7 +146,11 @@ def test_a_run_removes_only_replaced_files_of_its_own(spark, tmp_path):
         [("a", 4)],
         [("a", 5)],
     ]
-    assert len(list((tmp_path / "_data").iterdir())) == 3
+    layers = {f"file:{layer}" for layer in (tmp_path / "_data").iterdir()}
+    [first_layer] = {layer for layer in layers if layer[5:] in first_version.inputFiles()[0]}
+    # Beside the two retained versions there are the first one and the changes of the last merge.
+    unused = table.unused_paths()
+    assert len(layers) == 4 and len(unused) == 2 and first_layer in unused
 
 
 def test_the_greatest_row_wins_in_any_order(spark, tmp_path):
@@ -186,6 +191,54 @@ def test_file_names_give_window_and_shard(spark, tmp_path):
     assert sum(map(len, visible_files(tmp_path).values())) == 100
 
 
+def test_no_two_full_windows_share_a_task_and_their_renames_overlap(spark, tmp_path, monkeypatch):
+    def wait_for_the_others(file, target):
+        if target.name.endswith(".jsonl"):
+            tasks.add(file.name.split("-")[1])
+            all_renaming.wait(timeout=30)
+        move_to(file, target)
+
+    tasks, all_renaming, move_to = set(), threading.Barrier(8), Location.move_to
+    monkeypatch.setattr(Location, "move_to", wait_for_the_others)
+    given = records(spark, *[(30 * 7 ** (n % 8), str(n)) for n in range(800)])
+    WindowFiles(spark, str(tmp_path)).write(given, Load("job"), Tumbling(30))
+    assert len(tasks) == 8
+
+
+def test_objects_get_their_final_names_at_once_and_a_repeat_completes_them(spark, tmp_path):
+    prefix = tmp_path / "with space"
+    given = records(spark, *[(DAY * (n % 2), f"é{n}") for n in range(40)])
+    objects = WindowObjects(spark, str(prefix))
+    objects.write(given.where("record = 'é0'"), Load("job"), Tumbling(30), 2)
+    for _ in range(2):
+        objects.write(given, Load("job"), Tumbling(30), 2)
+    assert rows(objects.read(), window_start_of("file"), "record") == rows(given)
+    assert [file.suffix for file in prefix.rglob("*") if file.is_file()] == [".jsonl"] * 4
+
+
+def test_what_needs_atomic_renames_refuses_an_object_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "OBJECT_STORES", ("file",))
+    for open_output in (WindowFiles, totals, lambda *place: open_table(*place, COUNTS)):
+        with pytest.raises(ValueError, match="need atomic renames"):
+            open_output(spark, str(tmp_path))
+    WindowObjects(spark, str(tmp_path)).write(records(spark, (0, "1")), Load("job"), Tumbling(30))
+    assert list(visible_files(tmp_path).values()) == [["1"]]
+
+
+def test_a_batch_is_compared_only_with_its_own_hours(spark, tmp_path):
+    def sent(*pairs):
+        given = [message(3600 * hour, name) for hour, name in pairs]
+        return frame(spark, given).select("publish_time", F.col("payload").alias("fingerprint"))
+
+    seen = SeenMessages(Location(spark, str(tmp_path)))
+    seen.remember(sent(*((hour, f"m{hour}") for hour in range(50))), Load("job", 0))
+    batch = sent((0, "m0"), (49, "m49"), (49, "new"), (49, "new"))
+    for _ in range(2):
+        unseen = seen.unseen(batch, Load("job", 1))
+        assert rows(unseen, "fingerprint") == [(b"new",)] and len(unseen.inputFiles()) == 2
+        seen.remember(unseen, Load("job", 1))
+
+
 @pytest.fixture
 def concatenating_file_system(spark):
     """Hadoop's local file system without checksums, which can join files as HDFS can."""

@@ -9,14 +9,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import MIDNIGHT, at, frame, land, message, rows
+from tests.helpers import DAY, MIDNIGHT, at, frame, land, message, rows, vote
 from windrow.functions.times import Tumbling
-from windrow.jobs.archive import records_to_files
+from windrow.jobs.archive import records_to_files, records_to_sharded_files
+from windrow.jobs.votes import publisher_sessions, votes_to_table, windowed_vote_tally
 from windrow.jobs.windowed_words import windowed_wordcount_to_table
+from windrow.schemas import MESSAGE
 from windrow.sinks.tables import Table
+from windrow.sources.topics import FolderTopic
 from windrow.storage import Location
 from windrow.streaming.buffer import WindowBuffer
-from windrow.streaming.options import StreamOptions
+from windrow.streaming.options import PUNCTUAL, StreamOptions
 from windrow.streaming.replay import replay_by_period, replay_in_parts
 
 
@@ -41,13 +44,14 @@ def counts(job):
     return rows(job.output.read(), "window_start", "word", "count")
 
 
-def test_windows_close_once_across_restarts_and_late_rows_are_dropped(topic, wordcount, caplog):
+def test_windows_close_once_across_restarts_and_late_rows_are_set_aside(topic, wordcount, caplog):
     first_window = [(at(0), "a", 2), (at(0), "b", 1)]
     land(topic, [message(10, "a b"), message(119.999999, "a"), message(120, "a")])
     assert counts(wordcount().catch_up()) == first_window
     land(topic, [message(60, "late"), message(150, "b")])
     assert counts(wordcount().catch_up()) == first_window
-    assert "dropped rows" in caplog.text
+    assert "1 late rows kept" in caplog.text
+    assert rows(wordcount().late.read(), "payload", "publish_time") == [(b"late", at(60))]
     land(topic, [message(130, "a"), message(600, "")])
     assert counts(wordcount().catch_up()) == [*first_window, (at(120), "a", 2), (at(120), "b", 1)]
 
@@ -73,6 +77,66 @@ def test_order_and_batch_size_do_not_matter_with_unlimited_lateness(topic, wordc
     assert counts(job.drain()) == [(at(0), "a", 2), (at(480), "a", 1), (at(10**9 - 40), "a", 1)]
 
 
+def test_a_drain_in_small_batches_loses_nothing_under_the_default_lateness(spark, topic, tmp_path):
+    for seconds in (3 * DAY, 2 * DAY, 0, 1):
+        land(topic, [message(seconds, '{"a":1}')])
+        time.sleep(0.01)
+    options = StreamOptions(source_options={"maxFilesPerTrigger": "1"})
+    words = windowed_wordcount_to_table(spark, str(topic), f"{tmp_path}/words", options=options)
+    files = records_to_files(spark, str(topic), f"{tmp_path}/files", options=options)
+    assert counts(words.drain()) == [(at(0), "a", 2), (at(2 * DAY), "a", 1), (at(3 * DAY), "a", 1)]
+    assert files.drain().output.read().count() == 4
+    assert words.late.load_ids() == files.late.load_ids() == []
+
+
+def test_times_before_1970_count_like_any_other(topic, wordcount):
+    long_ago = -2000 * 365 * DAY
+    land(topic, [message(long_ago, "a"), message(long_ago + 120, "b")])
+    assert counts(wordcount().catch_up()) == [(at(long_ago), "a", 1)]
+    land(topic, [message(long_ago + 1, "late"), message(long_ago + 121, "b")])
+    job = wordcount().drain()
+    assert counts(job) == [(at(long_ago), "a", 1), (at(long_ago + 120), "b", 2)]
+    assert rows(job.late.read(), "payload") == [(b"late",)]
+
+
+@pytest.mark.parametrize("define", [votes_to_table, records_to_files, records_to_sharded_files])
+def test_a_job_reads_each_message_once_with_its_quarantine(
+    spark, topic, tmp_path, monkeypatch, define
+):
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def counted_stream(folder_topic, options):
+        return stream(folder_topic, options).mapInArrow(counted, MESSAGE.toNullable())
+
+    reads, stream = spark.sparkContext.accumulator(0), FolderTopic.stream
+    monkeypatch.setattr(FolderTopic, "stream", counted_stream)
+    for batch in ([(0, vote()), (1, "bad"), (40, vote())], [(2, vote()), (70, vote())]):
+        land(topic, [message(*sent) for sent in batch])
+        job = define(spark, str(topic), f"{tmp_path}/out", options=PUNCTUAL).catch_up()
+    kept = job.drain().output.read().count() + (job.late.read().count() if job.late else 0)
+    assert (reads.value, kept, job.quarantine.read().count()) == (5, 4, 1)
+
+
+@pytest.mark.parametrize(
+    ("define", "total"),
+    [(windowed_vote_tally, "sum(votes)"), (publisher_sessions, "sum(deliveries)")],
+)
+def test_every_row_is_either_counted_or_kept_as_late(spark, tmp_path, define, total):
+    times = [[300], [239, 240, 241, 299, 360], [0, 299, 300, 301, 359, 360]]
+    deliveries = [
+        message(seconds, vote(batch), delivered=900 * batch, publisher_id=seconds)
+        for batch, own in enumerate(times)
+        for seconds in own
+    ]
+    replay = replay_by_period(frame(spark, deliveries), "delivered_at")
+    job = define(spark, replay.address, f"{tmp_path}/out", options=PUNCTUAL)
+    [(counted,)] = rows(job.step_through(replay).drain().output.read().selectExpr(total))
+    assert 0 < job.late.read().count() == len(deliveries) - counted
+
+
 def test_a_drained_job_takes_no_more_input(topic, wordcount):
     land(topic, [message(0, "a")])
     wordcount().drain()
@@ -174,7 +238,7 @@ def test_a_replay_in_parts_keeps_the_order_of_arrival(spark):
 def test_the_buffer_releases_what_a_watermark_would(spark, tmp_path):
     def define():
         folder, keep = Location(spark, str(tmp_path)), F.col("payload").isNotNull()
-        return WindowBuffer(folder, Tumbling(30, 7), "publish_time", 20, keep)
+        return WindowBuffer(folder, Tumbling(30, 7), "publish_time", keep, F.col("message_id") == 4)
 
     def ids(released):
         return [] if released is None else [row[0] for row in rows(released, "message_id")]
@@ -194,7 +258,16 @@ def test_the_buffer_releases_what_a_watermark_would(spark, tmp_path):
         closed = sorted(n for n, it in held.items() if is_closed(it, newest))
         held = {n: it for n, it in held.items() if n not in closed}
 
-        assert [ids(part) for part in buffer.release(batch, number)] == [closed, late]
+        expected = [closed, late, [] if number else [4]]
+        assert [ids(part) for part in buffer.release(batch, number, 20)] == expected
         buffer.settle(number)
-        assert [ids(part) for part in define().release(batch, number)] == [closed, late]
+        assert [ids(part) for part in define().release(batch, number, 20)] == expected
     assert not (tmp_path / "0").exists()
+    assert buffer.unused_paths() == []
+
+
+def test_a_job_lists_the_batches_that_earlier_runs_no_longer_need(spark, topic, tmp_path):
+    for run in range(3):
+        land(topic, [message(30 * run, "{}")])
+        job = records_to_files(spark, str(topic), f"{tmp_path}/out", options=PUNCTUAL).catch_up()
+    assert job.unused_paths() == [f"{job.checkpoint}/held/0"]

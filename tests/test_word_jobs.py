@@ -6,7 +6,6 @@ from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,10 +52,25 @@ def test_counts_are_written_as_text_lines(spark, inbox, tmp_path):
     wordcount.wordcount_to_text(spark, str(inbox), output)
     expected = ["2: 1", "To: 1", "be: 2", "café: 1", "to: 2"]
     assert rows(read_lines(spark, output)) == list(zip(expected))
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         wordcount.wordcount_to_text(spark, str(inbox), output)
 
 
+def test_a_rerun_replaces_only_what_runs_wrote_and_only_once_it_has_counted(spark, inbox, tmp_path):
+    output = tmp_path / "out"
+    output.mkdir()
+    (output / "counts-mine-00000.txt").write_text("mine")
+    wordcount.wordcount_to_text(spark, str(inbox), str(output))
+    first = rows(read_lines(spark, str(output)))
+    # A file that is deliberately not what its name says, so that counting it fails.
+    (tmp_path / "broken.gz").write_text("no archive")
+    with pytest.raises(Exception, match="broken.gz"):
+        wordcount.wordcount_to_text(spark, f"{tmp_path}/broken.gz", str(output), replace=True)
+    assert rows(read_lines(spark, str(output))) == first
+    wordcount.wordcount_to_text(spark, f"{inbox}/a.txt", str(output), replace=True)
+    assert rows(read_lines(spark, str(output))) == [("be: 2",), ("mine",), ("to: 2",)]
+
+
 def test_a_new_run_appends_and_a_retry_does_not(spark, inbox, tmp_path):
     stamp = datetime(2024, 3, 10, 2, 30)
     for given in (stamp, stamp.replace(microsecond=5), None):

@@ -51,8 +51,10 @@ JOBS = (
     votes.publisher_sessions,
     archive.records_to_files,
     archive.records_to_sharded_files,
+    archive.records_to_objects,
     maintenance.backfill_votes,
     maintenance.repair_votes,
+    maintenance.reload_late_records,
     maintenance.compact_archive,
     publishing.titles_to_topic,
     publishing.publish_votes,
@@ -110,6 +112,7 @@ def key_and_value(text: str) -> tuple[str, str]:
 # How a flag is read, by the type of its parameter.
 _FLAG_TYPES: dict[Any, dict[str, Any]] = {
     str: {},
+    bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},

@@ -47,6 +47,21 @@ class Tumbling:
         return F.window(time, size, startTime=offset)
 
 
+@dataclass(frozen=True)
+class Sessions:
+    """Windows that last for as long as rows follow each other within `seconds`."""
+
+    seconds: int
+
+    def end(self, time: Column | str) -> Column:
+        """When a session ends if no row comes after `time`."""
+        return add_seconds(time, self.seconds)
+
+    def bounds(self, time: Column | str) -> Column:
+        """Spark's struct for the session that holds `time`."""
+        return F.session_window(time, f"{self.seconds} seconds")
+
+
 # The default windows for counting words and for grouping records.
 WORD_WINDOW = Tumbling(120)
 RECORD_WINDOW_MINUTES = 0.5

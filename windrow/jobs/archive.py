@@ -13,22 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windrow.functions.json import last_values
+from windrow.functions.json import text_members
 from windrow.functions.times import RECORD_WINDOW_MINUTES, Tumbling
 from windrow.loads import Load
-from windrow.operators.records import (
-    PUBLISHED,
-    WINDOW_START,
-    enriched_records,
-    has_payload,
-    record_fault,
-)
+from windrow.operators.records import PUBLISHED, WINDOW_START, check_records, enriched_records
 from windrow.operators.reuse import with_computed
 from windrow.operators.user_code import Record, map_groups
 from windrow.operators.votes import VOTE_FIELDS
 from windrow.sinks.tables import open_table
-from windrow.sinks.window_files import WindowFiles, shard_of
-from windrow.streaming.job import StreamJob
+from windrow.sinks.window_files import WindowArchive, WindowFiles, WindowObjects, window_start_of
+from windrow.streaming.job import BatchWriter, StreamJob
 from windrow.streaming.options import LIVE, StreamOptions
 
 ARCHIVED_FIELDS = (*VOTE_FIELDS, PUBLISHED, WINDOW_START)
@@ -49,14 +43,7 @@ def records_to_files(
 
     The window size is in minutes. With `num_shards`, a window is dealt to up to that many files.
     """
-
-    def write(closed: DataFrame, load: Load) -> None:
-        files.write(enriched_records(closed, window), load, window, num_shards)
-
-    window = Tumbling.of_minutes(window_size)
-    files = WindowFiles(spark, output_path)
-    job = StreamJob(spark, "records", [input_topic], files, options)
-    return job.write_windows(_screened(job, input_topic), window, write, keep=has_payload())
+    return _archive(WindowFiles(spark, output_path), input_topic, window_size, num_shards, options)
 
 
 def records_to_sharded_files(
@@ -71,6 +58,22 @@ def records_to_sharded_files(
     return records_to_files(spark, input_topic, output_path, window_size, num_shards, options)
 
 
+def records_to_objects(
+    spark: SparkSession,
+    input_topic: str,
+    output_prefix: str,
+    window_size: float = RECORD_WINDOW_MINUTES,
+    num_shards: int = 5,
+    options: StreamOptions = LIVE,
+) -> StreamJob:
+    """Archive each window as up to `num_shards` objects, in a store that cannot rename or append.
+
+    The options must name a checkpoint elsewhere, which also takes the bad and the late rows.
+    """
+    objects = WindowObjects(spark, output_prefix)
+    return _archive(objects, input_topic, window_size, num_shards, options)
+
+
 def records_to_writer(
     spark: SparkSession,
     input_topic: str,
@@ -89,15 +92,14 @@ def records_to_writer(
     a failure a group may be handed over again, but the writer's rows are appended only once.
     """
 
-    def write(closed: DataFrame, load: Load) -> None:
-        records = enriched_records(closed, window).withColumn("key", group_key)
-        table.append(writer(records.select("window_start", "key", "record")), load)
+    def write(records: DataFrame, load: Load) -> None:
+        table.append(writer(records.select("window_start", group_key.alias("key"), "record")), load)
 
     group_key = F.lit(0) if key is None else key
     window = Tumbling.of_minutes(window_size)
     table = open_table(spark, output_table, result_schema)
     job = StreamJob(spark, "record_groups", [input_topic], table, options)
-    return job.write_windows(_screened(job, input_topic), window, write, keep=has_payload())
+    return _write_records(job, input_topic, window, write)
 
 
 def each_group(
@@ -116,20 +118,56 @@ def each_group(
 
 
 def read_vote_archive(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
-    """The archived records: `shard`, the vote and time fields as text, and `other_keys`.
+    """The archived records: their `file`, the vote and time fields as text, and `other_keys`.
 
     The other keys are the names of all further fields, sorted and joined by commas.
     """
-    lines = WindowFiles(spark, path).read(since)
+    lines = WindowArchive(spark, path).read(since)
     fields = F.col("fields")
-    parsed = with_computed(lines, "fields", F.from_json("record", "map<string, string>"))
     others = F.array_except(F.map_keys(fields), F.lit(list(ARCHIVED_FIELDS)))
-    return parsed.withColumn("fields", last_values(fields)).select(
-        shard_of("file").alias("shard"),
+    return with_computed(lines, "fields", text_members(F.col("record"))).select(
+        "file",
         *[fields[name].alias(name) for name in ARCHIVED_FIELDS],
         F.array_join(F.sort_array(others), ",").alias("other_keys"),
     )
 
 
-def _screened(job: StreamJob, topic: str) -> DataFrame:
-    return job.screen(job.messages(topic).withColumn("reason", record_fault())).drop("reason")
+def late_records_by_window(job: StreamJob, window_size: float = RECORD_WINDOW_MINUTES) -> DataFrame:
+    """How many records of each window an archive job has `archived`, and how many came `late`."""
+    per_file = job.output.read().groupBy("file").count()
+    archived = per_file.select(window_start_of("file").alias("window_start"), "count")
+    start = Tumbling.of_minutes(window_size).start("publish_time").alias("window_start")
+    late = job.late.read().select(start, F.octet_length("payload").alias("bytes"), "delivered_at")
+    return (
+        archived.unionByName(late, allowMissingColumns=True)
+        .groupBy("window_start")
+        .agg(
+            F.coalesce(F.sum("count"), F.lit(0)).alias("archived"),
+            F.count("bytes").alias("late"),
+            F.coalesce(F.sum("bytes"), F.lit(0)).alias("late_bytes"),
+            F.max("delivered_at").alias("last_late_at"),
+        )
+    )
+
+
+def _archive(
+    output: WindowFiles | WindowObjects,
+    topic: str,
+    window_size: float,
+    num_shards: int | None,
+    options: StreamOptions,
+) -> StreamJob:
+    def write(records: DataFrame, load: Load) -> None:
+        output.write(records, load, window, num_shards)
+
+    window = Tumbling.of_minutes(window_size)
+    job = StreamJob(output.spark, "records", [topic], output, options)
+    return _write_records(job, topic, window, write)
+
+
+def _write_records(job: StreamJob, topic: str, window: Tumbling, writer: BatchWriter) -> StreamJob:
+    def write(closed: DataFrame, load: Load) -> None:
+        writer(enriched_records(closed, window), load)
+
+    checked = job.screen(check_records(job.messages(topic)))
+    return job.write_windows(checked, window, write, keep=F.col("record").isNotNull())

@@ -1,4 +1,4 @@
-"""Batch jobs that refill the vote table from the archive or quarantine, and compact archives."""
+"""Batch jobs that refill the vote table, and that complete and compact archives."""
 
 import uuid
 from collections.abc import Callable
@@ -16,14 +16,21 @@ from windrow.jobs.votes import VOTES
 from windrow.loads import LOAD_ID, STAGING, Load
 from windrow.operators.conform import conform
 from windrow.operators.multisets import missing_copies
-from windrow.operators.records import PUBLISHED, WINDOW_START, time_fields
-from windrow.operators.reuse import fence, with_computed
+from windrow.operators.records import (
+    PUBLISHED,
+    WINDOW_START,
+    check_records,
+    enriched_records,
+    time_fields,
+)
+from windrow.operators.reuse import cached, fence, with_computed
 from windrow.operators.votes import VOTE_FIELDS, typed_vote, valid_votes
 from windrow.parquet import write_parquet
 from windrow.schemas import INSTANT, MESSAGE, TEXT, quarantined, required
 from windrow.sinks.tables import Table, open_table
-from windrow.sinks.window_files import WindowFiles, window_start_of
+from windrow.sinks.window_files import WindowArchive, WindowFiles, window_start_of
 from windrow.storage import Location, Scratch
+from windrow.streaming.job import beside
 
 COMPACTED = StructType(
     required(record=TEXT, DataflowTimestamp=INSTANT, WindowStart=INSTANT, hour=TEXT)
@@ -82,6 +89,26 @@ def repair_votes(
     return table
 
 
+def reload_late_records(
+    spark: SparkSession,
+    archive_path: str,
+    window_size: float = RECORD_WINDOW_MINUTES,
+    num_shards: int | None = None,
+) -> None:
+    """Add the records that an archive's job has set aside as late to the files of their windows.
+
+    The window size and shards must be those of that job. Only files that gain records are written
+    anew. Each late record is added once, however often the reload is repeated or interrupted.
+    """
+    window, files = Tumbling.of_minutes(window_size), WindowFiles(spark, archive_path)
+    late = open_table(spark, beside(archive_path, "late"), MESSAGE.toNullable())
+    if due := sorted(set(late.load_ids()) - files.finish_additions(window)):
+        messages = late.read_with_loads().where(F.col(LOAD_ID).isin(due))
+        records = enriched_records(check_records(messages), window).select("window_start", "record")
+        with cached(records):
+            files.add(records, due, window, num_shards)
+
+
 def compact_archive(
     spark: SparkSession, archive_path: str, output_path: str, since: date | None = None
 ) -> None:
@@ -90,11 +117,11 @@ def compact_archive(
     Nothing is published unless every hour has as many records as its archive files have lines. An
     hour that an earlier run wrote is replaced, and kept under `_replaced`. The archive stays.
     """
-    lines = WindowFiles(spark, archive_path).read(since)
+    lines = WindowArchive(spark, archive_path).read(since)
     times = with_computed(lines, "times", text_fields(F.col("record"), [PUBLISHED, WINDOW_START]))
     hour = _hour_name(F.col("times")[WINDOW_START].try_cast(INSTANT))
     records = conform(times.select("record", "times.*", hour.alias("hour")), COMPACTED)
-    output = Location(spark, output_path)
+    output = Location(spark, output_path).with_atomic_renames()
     with Scratch(output / STAGING) as scratch:
         staged = scratch / "hours"
         # Rebalancing gathers an hour in few files, and splits it again if it is too large for one.

@@ -18,11 +18,15 @@ def titles_to_topic(
     spark: SparkSession, input_path: str, output_topic: str, options: StreamOptions = LIVE
 ) -> StreamJob:
     """Publish the title of each logged service response. Those without one go to the quarantine."""
+
+    def publish(titles: DataFrame, load: Load) -> None:
+        topic.publish(title_messages(titles), load)
+
     topic = open_topic(spark, output_topic)
     topic.create()
     job = StreamJob(spark, "titles", [input_path], topic, options)
     responses = job.screen(check_responses(job.rows(input_path, RESPONSE)), RESPONSE)
-    return job.write(title_messages(responses), topic.publish)
+    return job.write(responses, publish, ["response_id", "fetched_at", "title"])
 
 
 def publish_votes(votes: DataFrame, output_topic: str, load: Load) -> Topic:

@@ -1,27 +1,29 @@
 """Streaming jobs that load and tally the vote topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windrow.functions.times import RECORD_WINDOW, RECORD_WINDOW_MINUTES, Tumbling
+from windrow.functions.times import RECORD_WINDOW, RECORD_WINDOW_MINUTES, Sessions, Tumbling
 from windrow.loads import Load
-from windrow.operators.joins import absent_from, lookup
-from windrow.operators.records import has_payload, time_fields
+from windrow.operators.joins import lookup
+from windrow.operators.records import time_fields
 from windrow.operators.reuse import cached
-from windrow.operators.votes import VOTE_FIELDS, check_votes, only_valid, votes_by_window
-from windrow.schemas import BYTES, CLOCK, DOUBLE, INSTANT, LONG, TEXT, optional, required
+from windrow.operators.votes import VOTE_FIELDS, check_votes, only_valid
+from windrow.schemas import CLOCK, DOUBLE, INSTANT, LONG, TEXT, optional, required
 from windrow.sinks.keyed import KeyedTable, greatest_row
+from windrow.sinks.seen import SeenMessages
 from windrow.sinks.tables import open_table
-from windrow.streaming.job import StreamJob
+from windrow.streaming.clock import Watermark
+from windrow.streaming.job import BatchWriter, StreamJob
 from windrow.streaming.options import LIVE, StreamOptions
 
 _VOTE = required(Date=CLOCK, Number=LONG, Vote=TEXT)
 
 VOTES = StructType(_VOTE + required(DataflowTimestamp=INSTANT, WindowStart=INSTANT))
-UNIQUE_VOTES = StructType(
-    optional(message_id=LONG) + required(publish_time=INSTANT) + _VOTE + required(fingerprint=BYTES)
-)
+UNIQUE_VOTES = StructType(optional(message_id=LONG) + required(publish_time=INSTANT) + _VOTE)
 CURRENT_VOTES = StructType(
     required(run_id=LONG, Number=LONG, Date=CLOCK, Vote=TEXT, publish_time=INSTANT)
     + optional(message_id=LONG, delivered_at=INSTANT)
@@ -43,11 +45,10 @@ def votes_to_table(
 
     The window size is in minutes. Nothing waits for a window to close, so no vote is ever late.
     """
-    times = time_fields(Tumbling.of_minutes(window_size))
+    times = [it.alias(name) for name, it in time_fields(Tumbling.of_minutes(window_size)).items()]
     table = open_table(spark, output_table, VOTES)
     job = StreamJob(spark, "votes", [input_topic], table, options)
-    votes = _screened_votes(job, input_topic).withColumns(times)
-    return job.write(votes.select(VOTES.names), table.append)
+    return _write_votes(job, input_topic, table.append, [*VOTE_FIELDS, *times])
 
 
 def unique_votes_to_table(
@@ -55,25 +56,21 @@ def unique_votes_to_table(
 ) -> StreamJob:
     """Append each valid vote message to a table once, however often or late it is delivered.
 
-    The table itself remembers what has come, through a fingerprint of each message, so the job has
-    no state that grows or expires. Copies share their publish time, so a batch is compared only
-    with the stored rows of the times it spans.
+    A fingerprint of each message is kept inside the table's folder, so the job has no state that
+    grows or expires. Copies share their publish time, so a batch is compared only with the
+    fingerprints of the hours that it holds.
     """
 
     def append_unseen(batch: DataFrame, load: Load) -> None:
-        with cached(batch.distinct()) as votes:
-            micros = F.unix_micros("publish_time")
-            span = votes.agg(F.min(micros), F.max(micros)).first()
-            first, last = (F.timestamp_micros(F.lit(bound)) for bound in span)
-            stored = table.read().where(F.col("publish_time").between(first, last))
-            table.append(absent_from(votes, stored, "fingerprint"), load)
+        with cached(seen.unseen(batch, load)) as votes:
+            table.append(votes, load)
+            seen.remember(votes, load)
 
     table = open_table(spark, output_table, UNIQUE_VOTES)
+    seen = SeenMessages(table.location / "_seen")
     job = StreamJob(spark, "unique_votes", [input_topic], table, options)
-    votes = _screened_votes(job, input_topic).select(
-        "message_id", "publish_time", *VOTE_FIELDS, _fingerprint().alias("fingerprint")
-    )
-    return job.write(votes, append_unseen)
+    columns = [*UNIQUE_VOTES.names, _fingerprint().alias("fingerprint")]
+    return _write_votes(job, input_topic, append_unseen, columns)
 
 
 def upsert_votes(
@@ -84,11 +81,14 @@ def upsert_votes(
     The newest has the greatest publish time, then message id, then delivery time. Votes of
     producers that name no run are left out.
     """
+
+    def merge(votes: DataFrame, load: Load) -> None:
+        table.merge(votes.dropna(subset="run_id"), load)
+
     newest = greatest_row("publish_time", "message_id", "delivered_at", "Date", "Vote")
     table = KeyedTable(spark, output_path, CURRENT_VOTES, ["run_id", "Number"], newest)
     job = StreamJob(spark, "upsert_votes", [input_topic], table, options)
-    votes = _screened_votes(job, input_topic).where(F.col("run_id").isNotNull())
-    return job.write(votes.select(CURRENT_VOTES.names), table.merge)
+    return _write_votes(job, input_topic, merge, CURRENT_VOTES.names)
 
 
 def windowed_vote_tally(
@@ -98,21 +98,30 @@ def windowed_vote_tally(
     window: Tumbling = RECORD_WINDOW,
     options: StreamOptions = LIVE,
 ) -> StreamJob:
-    """Append the votes and share of each name when a window closes, counting redeliveries once."""
+    """Append the votes and share of each name when a window closes, counting redeliveries once.
+
+    Until then Spark's state holds a fingerprint of each of the window's votes.
+    """
 
-    def append_tally(closed: DataFrame, load: Load) -> None:
-        with cached(votes_by_window(closed, window, "name"), measure=True) as tally:
-            totals = tally.groupBy("window_start").agg(F.sum("votes").alias("total"))
+    def count(watermark: Watermark) -> DataFrame:
+        narrow = checked.select("publish_time", *VOTE_FIELDS, _fingerprint().alias("fingerprint"))
+        votes = only_valid(watermark.apply(narrow))
+        # Unlike dropDuplicates, an aggregate combines the copies of a vote before the shuffle.
+        distinct = votes.groupBy(window.bounds("publish_time"), "Vote", "fingerprint").count()
+        tally = distinct.groupBy("window", "Vote").count().select("window.start", "Vote", "count")
+        return watermark.restore(tally.toDF("window_start", "name", "votes"), "window_start")
+
+    def append_tally(tally: DataFrame, load: Load) -> None:
+        totals = tally.groupBy("window_start").agg(F.sum("votes").alias("total"))
+        with cached(totals, measure=True):
             share = F.col("votes") / F.col("total")
             table.append(lookup(tally, totals, "window_start").withColumn("share", share), load)
 
     table = open_table(spark, output_table, WINDOW_TALLY)
     job = StreamJob(spark, "windowed_vote_tally", [input_topic], table, options)
-    messages = job.messages(input_topic)
-    checked = job.screen(check_votes(messages))
-    # Votes are parsed when their window closes. Only a strict job must also look at them before.
-    stream = checked.select(messages.columns) if options.strict else messages
-    return job.write_windows(stream, window, append_tally, keep=has_payload())
+    checked = job.screen(check_votes(job.messages(input_topic)))
+    messages = checked.drop(*VOTE_FIELDS)
+    return job.write_aggregates(messages, window, count, append_tally, chained_state="per name")
 
 
 def publisher_sessions(
@@ -123,24 +132,31 @@ def publisher_sessions(
     options: StreamOptions = LIVE,
 ) -> StreamJob:
     """Append each site's spells of activity: any deliveries at most `gap_seconds` apart."""
+
+    def gather(watermark: Watermark) -> DataFrame:
+        spells = (
+            watermark.apply(messages.select("publisher_id", "publish_time"))
+            .where(F.col("publisher_id").isNotNull())
+            .groupBy("publisher_id", sessions.bounds("publish_time"))
+            .agg(
+                F.min("publish_time").alias("first_published"),
+                F.max("publish_time").alias("last_published"),
+                F.count("*").alias("deliveries"),
+            )
+        )
+        return watermark.restore(spells, "first_published", "last_published")
+
     table = open_table(spark, output_table, SESSIONS)
     job = StreamJob(spark, "publisher_sessions", [input_topic], table, options)
-    gap = f"{gap_seconds} seconds"
-    sessions = (
-        job.clocked(job.messages(input_topic).select("publisher_id", "publish_time"), gap)
-        .where(F.col("publisher_id").isNotNull())
-        .groupBy("publisher_id", F.session_window("publish_time", gap))
-        .agg(
-            F.min("publish_time").alias("first_published"),
-            F.max("publish_time").alias("last_published"),
-            F.count("*").alias("deliveries"),
-        )
-    )
-    return job.write(sessions, table.append)
+    messages, sessions = job.messages(input_topic), Sessions(gap_seconds)
+    return job.write_aggregates(messages, sessions, gather, table.append)
 
 
-def _screened_votes(job: StreamJob, topic: str) -> DataFrame:
-    return only_valid(job.screen(check_votes(job.messages(topic))))
+def _write_votes(
+    job: StreamJob, topic: str, writer: BatchWriter, columns: Sequence[Column | str]
+) -> StreamJob:
+    checked = job.screen(check_votes(job.messages(topic)))
+    return job.write(checked, lambda batch, load: writer(only_valid(batch), load), columns)
 
 
 def _fingerprint() -> Column:

@@ -20,15 +20,22 @@ from windrow.operators.records import text_fault
 from windrow.operators.reuse import cached, materialize
 from windrow.operators.sketches import FrequentWords
 from windrow.operators.user_code import Record, flat_map
-from windrow.operators.windows import aggregate_by_window, count_by_sliding_window, with_window_end
+from windrow.operators.windows import (
+    aggregate_by_window,
+    count_by_sliding_window,
+    count_by_window,
+    with_window_end,
+)
 from windrow.operators.words import count_message_words, explode_words, message_words
 from windrow.schemas import DAY, FEED_LINE, INSTANT, INT, LONG, TEXT, optional, required
 from windrow.sinks.keyed import KeyedTable
 from windrow.sinks.tables import open_table
 from windrow.sinks.window_files import WindowFiles
-from windrow.streaming.job import StreamJob
+from windrow.streaming.clock import Watermark
+from windrow.streaming.job import BatchWriter, StreamJob
 from windrow.streaming.options import LIVE, StreamOptions
 
+_TEXT = ("payload", "publish_time")
 _COUNT = required(word=TEXT, count=LONG)
 _BOUNDS = required(window_start=INSTANT, window_end=INSTANT)
 
@@ -55,10 +62,13 @@ def windowed_wordcount_to_table(
     options: StreamOptions = LIVE,
 ) -> StreamJob:
     """Count words per window and append each window to a table when it closes."""
+
+    def append(counts: DataFrame, load: Load) -> None:
+        table.append(with_window_end(counts, window), load)
+
     table = open_table(spark, output_table, WINDOW_COUNTS)
     job = StreamJob(spark, "windowed_wordcount", [input_topic], table, options)
-    counts = _closed_counts(job, input_topic, window)
-    return job.write(with_window_end(counts, window), table.append)
+    return _write_counts(job, input_topic, window, append)
 
 
 def windowed_wordcount_to_files(
@@ -70,17 +80,19 @@ def windowed_wordcount_to_files(
     options: StreamOptions = LIVE,
 ) -> StreamJob:
     """Count words per window and write each window as one JSON Lines file when it closes."""
+
+    def write(counts: DataFrame, load: Load) -> None:
+        record = F.struct(
+            "word",
+            "count",
+            format_instant("window_start").alias("window_start"),
+            format_instant(window.end("window_start")).alias("window_end"),
+        )
+        files.write(counts.withColumn("record", F.to_json(record)), load, window, num_shards)
+
     files = WindowFiles(spark, output_path)
     job = StreamJob(spark, "windowed_wordcount", [input_topic], files, options)
-    counts = _closed_counts(job, input_topic, window)
-    record = F.struct(
-        "word",
-        "count",
-        format_instant("window_start").alias("window_start"),
-        format_instant(window.end("window_start")).alias("window_end"),
-    )
-    lines = counts.withColumn("record", F.to_json(record))
-    return job.write(lines, lambda closed, load: files.write(closed, load, window, num_shards))
+    return _write_counts(job, input_topic, window, write)
 
 
 def read_count_files(spark: SparkSession, path: str) -> DataFrame:
@@ -109,7 +121,7 @@ def corrected_wordcount(
 
     table = KeyedTable(spark, output_path, CORRECTED_COUNTS, ["window_start", "word"], add_up)
     job = StreamJob(spark, "corrected_wordcount", [input_topic], table, options)
-    return job.write(_texts(job, input_topic), merge)
+    return job.write(_texts(job, input_topic), merge, _TEXT)
 
 
 def sliding_wordcount(
@@ -121,11 +133,15 @@ def sliding_wordcount(
     options: StreamOptions = LIVE,
 ) -> StreamJob:
     """Count words over the last `steps` steps, and append the counts after every step."""
+
+    def count(watermark: Watermark) -> DataFrame:
+        counts = count_by_sliding_window(_words(texts, watermark), step, steps, "word")
+        return watermark.restore(counts, "window_start", "window_end")
+
     table = open_table(spark, output_table, SLIDING_COUNTS)
     job = StreamJob(spark, "sliding_wordcount", [input_topic], table, options)
-    words = message_words(job.clocked(_texts(job, input_topic), (step, steps)))
-    counts = count_by_sliding_window(words, step, steps, "word")
-    return job.write(counts, table.append, chained_state=True)
+    texts = _texts(job, input_topic)
+    return job.write_aggregates(texts, step, count, table.append, chained_state=f"{steps} steps")
 
 
 def window_top_words(
@@ -143,7 +159,7 @@ def window_top_words(
 
     table = open_table(spark, output_table, TOP_WORDS)
     job = StreamJob(spark, "window_top_words", [input_topic], table, options)
-    return job.write(_closed_counts(job, input_topic, window), append_top)
+    return _write_counts(job, input_topic, window, append_top)
 
 
 def heavy_words(
@@ -156,14 +172,18 @@ def heavy_words(
 ) -> StreamJob:
     """Append the words that make up `share` of each UTC day, from state of a fixed size per day."""
 
+    def summarize(watermark: Watermark) -> DataFrame:
+        summaries = frequent.summarize(_words(texts, watermark), UTC_DAY)
+        return watermark.restore(summaries, "window_start")
+
     def append_heavy(closed: DataFrame, load: Load) -> None:
         table.append(frequent.report(closed).withColumn("day", utc_day("window_start")), load)
 
     frequent = FrequentWords(share, error)
     table = open_table(spark, output_table, HEAVY_WORDS)
     job = StreamJob(spark, "heavy_words", [input_topic], table, options)
-    words = message_words(job.clocked(_texts(job, input_topic), UTC_DAY))
-    return job.write(frequent.summarize(words, UTC_DAY), append_heavy)
+    texts = _texts(job, input_topic)
+    return job.write_aggregates(texts, UTC_DAY, summarize, append_heavy)
 
 
 def new_words(
@@ -194,7 +214,7 @@ def new_words(
     vocabulary = materialize(known.select(F.lower("word").alias("word")).distinct())
     table = KeyedTable(spark, output_path, NEW_WORDS, ["word"], add_up)
     job = StreamJob(spark, "new_words", [input_topic], table, options)
-    return job.write(_texts(job, input_topic), merge)
+    return job.write(_texts(job, input_topic), merge, _TEXT)
 
 
 def shared_words(
@@ -211,23 +231,26 @@ def shared_words(
     word pairs no rows. A window closes once both streams have passed it within one run of the job:
     Spark does not remember across a restart how far each of them had come.
     """
+
+    def count(watermark: Watermark) -> DataFrame:
+        in_titles = _words(titles, watermark).withColumn("in_title", F.lit(True))
+        posts = post_lines(watermark.apply(lines.select("publish_time", "value")))
+        in_posts = explode_words(posts, "publish_time", text="text", word=ASCII_WORD)
+        counts = aggregate_by_window(
+            in_titles.unionByName(in_posts.withColumn("in_title", F.lit(False))),
+            window,
+            ["word"],
+            F.count_if("in_title").alias("title_count"),
+            F.count_if(~F.col("in_title")).alias("feed_count"),
+        )
+        return watermark.restore(counts.where("title_count > 0 AND feed_count > 0"), "window_start")
+
     table = open_table(spark, output_table, SHARED_WORDS)
     job = StreamJob(spark, "shared_words", [input_topic, input_feed], table, options)
-    in_titles = message_words(job.clocked(_texts(job, input_topic), window))
+    titles = _texts(job, input_topic)
     lines = job.rows(input_feed, FEED_LINE).withColumnRenamed("received_at", "publish_time")
-    posts = post_lines(job.clocked(lines.select("publish_time", "value"), window))
-    in_posts = explode_words(posts, "publish_time", text="text", word=ASCII_WORD)
-    words = in_titles.withColumn("in_title", F.lit(True)).unionByName(
-        in_posts.withColumn("in_title", F.lit(False))
-    )
-    counts = aggregate_by_window(
-        words,
-        window,
-        ["word"],
-        F.count_if("in_title").alias("title_count"),
-        F.count_if(~F.col("in_title")).alias("feed_count"),
-    )
-    return job.write(counts.where("title_count > 0 AND feed_count > 0"), table.append)
+    both = titles.unionByName(lines, allowMissingColumns=True)
+    return job.write_aggregates(both, window, count, table.append)
 
 
 def aggregate_user_rows(
@@ -251,28 +274,45 @@ def aggregate_user_rows(
         rows = [] if text is None else list(function(text, time, (start, end)))
         return [{"publish_time": time, "rows": rows}]
 
-    def aggregate(made: DataFrame) -> DataFrame:
-        rows = made.select("publish_time", F.inline("rows"))
-        return aggregate_by_window(rows, window, keys, *aggregates)
+    def aggregate(made: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        # The watermark moves its column, but the user's aggregates must see the true time.
+        marked = mark(made.withColumn("published", F.col("publish_time")))
+        times = F.col("publish_time").alias("_time"), F.col("published").alias("publish_time")
+        rows = marked.select(*times, F.inline("rows"))
+        return aggregate_by_window(rows, window, keys, *aggregates, time="_time")
+
+    def aggregate_stream(watermark: Watermark) -> DataFrame:
+        made = flat_map(arguments, call, made_schema)
+        return watermark.restore(aggregate(made, watermark.apply), "window_start")
 
     made_schema = StructType(optional(publish_time=INSTANT, rows=ArrayType(row_schema)))
-    result_schema = aggregate(spark.createDataFrame([], made_schema)).schema
+    result_schema = aggregate(spark.createDataFrame([], made_schema), lambda rows: rows).schema
     table = open_table(spark, output_table, result_schema)
     job = StreamJob(spark, "aggregate_user_rows", [input_topic], table, options)
-    arguments = _texts(job, input_topic).select(
+    texts = _texts(job, input_topic)
+    arguments = texts.select(
         decode_utf8(F.col("payload")).alias("text"),
         "publish_time",
         window.start("publish_time").alias("start"),
         window.end("publish_time").alias("end"),
     )
-    made = job.clocked(flat_map(arguments, call, made_schema), window)
-    return job.write(aggregate(made), table.append)
+    return job.write_aggregates(texts, window, aggregate_stream, table.append)
+
+
+def _write_counts(job: StreamJob, topic: str, window: Tumbling, writer: BatchWriter) -> StreamJob:
+    """Hand `writer` the count of each word in each window, when the window closes."""
+
+    def count(watermark: Watermark) -> DataFrame:
+        counts = count_by_window(_words(texts, watermark), window, "word")
+        return watermark.restore(counts, "window_start")
+
+    texts = _texts(job, topic)
+    return job.write_aggregates(texts, window, count, writer)
 
 
-def _closed_counts(job: StreamJob, topic: str, window: Tumbling) -> DataFrame:
-    return count_message_words(job.clocked(_texts(job, topic), window), window)
+def _words(texts: DataFrame, watermark: Watermark) -> DataFrame:
+    return message_words(watermark.apply(texts.select(*_TEXT)))
 
 
 def _texts(job: StreamJob, topic: str) -> DataFrame:
-    checked = job.messages(topic).withColumn("reason", text_fault())
-    return job.screen(checked).select("payload", "publish_time")
+    return job.screen(job.messages(topic).withColumn("reason", text_fault()))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from windrow.functions.text import format_count
 from windrow.functions.times import clock_literal
-from windrow.loads import Load
+from windrow.loads import STAGING, Load
 from windrow.operators.reuse import materialize
 from windrow.operators.words import count_words, run_stamp
 from windrow.reports.files import word_positions
@@ -18,15 +18,34 @@ from windrow.schemas import CLOCK, DAY, LONG, TEXT, required
 from windrow.sinks.keyed import KeyedTable
 from windrow.sinks.tables import Table, open_table
 from windrow.sources.text import read_lines
+from windrow.storage import Location, Scratch, move_all
 
 RUN_COUNTS = StructType(required(date=CLOCK, word_name=TEXT, count=LONG))
 WORD_TOTALS = StructType(required(word=TEXT, count=LONG, files=LONG, first_day=DAY, last_day=DAY))
 
 
-def wordcount_to_text(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Count the words of text files and write a line `word: count` for each to a new folder."""
+def wordcount_to_text(
+    spark: SparkSession, input_path: str, output_path: str, replace: bool = False
+) -> None:
+    """Count the words of text files and write a line `word: count` for each to a folder.
+
+    A folder that holds an earlier run's counts is refused, unless `replace` is set. That run's
+    files are then moved to `<output_path>_replaced` once the new counts are complete. Files that no
+    run wrote are left alone. After an interruption, running again with `replace` sets things right.
+    """
+    output = Location(spark, output_path)
+    earlier = [file for run in output.glob("_runs/*") for file in output.glob(f"{run.name}-*.txt")]
+    if earlier and not replace:
+        raise FileExistsError(f"The output {output} already exists; ask to replace it")
     counts = count_words(read_lines(spark, input_path))
-    counts.select(format_count("word", "count")).write.text(output_path)
+    with Scratch(output / STAGING) as scratch:
+        counts.select(format_count("word", "count")).write.text(str(scratch / "lines"))
+        run, parts = f"counts-{scratch.name}", scratch.glob("lines/part-*")
+        (output / "_runs" / run).make_folder()
+        if earlier:
+            aside = (output.parent / f"{output.name}_replaced").make_folder()
+            move_all((file, aside / file.name) for file in earlier)
+        move_all((part, output / f"{run}-{number:05d}.txt") for number, part in enumerate(parts))
 
 
 def wordcount_to_table(

@@ -33,9 +33,14 @@ def read_payload(read: Callable[..., Column], *arguments: object) -> Column:
     return F.when(F.is_valid_utf8(text), read(text, *arguments, single_quotes=True))
 
 
-def record_fault() -> Column:
-    """Why a message's payload is no record; null for records and heartbeats."""
-    return F.coalesce(text_fault(), F.when(~read_payload(is_object), "not_object"))
+def check_records(messages: DataFrame) -> DataFrame:
+    """Add the payload's `record` as one line of standard JSON, or the `reason` why it has none.
+
+    Both are null for a heartbeat.
+    """
+    records = with_computed(messages, "record", read_payload(normalize_object))
+    fault = F.coalesce(text_fault(), F.lit("not_object"))
+    return records.withColumn("reason", F.when(has_payload() & F.col("record").isNull(), fault))
 
 
 def payload_route() -> Column:
@@ -52,16 +57,15 @@ def time_fields(window: Tumbling, time: str = "publish_time") -> dict[str, Colum
     return {PUBLISHED: F.col(time), WINDOW_START: window.start(time)}
 
 
-def enriched_records(messages: DataFrame, window: Tumbling) -> DataFrame:
-    """The messages that hold a record, with `window_start` and `record`, one line of standard JSON.
+def enriched_records(checked: DataFrame, window: Tumbling) -> DataFrame:
+    """The checked messages that hold a `record`, with `window_start`.
 
-    A record keeps all its keys and the types of its values, and gains the time fields. These
+    A record keeps all its keys and the spelling of its values, and gains the time fields. These
     replace any that the producer sent under the same names.
     """
-    records = with_computed(messages, "record", read_payload(normalize_object))
     times = {name: format_instant(time) for name, time in time_fields(window).items()}
     return (
-        records.dropna(subset="record")
+        checked.dropna(subset="record")
         .withColumn("record", with_members(F.col("record"), times))
         .withColumn("window_start", window.start("publish_time"))
     )

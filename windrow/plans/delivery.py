@@ -9,7 +9,6 @@ from windrow.reports import delivery
 from windrow.session import work_folder
 from windrow.sources.recorded import read_for_parsing, read_table, table_path
 from windrow.sources.topics import open_topic
-from windrow.streaming.options import BACKLOG
 
 
 def vote_custom_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def vote_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def publisher_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's spells of activity, to see when it was up or silent."""
     topic, table = table_path(data_dir, "vote_messages"), work_folder(spark, "sessions")
-    return votes.publisher_sessions(spark, topic, table, options=BACKLOG).drain().output.read()
+    return votes.publisher_sessions(spark, topic, table).drain().output.read()
 
 
 def shared_topic_split(spark: SparkSession, data_dir: str) -> DataFrame:

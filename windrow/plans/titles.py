@@ -21,7 +21,7 @@ from windrow.session import work_folder
 from windrow.sources.recorded import read_for_parsing, read_table, table_path
 from windrow.sources.topics import Topic
 from windrow.streaming.job import StreamJob
-from windrow.streaming.options import BACKLOG, PUNCTUAL, StreamOptions
+from windrow.streaming.options import LIVE, PUNCTUAL, StreamOptions
 from windrow.streaming.replay import replay_by_period
 
 WORD_PAIR = StructType(required(first_word=TEXT, second_word=TEXT, second=INT))
@@ -29,13 +29,13 @@ WORD_PAIR = StructType(required(first_word=TEXT, second_word=TEXT, second=INT))
 
 def windowed_wordcount_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per two-minute window, appended to a table as the windows close."""
-    return _wordcount(spark, _topic(data_dir), BACKLOG).drain().output.read()
+    return _wordcount(spark, _topic(data_dir)).drain().output.read()
 
 
 def windowed_wordcount_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per two-minute window, written as one file per window."""
     topic, path = _topic(data_dir), work_folder(spark, "window_count_files")
-    windowed_words.windowed_wordcount_to_files(spark, topic, path, options=BACKLOG).drain()
+    windowed_words.windowed_wordcount_to_files(spark, topic, path).drain()
     return windowed_words.read_count_files(spark, path)
 
 
@@ -66,21 +66,21 @@ def idle_topic_window_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_wordcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over the last ten minutes, refreshed every two."""
     table = work_folder(spark, "sliding_counts")
-    job = windowed_words.sliding_wordcount(spark, _topic(data_dir), table, options=BACKLOG)
+    job = windowed_words.sliding_wordcount(spark, _topic(data_dir), table)
     return job.drain().output.read()
 
 
 def window_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of every two-minute window."""
     table = work_folder(spark, "top_words")
-    job = windowed_words.window_top_words(spark, _topic(data_dir), table, options=BACKLOG)
+    job = windowed_words.window_top_words(spark, _topic(data_dir), table)
     return job.drain().output.read()
 
 
 def heavy_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up half a percent of each day, found with bounded memory."""
     table = work_folder(spark, "heavy_words")
-    job = windowed_words.heavy_words(spark, _topic(data_dir), table, options=BACKLOG)
+    job = windowed_words.heavy_words(spark, _topic(data_dir), table)
     return job.drain().output.read()
 
 
@@ -93,7 +93,7 @@ def new_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_feed_word_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that titles and posts both use within the same two minutes."""
     feed, table = table_path(data_dir, "feed_lines"), work_folder(spark, "shared_words")
-    job = windowed_words.shared_words(spark, _topic(data_dir), feed, table, options=BACKLOG)
+    job = windowed_words.shared_words(spark, _topic(data_dir), feed, table)
     return job.drain().output.read()
 
 
@@ -107,7 +107,6 @@ def window_pairs_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
         WORD_PAIR,
         keys=["first_word", "second_word"],
         aggregates=[F.count("*").alias("count"), F.min("second").alias("earliest_second")],
-        options=BACKLOG,
     )
     return job.drain().output.read()
 
@@ -162,7 +161,7 @@ def titles_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def responses_to_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: responses to a topic, and that topic to word counts per window."""
     topic = _publish_titles(spark, data_dir)
-    return _wordcount(spark, topic.address, BACKLOG).drain().output.read()
+    return _wordcount(spark, topic.address).drain().output.read()
 
 
 def word_pairs(text: str, time: datetime, window: tuple[datetime, datetime]) -> Iterator[Record]:
@@ -178,7 +177,7 @@ def merge_word_summaries(left: Summary, right: Summary) -> Summary:
     return left[0] + right[0], left[1] + right[1], longest
 
 
-def _wordcount(spark: SparkSession, topic: str, options: StreamOptions) -> StreamJob:
+def _wordcount(spark: SparkSession, topic: str, options: StreamOptions = LIVE) -> StreamJob:
     table = work_folder(spark, "window_counts")
     return windowed_words.windowed_wordcount_to_table(spark, topic, table, options=options)
 

@@ -6,19 +6,23 @@ from pyspark.sql.types import StructType
 
 from windrow.functions.json import text_fields
 from windrow.functions.text import decode_utf8
+from windrow.functions.times import RECORD_WINDOW, format_instant
 from windrow.jobs import archive, maintenance, publishing
 from windrow.jobs import votes as vote_jobs
 from windrow.loads import Load
-from windrow.operators.records import PUBLISHED
-from windrow.operators.reuse import with_computed
+from windrow.operators.joins import lookup
+from windrow.operators.records import PUBLISHED, WINDOW_START
+from windrow.operators.reuse import materialize, with_computed
 from windrow.operators.sampling import assign_weighted
 from windrow.operators.votes import valid_votes
 from windrow.reports import votes as vote_reports
 from windrow.schemas import INSTANT, INT, LONG, required
 from windrow.session import work_folder
+from windrow.sinks.window_files import shard_of
 from windrow.sources.recorded import read_for_parsing, read_table, table_path
-from windrow.streaming.options import BACKLOG
-from windrow.streaming.replay import replay_in_parts
+from windrow.streaming.job import StreamJob
+from windrow.streaming.options import StreamOptions
+from windrow.streaming.replay import replay_by_period, replay_in_parts
 
 GROUP_SUMMARY = StructType(
     required(window_start=INSTANT, shard=INT, records=LONG)
@@ -48,13 +52,40 @@ def vote_quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def votes_to_window_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON record, archived as one file per 30-second window."""
     path = work_folder(spark, "archive")
-    archive.records_to_files(spark, _topic(data_dir), path, options=BACKLOG).drain()
-    return archive.read_vote_archive(spark, path).drop("shard")
+    archive.records_to_files(spark, _topic(data_dir), path).drain()
+    return archive.read_vote_archive(spark, path).drop("file")
 
 
 def votes_to_sharded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON record, archived as up to five files per 30-second window."""
-    return archive.read_vote_archive(spark, _sharded_archive(spark, data_dir))
+    records = archive.read_vote_archive(spark, _sharded_archive(spark, data_dir))
+    return records.select(shard_of("file").alias("shard"), *records.columns[1:])
+
+
+def vote_archive_to_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON record, archived as up to five whole objects per 30-second window."""
+    prefix, progress = work_folder(spark, "objects"), work_folder(spark, "progress")
+    options = StreamOptions(checkpoint=progress)
+    archive.records_to_objects(spark, _topic(data_dir), prefix, options=options).drain()
+    return archive.read_vote_archive(spark, prefix).withColumnRenamed("file", "object_name")
+
+
+def vote_archive_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a live archive that waits two minutes keeps, and what it sets aside, in each window."""
+    return archive.late_records_by_window(_live_archive(spark, data_dir))
+
+
+def vote_archive_late_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of that live archive once the late ones have been loaded into their windows."""
+    job = _live_archive(spark, data_dir)
+    # A scheduled reload also runs when nothing new has been set aside.
+    for _ in range(2):
+        maintenance.reload_late_records(spark, job.output.address)
+    start = format_instant(RECORD_WINDOW.start("publish_time")).alias(WINDOW_START)
+    reloaded = job.late.read().select(start, F.lit(True).alias("window_reloaded")).distinct()
+    records = archive.read_vote_archive(spark, job.output.address).drop("file")
+    marked = lookup(records, materialize(reloaded), WINDOW_START, "left")
+    return marked.select(*records.columns, "window_reloaded").fillna(False)
 
 
 def vote_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +104,6 @@ def vote_window_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         summarize_groups,
         GROUP_SUMMARY,
         key=F.pmod("message_id", 5),
-        options=BACKLOG,
     )
     return job.drain().output.read()
 
@@ -100,13 +130,13 @@ def vote_redelivery_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     job = vote_jobs.unique_votes_to_table(spark, replay.address, work_folder(spark, "unique_votes"))
     for _ in replay:
         job.catch_up()
-    return job.output.read().drop("fingerprint")
+    return job.output.read()
 
 
 def windowed_vote_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The votes and share of each name per 30-second window."""
     table = work_folder(spark, "window_tally")
-    job = vote_jobs.windowed_vote_tally(spark, _topic(data_dir), table, options=BACKLOG)
+    job = vote_jobs.windowed_vote_tally(spark, _topic(data_dir), table)
     return job.drain().output.read()
 
 
@@ -166,10 +196,17 @@ def summarize_groups(groups: DataFrame) -> DataFrame:
 
 def _sharded_archive(spark: SparkSession, data_dir: str) -> str:
     path = work_folder(spark, "archive")
-    archive.records_to_sharded_files(spark, _topic(data_dir), path, options=BACKLOG).drain()
+    archive.records_to_sharded_files(spark, _topic(data_dir), path).drain()
     return path
 
 
+def _live_archive(spark: SparkSession, data_dir: str) -> StreamJob:
+    replay = replay_by_period(_deliveries(spark, data_dir), "delivered_at")
+    path, options = work_folder(spark, "archive"), StreamOptions(allowed_lateness=120)
+    job = archive.records_to_files(spark, replay.address, path, options=options)
+    return job.step_through(replay).drain()
+
+
 def _topic(data_dir: str) -> str:
     return table_path(data_dir, "vote_messages")
 

@@ -162,3 +162,19 @@ SELECT start AS window_start, candidate, coalesce(votes, 0) AS votes,
     coalesce(mentions, 0) AS mentions
 FROM voted FULL JOIN mentioned USING (start, candidate)
 """
+
+LATE_RECORDS = f"""
+WITH {VOTES},
+marked AS (
+    SELECT *,
+        coalesce(
+            window_start + INTERVAL 150 SECONDS <= max({utc("publish_time")}) OVER (
+                ORDER BY epoch_us(delivered_at) // 900000000
+                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+            false) AS is_late
+    FROM fields)
+SELECT window_start, count(*) FILTER (NOT is_late) AS archived, count(*) FILTER (is_late) AS late,
+    coalesce(sum(octet_length(payload)) FILTER (is_late), 0)::BIGINT AS late_bytes,
+    max({utc("delivered_at")}) FILTER (is_late) AS last_late_at
+FROM marked WHERE record IS NOT NULL GROUP BY window_start
+"""

@@ -1,32 +1,32 @@
 """Tables with one row per key, into which changes are merged.
 
-Parquet files cannot be changed, so a merge writes new files in place of those that hold a changed
-key and then publishes a version: the list of the table's files and of the loads it has taken.
+A merge only appends its changes, reduced to a row per key, as a new layer, and then publishes a
+version: the list of the table's layers and of the loads it has taken. Readers combine the layers.
+Newer layers are folded into an older one once they outweigh it, so a row is rewritten only a
+logarithmic number of times, and a batch costs what it brings, however large the table is.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windrow.loads import STAGING, Load
+from windrow.loads import Load
 from windrow.operators.conform import conform
-from windrow.operators.reuse import materialize
 from windrow.parquet import write_parquet
 from windrow.storage import Location, Scratch
 
 # Reduces the rows of each key to one row. It must not matter how the rows are split into steps.
 Combine = Callable[[GroupedData], DataFrame]
 
-# Every merge also rewrites the smallest files up to this size, so small files do not pile up.
-COMPACTED_BYTES = 64 * 2**20
+# A layer is rewritten once all newer ones together are this many times its size.
+COMPACTION_RATIO = 3
 
-# Replaced files stay for this many merges, for readers that began on an older version.
+# Replaced layers stay for this many merges, for readers that began on an older version.
 RETAINED_VERSIONS = 100
 
 _MAX_VERSIONS = 10**12
@@ -34,8 +34,10 @@ _MAX_VERSIONS = 10**12
 
 @dataclass
 class _Version:
+    """The layers are in order, the oldest first."""
+
     number: int = 0
-    file_sizes: dict[str, int] = field(default_factory=dict)
+    layer_sizes: dict[str, int] = field(default_factory=dict)
     last_sequences: dict[str, int] = field(default_factory=dict)
 
 
@@ -49,23 +51,23 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         combine: Combine,
-        compacted_bytes: int = COMPACTED_BYTES,
+        compaction_ratio: float = COMPACTION_RATIO,
         retained_versions: int = RETAINED_VERSIONS,
     ):
         self.spark = spark
         self.address = address
         self.schema = schema
-        self.location = Location(spark, address)
+        self.location = Location(spark, address).with_atomic_renames()
         self._keys = list(keys)
         self._combine = combine
-        self._compacted_bytes = compacted_bytes
+        self._compaction_ratio = compaction_ratio
         self._retained_versions = retained_versions
         self._known = _Version()
         self._last_use: dict[Scratch, int] = {}
 
     def read(self) -> DataFrame:
-        """The rows that the table holds now."""
-        return self._read_files(self._current().file_sizes)
+        """The rows that the table holds now. Filters on the keys reach the scan."""
+        return self._combined(list(self._current().layer_sizes))
 
     def merge(self, changes: DataFrame, load: Load) -> None:
         """Combine changes with the rows of the same keys, and insert the rest, all or nothing.
@@ -75,55 +77,50 @@ class KeyedTable:
         current = self._current()
         if load.sequence <= current.last_sequences.get(load.writer, -1):
             return
-        changes = conform(changes, self.schema)
-        replaced = self._smallest_files(current)
-        if others := current.file_sizes.keys() - replaced:
-            with Scratch(self.location / STAGING) as scratch:
-                changes = materialize(self._reduce(changes), str(scratch / "changes"))
-                replaced |= self._files_holding(changes, others)
-                merged = self._reduce(self._read_files(replaced).unionByName(changes))
-                # In ranges of keys, rows that no longer change end up in files of their own.
-                written = self._write(merged.repartitionByRange(*self._keys))
-        else:
-            written = self._write(self._reduce(self._read_files(replaced).unionByName(changes)))
-        kept = {name: size for name, size in current.file_sizes.items() if name not in replaced}
+        layers = current.layer_sizes | self._write(self._reduce(conform(changes, self.schema)))
+        if folded := self._outweighed(layers):
+            kept = {name: size for name, size in layers.items() if name not in folded}
+            layers = kept | self._write(self._combined(folded))
         sequences = current.last_sequences | {load.writer: load.sequence}
-        self._publish(_Version(current.number + 1, kept | written, sequences))
+        self._publish(_Version(current.number + 1, layers, sequences))
+
+    def unused_paths(self) -> list[str]:
+        """The layers that no retained version names, which can be deleted while no merge runs."""
+        newest = self._current().number
+        retained = map(self._version, range(max(newest - self._retained_versions, 1), newest + 1))
+        in_use = {name for version in retained for name in version.layer_sizes}
+        return [str(layer) for layer in self.location.glob("_data/*") if layer.name not in in_use]
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows.groupBy(*self._keys)).select(self.schema.names)
 
-    def _smallest_files(self, version: _Version) -> set[str]:
-        names = sorted(version.file_sizes, key=version.file_sizes.get)
-        totals = accumulate(version.file_sizes[name] for name in names)
-        return {name for name, total in zip(names, totals) if total <= self._compacted_bytes}
-
-    def _files_holding(self, changes: DataFrame, names: set[str]) -> set[str]:
-        """Which files hold a changed key. Only key columns in the changes' range are read."""
-        leading = F.col(self._keys[0])
-        low, high = (changes.agg(bound(leading)).scalar() for bound in (F.min, F.max))
-        name = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
-        stored = self._read_files(names).select(*self._keys, name).where(leading.between(low, high))
-        hit = stored.join(changes.select(self._keys), self._keys, "left_semi")
-        return {row[0] for row in hit.select("_file").distinct().collect()}
-
-    def _read_files(self, names: Iterable[str]) -> DataFrame:
-        folder = str(self.location / "_data")
-        if paths := [f"{folder}/{name}" for name in names]:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return conform(self.spark.range(0).drop("id"), self.schema.toNullable())
+    def _outweighed(self, layers: dict[str, int]) -> list[str]:
+        """The oldest layer that the newer ones outweigh, and these."""
+        names, sizes = list(layers), list(layers.values())
+        for place, size in enumerate(sizes[:-1]):
+            if sum(sizes[place + 1 :]) >= self._compaction_ratio * size:
+                return names[place:]
+        return []
+
+    def _combined(self, layers: list[str]) -> DataFrame:
+        if not layers:
+            return conform(self.spark.range(0).drop("id"), self.schema.toNullable())
+        paths = [str(self.location / f"_data/{name}/rows") for name in layers]
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows if len(layers) == 1 else self._reduce(rows)
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         scratch = Scratch(self.location / "_data")
         self._last_use[scratch] = self._known.number
-        folder = scratch.location / "rows"
-        write_parquet(rows, str(folder))
-        prefix = f"{scratch.location.name}/rows"
-        return {f"{prefix}/{file.name}": file.size() for file in folder.glob("part-*")}
+        write_parquet(rows, str(scratch.location / "rows"))
+        return {scratch.location.name: scratch.location.size()}
 
     def _version_file(self, number: int) -> Location:
         return self.location / f"_versions/{number:012d}.json"
 
+    def _version(self, number: int) -> _Version:
+        return _Version(**json.loads(self._version_file(number).read_text()))
+
     def _current(self) -> _Version:
         """The newest version. Numbers have no gaps, so it is found without listing them all."""
 
@@ -131,17 +128,15 @@ class KeyedTable:
             return not self._version_file(number + 1).exists()
 
         if not is_last(self._known.number):
-            newest = bisect_left(range(_MAX_VERSIONS), True, key=is_last)
-            self._known = _Version(**json.loads(self._version_file(newest).read_text()))
+            self._known = self._version(bisect_left(range(_MAX_VERSIONS), True, key=is_last))
         return self._known
 
     def _publish(self, version: _Version) -> None:
-        """Make a version the current one, and remove own folders that have long been replaced."""
+        """Make a version the current one, and remove own layers that have long been replaced."""
         self._version_file(version.number).write_text(json.dumps(asdict(version)))
         self._known = version
-        in_use = {name.partition("/")[0] for name in version.file_sizes}
         for scratch, last_use in list(self._last_use.items()):
-            if scratch.location.name in in_use:
+            if scratch.location.name in version.layer_sizes:
                 self._last_use[scratch] = version.number
             elif version.number - last_use > self._retained_versions:
                 scratch.remove()

@@ -46,7 +46,7 @@ class Table:
         return [folder.name.partition("=")[2] for folder in self.location.glob(f"{LOAD_ID}=*")]
 
     def _create_if_absent(self) -> tuple[Location, StructType]:
-        location = Location(self.spark, self.address)
+        location = Location(self.spark, self.address).with_atomic_renames()
         declaration = location / "_schema.json"
         if not declaration.exists():
             if location.glob("[^_.]*"):
@@ -71,7 +71,7 @@ class CatalogTable(Table):
             f"USING parquet PARTITIONED BY ({LOAD_ID})"
         )
         details = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON").first()[0]
-        location = Location(self.spark, json.loads(details)["location"])
+        location = Location(self.spark, json.loads(details)["location"]).with_atomic_renames()
         return location, self.spark.table(self.address).schema
 
     def _announce(self, load: Load) -> None:

@@ -1,8 +1,13 @@
-"""An archive with one JSON Lines file for each window, or for each window and shard."""
+"""Archives with one JSON Lines file for each window, or for each window and shard."""
 
+from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, timedelta
-from itertools import groupby
+from itertools import accumulate, groupby
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +16,7 @@ from windrow.loads import STAGING, Load
 from windrow.operators.windows import with_shard
 from windrow.session import scoped_settings, shuffle_partitions
 from windrow.sources.text import read_lines
-from windrow.storage import Location, Scratch
+from windrow.storage import Location, Scratch, move_all
 
 # A file is named like 2024-02-28/20240228T235930Z-20240229T000000Z-3.jsonl: the UTC day, the
 # window's start and end, and the shard if there are shards.
@@ -20,42 +25,120 @@ _TIME_IN_NAME = "%Y%m%dT%H%M%SZ"
 # Where Spark leaves the files before they get those names.
 _WRITTEN = "file=*/part-*"
 
+# Arrow's names for the stores that Hadoop calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-class WindowFiles:
-    """A folder of window files. A file appears complete and never changes."""
+
+class WindowArchive:
+    """The window files under an address, however they got there."""
 
     def __init__(self, spark: SparkSession, address: str):
         self.spark = spark
         self.address = address
-        self.location = Location(spark, address)
+        self._root = Location(spark, address)
 
     def read(self, since: date | None = None) -> DataFrame:
         """Every line as `record` with the name of its `file`, from all days or from `since` on."""
-        paths = [str(self.location)]
-        if since:
-            paths = [str(day) for day in self.location.glob("[0-9]*") if day.name >= str(since)]
-        lines = read_lines(self.spark, paths)
+        days = [day for day in self._root.glob("[0-9]*") if day.name >= str(since or "")]
+        return self._lines(days)
+
+    def _lines(self, places: list[Location]) -> DataFrame:
+        lines = read_lines(self.spark, list(map(str, places)))
         return lines.select("value", "_metadata.file_name").toDF("record", "file")
 
+
+class WindowFiles(WindowArchive):
+    """A folder of window files. A file appears complete, and only `add` ever replaces it."""
+
+    def __init__(self, spark: SparkSession, address: str):
+        super().__init__(spark, address)
+        self.location = self._root.with_atomic_renames()
+
     def write(
         self, rows: DataFrame, load: Load, window: Tumbling, num_shards: int | None = None
     ) -> None:
-        """Write complete windows, given as rows of `window_start` and `record`.
+        """Write complete windows, given as stored or cached rows of `window_start` and `record`.
 
         Writing a load again finishes what is left of it. A file of another load is never replaced.
         """
         pending = self.location / STAGING / load.id
         with Scratch(self.location / STAGING) as scratch:
             staged = scratch / "files"
-            _write_files(_with_file(rows, num_shards), staged)
-            if staged.glob("file=*") and not pending.exists():
+            _write_files(_with_file(rows, num_shards), staged, num_shards)
+            if not pending.exists() and staged.size():
                 staged.move_to(pending)
         # What is left of the pending folder afterwards records that the load has been written.
-        files = {_file_name(file.parent.name, window): file for file in pending.glob(_WRITTEN)}
+        self._publish(_staged_files(pending, window))
+
+    def add(
+        self, rows: DataFrame, load_ids: Sequence[str], window: Tumbling, num_shards: int | None
+    ) -> None:
+        """Add the records of some loads to their windows' files, and touch no other file.
+
+        `finish_additions` must come first. The former files are kept under `_replaced`.
+        """
+        added = _with_file(rows, num_shards)
+        names = [_file_name(row.file, window) for row in added.select("file").distinct().collect()]
+        lines = self._lines([self.location / it for it in names if (self.location / it).exists()])
+        place = {"window_start": window_start_of("file"), "shard": shard_of("file")}
+        present = _named(lines.withColumns(place))
+        with Scratch(self.location / STAGING) as scratch:
+            staged = scratch / "files"
+            _write_files(added.unionByName(present), staged, num_shards)
+            (staged / "loads").write_text("\n".join(load_ids))
+            staged.move_to((self.location / "_additions").make_folder() / scratch.name)
+        self.finish_additions(window)
+
+    def finish_additions(self, window: Tumbling) -> set[str]:
+        """Complete any `add` that was interrupted, and give the ids of all loads added so far."""
+        load_ids = set()
+        for addition in self.location.glob("_additions/*"):
+            files, aside = _staged_files(addition, window), self.location / "_replaced"
+            if former := [self.location / it for it in files if (self.location / it).exists()]:
+                aside = (aside / addition.name).make_folder()
+                move_all((file, aside / file.name) for file in former)
+            self._publish(files)
+            load_ids.update((addition / "loads").read_text().split())
+        return load_ids
+
+    def _publish(self, files: dict[str, Location]) -> None:
         for day in {name.partition("/")[0] for name in files}:
             (self.location / day).make_folder()
-        for name, file in files.items():
-            file.move_to(self.location / name)
+        move_all((file, self.location / name) for name, file in files.items())
+
+
+class WindowObjects(WindowArchive):
+    """Window files as objects under a prefix, in a store that cannot rename or append.
+
+    Each task uploads its objects under their final names, through Arrow's client for the store. A
+    window's content is settled before it is written, so a repeat uploads equal objects.
+    """
+
+    location = None
+
+    def write(
+        self, rows: DataFrame, load: Load, window: Tumbling, num_shards: int | None = None
+    ) -> None:
+        """Write complete windows, given as stored or cached rows of `window_start` and `record`."""
+        scheme, _, path = str(self._root).partition(":")
+        prefix = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, '/:@')}"
+
+        def upload(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = fs.FileSystem.from_uri(prefix)
+            for file, parts in groupby(_texts_by_file(batches), lambda part: part[0]):
+                name = _file_name(file, window)
+                if isinstance(store, fs.LocalFileSystem):
+                    store.create_dir(f"{root}/{name.partition('/')[0]}")
+                with store.open_output_stream(f"{root}/{name}") as stream:
+                    size = sum(stream.write(text) for _, text in parts)
+                yield pa.record_batch({"name": [name], "size": [size]})
+
+        files = _dealt_to_tasks(_with_file(rows, num_shards), num_shards)
+        uploads = files.sortWithinPartitions("file", "record")
+        for name, size in uploads.mapInArrow(upload, "name string, size long").collect():
+            # An attempt that was given up can still close its upload, after the one that counted.
+            if (self._root / name).size() != size:
+                raise OSError(f"{self._root / name} is incomplete; run the job again")
 
 
 def shard_of(file: Column | str) -> Column:
@@ -69,26 +152,47 @@ def window_start_of(file: Column | str) -> Column:
 
 
 def _with_file(rows: DataFrame, num_shards: int | None) -> DataFrame:
-    identity = [F.unix_seconds("window_start")]
-    if num_shards is not None:
-        rows = with_shard(rows.select("window_start", "record"), num_shards)
-        identity.append(F.col("shard"))
-    return rows.select(F.concat_ws("_", *identity).alias("file"), "record")
+    rows = rows.select("window_start", "record")
+    if num_shards is None:
+        return _named(rows.withColumn("shard", F.lit(None).cast("int")))
+    return _named(with_shard(rows, num_shards))
+
+
+def _named(rows: DataFrame) -> DataFrame:
+    second = F.unix_seconds("window_start")
+    file = F.concat_ws("_", second, "shard")
+    return rows.select(second.alias("second"), "shard", file.alias("file"), "record")
+
 
+def _dealt_to_tasks(rows: DataFrame, num_shards: int | None) -> DataFrame:
+    """Each `file` in one task, and the tasks as evenly loaded as that allows.
 
-def _write_files(rows: DataFrame, folder: Location) -> None:
+    The files are laid end to end and cut into equal shares, so no two that would each fill a task
+    can meet in one, as they could by a hash. The broadcast has one row per window of the batch.
+    """
+    spark, width = rows.sparkSession, shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy("second").count().toArrow().sort_by([("count", "descending")])
+    *before, total = accumulate(sizes["count"].to_pylist(), initial=0)
+    places = spark.createDataFrame(sizes.append_column("before", pa.array(before, pa.int64())))
+    middle = (F.coalesce("shard", F.lit(0)) + 0.5) / (num_shards or 1)
+    task = (F.col("before") + middle * F.col("count")) * width / max(total, 1)
+    placed = rows.join(F.broadcast(places), "second").withColumn("task", task.cast("int"))
+    return placed.select("task", "file", "record").repartitionById(width, "task").drop("task")
+
+
+def _write_files(rows: DataFrame, folder: Location, num_shards: int | None) -> None:
     """Write one text file for each value of `file`.
 
     If the file system can join files, many tasks write the pieces of a large one. Otherwise one
     task has to stream it.
     """
     spark = rows.sparkSession
-    width = shuffle_partitions(spark)
     if not folder.can_concatenate():
-        rows.repartition(width, "file").write.partitionBy("file").text(str(folder))
+        _dealt_to_tasks(rows, num_shards).write.partitionBy("file").text(str(folder))
         return
+    pieces = rows.select("file", "record").hint("rebalance", shuffle_partitions(spark), "file")
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        rows.hint("rebalance", width, "file").write.partitionBy("file").text(str(folder))
+        pieces.write.partitionBy("file").text(str(folder))
     for _, group in groupby(folder.glob(_WRITTEN), lambda piece: piece.parent.name):
         if len(pieces := list(group)) > 1:
             _join_pieces(pieces)
@@ -103,8 +207,23 @@ def _join_pieces(pieces: list[Location]) -> None:
     (aside / "whole").move_to(folder.make_folder() / "part-whole")
 
 
-def _file_name(partition: str, window: Tumbling) -> str:
-    seconds, *shard = partition.removeprefix("file=").split("_")
+def _staged_files(folder: Location, window: Tumbling) -> dict[str, Location]:
+    """The files that still wait in a folder, by their final names."""
+    files = folder.glob(_WRITTEN)
+    return {_file_name(file.parent.name.removeprefix("file="), window): file for file in files}
+
+
+def _texts_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The lines of sorted batches, joined for as long as they belong to the same file."""
+    for batch in batches:
+        runs, records = pc.run_end_encode(batch["file"]), batch["record"].to_numpy(False)
+        ends = runs.run_ends.to_pylist()
+        for file, first, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield file, "\n".join([*records[first:end], ""]).encode()
+
+
+def _file_name(file: str, window: Tumbling) -> str:
+    seconds, *shard = file.split("_")
     start = datetime.fromtimestamp(int(seconds), UTC)
     end = start + timedelta(seconds=window.seconds)
     name = "-".join([start.strftime(_TIME_IN_NAME), end.strftime(_TIME_IN_NAME), *shard])

@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from windrow.storage import Location
 
-# One task decodes a smaller input in less time than a shuffle takes to start.
-_WORTH_SPREADING_BYTES = 400_000
+# A session setting: the number of tasks to deal Parquet rows to before they are parsed.
+INPUT_PARTITIONS = "spark.windrow.inputPartitions"
 
 
 def stream_files(
@@ -27,19 +27,11 @@ def stream_files(
     return reader.options(recursiveFileLookup="true", **(options or {})).load(path)
 
 
-def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows read from `path` to all cores if it names Parquet files with few row groups.
+def spread(rows: DataFrame) -> DataFrame:
+    """The rows as they were read, or dealt to as many tasks as the caller's session asks for.
 
-    A row group is read by one task, and so would be parsed by one. Folders and files with enough
-    row groups, and so all large inputs, are returned as they are, without a shuffle.
+    One task reads a row group. Asking pays only for inputs with fewer row groups than there are
+    cores, and costs a shuffle of the raw rows.
     """
-    location = Location(rows.sparkSession, path)
-    files = location.parent.glob(location.name)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    leaves_cores_idle = (
-        2 * len(files) <= cores
-        and all(file.is_file() for file in files)
-        and sum(file.size() for file in files) >= _WORTH_SPREADING_BYTES
-        and 2 * sum(file.row_groups() for file in files) <= cores
-    )
-    return rows.repartition(cores) if leaves_cores_idle else rows
+    partitions = rows.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return rows.repartition(int(partitions)) if partitions else rows

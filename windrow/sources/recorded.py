@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow import schemas
-from windrow.sources.files import spread_over_cores
+from windrow.sources.files import spread
 
 TABLES = {
     "candidates": schemas.CANDIDATE,
@@ -30,5 +30,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table whose texts are about to be parsed, on all cores even if it is small."""
-    return spread_over_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
+    """A whole table whose texts are about to be parsed, spread if the session asks for that."""
+    return spread(read_table(spark, data_dir, name))

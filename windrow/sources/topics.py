@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from windrow.loads import Load, commit_load
 from windrow.operators.conform import conform
 from windrow.schemas import MESSAGE
-from windrow.sources.files import spread_over_cores, stream_files
+from windrow.sources.files import spread, stream_files
 from windrow.storage import Location
 
 KAFKA_SCHEME = "kafka://"
@@ -36,8 +36,7 @@ class FolderTopic:
 
     def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         """All messages from the oldest on, as they land."""
-        messages = stream_files(self.spark, self.address, MESSAGE, options=options)
-        return spread_over_cores(messages, self.address)
+        return spread(stream_files(self.spark, self.address, MESSAGE, options=options))
 
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
@@ -45,7 +44,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, load: Load) -> None:
         """Add a batch of messages. Publishing the same load again changes nothing."""
-        commit_load(conform(messages, MESSAGE), self.location, load)
+        commit_load(conform(messages, MESSAGE), self.location.with_atomic_renames(), load)
 
 
 class KafkaTopic:

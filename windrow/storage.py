@@ -15,6 +15,9 @@ from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+# Object stores, where a rename copies one object after the other and can stop halfway.
+OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cos", "cosn", "obs", "swift")
+
 # A rename is a round trip to the file system, so many can wait at the same time.
 _PARALLEL_MOVES = 16
 
@@ -47,6 +50,15 @@ class Location:
     def is_local(self) -> bool:
         return self._uri.startswith("file:")
 
+    def with_atomic_renames(self) -> Self:
+        """This location, unless it lies in a store where a rename is not one step."""
+        if self._uri.partition(":")[0] in OBJECT_STORES:
+            raise ValueError(
+                f"{self} lies in an object store, but tables, topics, checkpoints and archive "
+                "folders need atomic renames; records_to_objects can archive there"
+            )
+        return self
+
     def exists(self) -> bool:
         return self._files.exists(self._path())
 
@@ -63,13 +75,8 @@ class Location:
         return [self._at(status.getPath().toString()) for status in found]
 
     def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._files.getFileStatus(self._path()).getLen()
-
-    def row_groups(self) -> int:
-        """How many row groups this Parquet file has, by its footer."""
-        reader = self._java_class("org.apache.parquet.hadoop.ParquetFileReader")
-        return reader.readFooter(self._files.getConf(), self._path()).getBlocks().size()
+        """The length in bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path()).getLength()
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder in one step. What exists is never replaced."""

@@ -1,16 +1,15 @@
 """Hold the rows of a stream in Parquet files until their window has closed.
 
 Aggregates belong in Spark's state store, but jobs that need a window's rows themselves would push
-every row through it one key at a time. Files take them at the speed of a scan, and rows whose
-window closes in the batch that brings them, such as most of a backlog, are not stored at all.
+every row through it one key at a time. Files take them at the speed of a scan. Each batch is read
+and parsed once, as it is staged, and all further steps read only the columns they need from there.
 """
 
 import json
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from windrow.functions.times import Tumbling, add_seconds
@@ -20,10 +19,14 @@ from windrow.streaming.clock import END_OF_TIME
 
 
 class Released(NamedTuple):
-    """All rows of the windows that a batch closed, and its late rows. None stands for no rows."""
+    """All rows of the windows that a batch closed, and its late and its rejected rows.
+
+    None stands for no rows.
+    """
 
     closed: DataFrame | None
     late: DataFrame | None
+    rejected: DataFrame | None
 
 
 @dataclass
@@ -33,20 +36,22 @@ class _Progress:
     open_from: int = -END_OF_TIME
     batch_span: list[int] | None = None
     held_spans: dict[str, list[int]] = field(default_factory=dict)
+    rejected: int = 0
 
 
 class WindowBuffer:
-    """A window closes once any row's time is `lateness` seconds past its end, as with a watermark.
+    """A window closes once any row's time is the allowed lateness past its end.
 
-    Only rows that satisfy `keep` are held and released, but the times of all rows count.
+    Only rows that satisfy `keep` are held and released, and those that satisfy `reject` are handed
+    back at once. The times of all rows count.
     """
 
-    def __init__(self, folder: Location, window: Tumbling, time: str, lateness: int, keep: Column):
+    def __init__(self, folder: Location, window: Tumbling, time: str, keep: Column, reject: Column):
         self._folder = folder
         self._window = window
         self._time = F.col(time)
-        self._lateness = lateness
         self._keep = keep
+        self._reject = reject
         self._made: dict[str, Scratch] = {}
         self._open_from = -END_OF_TIME
 
@@ -54,56 +59,73 @@ class WindowBuffer:
         """Whether all windows that end by this time have been released and then settled."""
         return epoch_seconds < self._open_from + self._window.seconds
 
-    def release(self, batch: DataFrame, number: int) -> Released:
+    def release(self, batch: DataFrame, number: int, lateness: int) -> Released:
         """Take the next batch of the stream. A batch that is offered again gives the same rows."""
-        before = self._progress(number - 1) if number else _Progress()
-        if not (self._folder / str(number)).exists():
-            self._hold_open_rows(batch, str(number), before)
+        name, before = str(number), self._progress(number - 1)
+        if not (self._folder / name).exists():
+            self._stage(batch, name, before, lateness)
         after = self._progress(number)
-        rows = batch.where(self._keep)
 
         def closes(span: list[int] | None) -> bool:
             if span is None or before.open_from == after.open_from:
                 return False
             return span[0] < after.open_from and span[1] >= before.open_from
 
-        parts = [rows] if closes(after.batch_span) else []
-        if due := [name for name, span in before.held_spans.items() if closes(span)]:
-            paths = [str(self._folder / name / "rows") for name in due]
-            parts.append(batch.sparkSession.read.schema(batch.schema).parquet(*paths))
-        closing = self._is_before(after.open_from) & ~self._is_before(before.open_from)
+        def staged(names: list[str], wanted: Column) -> DataFrame | None:
+            paths = [str(self._folder / name / "rows") for name in names]
+            reader = batch.sparkSession.read.schema(batch.schema)
+            return reader.parquet(*paths).where(wanted) if paths else None
+
+        spans = before.held_spans | {name: after.batch_span}
+        was_closed, is_closed = self._is_before(before.open_from), self._is_before(after.open_from)
+        due = [other for other, span in spans.items() if closes(span)]
         has_late = after.batch_span and after.batch_span[0] < before.open_from
         return Released(
-            closed=reduce(DataFrame.union, parts).where(closing) if parts else None,
-            late=rows.where(self._is_before(before.open_from)) if has_late else None,
+            closed=staged(due, self._keep & is_closed & ~was_closed),
+            late=staged([name] if has_late else [], self._keep & was_closed),
+            rejected=staged([name] if after.rejected else [], self._reject),
         )
 
     def settle(self, number: int) -> None:
         """After a batch is written: remove own files that not even a repeat of it would need."""
         self._open_from = self._progress(number).open_from
-        needed = {str(number), str(number - 1)}
-        if number:
-            needed |= self._progress(number - 1).held_spans.keys()
-        for name in self._made.keys() - needed:
+        for name in self._made.keys() - self._needed(number):
             self._made.pop(name).remove()
 
-    def _hold_open_rows(self, batch: DataFrame, name: str, before: _Progress) -> None:
-        second = F.when(self._keep, F.unix_seconds(self._time))
-        mark = self._window.start(add_seconds(F.max(self._time), -self._lateness))
-        open_from, first, last = batch.agg(
-            F.greatest(F.unix_seconds(mark), F.lit(before.open_from)), F.min(second), F.max(second)
-        ).first()
-        held = {other: span for other, span in before.held_spans.items() if span[1] >= open_from}
+    def unused_paths(self) -> list[str]:
+        """The batches that earlier runs have staged and that no later run will read."""
+        staged = {int(it.name): it for it in self._folder.glob("*") if it.name.isdigit()}
+        needed = self._needed(max(staged, default=0))
+        return [str(folder) for folder in staged.values() if folder.name not in needed]
+
+    def _needed(self, number: int) -> set[str]:
+        return {str(number), str(number - 1), *self._progress(number - 1).held_spans}
+
+    def _stage(self, batch: DataFrame, name: str, before: _Progress, lateness: int) -> None:
+        second, seen = F.when(self._keep, F.unix_seconds(self._time)), Observation()
+        mark = F.unix_seconds(self._window.start(add_seconds(F.max(self._time), -lateness)))
+        observed = batch.observe(
+            seen,
+            F.greatest(mark, F.lit(before.open_from)).alias("open_from"),
+            F.min(second).alias("first"),
+            F.max(second).alias("last"),
+            F.count_if(self._reject).alias("rejected"),
+        )
         scratch = self._made[name] = Scratch(self._folder)
+        write_parquet(observed, str(scratch.location / "rows"))
+        found = seen.get
+        open_from, first, last = found["open_from"], found["first"], found["last"]
+        held = {other: span for other, span in before.held_spans.items() if span[1] >= open_from}
         if last is not None and last >= open_from:
-            still_open = batch.where(self._keep & ~self._is_before(open_from))
-            write_parquet(still_open, str(scratch.location / "rows"))
             held[name] = [max(first, open_from), last]
-        after = _Progress(open_from, None if last is None else [first, last], held)
+        span = None if last is None else [first, last]
+        after = _Progress(open_from, span, held, found["rejected"])
         (scratch.location / "progress.json").write_text(json.dumps(asdict(after)))
         scratch.rename(name)
 
     def _progress(self, number: int) -> _Progress:
+        if number < 0:
+            return _Progress()
         return _Progress(**json.loads((self._folder / f"{number}/progress.json").read_text()))
 
     def _is_before(self, epoch_seconds: int) -> Column:

@@ -1,15 +1,18 @@
-"""A job's own source of time.
+"""A job's own source of time, and the rule by which its windows close.
 
 Spark's watermark moves only when rows arrive, so on a quiet or finished topic the last windows
 would never close. A job therefore also reads ticks from a folder in its checkpoint. The topic,
 which other jobs may share, is left alone.
 """
 
+import json
 from collections import deque
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.functions.times import Sessions, Tumbling, add_seconds
 from windrow.operators.reuse import fence
 from windrow.sources.files import stream_files
 from windrow.storage import Location, Scratch
@@ -18,6 +21,9 @@ from windrow.storage import Location, Scratch
 UNLIMITED_LATENESS = 4 * 10**12
 END_OF_TIME = 9 * 10**12
 
+# More seconds than lie between the year 1 and 1970.
+_BEFORE_THE_EPOCH = 7 * 10**10
+
 # Only the newest tick matters. A few more are kept for batches that are under way.
 _KEPT_TICKS = 8
 
@@ -38,11 +44,6 @@ class Clock:
         ticks = self._ticks.select(F.timestamp_seconds(F.col("value").cast("long")).alias(time))
         return stream.unionByName(ticks, allowMissingColumns=True)
 
-    def watermark(self, stream: DataFrame, time: str, lateness: int) -> DataFrame:
-        """The stream and the ticks, with a watermark that every row and every tick moves."""
-        marked = self.with_ticks(stream, time).withWatermark(time, f"{lateness} seconds")
-        return fence(marked, time)
-
     def tick(self, epoch_seconds: int) -> None:
         """Declare that everything published before this time has been offered to the job."""
         self._recent.append(Scratch(self._folder))
@@ -57,3 +58,37 @@ class Clock:
 
     def has_ended(self) -> bool:
         return self._last_tick.exists()
+
+
+@dataclass(frozen=True)
+class Watermark:
+    """Spark's watermark on the column `time`, for one run of a job.
+
+    Spark starts it at 1970 and drops what is older. Times are therefore moved ahead by a whole
+    number of windows while they are in its state, and `restore` moves them back.
+    """
+
+    clock: Clock
+    windows: Tumbling | Sessions
+    time: str
+    lateness: int
+
+    @property
+    def shift(self) -> int:
+        return _BEFORE_THE_EPOCH - _BEFORE_THE_EPOCH % self.windows.seconds
+
+    def apply(self, stream: DataFrame) -> DataFrame:
+        """The stream and the ticks, with a watermark that every row and every tick moves."""
+        rows = self.clock.with_ticks(stream, self.time)
+        moved = rows.withColumn(self.time, add_seconds(self.time, self.shift))
+        return fence(moved.withWatermark(self.time, f"{self.lateness} seconds"), self.time)
+
+    def restore(self, result: DataFrame, *instants: str) -> DataFrame:
+        """The result of an aggregate, with true times in the named columns."""
+        return result.withColumns({name: add_seconds(name, -self.shift) for name in instants})
+
+    def has_closed(self, query_folder: Location, batch: int) -> Column:
+        """Whether a row's window was closed in a batch, by the mark that Spark logged for it."""
+        entry = (query_folder / f"offsets/{max(batch, 0)}").read_text()
+        millis = json.loads(entry.splitlines()[1])["batchWatermarkMs"] - 1000 * self.shift
+        return self.windows.end(self.time) <= F.timestamp_millis(F.lit(millis))

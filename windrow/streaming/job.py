@@ -1,11 +1,11 @@
-"""A streaming job: one query for its result and one for the rows it sets aside."""
+"""A streaming job: one query that writes its result and the rows it sets aside."""
 
 import hashlib
 import logging
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from datetime import UTC, datetime
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from typing import Any, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,23 +13,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from windrow.functions.times import Tumbling
+from windrow.functions.times import Sessions, Tumbling
 from windrow.loads import Load
-from windrow.operators.reuse import fence
+from windrow.operators.reuse import cached, fence
 from windrow.schemas import MESSAGE, quarantined
 from windrow.session import scoped_settings
 from windrow.sinks.tables import Table, open_table
-from windrow.sources.files import spread_over_cores, stream_files
+from windrow.sources.files import spread, stream_files
 from windrow.sources.topics import full_address, open_topic
 from windrow.storage import Location
 from windrow.streaming.buffer import WindowBuffer
-from windrow.streaming.clock import UNLIMITED_LATENESS, Clock
+from windrow.streaming.clock import UNLIMITED_LATENESS, Clock, Watermark
 from windrow.streaming.options import StreamOptions, query_settings
 
 log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, Load], None]
 
+# Gives the stream and the writer of a run, from the lateness that this run allows.
+_Plan = Callable[[int], tuple[DataFrame, BatchWriter]]
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -51,7 +54,8 @@ class Output(Protocol):
 class StreamJob:
     """Defined by a function in `windrow.jobs`; run with `catch_up`, `follow` or `drain`.
 
-    A job that is defined again with the same inputs and output resumes where it stopped.
+    A job that is defined again with the same inputs and output resumes where it stopped. Bad rows
+    go to its `quarantine`, and rows whose window has closed to its `late` table.
     """
 
     def __init__(
@@ -59,7 +63,7 @@ class StreamJob:
         spark: SparkSession,
         name: str,
         inputs: Sequence[str],
-        output: Output,
+        output: Output | None,
         options: StreamOptions,
     ):
         self.spark = spark
@@ -67,11 +71,13 @@ class StreamJob:
         self.output = output
         self.options = options
         self.quarantine: Table | None = None
-        self.checkpoint = self._find_checkpoint(inputs)
+        self.late: Table | None = None
+        self.checkpoint = self._find_checkpoint(inputs).with_atomic_renames()
         self._clock: Clock | None = None
         self._buffer: WindowBuffer | None = None
+        self._watermark: Watermark | None = None
         self._chained_state = False
-        self._writers: dict[str, tuple[DataFrame, BatchWriter]] = {}
+        self._plan: _Plan | None = None
 
     def messages(self, topic: str) -> DataFrame:
         """The stream of a topic's messages."""
@@ -79,78 +85,108 @@ class StreamJob:
 
     def rows(self, path: str, schema: StructType) -> DataFrame:
         """The stream of the rows that land in Parquet files under a path."""
-        stream = stream_files(self.spark, path, schema, options=self.options.source_options)
-        return spread_over_cores(stream, path)
+        return spread(stream_files(self.spark, path, schema, options=self.options.source_options))
 
     def screen(self, stream: DataFrame, raw: StructType = MESSAGE) -> DataFrame:
-        """Copy the `raw` columns of rows with a `reason` to the quarantine, or stop if strict.
+        """Have the `raw` columns of rows with a `reason` put in the quarantine, or stop if strict.
 
-        The stream is returned with these rows still in it, because their times count.
+        The stream is returned with these rows still in it, for one of the `write` methods.
         """
-        is_bad = F.col("reason").isNotNull()
         if self.options.strict:
             row = F.to_json(F.struct("reason", *raw.names))
             error = F.raise_error(F.concat(F.lit(f"{self.name} met a bad row: "), row))
-            return fence(stream.withColumn("reason", F.when(is_bad, error).cast("string")))
+            reason = F.when(F.col("reason").isNotNull(), error).cast("string")
+            return fence(stream.withColumn("reason", reason))
         address = self.options.quarantine or self._beside_output("quarantine")
         self.quarantine = open_table(self.spark, address, quarantined(raw))
-        self._writers["quarantine"] = (stream.where(is_bad), self.quarantine.append)
         return stream
 
-    def clocked(self, stream: DataFrame, windows: object, time: str = "publish_time") -> DataFrame:
-        """The stream with the watermark by which its windows close.
-
-        `windows` is whatever defines them. A checkpoint cannot be resumed with other windows.
-        """
-        return self._start_clock(windows).watermark(stream, time, self._lateness())
-
-    def write(self, stream: DataFrame, writer: BatchWriter, chained_state: bool = False) -> Self:
-        """Hand each batch of the result to `writer`. After a failure it gets the same load again.
+    def write(
+        self, stream: DataFrame, writer: BatchWriter, columns: Sequence[Column | str] = ("*",)
+    ) -> Self:
+        """Hand `writer` these columns of the good rows of each batch, which is read only once.
 
-        Set `chained_state` if one windowed aggregate feeds another.
+        After a failure the writer gets the same load again.
         """
-        self._writers["result"] = (stream, writer)
-        self._chained_state = chained_state
+        outcomes = stream.select(*columns)
+        if self.quarantine:
+            result = F.when(~self._is_bad(), F.struct(*columns)).alias("result")
+            outcomes, writer = stream.select(result, self._rejected()), self._sorting_out(writer)
+        self._plan = lambda lateness: (outcomes, writer)
         return self
 
-    def write_windows(
+    def write_aggregates(
         self,
         stream: DataFrame,
-        window: Tumbling,
+        windows: Tumbling | Sessions,
+        aggregate: Callable[[Watermark], DataFrame],
         writer: BatchWriter,
-        keep: Column,
         time: str = "publish_time",
+        chained_state: object = None,
     ) -> Self:
-        """Hand `writer` all the rows to `keep` of each window in one batch, when the window closes.
+        """Hand `writer` the rows that `aggregate` makes of each window, when the window closes.
 
-        Rows that come after that go to a table at the output's address with `_late` added.
+        The aggregate gets the watermark to put on `stream`, and keeps its windows in Spark's state.
+        That would silently drop the rows of closed windows, so the same batches are scanned beside
+        it for these. If one aggregate feeds another, `chained_state` describes the second.
         """
 
-        def release(batch: DataFrame, load: Load) -> None:
-            closed, late = self._buffer.release(batch, load.sequence)
-            if late is not None:
-                schema = stream.schema.toNullable()
-                open_table(self.spark, self._beside_output("late"), schema).append(late, load)
-            if closed is not None:
-                writer(closed, load)
-            self._buffer.settle(load.sequence)
+        def plan(lateness: int) -> tuple[DataFrame, BatchWriter]:
+            def write(batch: DataFrame, load: Load) -> None:
+                # With chained state Spark judges a row by the mark of the batch before.
+                judged_in = load.sequence - self._chained_state
+                is_late = watermark.has_closed(self.checkpoint / "result", judged_in)
+                late = F.when(is_late & ~self._is_bad(), F.struct(*raw.names)).alias("late")
+                self._sorting_out(writer)(batch.select("result", self._rejected(), late), load)
+
+            watermark = self._watermark = Watermark(clock, windows, time, lateness)
+            closed = aggregate(watermark).select(F.struct("*").alias("result"))
+            return closed.unionByName(stream, allowMissingColumns=True), write
+
+        raw = stream.drop("reason").schema
+        clock = self._start_clock((windows, chained_state), raw)
+        self._plan, self._chained_state = plan, chained_state is not None
+        return self
 
-        self._buffer = WindowBuffer(self.checkpoint / "held", window, time, self._lateness(), keep)
-        return self.write(self._start_clock(window).with_ticks(stream, time), release)
+    def write_windows(
+        self, messages: DataFrame, window: Tumbling, writer: BatchWriter, keep: Column
+    ) -> Self:
+        """Hand `writer` all the messages to `keep` of each window in one batch, when it closes."""
+
+        def plan(lateness: int) -> tuple[DataFrame, BatchWriter]:
+            def release(batch: DataFrame, load: Load) -> None:
+                closed, late, rejected = buffer.release(batch, load.sequence, lateness)
+                if rejected is not None:
+                    self.quarantine.append(rejected, load)
+                if late is not None:
+                    self._keep_late(late, late.count(), load)
+                if closed is not None:
+                    writer(closed, load)
+                buffer.settle(load.sequence)
+
+            return clock.with_ticks(messages, "publish_time"), release
+
+        clock, held = self._start_clock(window, MESSAGE), self.checkpoint / "held"
+        buffer = self._buffer = WindowBuffer(held, window, "publish_time", keep, self._is_bad())
+        self._plan = plan
+        return self
 
     def catch_up(self) -> Self:
         """Process all input that is there now, then stop. Open windows wait for the next run."""
         self._refuse_if_drained()
-        self._process_available()
+        self._process_available(self._lateness())
         return self
 
     def drain(self) -> Self:
-        """Process all input that is there now and close every window, which ends a windowed job."""
+        """Process all input that is there now and close every window, which ends a windowed job.
+
+        No window closes before that input is read, whatever its order and the size of the batches.
+        """
         if self._clock and not self._clock.has_ended():
             if self.options.limits_batches:
-                self._process_available()
+                self._process_available(UNLIMITED_LATENESS)
             self._clock.end()
-        self._process_available()
+        self._process_available(UNLIMITED_LATENESS)
         return self
 
     def follow(self, interval: float = 30.0, until: datetime | None = None) -> Self:
@@ -159,75 +195,105 @@ class StreamJob:
         The job runs without end, or until all windows that end by the instant `until` are written.
         """
         self._refuse_if_drained()
-        with self._started({"processingTime": f"{round(interval * 1000)} milliseconds"}) as queries:
+        trigger = {"processingTime": f"{round(interval * 1000)} milliseconds"}
+        with self._started(trigger, self._lateness()) as query:
             while True:
                 now = datetime.now(UTC)
-                for query in queries:
-                    if query.awaitTermination(interval / len(queries)):
-                        return self
-                if until and now >= until and self._has_written(queries, until):
+                if query.awaitTermination(interval):
+                    return self
+                if until and now >= until and self._has_written(query, until):
                     return self
                 # A tick must not overtake a backlog, or the backlog would be late.
-                if self._clock and (not self.options.limits_batches or all(map(_is_idle, queries))):
+                if self._clock and (not self.options.limits_batches or _is_idle(query)):
                     self._clock.tick(int(now.timestamp()))
 
     def step_through(self, arrivals: Iterable[object]) -> Self:
         """Process as one batch whatever lands in the input during each step of `arrivals`."""
         self._refuse_if_drained()
-        with self._started({"processingTime": "0 seconds"}, {_EMPTY_BATCHES: "false"}) as queries:
+        trigger, settings = {"processingTime": "0 seconds"}, {_EMPTY_BATCHES: "false"}
+        with self._started(trigger, self._lateness(), settings) as query:
             for _ in arrivals:
                 # The first wait can be ended by a look at the input from before the arrival.
-                for query in queries * 2:
-                    query.processAllAvailable()
+                query.processAllAvailable()
+                query.processAllAvailable()
         return self
 
-    def _start_clock(self, windows: object) -> Clock:
+    def unused_paths(self) -> list[str]:
+        """What earlier runs have left in the checkpoint and is safe to delete while none runs."""
+        return self._buffer.unused_paths() if self._buffer else []
+
+    def _is_bad(self) -> Column:
+        return F.col("reason").isNotNull() if self.quarantine else F.lit(False)
+
+    def _rejected(self) -> Column:
+        fields = self.quarantine.schema.names if self.quarantine else [F.lit(0)]
+        return F.when(self._is_bad(), F.struct(*fields)).alias("rejected")
+
+    def _sorting_out(self, writer: BatchWriter) -> BatchWriter:
+        """A writer for batches whose rows hold a `result`, a `rejected` row or a `late` one."""
+
+        def write(batch: DataFrame, load: Load) -> None:
+            with cached(batch.dropna(how="all")) as outcomes:
+                parts = {it: outcomes.dropna(subset=it).select(f"{it}.*") for it in batch.columns}
+                writer(parts.pop("result"), load)
+                counts = outcomes.agg(*(F.count(it).alias(it) for it in parts)).first().asDict()
+                if counts["rejected"]:
+                    self.quarantine.append(parts["rejected"], load)
+                if counts.get("late"):
+                    self._keep_late(parts["late"], counts["late"], load)
+
+        return write
+
+    def _keep_late(self, rows: DataFrame, count: int, load: Load) -> None:
+        self.late.append(rows, load)
+        where = self.late.address
+        log.warning("%s, batch %d: %d late rows kept in %s", self.name, load.sequence, count, where)
+
+    def _start_clock(self, windows: object, raw: StructType) -> Clock:
+        """Make this a windowed job. Its checkpoint cannot be resumed with other windows."""
         record = self.checkpoint / "windows"
         if not record.exists():
             record.write_text(repr(windows))
         elif (before := record.read_text()) != repr(windows):
             raise ValueError(f"{self.checkpoint} belongs to the windows {before}, not {windows!r}")
-        self._clock = self._clock or Clock(self.spark, self.checkpoint / "clock")
+        self.late = open_table(self.spark, self._beside_output("late"), raw.toNullable())
+        self._clock = Clock(self.spark, self.checkpoint / "clock")
         return self._clock
 
     def _lateness(self) -> int:
         allowed = self.options.allowed_lateness
         return UNLIMITED_LATENESS if allowed is None else allowed
 
-    def _has_written(self, queries: list[StreamingQuery], instant: datetime) -> bool:
-        if self._buffer and not self._buffer.has_closed(instant.timestamp()):
+    def _has_written(self, query: StreamingQuery, instant: datetime) -> bool:
+        progress = query.lastProgress
+        if progress is None or self._buffer and not self._buffer.has_closed(instant.timestamp()):
             return False
-        return all(_has_passed(query, instant) for query in queries)
+        if mark := progress.eventTime.get("watermark"):
+            return datetime.fromisoformat(mark) >= instant + timedelta(0, self._watermark.shift)
+        return _is_idle(query) or datetime.fromisoformat(progress.timestamp) >= instant
 
-    def _process_available(self) -> None:
-        with self._started({"availableNow": True}) as queries:
-            for query in queries:
-                query.awaitTermination()
+    def _process_available(self, lateness: int) -> None:
+        with self._started({"availableNow": True}, lateness) as query:
+            query.awaitTermination()
 
     @contextmanager
     def _started(
-        self, trigger: Mapping[str, Any], overrides: Mapping[str, str] | None = None
-    ) -> Iterator[list[StreamingQuery]]:
+        self, trigger: Mapping[str, Any], lateness: int, overrides: Mapping[str, str] | None = None
+    ) -> Iterator[StreamingQuery]:
         # Where state is not chained, a row is late exactly when earlier batches closed its window.
         settings = query_settings(self.spark, self.checkpoint) | dict(overrides or {})
         settings[_CHAINED_STATE] = str(self._chained_state).lower()
-        queries = []
-        with ExitStack() as running:
-            with _STARTING, scoped_settings(self.spark, settings):
-                for role, (stream, writer) in self._writers.items():
-                    query = (
-                        stream.writeStream.foreachBatch(self._with_load(writer))
-                        .trigger(**trigger)
-                        .start(checkpointLocation=str(self.checkpoint / role))
-                    )
-                    running.callback(query.stop)
-                    queries.append(query)
-            yield queries
-        result = dict(zip(self._writers, queries))["result"]
-        if self._clock and _dropped_rows(result):
-            if self.options.allowed_lateness is None:
-                raise RuntimeError(f"{self.name} lost rows from before 1970 or after its drain")
-            log.warning("%s dropped rows that came after their window had closed", self.name)
+        stream, writer = self._plan(lateness)
+        with _STARTING, scoped_settings(self.spark, settings):
+            query = (
+                stream.writeStream.foreachBatch(self._with_load(writer))
+                .trigger(**trigger)
+                .start(checkpointLocation=str(self.checkpoint / "result"))
+            )
+        try:
+            yield query
+        finally:
+            query.stop()
 
     def _with_load(self, writer: BatchWriter) -> Callable[[DataFrame, int], None]:
         # Spark turns adaptive execution off around stream state, but the writers' work is batch.
@@ -243,37 +309,29 @@ class StreamJob:
     def _find_checkpoint(self, inputs: Sequence[str]) -> Location:
         if self.options.checkpoint:
             return Location(self.spark, self.options.checkpoint)
-        if self.output.location is None:
-            raise ValueError(f"Name a checkpoint: {self.output.address} has no folder for one")
+        if not (self.output and self.output.location):
+            raise ValueError(f"Name a checkpoint: the output of {self.name} has no folder for one")
         addresses = "\n".join(full_address(self.spark, address) for address in inputs)
         digest = hashlib.sha256(addresses.encode()).hexdigest()
         return self.output.location / f"_checkpoints/{self.name}-{digest[:12]}"
 
     def _beside_output(self, role: str) -> str:
-        if self.output.location is None:
-            raise ValueError(f"Name a {role}: {self.output.address} has no folder beside it")
-        return f"{self.output.address.rstrip('/')}_{role}"
+        """Where a side table lies: beside an output that is a folder, or else in the checkpoint."""
+        if self.output and self.output.location:
+            return beside(self.output.address, role)
+        return str(self.checkpoint / role)
 
     def _refuse_if_drained(self) -> None:
         if self._clock and self._clock.has_ended():
             raise RuntimeError(f"{self.name} has been drained, so all further input would be late")
 
 
+def beside(address: str, role: str) -> str:
+    """The address of the table in which the job that writes `address` keeps rows of that role."""
+    return f"{address.rstrip('/')}_{role}"
+
+
 def _is_idle(query: StreamingQuery) -> bool:
     status = query.status
     busy = status["isDataAvailable"] or status["isTriggerActive"]
     return query.lastProgress is not None and not busy
-
-
-def _has_passed(query: StreamingQuery, instant: datetime) -> bool:
-    progress = query.lastProgress
-    if progress is None:
-        return False
-    if watermark := progress.eventTime.get("watermark"):
-        return datetime.fromisoformat(watermark) >= instant
-    return _is_idle(query) or datetime.fromisoformat(progress.timestamp) >= instant
-
-
-def _dropped_rows(query: StreamingQuery) -> bool:
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    return any(state.numRowsDroppedByWatermark for state in states)

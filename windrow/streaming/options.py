@@ -32,8 +32,8 @@ _LOCAL_DEFAULTS = {
 class StreamOptions:
     """Settings that every streaming job takes.
 
-    allowed_lateness: seconds that a window stays open past its end. Rows that come later still are
-        dropped. With None, windows stay open until the job is drained and no row is ever late.
+    allowed_lateness: seconds that a window stays open past its end. Rows that come later still go
+        to the job's `late` table. With None, and during a drain, no window closes before the end.
     strict: stop at the first bad row instead of setting it aside.
     quarantine: the table for bad rows; by default the output's address with `_quarantine` added.
     checkpoint: the folder for progress and state; by default a hidden one inside the output.
@@ -54,7 +54,6 @@ class StreamOptions:
 
 LIVE = StreamOptions()
 PUNCTUAL = StreamOptions(allowed_lateness=0)
-BACKLOG = StreamOptions(allowed_lateness=None)
 
 
 def query_settings(spark: SparkSession, checkpoint: Location) -> dict[str, str]:
