@@ -1,6 +1,7 @@
 """Rate documents with an ordinal regression that is learned from graded examples."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.arrays import owners_of, to_lists, to_structs
-from windrow.llm.frames import map_texts, with_fields
+from windrow.llm.frames import map_texts, scratch_store, with_fields
 from windrow.llm.ordinal import Sparse, fit_cumulative_logit, tail_probabilities
 from windrow.llm.text_features import hashed_features
 
+_FEATURES = "array<struct<column: int, value: float>>"
 _RATING = "struct<expected_grade: double, tail_probability: double, selected: boolean>"
 
 
@@ -43,22 +45,32 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from at most `max_examples` rated documents, which a hash of their id picks.
 
-    Grades are any numbers, and higher is better. A feature gets a weight only if the examples that
-    have it lie `significance` standard errors off the rest at some threshold. Without that test the
-    rare words of a long document would add up to noise.
+    Grades are a few distinct numbers, and higher is better. A feature gets a weight only if the
+    examples that have it lie `significance` standard errors off the rest at some threshold. Without
+    that test the rare words of a long document would add up to noise.
 
     Ratings with a null id or grade, or without a document, are ignored, as are other columns. A
-    document with several ratings is one example for each. A null text is an empty one.
+    document is one example for each grade it was given. A null text is an empty one, and of several
+    texts under one id the greatest counts.
     """
-    grades = ratings.select(F.col(id_column).alias("id"), F.col(grade_column).alias("grade")).dropna()
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rated = texts.select("id").join(grades, "id")
+    key, grade = F.col(id_column).alias("id"), F.col(grade_column).cast("double").alias("grade")
+    texts = docs.select(key, F.col(text_column).alias("text"))
+    rated = texts.select("id").join(ratings.select(key, grade).dropna(), "id")
     drawn = rated.orderBy(F.xxhash64("id"), "id", "grade").limit(max_examples).distinct()
-    # Where an id is repeated, one of its texts stands for it.
-    examples = texts.join(F.broadcast(drawn), "id").groupBy("id", "grade").agg(F.max("text").alias("text"))
-    vector = map_texts("text", _feature_lists, "array<struct<hash: int, value: float>>")
-    sample = examples.select("id", F.col("grade").cast("double"), vector.alias("vector")).toArrow()
-    return _fit(sample.sort_by([("id", "ascending"), ("grade", "ascending")]), significance, ridge)
+    with scratch_store(docs.sparkSession) as keep:
+        by_example = texts.join(F.broadcast(drawn), "id").groupBy("id", "grade")
+        examples = keep(by_example.agg(F.max("text").alias("text")))
+        features, effects = _telling_features(examples, significance)
+        vector = map_texts("text", partial(_feature_lists, features=features), _FEATURES)
+        sample = examples.select("id", "grade", vector.alias("vector")).toArrow()
+    sample = sample.sort_by([("id", "ascending"), ("grade", "ascending")])
+    grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
+    rows = owners_of(pc.list_value_length(sample["vector"]).to_numpy())
+    columns, values = (field.to_numpy() for field in pc.list_flatten(sample["vector"]).flatten())
+    # In units of its effect, a feature that nearly settles the grade is penalized least.
+    scaled = Sparse(rows, columns.astype(np.int64), values * effects[columns])
+    weights, thresholds = fit_cumulative_logit(scaled, levels, len(features), ridge)
+    return QualityModel(features, weights * effects, grades, thresholds)
 
 
 def rate_documents(
@@ -88,38 +100,33 @@ def rate_documents(
     return with_fields(docs, map_texts(text_column, rate, _RATING))
 
 
-def _feature_lists(texts: pa.Array) -> pa.Array:
-    rows, hashes, values = hashed_features(texts)
-    entries = to_structs(hash=hashes.astype(np.int32), value=values.astype(np.float32))
-    return to_lists(entries, np.searchsorted(rows, np.arange(len(texts) + 1)))
-
-
-def _fit(sample: pa.Table, significance: float, ridge: float) -> QualityModel:
-    grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
-    rows = owners_of(pc.list_value_length(sample["vector"]).to_numpy())
-    hashes, values = (field.to_numpy() for field in pc.list_flatten(sample["vector"]).flatten())
-    features, effects = _telling_features(hashes, levels[rows], levels, significance)
-    known = _among(Sparse(rows, hashes, values), features)
-    # In units of its effect, a feature that nearly settles the grade is penalized least.
-    scaled = known._replace(values=known.values * effects[known.columns])
-    weights, thresholds = fit_cumulative_logit(scaled, levels, len(features), ridge)
-    return QualityModel(features, weights * effects, grades, thresholds)
-
-
-def _telling_features(
-    hashes: np.ndarray, their_levels: np.ndarray, levels: np.ndarray, significance: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(examples: DataFrame, significance: float) -> tuple[np.ndarray, np.ndarray]:
     """The hashes that pass the test, and by how much each shifts the share above a threshold."""
-    features, totals = np.unique(hashes, return_counts=True)
-    effects = np.zeros(len(features))
-    for level in range(levels.max(initial=0)):
-        share, above = np.mean(levels > level), np.zeros(len(features))
-        present, counts = np.unique(hashes[their_levels > level], return_counts=True)
-        above[np.searchsorted(features, present)] = counts
-        shifts = np.abs(above / totals - share)
-        errors = np.sqrt(share * (1 - share) * (1 / totals - 1 / (len(levels) + 1)))
-        effects = np.maximum(effects, np.where(shifts >= significance * errors, shifts, 0))
-    return features[effects > 0], effects[effects > 0]
+    sizes = dict(examples.groupBy("grade").count().collect())
+    total, holders, effects = sum(sizes.values()), F.count("*"), [F.lit(0.0)]
+    for grade in sorted(sizes)[:-1]:
+        share = sum(size for other, size in sizes.items() if other > grade) / total
+        shift = F.abs(F.count_if(F.col("grade") > grade) / holders - share)
+        error = F.sqrt(share * (1 - share) * (1 / holders - 1 / (total + 1)))
+        effects.append(F.when(shift >= significance * error, shift))
+    hashes = F.explode(map_texts("text", _feature_lists, _FEATURES)["column"]).alias("hash")
+    telling = (
+        examples.select("grade", hashes)
+        .groupBy("hash")
+        .agg(F.array_max(F.array(*effects)).alias("effect"))
+        .where(F.col("effect") > 0)
+        .toArrow()
+        .sort_by("hash")
+    )
+    return telling["hash"].to_numpy(), telling["effect"].to_numpy()
+
+
+def _feature_lists(texts: pa.Array, features: np.ndarray | None = None) -> pa.Array:
+    """Each text's features by their hashes, or only the given ones by their places."""
+    matrix = hashed_features(texts)
+    rows, columns, values = matrix if features is None else _among(matrix, features)
+    entries = to_structs(column=columns.astype(np.int32), value=values.astype(np.float32))
+    return to_lists(entries, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
 def _among(matrix: Sparse, features: np.ndarray) -> Sparse:
