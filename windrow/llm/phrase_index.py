@@ -30,7 +30,7 @@ from windrow.llm.arrays import (
 from windrow.llm.frames import document_key, map_texts, store, text_portions
 from windrow.llm.words import NOT_ALPHANUMERIC, Words
 
-SEGMENT_BYTES = 40 * 2**20
+SEGMENT_BYTES = 16 * 2**20
 
 # A row is either a term with its `count` of `positions`, as little-endian uint32, or a `document`
 # with its `count` of words and the position of the `first`.
@@ -108,7 +108,7 @@ class PhraseIndex:
         # Stored, the terms have a known size, and are broadcast only if that is small enough.
         postings = self._entries.join(store(uses.select("term").distinct()), "term", "left_semi")
         sizes = store(postings.select("segment", "term", "count"))
-        totals = sizes.groupBy("term").agg(F.sum("count").alias("total"))
+        totals = store(sizes.groupBy("term").agg(F.sum("count").alias("total")))
         by_rarity = F.sort_array(F.collect_list(F.struct("total", "offset")))["offset"]
         # A phrase is only sent to the segments that have its rarest term.
         lookups = (
