@@ -3,10 +3,3 @@
 They select, deduplicate, decontaminate, label, archive and pack documents. Nothing else in the
 library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors need the dependencies but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
