@@ -75,6 +75,10 @@ def test_exact_complements_beat_best_fit():
     assert sorted(*plan_patterns({50: 1, 23: 1, 16: 1, 11: 1}, 100)) == [11, 16, 23, 50]
 
 
+def test_a_combination_is_given_back_if_the_residual_needs_its_pieces():
+    assert plan_patterns({70: 4, 25: 4}, 100) == {(70, 25): 4}
+
+
 def test_a_residual_piece_goes_to_the_tightest_gap():
     assert plan_patterns({70: 1, 48: 1, 45: 1, 5: 1}, 100) == {(70,): 1, (48, 45, 5): 1}
 

@@ -12,23 +12,44 @@ Pattern = tuple[int, ...]
 
 _MOST_PARTS = 3
 
+# In how many steps combinations are given back to see whether best fit needs their pieces.
+_RETREATS = 16
+
 
 def plan_patterns(counts: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     """How many sequences to fill with each pattern, so that every piece has a place.
 
-    The longest piece left opens a sequence. One, two or three pieces that add up to its gap
-    complete it, as often as all are in stock. What nothing completes is packed by best fit.
+    Pieces that fill a sequence exactly are combined first, and the residual goes to its best fit.
+    The first step can use up short pieces that the residual would need to close its gaps. The
+    combinations with the shortest pieces are therefore given back as far as that saves sequences.
     """
-    stock, residual, patterns = Counter(counts), Counter(), Counter()
+    exact = _exact_patterns(counts, capacity)
+    # Two pieces that complete each other are part of some best packing, so they always stay.
+    doubtful = sorted((pattern for pattern in exact if len(pattern) > 2), key=min)
+
+    def giving_back(patterns: list[Pattern]) -> Counter[Pattern]:
+        kept, residual = exact - Counter({it: exact[it] for it in patterns}), Counter(counts)
+        for pattern, times in kept.items():
+            _consume(residual, pattern, times)
+        return kept + _best_fit(+residual, capacity)
+
+    sizes = sorted({len(doubtful) * step // _RETREATS for step in range(_RETREATS + 1)})
+    return min((giving_back(doubtful[:size]) for size in sizes), key=Counter.total)
+
+
+def _exact_patterns(counts: Mapping[int, int], capacity: int) -> Counter[Pattern]:
+    """Open a sequence with the longest piece left, and close its gap with up to three others.
+
+    Each combination is used as often as all its lengths are in stock.
+    """
+    stock, patterns = Counter(counts), Counter()
     sums = _SumIndex(stock)
     for longest in sorted(stock, reverse=True):
         while pattern := _exact_pattern(longest, capacity, stock, sums):
-            times = _times_in_stock(pattern, stock)
-            patterns[pattern] += times
-            for length in pattern:
-                stock[length] -= times
-        residual[longest] = stock.pop(longest)
-    return patterns + _best_fit(+residual, capacity)
+            patterns[pattern] = _times_in_stock(pattern, stock)
+            _consume(stock, pattern, patterns[pattern])
+        del stock[longest]
+    return patterns
 
 
 class _SumIndex:
@@ -80,6 +101,11 @@ def _times_in_stock(pattern: Pattern, stock: Counter[int]) -> int:
     return min(stock[length] // uses for length, uses in Counter(pattern).items())
 
 
+def _consume(stock: Counter[int], pattern: Pattern, times: int) -> None:
+    for length, uses in Counter(pattern).items():
+        stock[length] -= uses * times
+
+
 def _best_fit(counts: Counter[int], capacity: int) -> Counter[Pattern]:
     """Best-fit decreasing, applied to all sequences with the same pattern at once."""
     by_gap: defaultdict[int, Counter[Pattern]] = defaultdict(Counter)
