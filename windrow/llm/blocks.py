@@ -36,7 +36,11 @@ _ROW_BYTES = 64
 
 
 class Blocks:
-    """Documents dealt by a hash of id and text to `count` blocks of about `block_bytes` each."""
+    """Documents dealt by a hash of id and text to `count` blocks of about `block_bytes` each.
+
+    They are read more than once, so they should be stored rows. Copies of a text are spread by
+    their ids; only rows that are equal in both stay together.
+    """
 
     def __init__(self, docs: DataFrame, id_column: str, text_column: str, block_bytes: int):
         sizes = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long") + _ROW_BYTES
