@@ -133,9 +133,9 @@ class StreamJob:
 
         def plan(lateness: int) -> tuple[DataFrame, BatchWriter]:
             def write(batch: DataFrame, load: Load) -> None:
-                # With chained state Spark judges a row by the mark of the batch before.
-                judged_in = load.sequence - self._chained_state
-                is_late = watermark.has_closed(self.checkpoint / "result", judged_in)
+                # With chained state Spark holds a row against the mark of the batch before.
+                number = load.sequence - 1 if self._chained_state else load.sequence
+                is_late = watermark.has_closed(self.checkpoint / "result", number)
                 late = F.when(is_late & ~self._is_bad(), F.struct(*raw.names)).alias("late")
                 self._sorting_out(writer)(batch.select("result", self._rejected(), late), load)
 
