@@ -88,6 +88,11 @@ def text_members(text: Column, single_quotes: bool = False) -> Column:
     )
 
 
+def written_members(record: Column) -> Column:
+    """Like `text_members`, for a record from `with_members`, which needs no checks."""
+    return F.from_json(_with_exact_numbers(record, single_quotes=False), "map<string, string>")
+
+
 def normalize_object(text: Column, single_quotes: bool = False) -> Column:
     """An object as standard JSON on one line; null unless the text is one complete object.
 
@@ -166,7 +171,7 @@ def _with_exact_numbers(text: Column, single_quotes: bool) -> Column:
         is_kept = member.rlike(rf'\A{_STRING}:["n]')
         return F.when(is_kept, member).otherwise(F.concat(key, escaped))
 
-    is_affected = text.rlike(_RESPELLED_NUMBER) & is_object(text, single_quotes)
+    is_affected = text.rlike(_RESPELLED_NUMBER) & _parse_struct(text, [], single_quotes).isNotNull()
     exact = _as_object(F.transform(_let(_compact(text), _members), quoted))
     return F.when(is_affected, exact).otherwise(text)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windrow.functions.json import text_members
+from windrow.functions.json import written_members
 from windrow.functions.times import RECORD_WINDOW_MINUTES, Tumbling
 from windrow.loads import Load
 from windrow.operators.records import PUBLISHED, WINDOW_START, check_records, enriched_records
@@ -125,7 +125,7 @@ def read_vote_archive(spark: SparkSession, path: str, since: date | None = None)
     lines = WindowArchive(spark, path).read(since)
     fields = F.col("fields")
     others = F.array_except(F.map_keys(fields), F.lit(list(ARCHIVED_FIELDS)))
-    return with_computed(lines, "fields", text_members(F.col("record"))).select(
+    return with_computed(lines, "fields", written_members(F.col("record"))).select(
         "file",
         *[fields[name].alias(name) for name in ARCHIVED_FIELDS],
         F.array_join(F.sort_array(others), ",").alias("other_keys"),

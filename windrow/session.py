@@ -14,7 +14,12 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that shows times in UTC. The library also works in any other session."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Noting the Python line of every column operation takes longer than the operation.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName(name).config(map=defaults | dict(settings or {}))
     return builder.getOrCreate()
 
