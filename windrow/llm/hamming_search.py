@@ -150,7 +150,9 @@ def _verified(probes: DataFrame, tables: DataFrame, segments: list[_Segment]) ->
     distance = sum(flips, F.lit(0))
     steps = [bits * len(segments) + number for number, bits in enumerate(flips)]
     is_new = F.least("step", *steps) == F.col("step")
-    matches = probes.join(tables, ["segment", "key"]).where((distance <= F.col("bound")) & is_new)
+    # Spark takes the probes to be as few as their queries, and would broadcast them.
+    candidates = probes.join(tables.hint("merge"), ["segment", "key"])
+    matches = candidates.where((distance <= F.col("bound")) & is_new)
     return matches.select("query", "id", distance.alias("distance"))
 
 
