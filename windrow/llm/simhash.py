@@ -87,20 +87,18 @@ def near_pairs(fingerprints: DataFrame, max_bits: int, bucket_size: int = BUCKET
         raise ValueError(f"The distance must be from 0 to {_MAX_BITS} bits, not {max_bits}")
     entries = fingerprints.toDF("right").withColumn("shift", F.lit(0))
     probes = entries.select(F.col("right").alias("left"), F.col("right").alias("code"), "shift")
-    candidates = []
+    links = []
     for width in _SEGMENT_BITS:
         entries, probes = _indexed(entries, width), _balls(probes, width, max_bits)
         sizes = entries.groupBy(_BUCKET).count()
         crowded = store(sizes.where(F.col("count") > bucket_size).select(_BUCKET))
         if width == _SEGMENT_BITS[-1] or crowded.isEmpty():
-            candidates.append(probes.join(entries, _BUCKET))
+            links.append(_verified(probes, entries, max_bits))
             break
-        candidates.append(probes.join(store(entries.join(crowded, _BUCKET, "left_anti")), _BUCKET))
+        roomy = store(entries.join(crowded, _BUCKET, "left_anti"))
+        links.append(_verified(probes, roomy, max_bits))
         entries = store(entries.join(crowded, _BUCKET, "left_semi"))
         probes = store(probes.join(crowded, _BUCKET, "left_semi"))
-    left, right = F.col("left"), F.col("right")
-    is_near = (left < right) & (F.bit_count(left.bitwiseXOR(right)) <= max_bits)
-    links = [pairs.where(is_near).select(left, right) for pairs in candidates]
     return reduce(DataFrame.union, links)
 
 
@@ -149,6 +147,14 @@ def _balls(probes: DataFrame, width: int, max_bits: int) -> DataFrame:
     return moved.where(left < greatest_in_bucket)
 
 
+def _verified(probes: DataFrame, entries: DataFrame, max_bits: int) -> DataFrame:
+    """The fingerprints in each probe's bucket whose complete distance is small enough."""
+    left, right = F.col("left"), F.col("right")
+    is_near = (left < right) & (F.bit_count(left.bitwiseXOR(right)) <= max_bits)
+    # Spark takes the probes to be as few as their fingerprints, and might broadcast them.
+    return probes.join(entries.hint("merge"), _BUCKET).where(is_near).select(left, right)
+
+
 def _open_bits(width: int) -> Column:
     return F.call_function("shiftleft", F.lit(2**width - 1).cast("long"), F.col("shift"))
 
