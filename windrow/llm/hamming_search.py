@@ -81,12 +81,12 @@ def nearest_codes(
 
     queries = _normalized(queries, id_column, code_column, bits).toDF("query_id", "query")
     # Each distinct query starts with k places that any code can take.
-    best = queries.select("query").distinct().select(
-        "query",
-        F.lit(None).cast(codes.schema["id"].dataType).alias("id"),
-        F.lit(bits + 1).alias("distance"),
-        F.explode(F.slice(F.sequence(F.lit(0), F.lit(k)), 2, k)).alias("rank"),
-    )
+    places = {
+        "id": F.lit(None).cast(codes.schema["id"].dataType),
+        "distance": F.lit(bits + 1),
+        "rank": F.explode(F.slice(F.sequence(F.lit(0), F.lit(k)), 2, k)),
+    }
+    best = store(queries.select("query").distinct().withColumns(places))
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
     for radius in count():
         unproven = best.where((F.col("rank") == k) & (F.col("distance") >= radius * len(segments)))
