@@ -62,6 +62,17 @@ def test_held_out_documents_get_their_grades(spark, model):
         assert abs(row.expected_grade - grade) < 1 and row.selected == (grade == 5)
 
 
+def test_repeated_rows_take_one_place_in_the_sample(spark):
+    def fitted(examples):
+        docs = documents(spark, [(key, text) for key, text, _ in examples])
+        ratings = spark.createDataFrame([(key, grade) for key, _, grade in examples], RATING)
+        return fit_quality(docs, ratings, max_examples=90)
+
+    once, repeated = fitted(list(graded(range(90)))), fitted(list(graded(range(90))) * 10)
+    assert repeated.grades.tolist() == [1, 3, 5]
+    assert repeated.weights.tolist() == once.weights.tolist()
+
+
 def test_odd_rows_are_rated_by_their_text_alone(spark, model):
     docs, by_text = documents(spark, odd_documents()), {}
     rated = rate_documents(docs, model, min_grade=3)

@@ -55,8 +55,8 @@ def fit_quality(
     """
     key, grade = F.col(id_column).alias("id"), F.col(grade_column).cast("double").alias("grade")
     texts = docs.select(key, F.col(text_column).alias("text"))
-    rated = texts.select("id").join(ratings.select(key, grade).dropna(), "id")
-    drawn = rated.orderBy(F.xxhash64("id"), "id", "grade").limit(max_examples).distinct()
+    rated = ratings.select(key, grade).dropna().distinct().join(texts.select("id").distinct(), "id")
+    drawn = rated.orderBy(F.xxhash64("id"), "id", "grade").limit(max_examples)
     with scratch_store(docs.sparkSession) as keep:
         by_example = texts.join(F.broadcast(drawn), "id").groupBy("id", "grade")
         examples = keep(by_example.agg(F.max("text").alias("text")))
