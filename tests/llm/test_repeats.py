@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_documents, prose, same_rows, spans, without_repeats
+from windrow.llm.blocks import Blocks
 from windrow.llm.substring_dedup import remove_repeated_windows
 from windrow.llm.suffix_dedup import remove_repeated_bytes, shared_prefixes
 
@@ -101,6 +103,32 @@ def test_many_copies_of_one_text_all_go(spark):
     assert result.groupBy("n_removed", "kept_text").count().collect() == [(60, "", 3000)]
 
 
+def with_equal_rows():
+    """Two large groups of rows that are equal in id and text, and a document that quotes one."""
+    return [
+        *[(None, prose("unnamed", 60))] * 600,
+        *[(7000, prose("named", 60))] * 600,
+        (7001, f"{prose(4, 40)} {prose('named', 60)} {prose(5, 40)}"),
+        *((key, prose(f"other {key}", 60)) for key in range(600)),
+    ]
+
+
+def test_equal_rows_do_not_crowd_into_one_block(spark):
+    blocks = Blocks(documents(spark, with_equal_rows()), "doc_id", "text", block_bytes=50_000)
+    sizes = blocks.map(lambda block, rows: pa.table({"size": [len(rows)]}), "size long")
+    sizes = [size for (size,) in sizes.collect()]
+    assert sum(sizes) == len(with_equal_rows()) and max(sizes) < 2 * sum(sizes) / blocks.count
+
+
+def test_equal_rows_in_many_blocks_are_all_counted(spark, no_broadcast):
+    records = with_equal_rows()
+    docs = documents(spark, records)
+    by_bytes = remove_repeated_bytes(docs, block_bytes=50_000)
+    assert same_rows(by_bytes.select(BYTE_RESULT), plain_bytes(records, 200))
+    by_words = remove_repeated_windows(docs, block_bytes=50_000)
+    assert same_rows(by_words.select(WORD_RESULT), plain_words(records, 35))
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_windows])
 def test_no_rows_and_no_text(spark, remove):
     assert remove(documents(spark, [])).collect() == []

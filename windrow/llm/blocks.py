@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.llm.arrays import from_binary, to_binary
+from windrow.llm.frames import store
 
 # A task needs about 20 times this much memory. Messages are best packed while a block has many more
 # hashes than the corpus has blocks, so terabytes of text call for larger blocks.
@@ -39,19 +40,25 @@ class Blocks:
     """Documents dealt by a hash of id and text to `count` blocks of about `block_bytes` each.
 
     They are read more than once, so they should be stored rows. Copies of a text are spread by
-    their ids; only rows that are equal in both stay together.
+    their ids, and rows that are equal in both are spread if they would overfill a block.
     """
 
     def __init__(self, docs: DataFrame, id_column: str, text_column: str, block_bytes: int):
-        sizes = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long") + _ROW_BYTES
-        total = docs.agg(F.sum(sizes)).first()[0] or 0
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        self.count = max(cores, math.ceil(total / block_bytes))
-        self._rows = docs.select(
-            F.pmod(F.xxhash64(id_column, text_column), self.count).cast("int").alias("block"),
+        rows = docs.select(
+            F.xxhash64(id_column, text_column).alias("hash"),
             F.col(text_column).cast("binary").alias("text"),
             F.struct("*").dropFields(text_column).alias("others"),
         )
+        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+        is_crowd = (F.count("*") > 1) & (F.sum(size) > block_bytes)
+        groups = rows.groupBy("hash").agg(F.sum(size).alias("size"), is_crowd.alias("is_crowd"))
+        total, has_crowds = groups.agg(F.sum("size"), F.bool_or("is_crowd")).first()
+        if has_crowds:
+            rows = _dispersed(rows, store(groups.where("is_crowd").select("hash")))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        self.count = max(cores, math.ceil((total or 0) / block_bytes))
+        block = F.pmod("hash", self.count).cast("int").alias("block")
+        self._rows = rows.select(block, "text", "others")
 
     def map(
         self, function: Callable[..., pa.Table], schema: StructType | str, *sides: DataFrame
@@ -140,3 +147,10 @@ def count_hashes(messages: DataFrame) -> DataFrame:
         return addresses.append_column("totals", to_binary(totals[inverse], offsets))
 
     return messages.groupBy("bucket").applyInArrow(answer, _ANSWER)
+
+
+def _dispersed(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Give each row of the crowds a `hash` of its own, which is stored so that all passes agree."""
+    members = rows.join(crowds, "hash", "left_semi")
+    renamed = store(members.withColumn("hash", F.xxhash64(F.monotonically_increasing_id())))
+    return rows.join(crowds, "hash", "left_anti").unionByName(renamed)
