@@ -16,6 +16,7 @@ from tests.llm.corpora import documents, odd_documents, prose, same_rows
 from windrow.llm.packing import assemble_sequences, pack_pieces
 from windrow.llm.packing_plan import plan_patterns
 from windrow.llm.tokens import Encoder, token_pieces, tokenizer_file
+from windrow.session import scoped_settings
 
 FRAGMENTS = [*"ab .,'\n\t1é😀  \u0085\x1c", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
@@ -114,3 +115,15 @@ def test_sequences_hold_the_ids_of_their_pieces(spark):
 def test_no_rows_give_no_rows(spark):
     pieces = token_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 8, 2)
     assert pack_pieces(pieces, 8).collect() == []
+
+
+def test_equal_pieces_are_numbered_by_many_tasks(spark):
+    name = F.when(F.col("id") % 4 == 0, F.col("id")).alias("_metadata")
+    pieces = spark.range(8000).select(name, F.lit(2).alias("length"))
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = pack_pieces(pieces, 8).withColumn("task", F.spark_partition_id()).collect()
+    places = sorted((row.sequence_id, row.offset) for row in placed)
+    assert places == [(sequence, offset) for sequence in range(2000) for offset in (0, 2, 4, 6)]
+    assert max(Counter(row.task for row in placed).values()) < len(placed) / 3
+    reordered = pack_pieces(pieces.repartition(3), 8).collect()
+    assert Counter(map(tuple, reordered)) == Counter(row[:-1] for row in placed)

@@ -38,7 +38,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_column: str = "length")
     length = F.col(length_column).cast("long").alias("length")
     hashable = [f"`{name}`" for name, kind in pieces.dtypes if not re.search("map<|variant", kind)]
     row_hash = F.xxhash64(*hashable).alias("hash")
-    rows = pieces.where(fits).select(length, row_hash, F.struct("*").alias("row"))
+    stored_at = pieces.metadataColumn("_metadata")
+    address = F.xxhash64(stored_at["file_name"], stored_at["row_index"]).alias("address")
+    rows = pieces.where(fits).select(length, row_hash, address, F.struct("*").alias("row"))
     counts = dict(rows.groupBy("length").count().collect())
     places = _places(spark, plan_patterns(counts, capacity))
 
@@ -68,19 +70,31 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def _numbered(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Number the rows of each length from 0. A frequent length is split in proportion to its rows.
 
-    Both broadcast tables have at most a row per length and a few per task.
+    Rows are split by their hash. A `crowd` of equal rows is split by where they are stored, and
+    takes a range of numbers of its own. All broadcast tables have at most a row per length and a
+    few per task.
     """
     spark = rows.sparkSession
     group_size = sum(counts.values()) / (_GROUPS_PER_TASK * shuffle_partitions(spark))
     salts = [(length, math.ceil(count / group_size)) for length, count in counts.items()]
-    salted = rows.join(F.broadcast(_small_table(spark, salts, "length", "salts")), "length")
-    salted = salted.withColumn("salt", F.pmod("hash", "salts"))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    groups = salted.groupBy("length", "salt").count().withColumn("before", before)
-    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("hash")) - 1
+    copies = rows.groupBy("hash").count().where(F.col("count") > max(group_size, 1)).collect()
+    crowds = [
+        (row_hash, number, math.ceil(count / group_size))
+        for number, (row_hash, count) in enumerate(sorted(copies), 1)
+    ]
+    salted = (
+        rows.join(F.broadcast(_small_table(spark, salts, "length", "salts")), "length")
+        .join(F.broadcast(_small_table(spark, crowds, "hash", "crowd", "parts")), "hash", "left")
+        .withColumn("salt", F.coalesce(F.pmod("address", "parts"), F.pmod("hash", "salts")))
+        .fillna({"crowd": 0})
+    )
+    group = ["length", "crowd", "salt"]
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("crowd", "salt"))
+    groups = salted.groupBy(group).count().withColumn("before", so_far - F.col("count"))
+    within = F.row_number().over(Window.partitionBy(group).orderBy("hash")) - 1
     return (
         salted.withColumn("within", within)
-        .join(F.broadcast(groups), ["length", "salt"])
+        .join(F.broadcast(groups), group)
         .select("length", "row", (F.col("before") + F.col("within")).alias("number"))
     )
 
