@@ -99,14 +99,28 @@ def test_archives_are_bounded_and_each_record_is_a_frame_of_its_own(spark, tmp_p
         (GOOD.replace(b"block", b"black"), "wrong warc-block-digest"),
         (format_record(FIELDS | {"WARC-Payload-Digest": digest(b"")}, b"x"), "payload-digest"),
         (format_record(FIELDS, bytes(2000)), "more than 1000 bytes"),
+        (GOOD.replace(b"WARC-Block-Digest: sha1:", b"WARC-Block-Digest "), "not a named field"),
+        (format_record(FIELDS | {"Two words": "x"}, b"x"), "not a named field"),
+        (format_record(FIELDS | {"warc-type": "revisit"}, b"x"), "repeated warc-type"),
+        (format_record(FIELDS | {"content-length": 9}, b"x"), "repeated content-length"),
+        (format_record(FIELDS | {"WARC-Date": "yesterday"}, b"x"), "malformed warc-date"),
     ],
-    ids=range(9),
+    ids=range(14),
 )
 def test_a_damaged_record_does_not_affect_its_neighbours(damaged, error):
     before, fault, after = outcomes(b"".join(map(zstandard.compress, [GOOD, damaged, GOOD])), 1000)
     assert before == after == b"block" and error in fault
 
 
+def test_repeated_and_folded_fields_keep_all_their_values():
+    fields = FIELDS | {"Content-Type": "application/http", "WARC-Date": "2024-01-01T00:00:00.25Z"}
+    fields |= {"WARC-Concurrent-To": "<urn:a>", "warc-concurrent-to": "<urn:b>"}
+    block = b"HTTP/1.1 200 OK\r\nVary: a\r\nVary: b\r\n\tc\r\nodd name: d\r\n\r\nbody"
+    [(_, _, record)] = read_archive(zstandard.compress(format_record(fields, block)), 1000)
+    assert record.headers["warc-concurrent-to"] == "<urn:a>, <urn:b>"
+    assert (record.http_headers, record.payload) == ({"vary": "a, b c", "odd name": "d"}, b"body")
+
+
 def test_damaged_frames():
     archive = compress_archive([GOOD, GOOD], 1000, 3)
     assert outcomes(archive[:-9]) == [b"block", "the archive ends inside a frame"]

@@ -6,6 +6,7 @@ either one record, compressed with that dictionary, or a skippable frame that re
 
 import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -23,6 +24,10 @@ _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
 _BLANK_LINE = b"\r\n\r\n"
 
+# How a header line begins, and a UTC time in the W3C profile of ISO 8601, at any precision.
+_FIELD_NAME = re.compile(r"[\w!#$%&'*+.^`|~-]+:", re.ASCII)
+_DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?", re.ASCII)
+
 _RUN_LENGTH_BLOCK = 1
 _LONGEST_FRAME_HEADER = 18
 
@@ -32,7 +37,10 @@ class WarcError(ValueError):
 
 
 class Record(NamedTuple):
-    """Field names are in lower case. The payload follows the HTTP headers, if there are any."""
+    """Field names are in lower case, and the values of a repeated field are joined by commas.
+
+    The payload follows the HTTP headers, if there are any.
+    """
 
     headers: dict[str, str]
     http_headers: dict[str, str]
@@ -58,18 +66,14 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 def parse_record(content: bytes) -> Record:
     """The one record in `content`, once its version, fields, length and digests are checked."""
     head, _, rest = content.partition(_BLANK_LINE)
-    version, headers = _parse_head(head)
-    if version not in _VERSIONS:
-        raise WarcError("not a WARC record of a known version")
-    if missing := [name for name in _MANDATORY_FIELDS if not headers.get(name)]:
-        raise WarcError(f"missing {', '.join(missing)}")
+    headers = _warc_fields(head)
     block = rest.removesuffix(_BLANK_LINE)
     if len(block) == len(rest) or headers["content-length"].lstrip("0") != str(len(block) or ""):
         raise WarcError("the block is not as long as its Content-Length")
     http_headers, payload = {}, block
     if headers.get("content-type", "").startswith("application/http"):
         http_head, _, payload = block.partition(_BLANK_LINE)
-        http_headers = _parse_head(http_head)[1]
+        http_headers = _joined(_values_by_name(_lines(http_head)[1:]))
     _check_digest(headers, "warc-block-digest", block)
     # Other records name the digest of a payload that they hold in part, in chunks or not at all.
     is_partial = headers.keys() & {"warc-truncated", "warc-segment-number"}
@@ -118,11 +122,37 @@ def read_archive(
         yield offset, len(archive) - offset, str(error)
 
 
-def _parse_head(head: bytes) -> tuple[str, dict[str, str]]:
-    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    first_line, *lines = unfolded.split("\r\n")
-    fields = (line.partition(":") for line in lines)
-    return first_line, {name.strip().lower(): value.strip() for name, _, value in fields}
+def _warc_fields(head: bytes) -> dict[str, str]:
+    """Unlike the HTTP headers, which are whatever a server sent, these must be well formed."""
+    version, *lines = _lines(head)
+    if version not in _VERSIONS:
+        raise WarcError("not a WARC record of a known version")
+    if not all(map(_FIELD_NAME.match, lines)):
+        raise WarcError("a header line is not a named field")
+    values = _values_by_name(lines)
+    if missing := [name for name in _MANDATORY_FIELDS if not any(values.get(name, ()))]:
+        raise WarcError(f"missing {', '.join(missing)}")
+    if repeated := [name for name in _MANDATORY_FIELDS if len(values[name]) > 1]:
+        raise WarcError(f"repeated {', '.join(repeated)}")
+    if not _DATE.fullmatch(values["warc-date"][0]):
+        raise WarcError("malformed warc-date")
+    return _joined(values)
+
+
+def _lines(head: bytes) -> list[str]:
+    return head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+
+
+def _values_by_name(lines: list[str]) -> dict[str, list[str]]:
+    values = {}
+    for line in lines:
+        name, _, value = line.partition(":")
+        values.setdefault(name.strip().lower(), []).append(value.strip())
+    return values
+
+
+def _joined(values: Mapping[str, list[str]]) -> dict[str, str]:
+    return {name: ", ".join(own) for name, own in values.items()}
 
 
 def _check_digest(headers: Mapping[str, str], field: str, content: bytes) -> None:
