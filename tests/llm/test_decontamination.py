@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpora import documents, odd_documents, prose, same_rows, spans, terms
 from windrow.llm.decontamination import contamination, drop_contaminated
 from windrow.llm.phrase_index import PhraseIndex
+from windrow.session import scoped_settings
 
 ITEM = "item_id long, text string"
 
@@ -42,6 +43,17 @@ def test_search_finds_what_a_scan_finds(spark, tmp_path, no_broadcast, slop):
     assert same_rows(found.select("document.id", "phrase_id", "start", "end"), expected)
 
 
+@pytest.mark.parametrize("words", [0, 20])
+def test_segments_fill_up_across_small_batches_and_stay_bounded(spark, tmp_path, words):
+    records = [(key, prose(key, words)) for key in range(600)] + [(600, "the last one")]
+    path = str(tmp_path / "index")
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        index = PhraseIndex.build(documents(spark, records).coalesce(1), path, segment_bytes=4000)
+    assert 1 < spark.read.parquet(path).select("segment").distinct().count() < 40
+    hit = contamination(index, spark.createDataFrame([(7, "last one")], ITEM)).where("n_hit > 0")
+    assert same_rows(hit, [(600, 3, spans([(1, 3)]), 2, [7])])
+
+
 def test_hits_of_long_short_and_odd_items(spark):
     long = [f"w{number}" for number in range(12)]
     items = [(10, " ".join(long)), (9, "Short, ITEM"), (9, "short item"), (None, "nameless")]

@@ -52,6 +52,17 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name):
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 2**11, 2**24])
+def test_what_the_encoder_remembers_changes_no_id(remembered_bytes):
+    definition, chance = tokenizer_file("byte_bpe_50k.json").read_text("utf-8"), random.Random(2)
+    tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition, remembered_bytes)
+    batches = [["".join(chance.choices(FRAGMENTS, k=20)) for _ in range(4)] for _ in range(30)]
+    for texts in [[None, ""], *batches, batches[-1], [None], *batches]:
+        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        ((ids, counts),) = encoder.encode(pa.array(texts, pa.string()))
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_only_the_first_piece_of_a_document_is_short(spark):
     records = [(size, " a" * size) for size in (62, 63, 64, 127, 128)] + odd_documents()
     pieces = token_pieces(documents(spark, records), tokenizer_file("byte_bpe_50k.json"), 64, 2)

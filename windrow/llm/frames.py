@@ -26,6 +26,8 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch on its way to Python lies outside the heap on both sides, and ends with a whole row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Once a step is written, nothing will read its shuffles again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }

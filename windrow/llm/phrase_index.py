@@ -7,7 +7,6 @@ and building needs no shuffle.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 from typing import Self
 
 import numpy as np
@@ -27,7 +26,7 @@ from windrow.llm.arrays import (
     to_binary,
     to_lists,
 )
-from windrow.llm.frames import document_key, map_texts, store, text_portions
+from windrow.llm.frames import BATCH_BYTES, document_key, map_texts, store, text_portions
 from windrow.llm.words import NOT_ALPHANUMERIC, Words
 
 SEGMENT_BYTES = 16 * 2**20
@@ -57,10 +56,9 @@ def index_entries(
     """The rows of an index of these documents, which must be stored before they are searched."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << 32)
-        for batch in batches:
-            for part in text_portions(batch["text"], segment_bytes):
-                yield from _segment(next(numbers), batch[part]).to_batches(2**16)
+        first_number = TaskContext.get().partitionId() << 32
+        for number, parts in enumerate(_gathered(batches, segment_bytes), first_number):
+            yield from _segment(number, parts).to_batches(2**16)
 
     texts = docs.select(document_key(id_column, text_column), F.col(text_column).alias("text"))
     schema = StructType([*StructType.fromDDL(_ENTRY), texts.schema["document"]])
@@ -132,8 +130,23 @@ def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.spellings().view(pa.string()), words.counts
 
 
-def _segment(number: int, docs: pa.RecordBatch) -> pa.Table:
-    terms, counts = zip(*(_terms(docs["text"][part]) for part in text_portions(docs["text"])))
+def _gathered(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[list[pa.RecordBatch]]:
+    """The documents of each segment in small parts, whatever the size of the arriving batches."""
+    parts, size = [], 0
+    for batch in batches:
+        for rows in text_portions(batch["text"], min(budget, BATCH_BYTES)):
+            part = batch[rows]
+            if parts and size + part.nbytes > budget:
+                yield parts
+                parts, size = [], 0
+            parts.append(part)
+            size += part.nbytes
+    if parts:
+        yield parts
+
+
+def _segment(number: int, parts: list[pa.RecordBatch]) -> pa.Table:
+    terms, counts = zip(*(_terms(part["text"]) for part in parts))
     terms, counts = pa.chunked_array(terms).dictionary_encode().combine_chunks(), np.concat(counts)
     postings = terms.indices.to_numpy().astype(np.int64)
     frequencies = np.bincount(postings)
@@ -142,8 +155,8 @@ def _segment(number: int, docs: pa.RecordBatch) -> pa.Table:
     postings.sort()
     positions = to_binary(postings.astype("<u4"), offsets_of(frequencies))
     lists = pa.table({"term": terms.dictionary, "positions": positions, "count": frequencies})
-    firsts = offsets_of(counts)[:-1]
-    directory = pa.table({"count": counts, "first": firsts, "document": docs["document"]})
+    documents = pa.concat_arrays([part["document"] for part in parts])
+    directory = pa.table({"count": counts, "first": offsets_of(counts)[:-1], "document": documents})
     entries = pa.concat_tables([lists, directory], promote_options="default")
     return entries.add_column(0, "segment", pa.array(np.full(len(entries), number)))
 

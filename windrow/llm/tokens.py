@@ -1,6 +1,5 @@
 """Turn documents into pieces of token ids that fit a model's context."""
 
-import json
 import os
 import string
 from collections.abc import Iterator
@@ -9,15 +8,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from windrow.llm.arrays import from_binary, offsets_of, owners_of, ranges, to_binary
 from windrow.llm.frames import text_portions
 
-# Within this much text each distinct word is encoded only once.
-_SHARED_BYTES = 48 * 2**20
+# Within this much text each distinct word is looked up only once.
+_SHARED_BYTES = 4 * 2**20
+
+# A task remembers the words it has encoded, and starts afresh once they take this much memory.
+_REMEMBERED_BYTES = 16 * 2**20
 
 # The tokenizer's own results are large, so it gets little text at a time.
 _ENCODED_BYTES = 2**12
@@ -73,16 +77,19 @@ class Encoder:
     """A tokenizer that gives the ids it would give for whole texts, several times as fast.
 
     Byte-level BPE never merges across the start of a word or into the punctuation after it. For
-    such a tokenizer the texts are cut there, and equal chunks share one call.
+    such a tokenizer the texts are cut there, and a chunk is only encoded if it is not among the
+    `remembered_bytes` of chunks and ids that are kept from one call to the next.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_bytes: int = _REMEMBERED_BYTES):
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _encodes_words_alone(json.loads(definition))
+        self._by_words = _encodes_words_alone(self._tokenizer)
+        self._remembered_bytes = remembered_bytes
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one group of texts after the other: all their ids, and how many each text has."""
@@ -92,12 +99,30 @@ class Encoder:
         for shared in (texts[part] for part in text_portions(texts, _SHARED_BYTES)):
             chunks, text_offsets = zip(*(_chunks(shared[part]) for part in text_portions(shared)))
             coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-            ids, lengths = self._encode_each(coded.dictionary.view(pa.string()))
-            starts = offsets_of(lengths)
+            starts, lengths = self._remember(coded.dictionary)
             groups = np.split(coded.indices.to_numpy(), np.cumsum([*map(len, chunks)]))
             for codes, offsets in zip(groups, text_offsets):
                 counts = lengths[codes]
-                yield ids[ranges(starts[codes], counts)], np.diff(offsets_of(counts)[offsets])
+                ids = self._ids[ranges(starts[codes], counts)]
+                yield ids, np.diff(offsets_of(counts)[offsets])
+
+    def _remember(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of these distinct chunks begin among the remembered, and their counts."""
+        if self._known.nbytes + self._ids.nbytes + self._bounds.nbytes > self._remembered_bytes:
+            self._forget()
+        found = pc.index_in(self._known, chunks).fill_null(-1).to_numpy()
+        places = np.full(len(chunks), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids, lengths = self._encode_each(new)
+        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(lengths))
+        self._known, self._ids = pa.concat_arrays([self._known, new]), np.append(self._ids, ids)
+        return self._bounds[places], self._bounds[places + 1] - self._bounds[places]
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.binary())
+        self._ids, self._bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, "<u4")], []
@@ -111,17 +136,18 @@ class Encoder:
         return np.concatenate(ids), np.array(lengths, np.int64)
 
 
-def _encodes_words_alone(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     reaches_over_cuts = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"]
-        or set(token["content"]) & set(_AFTER_WORD + " ")
-        for token in definition.get("added_tokens", [])
+        token.lstrip or token.rstrip or token.single_word
+        or set(token.content) & set(_AFTER_WORD + " ")
+        for token in tokenizer.get_added_tokens_decoder().values()
     )
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or definition.get("normalizer") or reaches_over_cuts)
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and tokenizer.normalizer is None
+        and not (splitter.add_prefix_space or reaches_over_cuts)
     )
 
 
