@@ -52,6 +52,17 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name):
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+@pytest.mark.parametrize("added", [[], ["a<|"]])
+def test_parts_of_the_separator_are_ordinary_text(added):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    tokenizer.add_special_tokens(added)
+    fragments, chance = [*FRAGMENTS[:-1], "<", "<|endoftext|", "text|>"], random.Random(3)
+    texts = ["".join(chance.choices(fragments, k=size % 25)) for size in range(3000)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    ((ids, counts),) = Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 @pytest.mark.parametrize("remembered_bytes", [0, 2**11, 2**24])
 def test_what_the_encoder_remembers_changes_no_id(remembered_bytes):
     definition, chance = tokenizer_file("byte_bpe_50k.json").read_text("utf-8"), random.Random(2)

@@ -14,14 +14,14 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from windrow.llm.arrays import from_binary, offsets_of, owners_of, ranges, to_binary
+from windrow.llm.arrays import from_binary, offsets_of, owners_of, portions, ranges, to_binary
 from windrow.llm.frames import text_portions
 
 # Within this much text each distinct word is looked up only once.
 _SHARED_BYTES = 4 * 2**20
 
 # A task remembers the words it has encoded, and starts afresh once they take this much memory.
-_REMEMBERED_BYTES = 16 * 2**20
+_REMEMBERED_BYTES = 24 * 2**20
 
 # The tokenizer's own results are large, so it gets little text at a time.
 _ENCODED_BYTES = 2**12
@@ -88,6 +88,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _encodes_words_alone(self._tokenizer)
+        self._separator = _separator(self._tokenizer)
         self._remembered_bytes = remembered_bytes
         self._forget()
 
@@ -115,7 +116,7 @@ class Encoder:
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = chunks.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        ids, lengths = self._encode_each(new)
+        ids, lengths = self._encode_together(new)
         self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(lengths))
         self._known, self._ids = pa.concat_arrays([self._known, new]), np.append(self._ids, ids)
         return self._bounds[places], self._bounds[places + 1] - self._bounds[places]
@@ -124,6 +125,17 @@ class Encoder:
         self._known = pa.array([], pa.binary())
         self._ids, self._bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
+    def _encode_together(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_each`, but where a separator can keep chunks apart they form one text."""
+        separator = self._separator
+        if separator is None or pc.match_substring(chunks, separator).true_count:
+            return self._encode_each(chunks)
+        data, bounds = from_binary(pc.binary_join_element_wise(chunks, b"", separator.encode()))
+        cuts = [0, *(part.stop for part in portions(np.diff(bounds), _ENCODED_BYTES))]
+        ids, _ = self._encode_each(to_binary(data, bounds[cuts]))
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(separator))
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, "<u4")], []
         for part in text_portions(texts, _ENCODED_BYTES):
@@ -151,6 +163,14 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _separator(tokenizer: Tokenizer) -> str | None:
+    """The only added token, if it cannot overlap itself. What it separates is encoded alone."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if len(added) == 1 and added[0].isascii() and added[0][0] not in added[0][1:]:
+        return added[0]
+    return None
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut where no token can reach across, and the first chunk of each text."""
     data, bounds = from_binary(texts)
