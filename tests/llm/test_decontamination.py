@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.llm.corpora import documents, odd_documents, prose, same_rows, spans, terms
+from windrow.llm import phrase_index
 from windrow.llm.decontamination import contamination, drop_contaminated
 from windrow.llm.phrase_index import PhraseIndex
 from windrow.session import scoped_settings
@@ -85,3 +86,47 @@ def test_no_documents_or_no_items(spark):
     assert contamination(PhraseIndex.build(documents(spark, [])), items).collect() == []
     index = PhraseIndex.build(documents(spark, [(1, "a")]))
     assert same_rows(contamination(index, items.limit(0)), [(1, 1, [], 0, [])])
+
+
+@pytest.fixture
+def lookups(spark, monkeypatch):
+    """Counts how often a phrase is sent to a segment."""
+    sent, search = spark.sparkContext.accumulator(0), phrase_index._search_segment
+
+    def counting(entries, phrases, *, slop):
+        sent.add(len(phrases))
+        return search(entries, phrases, slop=slop)
+
+    monkeypatch.setattr(phrase_index, "_search_segment", counting)
+    return sent
+
+
+def test_a_window_goes_once_to_the_segments_that_have_it_and_to_no_others(spark, lookups):
+    chance = random.Random(3)
+    texts = [chance.choices("abcdefghijkl", k=150) for _ in range(20)]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    items = [(key, " ".join(texts[7][40:50])) for key in range(30)]
+    items += [(key, " ".join(chance.choices("abcdefghijkl", k=12))) for key in range(30, 80)]
+    index = PhraseIndex.build(docs, segment_bytes=400)
+    hit = contamination(index, spark.createDataFrame(items, ITEM)).where("n_hit > 0")
+    assert same_rows(hit, [(7, 150, spans([(40, 50)]), 10, list(range(30)))])
+    assert lookups.value == 1
+
+
+@pytest.mark.parametrize("slop", [0, 2])
+def test_long_and_broken_phrases_are_found_all_over_a_long_text(spark, slop):
+    chance = random.Random(slop)
+    text = [f"w{chance.randrange(300)}" for _ in range(66_000)]
+    phrases = [text[:60], text[-60:], *(text[at : at + 10] for at in range(65_525, 65_538))]
+    for at in range(1000, 61_000, 2000):
+        phrases.append(text[at : at + chance.randrange(5, 70)])
+        for _ in range(chance.randrange(4)):
+            del phrases[-1][chance.randrange(len(phrases[-1]))]
+    asked = spark.createDataFrame(enumerate(phrases), "phrase_id long, terms array<string>")
+    found = PhraseIndex.build(documents(spark, [(1, " ".join(text))])).search(asked, slop)
+    expected = [
+        (number, *span)
+        for number, phrase in enumerate(phrases)
+        for span in plain_matches(text, phrase, slop)
+    ]
+    assert same_rows(found.select("phrase_id", "start", "end"), expected)

@@ -33,11 +33,19 @@ def contamination(
     Repeated items count once, and an item with a null id makes hits but is not listed. Without
     items nothing is hit, and without documents there are no rows.
     """
-    matches = index.search(benchmark_windows(items, window_words), slop)
-    found = matches.groupBy("document").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("hits"),
-        F.sort_array(F.collect_set("phrase_id")).alias("item_ids"),
+    windows = store(_shared_windows(benchmark_windows(items, window_words)))
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("hits")
+    names = F.collect_set("phrase_id").alias("names")
+    matched = store(index.search(windows, slop).groupBy("document").agg(spans, names))
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
+    sources = (
+        matched.select("document", F.explode("names").alias("phrase_id"))
+        .join(windows.select("phrase_id", "item_ids").distinct(), "phrase_id")
+        .groupBy("document")
+        .agg(item_ids.alias("item_ids"))
     )
+    # Spans pack so well that their files' size would pass them off as small enough to broadcast.
+    found = matched.join(sources.hint("merge"), "document")
     hits = F.coalesce("hits", F.array().cast(SPANS))
     return index.documents().join(found, "document", "left").select(
         F.col("document.id").alias("doc_id"),
@@ -59,12 +67,23 @@ def drop_contaminated(
     """The rows, with all their columns, in which `contamination` would find no hit."""
     with scratch_store(docs.sparkSession) as keep:
         index = PhraseIndex(keep(index_entries(docs, id_column, text_column)))
-        matches = index.search(benchmark_windows(items, window_words), slop)
-        contaminated = store(matches.select("document").distinct())
+        # Under a single name, a window that many items share is searched once.
+        windows = benchmark_windows(items, window_words).withColumn("phrase_id", F.lit(0))
+        contaminated = store(index.search(windows, slop).select("document").distinct())
     rows = keyed_rows(docs, id_column, text_column)
     return rows.join(contaminated, "document", "left_anti").select("row.*")
 
 
+def _shared_windows(windows: DataFrame) -> DataFrame:
+    """Each distinct window with the `item_ids` that have it, and their digest as its `phrase_id`.
+
+    However many items share a passage, a document that quotes it thus fetches their list once.
+    """
+    item_ids = F.sort_array(F.collect_set("phrase_id")).alias("item_ids")
+    shared = windows.repartition("terms").groupBy("terms").agg(item_ids)
+    return shared.withColumn("phrase_id", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
+
+
 def _covered(spans: Column) -> Column:
     """How many places a sorted array of spans covers."""
 

@@ -3,6 +3,10 @@
 The index is partitioned by documents. A segment lays the words of its documents end to end and has
 one list of positions for each term, so even the most frequent term has no list that outgrows a task
 and building needs no shuffle.
+
+A search first narrows each segment's lists to the surroundings of the phrases' anchors. A phrase is
+then sent only to the segments that have one of its anchors, where its lists are intersected. The
+work thus follows the sum of the corpus and the phrases, not their product.
 """
 
 from collections.abc import Iterator
@@ -17,9 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from windrow.functions.hashing import hash_bucket
+from windrow.llm.anchors import AnchorFilter, term_hashes, with_anchors
 from windrow.llm.arrays import (
     from_binary,
+    merge_spans,
     offsets_of,
+    outside,
     owners_of,
     portions,
     ranges,
@@ -35,6 +43,9 @@ SEGMENT_BYTES = 16 * 2**20
 # with its `count` of words and the position of the `first`.
 _ENTRY = "segment long, term string, positions binary, count long, first long"
 
+# Lists are picked by their term's bucket, which bounds the broadcast for any number of terms.
+_TERM_BUCKETS = 2**20
+
 _CANDIDATES_AT_ONCE = 2**19
 _POSITION_BITS = 32
 _NOWHERE = 2**31
@@ -101,29 +112,28 @@ class PhraseIndex:
         """
         if slop < 0:
             raise ValueError(f"The slop cannot be negative: {slop}")
-        phrases = store(phrases.select("phrase_id", "terms").distinct())
-        uses = phrases.select("*", F.posexplode("terms").alias("offset", "term"))
-        # Stored, the terms have a known size, and are broadcast only if that is small enough.
-        postings = self._entries.join(store(uses.select("term").distinct()), "term", "left_semi")
-        sizes = store(postings.select("segment", "term", "count"))
-        totals = store(sizes.groupBy("term").agg(F.sum("count").alias("total")))
-        by_rarity = F.sort_array(F.collect_list(F.struct("total", "offset")))["offset"]
-        # A phrase is only sent to the segments that have its rarest term.
-        lookups = (
-            uses.join(totals, "term")
-            .groupBy("phrase_id", "terms")
-            .agg(by_rarity.alias("order"))
-            .where(F.size("order") == F.size("terms"))
-            .withColumn("term", F.col("terms")[F.col("order")[0]])
-            .join(sizes, "term")
-            .select("segment", "phrase_id", "terms", "order")
-        )
-        segments = postings.unionByName(self._entries.where(F.col("first").isNotNull()))
+        phrases = phrases.select("phrase_id", "terms").where(F.size("terms") > 0).distinct()
+        anchored = store(with_anchors(phrases, slop))
+        near = store(self._near_anchors(anchored, slop))
+        met = near.select("segment", "anchor").join(anchored, "anchor")
+        lookups = store(met.select("segment", "phrase_id", "terms").distinct())
+        segments = near.where(F.col("anchor").isNull()).drop("anchor")
         span = StructType.fromDDL("start long, end long")
         schema = StructType([segments.schema["document"], phrases.schema["phrase_id"], *span])
         grouped = segments.groupBy("segment").cogroup(lookups.groupBy("segment"))
         return grouped.applyInArrow(partial(_search_segment, slop=slop), schema)
 
+    def _near_anchors(self, anchored: DataFrame, slop: int) -> DataFrame:
+        """The entries that a match could need, and a row for each `anchor` a segment may have."""
+        bucket = hash_bucket(_TERM_BUCKETS, "term").alias("bucket")
+        wanted = anchored.select(F.explode("terms").alias("term")).select(bucket).distinct()
+        lists = self._entries.select("*", bucket).join(F.broadcast(wanted), "bucket", "left_semi")
+        postings = lists.drop("bucket").where(F.col("term").isNotNull())
+        segments = postings.unionByName(self._entries.where(F.col("first").isNotNull()))
+        schema = StructType([*segments.schema, *StructType.fromDDL("anchor long")])
+        anchors, grouped = AnchorFilter(anchored), segments.groupBy("segment")
+        return grouped.applyInArrow(lambda entries: _narrow_segment(entries, anchors, slop), schema)
+
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = Words(texts, NOT_ALPHANUMERIC, lower=True)
@@ -161,6 +171,30 @@ def _segment(number: int, parts: list[pa.RecordBatch]) -> pa.Table:
     return entries.add_column(0, "segment", pa.array(np.full(len(entries), number)))
 
 
+def _narrow_segment(entries: pa.Table, anchors: AnchorFilter, slop: int) -> pa.Table:
+    lists = entries.filter(entries["term"].is_valid())
+    directory = entries.select(["count", "first", "document"]).filter(entries["first"].is_valid())
+    sizes, positions = lists["count"].to_numpy(), from_binary(lists["positions"])[0].view("<u4")
+    firsts, counts = directory["first"].to_numpy(), directory["count"].to_numpy()
+    tokens = np.ones(counts.sum(), np.uint64)
+    tokens[positions] = np.repeat(term_hashes(lists["term"]), sizes)
+    places, met = anchors.scan(tokens)
+
+    reach = anchors.longest + slop
+    starts, ends = merge_spans((places - reach).clip(0), (places + reach).clip(0, len(tokens)))
+    kept = np.flatnonzero(~outside((starts, ends), len(tokens))[positions])
+    cuts = np.searchsorted(kept, offsets_of(sizes))
+    near, sizes = to_binary(positions[kept], cuts), np.diff(cuts)
+    is_near = np.searchsorted(ends, firsts, "right") < np.searchsorted(starts, firsts + counts)
+    parts = [
+        pa.table({"term": lists["term"], "positions": near, "count": sizes}).filter(sizes > 0),
+        directory.filter(is_near),
+        pa.table({"anchor": met}),
+    ]
+    narrowed = pa.concat_tables(parts, promote_options="default")
+    return narrowed.add_column(0, "segment", pa.repeat(entries["segment"][0], len(narrowed)))
+
+
 class _Postings:
     """The lists of one segment as a single sorted array of term numbers and positions."""
 
@@ -207,9 +241,9 @@ def _search_segment(entries: pa.Table, lookups: pa.Table, *, slop: int) -> pa.Ta
 def _matches(postings: _Postings, lookups: pa.Table, slop: int) -> Iterator[np.ndarray]:
     """Intersect each phrase's lists from the rarest on: rows of phrase numbers, starts and ends."""
     terms = postings.numbers(pc.list_flatten(lookups["terms"]))
-    order = pc.list_flatten(lookups["order"]).to_numpy()
     lengths = pc.list_value_length(lookups["terms"]).to_numpy()
     bases = offsets_of(lengths)[:-1]
+    order = np.lexsort((postings.sizes[terms], owners_of(lengths))) - np.repeat(bases, lengths)
     rarest = terms[bases + order[bases]]
     for part in portions(postings.sizes[rarest] * (slop + 1), _CANDIDATES_AT_ONCE):
         phrases = part.start + owners_of(postings.sizes[rarest[part]])
