@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.loads import Load
+from windrow.loads import STAGING, Load
 from windrow.operators.records import payload_route
-from windrow.operators.reuse import cached
+from windrow.operators.reuse import materialize
 from windrow.operators.titles import check_responses, title_messages
 from windrow.operators.votes import to_messages
 from windrow.schemas import RESPONSE
 from windrow.sources.topics import Topic, open_topic
+from windrow.storage import Scratch
 from windrow.streaming.job import StreamJob
 from windrow.streaming.options import LIVE, StreamOptions
 
@@ -53,7 +54,9 @@ def split_shared_topic(
     topics = {route: open_topic(spark, address) for route, address in addresses.items()}
 
     def publish(batch: DataFrame, load: Load) -> None:
-        with cached(batch) as routed:
+        # A task would cache its whole share, unpacked, as one block. Files are read in splits.
+        with Scratch(job.checkpoint / STAGING) as scratch:
+            routed = materialize(batch, str(scratch / "rows"))
             for route, topic in topics.items():
                 topic.publish(routed.where(F.col("route") == route), load)
 
