@@ -16,6 +16,7 @@ from windrow.functions.json import (
     text_members,
     typed_fields,
     with_members,
+    written_fields,
 )
 
 SEEDS = [
@@ -116,6 +117,17 @@ def test_added_members_leave_one_line_with_each_key_once(spark, texts):
         assert len(json.loads(line, object_pairs_hook=list)) == len(json.loads(line))
 
 
+def test_written_fields_agree_with_python_in_any_layout(spark, texts):
+    objects = [it for it in map(python_object, texts) if it is not None]
+    objects += [{"a": ",", "b": ":"}, {"a": "", "b": "}"}, {"b": "1", "a": "2"}]
+    records = [json.dumps(it, separators=(",", ":"), ensure_ascii=False) for it in objects]
+    found = column_values(spark, records, "string", written_fields(F.col("x"), ["a", "b"]))
+    for expected, fields in zip(objects, found, strict=True):
+        assert fields.pop("other_keys") == ",".join(sorted(expected.keys() - {"a", "b"}))
+        for name, value in fields.items():
+            assert_same_as_text(value, expected.get(name))
+
+
 def test_repeats_at_several_depths_still_read_as_the_last_value(spark):
     extended = with_members(normalize_object(F.col("x")), {"b": F.lit("new")})
     [line] = column_values(spark, ['{"b":1,"c":{"d":1,"d":2}}'], "string", extended)

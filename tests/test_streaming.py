@@ -15,12 +15,13 @@ from windrow.jobs.archive import records_to_files, records_to_sharded_files
 from windrow.jobs.votes import publisher_sessions, votes_to_table, windowed_vote_tally
 from windrow.jobs.windowed_words import windowed_wordcount_to_table
 from windrow.schemas import MESSAGE
+from windrow.session import scoped_settings
 from windrow.sinks.tables import Table
 from windrow.sources.topics import FolderTopic
 from windrow.storage import Location
 from windrow.streaming.buffer import WindowBuffer
 from windrow.streaming.options import PUNCTUAL, StreamOptions
-from windrow.streaming.replay import replay_by_period, replay_in_parts
+from windrow.streaming.replay import Replay, replay_by_period, replay_in_parts
 
 
 @pytest.fixture
@@ -271,3 +272,16 @@ def test_a_job_lists_the_batches_that_earlier_runs_no_longer_need(spark, topic,
         land(topic, [message(30 * run, "{}")])
         job = records_to_files(spark, str(topic), f"{tmp_path}/out", options=PUNCTUAL).catch_up()
     assert job.unused_paths() == [f"{job.checkpoint}/held/0"]
+
+
+def test_many_tasks_share_a_batch_that_one_task_replayed_or_held(spark, tmp_path):
+    payload = F.sha2(F.col("id").cast("string"), 512).alias("payload")
+    batch = spark.range(0, 100_000, 1, 1).select(payload, F.timestamp_seconds("id").alias("time"))
+    replay = Replay(batch, F.lit(0))
+    replay.land(0)
+    folder = Location(spark, str(tmp_path))
+    buffer = WindowBuffer(folder, Tumbling(1), "time", F.lit(True), F.lit(False))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        for stored in (spark.read.parquet(replay.address), buffer.release(batch, 0, 0).closed):
+            shares = rows(stored.groupBy(F.spark_partition_id()).count(), "count")
+            assert max(shares) < (50_000,)

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windrow.functions.json import written_members
+from windrow.functions.json import written_fields
 from windrow.functions.times import RECORD_WINDOW_MINUTES, Tumbling
 from windrow.loads import Load
 from windrow.operators.records import PUBLISHED, WINDOW_START, check_records, enriched_records
-from windrow.operators.reuse import with_computed
 from windrow.operators.user_code import Record, map_groups
 from windrow.operators.votes import VOTE_FIELDS
 from windrow.sinks.tables import open_table
@@ -123,13 +122,8 @@ def read_vote_archive(spark: SparkSession, path: str, since: date | None = None)
     The other keys are the names of all further fields, sorted and joined by commas.
     """
     lines = WindowArchive(spark, path).read(since)
-    fields = F.col("fields")
-    others = F.array_except(F.map_keys(fields), F.lit(list(ARCHIVED_FIELDS)))
-    return with_computed(lines, "fields", written_members(F.col("record"))).select(
-        "file",
-        *[fields[name].alias(name) for name in ARCHIVED_FIELDS],
-        F.array_join(F.sort_array(others), ",").alias("other_keys"),
-    )
+    fields = written_fields(F.col("record"), ARCHIVED_FIELDS)
+    return lines.select("file", F.inline(F.array(fields)))
 
 
 def late_records_by_window(job: StreamJob, window_size: float = RECORD_WINDOW_MINUTES) -> DataFrame:

@@ -78,10 +78,7 @@ class WindowFiles(WindowArchive):
         `finish_additions` must come first. The former files are kept under `_replaced`.
         """
         added = _with_file(rows, num_shards)
-        names = [_file_name(row.file, window) for row in added.select("file").distinct().collect()]
-        lines = self._lines([self.location / it for it in names if (self.location / it).exists()])
-        place = {"window_start": window_start_of("file"), "shard": shard_of("file")}
-        present = _named(lines.withColumns(place))
+        present = self._present(added.drop("record").distinct(), window)
         with Scratch(self.location / STAGING) as scratch:
             staged = scratch / "files"
             _write_files(added.unionByName(present), staged, num_shards)
@@ -101,6 +98,17 @@ class WindowFiles(WindowArchive):
             load_ids.update((addition / "loads").read_text().split())
         return load_ids
 
+    def _present(self, files: DataFrame, window: Tumbling) -> DataFrame:
+        """Each row of `files` with every `record` that its file holds now.
+
+        The lines are matched by their file's name, which is far cheaper than parsing it for each.
+        """
+        known = files.toArrow()
+        places = [self.location / _file_name(it, window) for it in known["file"].to_pylist()]
+        known = known.append_column("name", pa.array([it.name for it in places], pa.string()))
+        lines = self._lines([it for it in places if it.exists()]).withColumnRenamed("file", "name")
+        return lines.join(F.broadcast(self.spark.createDataFrame(known)), "name").drop("name")
+
     def _publish(self, files: dict[str, Location]) -> None:
         for day in {name.partition("/")[0] for name in files}:
             (self.location / day).make_folder()

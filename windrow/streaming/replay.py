@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.times import QUARTER_HOUR, Tumbling
-from windrow.parquet import write_parquet
+from windrow.parquet import write_divisible
 from windrow.session import work_folder
 from windrow.storage import Location
 
@@ -20,7 +20,8 @@ class Replay:
         self._waiting = home / "waiting"
         self._landed = (home / "landed").make_folder()
         self.address = str(self._landed)
-        write_parquet(rows.withColumn("batch", batch), str(self._waiting), "batch")
+        # Rows recorded in order of arrival leave each batch in the files of very few tasks.
+        write_divisible(rows.withColumn("batch", batch), str(self._waiting), "batch")
 
     def __iter__(self) -> Iterator[int]:
         folders = self._waiting.glob("batch=*")
