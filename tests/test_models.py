@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from windrow.models.topics import find_topics
 from windrow.plans.delivery import vote_volume_forecast
 from windrow.plans.words import file_collection_classifier
 from windrow.schemas import TEXT_FILE
+from windrow.session import shared_folder
 
 
 def catalog(spark, files):
@@ -115,3 +117,12 @@ def test_a_topic_of_words_rarer_than_thousands_of_others_is_found(spark):
     found = find_topics(text_lines(spark, texts), topics=2, leading=5)
     led = rows(found.where("leading_words NOT LIKE '%common%'"), "file_id", "weight")
     assert [file_id for file_id, weight in led if weight > 0.5] == [0, 1, 2, 3]
+
+
+def test_a_mix_of_topics_is_stored_per_file_and_not_per_word(spark, no_broadcast):
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.glob("windrow/rows-*/*.parquet"))
+    texts = {n: [" ".join(f"w{n + place}" for place in range(30))] for n in range(4)}
+    assert find_topics(text_lines(spark, texts), topics=2, steps=1).count() == 8
+    stored = map(pq.read_table, set(shared.glob("windrow/rows-*/*.parquet")) - earlier)
+    assert sum(len(table) for table in stored if "mix" in table.column_names) == len(texts)

@@ -46,6 +46,7 @@ def find_topics(
         hash_bucket(features, "word").alias("feature"),
         (F.col("count") * F.col("rarity")).alias("value"),
     )
+    uses = materialize(uses)
     vectors = _feature_vectors(uses, features)
     model = LDA(
         k=topics,
@@ -94,8 +95,9 @@ def _leading_words(uses: DataFrame, mixes: DataFrame, model: LDAModel, leading:
     """
     matrix = model.topicsMatrix().toArray()
     columns = {"feature": range(len(matrix)), "chances": list(matrix / matrix.sum(axis=0))}
-    chances = materialize(uses.sparkSession.createDataFrame(pa.table(columns), _CHANCES))
-    rated = lookup(materialize(lookup(uses, mixes, "file_id")), chances, "feature")
+    # The model's size is fixed, so it can be broadcast, and no use is stored with its file's mix.
+    chances = F.broadcast(uses.sparkSession.createDataFrame(pa.table(columns), _CHANCES))
+    rated = lookup(uses, mixes, "file_id").join(chances, "feature")
     joint = [F.col("mix")[topic] * F.col("chances")[topic] for topic in range(matrix.shape[1])]
     explained = (
         rated.withColumn("value", F.col("value") / sum(joint))
