@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -102,6 +103,19 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that holds, after the `with` block, Spark's metrics of each stage that ran in it."""
+    context, tracker, stages = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), []
+    first = context.dagScheduler().numTotalJobs()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    planned = sorted({stage for job in jobs for stage in job.stageIds})
+    attempts = map(context.statusStore().lastStageAttempt, planned)
+    stages.extend(stage for stage in attempts if stage.numCompleteTasks())
+
+
 def fail_at_call(monkeypatch, owner, method, number):
     """Make one call of a method fail, as if the process had died there."""
     original, calls = getattr(owner, method), count(1)

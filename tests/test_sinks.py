@@ -205,6 +205,14 @@ def test_no_two_full_windows_share_a_task_and_their_renames_overlap(spark, tmp_p
     assert len(tasks) == 8
 
 
+@pytest.mark.parametrize("sizes", [None, {}, {int(at(0).timestamp()): 70, 0: 5}])
+def test_absent_or_wrong_window_sizes_change_no_file(spark, tmp_path, sizes):
+    given = records(spark, (0, "1"), (0, "1"), (30, "2"), (60, "no window"))
+    given = given.withColumn("window_start", F.nullif("window_start", F.lit(at(60))))
+    WindowFiles(spark, str(tmp_path)).write(given, Load("job"), Tumbling(30), sizes=sizes)
+    assert sorted(visible_files(tmp_path).values()) == [["1", "1"], ["2"]]
+
+
 def test_objects_get_their_final_names_at_once_and_a_repeat_completes_them(spark, tmp_path):
     prefix = tmp_path / "with space"
     given = records(spark, *[(DAY * (n % 2), f"é{n}") for n in range(40)])

@@ -1,5 +1,6 @@
 """How streaming jobs close windows, treat late and bad rows, stop and resume."""
 
+import json
 import random
 import threading
 import time
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import DAY, MIDNIGHT, at, frame, land, message, rows, vote
+from tests.helpers import DAY, MIDNIGHT, at, frame, land, message, rows, stages_run, vote
 from windrow.functions.times import Tumbling
 from windrow.jobs.archive import records_to_files, records_to_sharded_files
 from windrow.jobs.votes import publisher_sessions, votes_to_table, windowed_vote_tally
@@ -267,6 +268,39 @@ def test_the_buffer_releases_what_a_watermark_would(spark, tmp_path):
     assert buffer.unused_paths() == []
 
 
+def test_the_buffer_sorts_out_and_counts_odd_rows_without_a_sort(spark, tmp_path):
+    keep, reject = F.col("payload") != b"skip", F.col("message_id") > 5
+    buffer = WindowBuffer(Location(spark, str(tmp_path)), Tumbling(30), "time", keep, reject)
+
+    def release(number, *sent):
+        time = F.nullif("publish_time", F.lit(at(-1)))
+        return buffer.release(frame(spark, sent).withColumn("time", time), number, 0)
+
+    assert release(0, message(30, "held", 0)) == (None, None, None)
+    twice, timeless = [message(31, "a", 1)] * 2, [message(-1, "a", 2), message(-1, "a", 6)]
+    kept_and_rejected = [message(32, "a", 7), message(0, "a", 8)]
+    neither = [message(33, None, 3), message(34, "skip", 4)]
+    with stages_run(spark) as stages:
+        parts = release(1, *twice, *timeless, *kept_and_rejected, *neither, message(60, "a", 5))
+    assert [stage.peakExecutionMemory() for stage in stages] == [0]
+    ids = [[it for (it,) in rows(part, "message_id")] for part in parts]
+    assert ids == [[0, 1, 1, 7], [8], [6, 7, 8]]
+    assert (buffer.closed_sizes(1), buffer.late_count(1)) == ({at(30).timestamp(): 4}, 1)
+
+
+def test_the_buffer_resumes_from_a_batch_that_was_staged_in_one_folder(spark, tmp_path):
+    start = int(at(0).timestamp())
+    frame(spark, [message(0, "a", 1), message(0, None, 2)]).write.parquet(f"{tmp_path}/0/rows")
+    spans = {"batch_span": [start, start], "held_spans": {"0": [start, start]}}
+    progress = {"open_from": start, "rejected": 1, **spans}
+    (tmp_path / "0/progress.json").write_text(json.dumps(progress))
+    folder, keep = Location(spark, str(tmp_path)), F.col("payload").isNotNull()
+    buffer = WindowBuffer(folder, Tumbling(30), "publish_time", keep, ~keep)
+    batch = frame(spark, [message(1, "b", 3), message(30, "c", 4)])
+    assert rows(buffer.release(batch, 0, 0).rejected, "message_id") == [(2,)]
+    assert rows(buffer.release(batch, 1, 0).closed, "message_id") == [(1,), (3,)]
+
+
 def test_a_job_lists_the_batches_that_earlier_runs_no_longer_need(spark, topic, tmp_path):
     for run in range(3):
         land(topic, [message(30 * run, "{}")])

vote_archive_late_reload: stop rescanning stored records

Symptom: A live archive and its reload read each message more than ten times.
Evidence: Every staged batch was scanned again for its bad rows, twice for its late rows and once to size its windows; the reload read its files twice, once only to size them.
Fix: Staging puts held, late and rejected rows in folders of their own and counts them in the same pass, and the reload takes its sizes from file lengths. Existing checkpoints still resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1281 -> 1140 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 14.53 -> 8.49 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4675 -> 4339 s, shuffle 8.00 -> 7.99 GB, spill 2.96 -> 2.96 GB, read 87.08 -> 50.95 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1121 -> 1186 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 14.52 -> 8.49 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -20,8 +20,14 @@ from windrow.operators.records import PUBLISHED, WINDOW_START, check_records, en
 from windrow.operators.user_code import Record, map_groups
 from windrow.operators.votes import VOTE_FIELDS
 from windrow.sinks.tables import open_table
-from windrow.sinks.window_files import WindowArchive, WindowFiles, WindowObjects, window_start_of
-from windrow.streaming.job import BatchWriter, StreamJob
+from windrow.sinks.window_files import (
+    WindowArchive,
+    WindowFiles,
+    WindowObjects,
+    WindowSizes,
+    window_start_of,
+)
+from windrow.streaming.job import StreamJob, WindowWriter
 from windrow.streaming.options import LIVE, StreamOptions
 
 ARCHIVED_FIELDS = (*VOTE_FIELDS, PUBLISHED, WINDOW_START)
@@ -91,7 +97,7 @@ def records_to_writer(
     a failure a group may be handed over again, but the writer's rows are appended only once.
     """
 
-    def write(records: DataFrame, load: Load) -> None:
+    def write(records: DataFrame, load: Load, sizes: WindowSizes) -> None:
         table.append(writer(records.select("window_start", group_key.alias("key"), "record")), load)
 
     group_key = F.lit(0) if key is None else key
@@ -151,17 +157,17 @@ def _archive(
     num_shards: int | None,
     options: StreamOptions,
 ) -> StreamJob:
-    def write(records: DataFrame, load: Load) -> None:
-        output.write(records, load, window, num_shards)
+    def write(records: DataFrame, load: Load, sizes: WindowSizes) -> None:
+        output.write(records, load, window, num_shards, sizes)
 
     window = Tumbling.of_minutes(window_size)
     job = StreamJob(output.spark, "records", [topic], output, options)
     return _write_records(job, topic, window, write)
 
 
-def _write_records(job: StreamJob, topic: str, window: Tumbling, writer: BatchWriter) -> StreamJob:
-    def write(closed: DataFrame, load: Load) -> None:
-        writer(enriched_records(closed, window), load)
+def _write_records(job: StreamJob, topic: str, window: Tumbling, writer: WindowWriter) -> StreamJob:
+    def write(closed: DataFrame, load: Load, sizes: WindowSizes) -> None:
+        writer(enriched_records(closed, window), load, sizes)
 
     checked = job.screen(check_records(job.messages(topic)))
     return job.write_windows(checked, window, write, keep=F.col("record").isNotNull())

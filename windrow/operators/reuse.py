@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from windrow.parquet import write_parquet
 from windrow.session import shared_folder, work_folder
 
+# Bounds what a task and the session hold for one `value_counts`.
+_COUNTED_VALUES = 100_000
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but `value` is computed once per row, whatever is done with it later.
@@ -28,6 +31,17 @@ def fence(rows: DataFrame, *passed: str) -> DataFrame:
     return rows.select(*passed, F.inline(F.array(F.struct(*others))))
 
 
+def value_counts(value: Column) -> Column:
+    """An aggregate for `observe`, which cannot group: pairs of a value and its number of rows.
+
+    Nulls are left out. The counts are exact for up to 100,000 distinct values. Beyond that only
+    frequent values are listed, with estimates, so no result may rest on the list being whole.
+    """
+    most = F.lit(_COUNTED_VALUES)
+    counts = F.call_function("approx_top_k", value, most, most)
+    return F.filter(counts, lambda it: it["item"].isNotNull())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a batch now and keep it in the shared folder, safe from the loss of any executor."""
     shared_folder(rows.sparkSession)

@@ -1,6 +1,7 @@
 """Archives with one JSON Lines file for each window, or for each window and shard."""
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from itertools import accumulate, groupby
 from urllib.parse import quote
@@ -28,6 +29,10 @@ _WRITTEN = "file=*/part-*"
 # Arrow's names for the stores that Hadoop calls otherwise.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# The rows or bytes of windows, by their start in epoch seconds. They only balance the tasks of a
+# write, which without them takes one more pass over its rows to count them.
+WindowSizes = Mapping[int, int]
+
 
 class WindowArchive:
     """The window files under an address, however they got there."""
@@ -55,7 +60,12 @@ class WindowFiles(WindowArchive):
         self.location = self._root.with_atomic_renames()
 
     def write(
-        self, rows: DataFrame, load: Load, window: Tumbling, num_shards: int | None = None
+        self,
+        rows: DataFrame,
+        load: Load,
+        window: Tumbling,
+        num_shards: int | None = None,
+        sizes: WindowSizes | None = None,
     ) -> None:
         """Write complete windows, given as stored or cached rows of `window_start` and `record`.
 
@@ -64,7 +74,7 @@ class WindowFiles(WindowArchive):
         pending = self.location / STAGING / load.id
         with Scratch(self.location / STAGING) as scratch:
             staged = scratch / "files"
-            _write_files(_with_file(rows, num_shards), staged, num_shards)
+            _write_files(_with_file(rows, num_shards), staged, num_shards, sizes)
             if not pending.exists() and staged.size():
                 staged.move_to(pending)
         # What is left of the pending folder afterwards records that the load has been written.
@@ -78,10 +88,11 @@ class WindowFiles(WindowArchive):
         `finish_additions` must come first. The former files are kept under `_replaced`.
         """
         added = _with_file(rows, num_shards)
-        present = self._present(added.drop("record").distinct(), window)
+        gain = F.sum(F.octet_length("record") + 1).alias("gain")
+        present, sizes = self._present(added.groupBy("second", "shard", "file").agg(gain), window)
         with Scratch(self.location / STAGING) as scratch:
             staged = scratch / "files"
-            _write_files(added.unionByName(present), staged, num_shards)
+            _write_files(added.unionByName(present), staged, num_shards, sizes)
             (staged / "loads").write_text("\n".join(load_ids))
             staged.move_to((self.location / "_additions").make_folder() / scratch.name)
         self.finish_additions(window)
@@ -98,16 +109,20 @@ class WindowFiles(WindowArchive):
             load_ids.update((addition / "loads").read_text().split())
         return load_ids
 
-    def _present(self, files: DataFrame, window: Tumbling) -> DataFrame:
-        """Each row of `files` with every `record` that its file holds now.
+    def _present(self, files: DataFrame, window: Tumbling) -> tuple[DataFrame, WindowSizes]:
+        """Each of `files` with every `record` it holds now, and its window's bytes with the `gain`.
 
         The lines are matched by their file's name, which is far cheaper than parsing it for each.
         """
         known = files.toArrow()
         places = [self.location / _file_name(it, window) for it in known["file"].to_pylist()]
+        lengths, sizes = {it: it.size() for it in places if it.exists()}, Counter()
+        for file, place in zip(known.to_pylist(), places):
+            sizes[file["second"]] += lengths.get(place, 0) + (file["gain"] or 0)
         known = known.append_column("name", pa.array([it.name for it in places], pa.string()))
-        lines = self._lines([it for it in places if it.exists()]).withColumnRenamed("file", "name")
-        return lines.join(F.broadcast(self.spark.createDataFrame(known)), "name").drop("name")
+        named = F.broadcast(self.spark.createDataFrame(known.drop_columns("gain")))
+        lines = self._lines(list(lengths)).withColumnRenamed("file", "name")
+        return lines.join(named, "name").drop("name"), sizes
 
     def _publish(self, files: dict[str, Location]) -> None:
         for day in {name.partition("/")[0] for name in files}:
@@ -125,7 +140,12 @@ class WindowObjects(WindowArchive):
     location = None
 
     def write(
-        self, rows: DataFrame, load: Load, window: Tumbling, num_shards: int | None = None
+        self,
+        rows: DataFrame,
+        load: Load,
+        window: Tumbling,
+        num_shards: int | None = None,
+        sizes: WindowSizes | None = None,
     ) -> None:
         """Write complete windows, given as stored or cached rows of `window_start` and `record`."""
         scheme, _, path = str(self._root).partition(":")
@@ -141,7 +161,7 @@ class WindowObjects(WindowArchive):
                     size = sum(stream.write(text) for _, text in parts)
                 yield pa.record_batch({"name": [name], "size": [size]})
 
-        files = _dealt_to_tasks(_with_file(rows, num_shards), num_shards)
+        files = _dealt_to_tasks(_with_file(rows, num_shards), num_shards, sizes)
         uploads = files.sortWithinPartitions("file", "record")
         for name, size in uploads.mapInArrow(upload, "name string, size long").collect():
             # An attempt that was given up can still close its upload, after the one that counted.
@@ -172,23 +192,35 @@ def _named(rows: DataFrame) -> DataFrame:
     return rows.select(second.alias("second"), "shard", file.alias("file"), "record")
 
 
-def _dealt_to_tasks(rows: DataFrame, num_shards: int | None) -> DataFrame:
+def _dealt_to_tasks(
+    rows: DataFrame, num_shards: int | None, sizes: WindowSizes | None = None
+) -> DataFrame:
     """Each `file` in one task, and the tasks as evenly loaded as that allows.
 
     The files are laid end to end and cut into equal shares, so no two that would each fill a task
     can meet in one, as they could by a hash. The broadcast has one row per window of the batch.
+    Only the files of windows that `sizes` leaves out are dealt by a hash.
     """
     spark, width = rows.sparkSession, shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy("second").count().toArrow().sort_by([("count", "descending")])
-    *before, total = accumulate(sizes["count"].to_pylist(), initial=0)
-    places = spark.createDataFrame(sizes.append_column("before", pa.array(before, pa.int64())))
+    rows = rows.dropna(subset="second")
+    if sizes is None:
+        counts = rows.groupBy("second").count().toArrow()
+    else:
+        columns = [pa.array(it, pa.int64()) for it in (sizes.keys(), sizes.values())]
+        counts = pa.table(columns, ["second", "count"])
+    counts = counts.sort_by([("count", "descending")])
+    *before, total = accumulate(counts["count"].to_pylist(), initial=0)
+    places = spark.createDataFrame(counts.append_column("before", pa.array(before, pa.int64())))
     middle = (F.coalesce("shard", F.lit(0)) + 0.5) / (num_shards or 1)
     task = (F.col("before") + middle * F.col("count")) * width / max(total, 1)
-    placed = rows.join(F.broadcast(places), "second").withColumn("task", task.cast("int"))
+    task = F.coalesce(task.cast("int"), F.pmod(F.hash("file"), width))
+    placed = rows.join(F.broadcast(places), "second", "left").withColumn("task", task)
     return placed.select("task", "file", "record").repartitionById(width, "task").drop("task")
 
 
-def _write_files(rows: DataFrame, folder: Location, num_shards: int | None) -> None:
+def _write_files(
+    rows: DataFrame, folder: Location, num_shards: int | None, sizes: WindowSizes | None = None
+) -> None:
     """Write one text file for each value of `file`.
 
     If the file system can join files, many tasks write the pieces of a large one. Otherwise one
@@ -196,7 +228,7 @@ def _write_files(rows: DataFrame, folder: Location, num_shards: int | None) -> N
     """
     spark = rows.sparkSession
     if not folder.can_concatenate():
-        _dealt_to_tasks(rows, num_shards).write.partitionBy("file").text(str(folder))
+        _dealt_to_tasks(rows, num_shards, sizes).write.partitionBy("file").text(str(folder))
         return
     pieces = rows.select("file", "record").hint("rebalance", shuffle_partitions(spark), "file")
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -2,10 +2,12 @@
 
 Aggregates belong in Spark's state store, but jobs that need a window's rows themselves would push
 every row through it one key at a time. Files take them at the speed of a scan. Each batch is read
-and parsed once, as it is staged, and all further steps read only the columns they need from there.
+and parsed once, as it is staged. That pass also counts its rows and puts the held, the late and the
+rejected ones in folders of their own, so each further step reads only the rows it is there for.
 """
 
 import json
+from collections import Counter
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -13,10 +15,17 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from windrow.functions.times import Tumbling, add_seconds
+from windrow.operators.reuse import value_counts
 from windrow.parquet import write_divisible
+from windrow.session import scoped_settings
 from windrow.storage import Location, Scratch
 from windrow.streaming.clock import END_OF_TIME
 
+_PART = "staged_as"
+
+# With room for more open files than the three parts need, a task does not sort its rows by part.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 class Released(NamedTuple):
     """All rows of the windows that a batch closed, and its late and its rejected rows.
@@ -37,6 +46,8 @@ class _Progress:
     batch_span: list[int] | None = None
     held_spans: dict[str, list[int]] = field(default_factory=dict)
     rejected: int = 0
+    late: int = 0
+    window_sizes: list[list[int]] = field(default_factory=list)
 
 
 class WindowBuffer:
@@ -66,26 +77,30 @@ class WindowBuffer:
             self._stage(batch, name, before, lateness)
         after = self._progress(number)
 
-        def closes(span: list[int] | None) -> bool:
-            if span is None or before.open_from == after.open_from:
-                return False
-            return span[0] < after.open_from and span[1] >= before.open_from
-
-        def staged(names: list[str], wanted: Column) -> DataFrame | None:
-            paths = [str(self._folder / name / "rows") for name in names]
+        def staged(names: list[str], part: str, wanted: Column) -> DataFrame | None:
+            paths = [str(self._part(name, part)) for name in names]
             reader = batch.sparkSession.read.schema(batch.schema)
             return reader.parquet(*paths).where(wanted) if paths else None
 
-        spans = before.held_spans | {name: after.batch_span}
         was_closed, is_closed = self._is_before(before.open_from), self._is_before(after.open_from)
-        due = [other for other, span in spans.items() if closes(span)]
         has_late = after.batch_span and after.batch_span[0] < before.open_from
         return Released(
-            closed=staged(due, self._keep & is_closed & ~was_closed),
-            late=staged([name] if has_late else [], self._keep & was_closed),
-            rejected=staged([name] if after.rejected else [], self._reject),
+            closed=staged(_due(name, before, after), "held", self._keep & is_closed & ~was_closed),
+            late=staged([name] if has_late else [], "late", self._keep & was_closed),
+            rejected=staged([name] if after.rejected else [], "rejected", self._reject),
         )
 
+    def closed_sizes(self, number: int) -> dict[int, int]:
+        """The rows that staging counted in the windows that a batch closed, by their start."""
+        before, after, sizes = self._progress(number - 1), self._progress(number), Counter()
+        for name in _due(str(number), before, after):
+            sizes.update(dict(self._progress(int(name)).window_sizes))
+        return {it: sizes[it] for it in sizes if before.open_from <= it < after.open_from}
+
+    def late_count(self, number: int) -> int:
+        """The late rows that staging counted in a batch; 0 if its checkpoint has no such count."""
+        return self._progress(number).late
+
     def settle(self, number: int) -> None:
         """After a batch is written: remove own files that not even a repeat of it would need."""
         self._open_from = self._progress(number).open_from
@@ -104,25 +119,42 @@ class WindowBuffer:
     def _stage(self, batch: DataFrame, name: str, before: _Progress, lateness: int) -> None:
         second, seen = F.when(self._keep, F.unix_seconds(self._time)), Observation()
         mark = F.unix_seconds(self._window.start(add_seconds(F.max(self._time), -lateness)))
+        was_closed = self._is_before(before.open_from)
+        is_late, is_held = self._keep & was_closed, self._keep & ~was_closed
+        start = F.unix_seconds(self._window.start(self._time))
         observed = batch.observe(
             seen,
             F.greatest(mark, F.lit(before.open_from)).alias("open_from"),
             F.min(second).alias("first"),
             F.max(second).alias("last"),
             F.count_if(self._reject).alias("rejected"),
+            F.count_if(is_late).alias("late"),
+            value_counts(F.when(is_held, start)).alias("window_sizes"),
         )
+        # A row can be both kept and rejected, or neither.
+        kept = F.when(is_held, "held").when(is_late, "late")
+        rejected = F.when(self._reject, "rejected")
+        parted = observed.withColumn(_PART, F.explode(F.array(kept, rejected))).dropna(subset=_PART)
         scratch = self._made[name] = Scratch(self._folder)
-        write_divisible(observed, str(scratch.location / "rows"))
+        with scoped_settings(batch.sparkSession, _UNSORTED_WRITE):
+            write_divisible(parted, str(scratch.location / "rows"), _PART)
         found = seen.get
         open_from, first, last = found["open_from"], found["first"], found["last"]
         held = {other: span for other, span in before.held_spans.items() if span[1] >= open_from}
         if last is not None and last >= open_from:
             held[name] = [max(first, open_from), last]
         span = None if last is None else [first, last]
-        after = _Progress(open_from, span, held, found["rejected"])
+        sizes = sorted(map(list, found["window_sizes"]))
+        after = _Progress(open_from, span, held, found["rejected"], found["late"], sizes)
         (scratch.location / "progress.json").write_text(json.dumps(asdict(after)))
         scratch.rename(name)
 
+    def _part(self, name: str, part: str) -> Location:
+        """Where one part of a staged batch lies. Older checkpoints have all parts in one folder."""
+        rows = self._folder / name / "rows"
+        own = rows / f"{_PART}={part}"
+        return own if own.exists() else rows
+
     def _progress(self, number: int) -> _Progress:
         if number < 0:
             return _Progress()
@@ -130,3 +162,15 @@ class WindowBuffer:
 
     def _is_before(self, epoch_seconds: int) -> Column:
         return self._time < F.timestamp_seconds(F.lit(epoch_seconds))
+
+
+def _due(name: str, before: _Progress, after: _Progress) -> list[str]:
+    """The staged batches that may hold rows of the windows that the batch `name` closed."""
+
+    def closes(span: list[int] | None) -> bool:
+        if span is None or before.open_from == after.open_from:
+            return False
+        return span[0] < after.open_from and span[1] >= before.open_from
+
+    spans = before.held_spans | {name: after.batch_span}
+    return [other for other, span in spans.items() if closes(span)]

@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, Load], None]
 
+# Also gets the known sizes of the batch's windows, by their start in epoch seconds.
+WindowWriter = Callable[[DataFrame, Load, Mapping[int, int]], None]
+
 # Gives the stream and the writer of a run, from the lateness that this run allows.
 _Plan = Callable[[int], tuple[DataFrame, BatchWriter]]
 
@@ -149,7 +152,7 @@ class StreamJob:
         return self
 
     def write_windows(
-        self, messages: DataFrame, window: Tumbling, writer: BatchWriter, keep: Column
+        self, messages: DataFrame, window: Tumbling, writer: WindowWriter, keep: Column
     ) -> Self:
         """Hand `writer` all the messages to `keep` of each window in one batch, when it closes."""
 
@@ -159,9 +162,9 @@ class StreamJob:
                 if rejected is not None:
                     self.quarantine.append(rejected, load)
                 if late is not None:
-                    self._keep_late(late, late.count(), load)
+                    self._keep_late(late, buffer.late_count(load.sequence) or late.count(), load)
                 if closed is not None:
-                    writer(closed, load)
+                    writer(closed, load, buffer.closed_sizes(load.sequence))
                 buffer.settle(load.sequence)
 
             return clock.with_ticks(messages, "publish_time"), release
