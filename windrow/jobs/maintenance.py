vote_archive_compaction: count lines while rewriting them

Symptom: Compaction read the whole archive twice, and then scanned its own output to count it.
Evidence: On 2 million messages, comparing the hourly counts alone read 3,948,032 rows, with all 335 MB of archive text a second time.
Fix: Each hour's lines are counted in the pass that rewrites them, and the written records come from the Parquet footers. The archive is counted anew only if the two disagree, so a retried task cannot fail a good rewrite.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 865 -> 920 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 4.45 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4713 -> 4244 s, shuffle 9.39 -> 9.39 GB, spill 2.98 -> 2.98 GB, read 55.57 -> 27.35 GB, longest task 66 -> 74 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1061 -> 876 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 4.45 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,12 +23,13 @@ from windrow.operators.records import (
     enriched_records,
     time_fields,
 )
-from windrow.operators.reuse import cached, fence, with_computed
+from windrow.operators.reuse import cached, fence, value_counts, with_computed
 from windrow.operators.votes import VOTE_FIELDS, typed_vote, valid_votes
 from windrow.parquet import write_parquet
 from windrow.schemas import INSTANT, MESSAGE, TEXT, quarantined, required
+from windrow.session import scoped_settings
 from windrow.sinks.tables import Table, open_table
-from windrow.sinks.window_files import WindowArchive, WindowFiles, window_start_of
+from windrow.sinks.window_files import WindowArchive, WindowFiles, hour_of, window_start_of
 from windrow.storage import Location, Scratch
 from windrow.streaming.job import beside
 
@@ -36,6 +37,12 @@ COMPACTED = StructType(
     required(record=TEXT, DataflowTimestamp=INSTANT, WindowStart=INSTANT, hour=TEXT)
 )
 
+# Only Spark's newer Parquet source can answer a count from the files' footers.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def backfill_votes(
     spark: SparkSession,
@@ -117,8 +124,9 @@ def compact_archive(
     Nothing is published unless every hour has as many records as its archive files have lines. An
     hour that an earlier run wrote is replaced, and kept under `_replaced`. The archive stays.
     """
-    lines = WindowArchive(spark, archive_path).read(since)
-    times = with_computed(lines, "times", text_fields(F.col("record"), [PUBLISHED, WINDOW_START]))
+    lines, seen = WindowArchive(spark, archive_path).read(since), Observation()
+    read = lines.observe(seen, value_counts(hour_of("file")).alias("lines"))
+    times = with_computed(read, "times", text_fields(F.col("record"), [PUBLISHED, WINDOW_START]))
     hour = _hour_name(F.col("times")[WINDOW_START].try_cast(INSTANT))
     records = conform(times.select("record", "times.*", hour.alias("hour")), COMPACTED)
     output = Location(spark, output_path).with_atomic_renames()
@@ -126,7 +134,8 @@ def compact_archive(
         staged = scratch / "hours"
         # Rebalancing gathers an hour in few files, and splits it again if it is too large for one.
         write_parquet(records.hint("rebalance", "hour"), str(staged), "hour")
-        _check_counts(lines, read_compacted(spark, str(staged)))
+        with scoped_settings(spark, _FOOTER_COUNTS):
+            _check_counts(lines, seen, read_compacted(spark, str(staged)))
         for folder in staged.glob("hour=*"):
             target = output / folder.name
             if target.exists():
@@ -158,10 +167,19 @@ def _hour_name(time: Column) -> Column:
     return F.translate(F.substring_index(format_clock(utc_clock(time)), ":", 1), " ", "T")
 
 
-def _check_counts(lines: DataFrame, compacted: DataFrame) -> None:
+def _check_counts(lines: DataFrame, seen: Observation, compacted: DataFrame) -> None:
+    """Compare each hour's records with the lines that were `seen` in its files as they were read.
+
+    A task that ran twice is seen twice, so the archive is counted anew before an hour is refused.
+    """
+    per_hour = compacted.groupBy("hour").count()
+    found = {hour.replace("-", ""): count for hour, count in per_hour.collect()}
+    # Spark drops an observation that gets no rows.
+    if found and found == dict(seen.get["lines"]):
+        return
     per_file = lines.groupBy("file").count()
     expected = per_file.select(_hour_name(window_start_of("file")).alias("hour"), "count")
-    written = compacted.groupBy("hour").agg(-F.count("*"))
+    written = per_hour.select("hour", -F.col("count"))
     balance = expected.union(written).groupBy("hour").agg(F.sum("count").alias("missing"))
     if wrong := balance.where(F.col("missing") != 0).first():
         raise RuntimeError(f"Hour {wrong.hour} differs from the archive by {wrong.missing} records")

@@ -179,6 +179,11 @@ def window_start_of(file: Column | str) -> Column:
     return F.to_timestamp_ltz(F.substring_index(file, "-", 1), F.lit("yyyyMMdd'T'HHmmssX"))
 
 
+def hour_of(file: Column | str) -> Column:
+    """The UTC hour with which a file's name begins, like `20240228T23`. Nothing is parsed."""
+    return F.substring(file, 1, len("yyyyMMddTHH"))
+
+
 def _with_file(rows: DataFrame, num_shards: int | None) -> DataFrame:
     rows = rows.select("window_start", "record")
     if num_shards is None:
