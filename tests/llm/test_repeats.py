@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import stages_run
 from tests.llm.corpora import documents, odd_documents, prose, same_rows, spans, without_repeats
 from windrow.llm.blocks import Blocks
 from windrow.llm.substring_dedup import remove_repeated_windows
@@ -72,6 +73,32 @@ def test_doubling_finds_the_suffixes_that_share_a_prefix(spark):
     assert same_rows(shared_prefixes(suffixes, overlap=0, threshold=4), [(0, 4), (7, 11)])
 
 
+def test_a_doubling_shuffles_each_suffix_twice(spark, no_broadcast):
+    letters = [(place, 1, place % 5) for place in range(5000)]
+    suffixes = spark.createDataFrame(letters, "position long, length long, rank long")
+    with stages_run(spark) as stages:
+        shared = shared_prefixes(suffixes, overlap=0, threshold=8)
+    # By block and by pair in each of three doublings, and by block at the end.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 7.1 * 5000
+    assert same_rows(shared, [(start, start + 8) for start in range(4993)])
+
+
+def test_doubling_pairs_no_suffixes_across_a_gap_or_a_null_rank(spark):
+    ranks = [None if letter == "?" else ord(letter) for letter in "ab cd abcd abcd ab?d ab?d"]
+    letters = [(place, 1, rank) for place, rank in enumerate(ranks) if rank != ord(" ")]
+    suffixes = spark.createDataFrame(letters, "position long, length long, rank long")
+    assert same_rows(shared_prefixes(suffixes, overlap=0, threshold=4), [(6, 10), (11, 15)])
+
+
+def test_repeats_that_mix_short_and_long_phrases_go_whole(spark):
+    # Made-up lines with rules of dashes, where a phrase begins at every byte.
+    lines = [prose(f"line {n}", n % 40 + 1) + "-" * (60 + n % 23) for n in range(150)]
+    records = spliced(6, "".join(lines), 150, 700, "")
+    records += [records[0], (None, records[1][1]), (2, None), (None, None), (3, "")]
+    result = remove_repeated_bytes(documents(spark, records), block_bytes=20_000)
+    assert same_rows(result.select(BYTE_RESULT), plain_bytes(records, 200))
+
+
 def test_whole_characters_leave_valid_text(spark):
     # The two neighbours of the repeat share a byte with their counterparts.
     docs = documents(spark, [(1, "<é0123456789ä>"), (2, "(ǩ0123456789ö)")])

suffix_array_dedup: pair suffixes in block order, not by a join

Symptom: Removing repeated passages shuffled ten times the size of its input.
Evidence: On 0.51 GB, over half of the shuffle was prefix doubling: each doubling joined the suffixes to themselves and ran that join twice, four shuffles before any reranking.
Fix: Each doubling now orders the suffixes of a block once, takes the continuation with lead() and stores the pairs. In that order, neighbouring prefixes also merge before they are shuffled. Sorting and reranking are as before, and no broadcast is added.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1094 -> 891 s, shuffle 5.90 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.21 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 185 -> 143 MB; at 6 GB of input CPU 7045 -> 5544 s, shuffle 62.24 -> 41.20 GB, spill 0.00 -> 0.00 GB, read 39.30 -> 32.55 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 638 -> 575 MB; with hot keys, at 0.6 GB of input CPU 687 -> 603 s, shuffle 2.07 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.01 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 247 -> 235 MB.

@@ -14,11 +14,13 @@ its alphabet. No repeat is lost by this, because equal strings are cut into equa
 A position is a block's number in the high half of a long and a byte of its texts in the low half.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.llm.arrays import (
@@ -39,6 +41,7 @@ _BLOCK_SHIFT = 32
 
 # Strings that begin from `start` up to `end` have this phrase first, and no unique one after it.
 _SUFFIX = "position long, length long, rank long, start long, end long"
+_SPAN = "start long, end long"
 _RESULT = f"n_bytes long, n_removed long, removed {SPANS}, kept_bytes binary"
 
 
@@ -66,7 +69,8 @@ def remove_repeated_bytes(
     blocks = Blocks(docs, id_column, text_column, block_bytes)
     with scratch_store(docs.sparkSession) as keep:
         suffixes = keep(_first_ranks(blocks, phrasing))
-        shared = store(_merged(shared_prefixes(suffixes, phrasing.overlap, min_bytes, keep)))
+        prefixes = shared_prefixes(suffixes, phrasing.overlap, min_bytes, keep)
+        shared = store(_merged(prefixes, in_order=True))
         edges = store(_merged(_edges(suffixes, shared, min_bytes)))
     buckets = blocks.count
 
@@ -95,18 +99,18 @@ def shared_prefixes(
     """Prefix doubling: the `start` and `end` of each prefix that is shared past the threshold.
 
     Each suffix has a `position`, and a `rank` that stands for its first `length` bytes. The suffix
-    that continues it begins `overlap` bytes before their end. `keep` stores each doubling.
+    that continues it is the next in its block, if that begins `overlap` bytes before their end.
+    `keep` stores each doubling.
     """
     ranked = suffixes.select("position", "length", "rank")
-    is_long, pair = F.col("length") >= threshold, ["rank", "next_rank"]
-    finished = [ranked.where(is_long)]
-    while not ranked.where(~is_long).isEmpty():
-        pairs = (
-            ranked.where(~is_long)
-            .withColumn("next", F.col("position") + F.col("length") - overlap)
-            .join(ranked.toDF("next", "next_length", "next_rank"), "next")
-            .withColumn("length", F.col("length") + F.col("next_length") - overlap)
-        )
+    is_pair, pair = F.col("next_rank").isNotNull(), ["rank", "next_rank"]
+    finished = []
+    for doublings in count():
+        paired = keep(_paired(ranked, 2**doublings, overlap, threshold))
+        finished.append(paired.where(~is_pair))
+        pairs = paired.where(is_pair)
+        if pairs.isEmpty():
+            break
         # Equal pairs are combined before the sort, so a passage in every document is one row of it.
         order = (
             pairs.groupBy(pair)
@@ -116,13 +120,28 @@ def shared_prefixes(
             .select(*pair, F.monotonically_increasing_id().alias("new_rank"))
         )
         reranked = pairs.join(order, pair).withColumn("rank", F.col("new_rank"))
-        ranked = keep(reranked.select("position", "length", "rank"))
-        finished.append(ranked.where(is_long))
+        ranked = reranked.select("position", "length", "rank")
     return reduce(DataFrame.union, finished).select(
         F.col("position").alias("start"), (F.col("position") + F.col("length")).alias("end")
     )
 
 
+def _paired(ranked: DataFrame, phrases: int, overlap: int, threshold: int) -> DataFrame:
+    """The suffixes that are long enough, and the others with a `next_rank` and the pair's `length`.
+
+    A rank stands for so many `phrases`, so the suffix that continues it lies as many rows ahead. If
+    one in between has left, the pair is unique or overlaps a finished prefix, and leaves too.
+    """
+    in_block = Window.partitionBy(F.shiftright("position", _BLOCK_SHIFT)).orderBy("position")
+    ahead = {f"next_{name}": F.lead(name, phrases).over(in_block) for name in ranked.columns}
+    length, is_short = F.col("length"), F.col("length") < threshold
+    adjoins = F.col("next_position") == F.col("position") + length - overlap
+    doubled = F.when(is_short, length + F.col("next_length") - overlap).otherwise(length)
+    ranks = [F.when(is_short, F.col(name)).alias(name) for name in ("rank", "next_rank")]
+    kept = ranked.withColumns(ahead).where(~is_short | (adjoins & F.isnotnull("next_rank")))
+    return kept.select("position", doubled.alias("length"), *ranks)
+
+
 def _first_ranks(blocks: Blocks, phrasing: Phrasing) -> DataFrame:
     """The suffixes whose first phrase is not unique."""
     buckets = blocks.count
@@ -168,13 +187,21 @@ def _edges(suffixes: DataFrame, shared: DataFrame, min_bytes: int) -> DataFrame:
     return possible.join(ranks, "rank", "left_semi")
 
 
-def _merged(spans: DataFrame) -> DataFrame:
+def _merged(spans: DataFrame, in_order: bool = False) -> DataFrame:
+    """The maximal spans of each block. Spans that come `in_order` mostly merge before a shuffle."""
+
     def merge(spans: pa.Table) -> pa.Table:
         merged = merge_spans(spans["start"].to_numpy(), spans["end"].to_numpy())
         return pa.table(list(merged), ["start", "end"])
 
-    by_block = _with_block(spans.select("start", "end")).groupBy("block")
-    return _with_block(by_block.applyInArrow(merge, "start long, end long"))
+    def merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from merge(pa.table(batch)).to_batches()
+
+    spans = spans.select("start", "end")
+    if in_order:
+        spans = spans.mapInArrow(merge_batches, _SPAN)
+    return _with_block(_with_block(spans).groupBy("block").applyInArrow(merge, _SPAN))
 
 
 def _with_block(spans: DataFrame) -> DataFrame:
